@@ -27,6 +27,11 @@ def month_of(time: ColumnOrName) -> Column:
     return F.trunc(day_of(time), "month")
 
 
+def quarter_of(time: ColumnOrName) -> Column:
+    """The first day of a time's calendar quarter."""
+    return F.trunc(day_of(time), "quarter")
+
+
 def day_number(time: ColumnOrName) -> Column:
     """Calendar days since 1970."""
     return F.unix_date(day_of(time)).cast("long")

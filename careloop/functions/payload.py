@@ -7,6 +7,8 @@ cells, which keeps fields that this library knows nothing about. Text that is no
 no cells.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from careloop.functions.dates import to_date_text
 from careloop.functions.json_text import may_mention, protect_numbers, restore_numbers, values_as_written
 
 _CELLS = "map<string,variant>"
+_JSON_SPACE = " \t\r\n"
 
 
 def data_value(payload: ColumnOrName, element: str) -> Column:
@@ -96,12 +99,21 @@ def merge_payloads(base: ColumnOrName, *patches: ColumnOrName) -> Column:
 
 
 def merge_payload_list(payloads: ColumnOrName) -> Column:
-    """Merge an array of payloads cell by cell, later ones winning."""
+    """Merge an array of well-formed payloads cell by cell, later ones winning.
+
+    Mostly no element comes twice. Then the texts are joined as they are, at a fraction of the cost.
+    """
 
     def overwrite(held: Column, newer: Column) -> Column:
         return F.map_concat(F.map_filter(held, lambda element, _: ~F.map_contains_key(newer, element)), newer)
 
-    return _pack(F.aggregate(F.transform(payloads, _unpack), _no_cells(), overwrite))
+    def merge(texts: Column) -> Column:
+        elements = F.flatten(F.transform(texts, F.json_object_keys))
+        all_differ = _once(elements, lambda names: F.array_size(F.array_distinct(names)) == F.array_size(names))
+        joined = F.concat(F.lit("{"), F.array_join(F.array_remove(F.transform(texts, _members), ""), ","), F.lit("}"))
+        return F.when(all_differ, joined).otherwise(_pack(F.aggregate(F.transform(texts, _unpack), _no_cells(), overwrite)))
+
+    return _once(as_column(payloads), merge)
 
 
 def keep_elements(payload: ColumnOrName, *elements: str) -> Column:
@@ -129,6 +141,17 @@ def _new_cell(element: Column, value: Column, created: ColumnOrName, updated: Co
     return F.to_json(F.create_map(element, cell), {"ignoreNullFields": "false"})
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute a value once per row, however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _members(payload: Column) -> Column:
+    """The text between a JSON object's braces."""
+    trimmed = F.btrim(payload, F.lit(_JSON_SPACE))
+    return F.btrim(F.substr(trimmed, F.lit(2), F.length(trimmed) - 2), F.lit(_JSON_SPACE))
+
+
 def _no_cells() -> Column:
     return F.create_map().cast(_CELLS)
 

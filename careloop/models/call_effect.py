@@ -16,7 +16,7 @@ from careloop.config import FEED_END, GRACE_DAYS, PROGRAM, RETURN_WINDOW, Progra
 from careloop.functions.dates import day_number, moment, parse_date_text
 from careloop.functions.rules import is_attended, is_live, is_open
 from careloop.models.logistic import LogisticModel
-from careloop.operators.keyed import join_summary
+from careloop.operators.keyed import salted_join
 from careloop.plans.patients.register import attribute_columns
 from careloop.sources.scratch import materialize
 from careloop.sources.tracker import Source, Tracker
@@ -135,6 +135,7 @@ def _absences(tracker: Tracker, as_of: datetime) -> DataFrame:
         absences.join(tracker.enrollments.where("patient_id IS NOT NULL"), "enrollment_id")
         .join(people, "patient_id", "left")
         .select(
+            "enrollment_id",
             F.expr("struct(org_unit_id) AS unit"),
             F.expr("IF(upper(sex) IN ('FEMALE', 'MALE'), upper(sex), 'other or unknown') AS sex"),
             age.alias("age"),
@@ -151,7 +152,7 @@ def _with_unit_call_rate(absences: DataFrame) -> DataFrame:
     """Add how readily the facility calls: the logarithm of its calls per uncalled day, in coarse steps."""
     waiting_days = f"sum(least(called_on, returned_on, observed_until, {_CALLING_DAYS}))"
     rates = absences.groupBy("unit").agg(F.expr(f"round(2 * ln((count(called_on) + 1) / ({waiting_days} + 20))) AS unit_call_rate"))
-    return join_summary(absences, rates, ["unit"])
+    return salted_join(absences, rates, ["unit"], "inner", by="enrollment_id")
 
 
 def _per_subgroup(rows: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from careloop.functions import ColumnOrName
 from careloop.functions.dates import parse_date_text, to_date_text
 from careloop.functions.json_text import parse_object
-from careloop.functions.payload import payload_from_list, value_list
-from careloop.operators.keyed import latest_per_key
+from careloop.functions.payload import payload_from_list
+from careloop.operators.keyed import latest_per_key, salted_join
 from careloop.operators.worklist import active
 
 # Lists are declared as variant and typed in a second step, so that a list of the wrong shape
@@ -52,8 +52,9 @@ def judge_documents(
              WHEN enrollment_id IS NULL THEN 'no_active_enrollment'
              WHEN sent.eventDate IS NOT NULL AND executiondate IS NULL
                OR sent.dueDate IS NOT NULL AND duedate IS NULL THEN 'bad_date' END"""
+    senders = documents.select("doc_id", F.get_json_object("body", "$.trackedEntityInstance").alias("patient_uid"))
     return (
-        fields.join(enrolled, "patient_uid", "left")
+        salted_join(fields, enrolled, ["patient_uid"], "left", by="doc_id", like=senders)
         .join(stages.select("stage_uid", "stage_id"), "stage_uid", "left")
         .join(org_units.select("org_unit_uid", "org_unit_id"), "org_unit_uid", "left")
         .withColumn("error", F.expr(error))
@@ -98,9 +99,9 @@ def rejected_documents(judged: DataFrame) -> DataFrame:
     return judged.where("error IS NOT NULL").select("doc_id", "received_at", "body", "error")
 
 
-def with_document(identified_events: DataFrame) -> DataFrame:
-    """Add ``data_values`` and ``document``, one line of JSON, to events that carry their uids."""
-    document = F.struct(
+def document() -> Column:
+    """An event as one line of JSON. The event needs its uids and ``data_values``, its payload as a list."""
+    fields = F.struct(
         F.col("event_uid").alias("event"),
         F.col("stage_uid").alias("programStage"),
         F.col("patient_uid").alias("trackedEntityInstance"),
@@ -110,4 +111,4 @@ def with_document(identified_events: DataFrame) -> DataFrame:
         to_date_text("duedate").alias("dueDate"),
         F.col("data_values").alias("dataValues"),
     )
-    return identified_events.withColumn("data_values", value_list("payload")).withColumn("document", F.to_json(document))
+    return F.to_json(fields)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from careloop.functions.payload import merge_payloads
 from careloop.functions.rules import is_live
+from careloop.operators.keyed import salted_join
 
 
 def select_events(
@@ -24,13 +25,22 @@ def select_events(
     return events.join(stages.where(F.col("stage_uid") == stage_uid), "stage_id", "left_semi")
 
 
-def with_patient(rows: DataFrame, enrollments: DataFrame, how: str = "inner") -> DataFrame:
+def with_patient(rows: DataFrame, enrollments: DataFrame, how: str = "inner", like: DataFrame | None = None) -> DataFrame:
     """Add ``patient_id`` through the enrollment.
 
     Rows without a patient are left out; ``how="left"`` keeps them and ``"left_anti"`` gives only them.
+    Unless the rows are already reduced per enrollment, pass the table they come from as ``like``, so
+    that its hot enrollments are salted by ``seq``.
     """
     owners = enrollments.where("patient_id IS NOT NULL").select("enrollment_id", "patient_id")
-    return rows.join(owners, "enrollment_id", how)
+    if like is None:
+        return rows.join(owners, "enrollment_id", how)
+    return join_by_enrollment(rows, owners, how, like)
+
+
+def join_by_enrollment(rows: DataFrame, table: DataFrame, how: str, like: DataFrame | None = None) -> DataFrame:
+    """Join events or changes to a table with one row per enrollment, salting catch-all enrollments."""
+    return salted_join(rows, table, ["enrollment_id"], how, by="seq", like=like)
 
 
 def with_identifiers(
@@ -41,7 +51,7 @@ def with_identifiers(
         "enrollment_id", "patient_id", "status AS enrollment_status", "created AS enrollment_created"
     ).join(patients.select("patient_id", "patient_uid"), "patient_id", "left")
     return (
-        events.join(enrolled, "enrollment_id", "left")
+        join_by_enrollment(events, enrolled, "left")
         .join(stages.select("stage_id", "stage_uid"), "stage_id", "left")
         .join(org_units.select("org_unit_id", "org_unit_uid"), "org_unit_id", "left")
     )

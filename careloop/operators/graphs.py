@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careloop.operators.keyed import join_summary
+from careloop.operators.keyed import salted_join
 from careloop.sources.scratch import materialize
 
 
@@ -37,7 +37,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     downward = links.where("node <> other").selectExpr("greatest(node, other) AS high", "least(node, other) AS low")
     edges = materialize(downward.distinct())
     while not _forms_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = materialize(_small_star(_large_star(edges), like=edges))
     return edges.selectExpr("high AS node", "low AS component")
 
 
@@ -48,12 +48,12 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every node's higher neighbours to its lowest neighbour."""
     lowest = _lowest_neighbours(edges).withColumnRenamed("high", "low")
-    return join_summary(edges, lowest, ["low"], "left").selectExpr("high", "coalesce(lowest, low) AS low")
+    return salted_join(edges, lowest, ["low"], "left", by="high").selectExpr("high", "coalesce(lowest, low) AS low")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, like: DataFrame) -> DataFrame:
     """Link every node and its lower neighbours to the lowest of them."""
-    joined = join_summary(edges, _lowest_neighbours(edges), ["high"])
+    joined = salted_join(edges, _lowest_neighbours(edges), ["high"], "inner", by="low", like=like)
     return joined.selectExpr("IF(low = lowest, high, low) AS high", "lowest AS low").distinct()
 
 

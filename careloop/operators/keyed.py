@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careloop.functions import ColumnOrName
+from careloop.operators.slicing import SALT, Slicing
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
@@ -21,13 +22,21 @@ def earliest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Colum
     return _one_per_key(F.min_by, rows, keys, order)
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows to an aggregate over the same keys.
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, *, by: str, like: DataFrame | None = None
+) -> DataFrame:
+    """Join rows to a table with one row per key, spreading each hot key over as many tasks as it needs.
 
-    Adaptive execution can split a hot key only if both sides come straight from a shuffle, which
-    an aggregate already partitioned by the keys does not. Rebalancing it makes the join splittable.
+    ``how`` is ``inner`` or one of the ``left`` joins, and the keys have the same types on both sides.
+    ``by`` is an id column that varies within a key. Only the table's rows of hot keys are copied. If
+    the rows are costly to compute, pass as ``like`` a cheaper table in which to look for hot keys.
     """
-    return rows.join(summary.hint("rebalance"), list(keys), how)
+    hot = Slicing.measure(rows if like is None else like, keys, by)
+    if not hot.cuts:
+        return rows.join(table, list(keys), how)
+    salted = rows.withColumn(SALT, F.pmod(F.xxhash64(by), hot.cut_count + 1).cast("int"))
+    copied = table.withColumn(SALT, F.explode(F.sequence(F.lit(0), hot.cut_count)))
+    return salted.join(copied, [*keys, SALT], how).drop(SALT)
 
 
 def count_by(rows: DataFrame, column: str, values: Sequence[str]) -> dict[str, int]:

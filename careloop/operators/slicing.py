@@ -1,4 +1,4 @@
-"""Cutting hot keys into consecutive slices.
+"""Finding hot keys, and cutting them into consecutive slices.
 
 Work that depends on order, such as a window, puts all rows of a key into one task, and random
 salt would destroy the order. So a hot key is cut into ranges of its order column instead. The cuts
@@ -10,13 +10,12 @@ from __future__ import annotations
 import json
 from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from itertools import accumulate, chain
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from careloop.functions import ColumnOrName, as_column
-
 SLICE_ROWS_SETTING = "spark.careloop.sliceRows"
 SLICE, SALT = "_slice", "_salt"
 
@@ -30,13 +29,17 @@ _MAX_CUTS = 65_536
 
 @dataclass(frozen=True)
 class Slicing:
-    """Where the hot keys of a table are cut. ``cuts`` are sorted pairs of key hash and position."""
+    """Where the hot keys of a table are cut.
+
+    ``cuts`` holds the rising cut positions of each hot key, by the key's hash. ``ties`` is the number
+    of slices that the rows of the most crowded single position would fill.
+    """
 
     keys: tuple[str, ...]
     total_rows: int
     slice_rows: int
-    cuts: tuple[tuple[int, int], ...] = ()
-    salts: int = 1
+    cuts: dict[int, list[int]] = field(default_factory=dict)
+    ties: int = 1
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], position: str) -> Slicing:
@@ -49,30 +52,42 @@ class Slicing:
         step = min(_SAMPLES_PER_SLICE, slice_rows)
         sample = rows.select(F.xxhash64(*keys).alias("key"), position).sample(step / slice_rows, seed=0)
         ranked = sample.withColumn("rank", F.row_number().over(Window.partitionBy("key").orderBy(position)))
-        cuts = Counter(map(tuple, ranked.where(f"rank % {step} = 0").drop("rank").collect()))
-        return cls(tuple(keys), total, slice_rows, tuple(sorted(cuts)), max(cuts.values(), default=1))
+        drawn = Counter(map(tuple, ranked.where(f"rank % {step} = 0").drop("rank").collect()))
+        cuts: dict[int, list[int]] = {}
+        for key, cut in sorted(drawn):
+            cuts.setdefault(key, []).append(cut)
+        return cls(tuple(keys), total, slice_rows, cuts, max(drawn.values(), default=1))
 
     @property
     def is_hot(self) -> Column:
         """True for the rows of keys that are cut."""
-        hashes = ", ".join(f"{key}L" for key in sorted({key for key, _ in self.cuts}))
+        hashes = ", ".join(f"{key}L" for key in self.cuts)
         return F.expr(f"xxhash64({', '.join(self.keys)}) IN ({hashes})" if hashes else "false")
 
-    def slice_of(self, position: ColumnOrName) -> Column:
-        """A slice number that rises with the position: odd exactly on a cut, even between two cuts."""
+    @property
+    def cut_count(self) -> Column:
+        """The number of cuts in a row's key."""
+        return self._per_key(map(len, self.cuts.values()))
+
+    def with_slice(self, rows: DataFrame, position: str, name: str = SLICE) -> DataFrame:
+        """Add a slice number that rises with the position: odd exactly on a cut, even between two cuts."""
+        rows = rows.withColumn(name, F.lit(0))
         if not self.cuts:
-            return F.lit(0)
-        listed = json.dumps([{"key": key, "position": cut} for key, cut in self.cuts])
-        cuts = F.from_json(F.lit(listed), "array<struct<key:bigint,position:bigint>>")
-        row = F.struct(F.xxhash64(*self.keys).alias("key"), as_column(position).alias("position"))
-        halving_steps = [1 << bit for bit in reversed(range(len(self.cuts).bit_length()))]
-        binary_search = F.aggregate(
-            F.lit(halving_steps),
-            F.lit(0),
-            lambda passed, step: F.when(F.get(cuts, passed + step - 1) <= row, passed + step).otherwise(passed),
-            lambda passed: 2 * passed - F.get(cuts, passed - 1).eqNullSafe(row).cast("int"),
-        )
-        return F.when(self.is_hot, binary_search).otherwise(0)
+            return rows
+        counts = [len(cuts) for cuts in self.cuts.values()]
+        all_cuts = F.from_json(F.lit(json.dumps(list(chain(*self.cuts.values())))), "array<bigint>")
+        rows = rows.withColumns({"_offset": self._per_key(accumulate(counts, initial=-1)), "_cuts": self.cut_count})
+
+        def cut(number: Column) -> Column:
+            return F.when(number.between(1, F.col("_cuts")), F.get(all_cuts, F.col("_offset") + number))
+
+        # A binary search for the number of cuts passed, unrolled so that it stays in generated code.
+        passed = F.col(name)
+        for bit in reversed(range(max(counts).bit_length())):
+            further = passed + 2**bit
+            rows = rows.withColumn(name, F.when(cut(further) <= F.col(position), further).otherwise(passed))
+        on_cut = cut(passed).eqNullSafe(F.col(position))
+        return rows.withColumn(name, 2 * passed - on_cut.cast("int")).drop("_offset", "_cuts")
 
     def assign(self, rows: DataFrame, position: str) -> DataFrame:
         """Add the slice and salt columns.
@@ -80,8 +95,14 @@ class Slicing:
         A position shared by very many rows always becomes a cut. Rows on a cut tie with each other,
         so no order among them has to be kept, and they are salted.
         """
-        salt = F.expr(f"IF({SLICE} % 2 = 1, pmod(hash({', '.join(rows.columns)}), {self.salts}), 0)")
-        return rows.withColumn(SLICE, self.slice_of(position)).withColumn(SALT, salt)
+        spread = f"IF({SLICE} % 2 = 1, pmod(xxhash64({', '.join(rows.columns)}), {self.ties}), 0)"
+        return self.with_slice(rows, position).withColumn(SALT, F.expr(spread if self.ties > 1 else "0"))
+
+    def _per_key(self, numbers) -> Column:
+        """The number that belongs to a row's key, given in the order of ``cuts``; 0 for keys that are not hot."""
+        entries = json.dumps([{"key": key, "number": number} for key, number in zip(self.cuts, numbers, strict=False)])
+        by_key = F.map_from_entries(F.from_json(F.lit(entries), "array<struct<key:bigint,number:int>>"))
+        return F.when(self.is_hot, by_key[F.xxhash64(*self.keys)]).otherwise(0)
 
 
 def _slice_rows(spark: SparkSession, total: int) -> int:

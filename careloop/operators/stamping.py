@@ -26,27 +26,24 @@ def call_facts(calls: DataFrame) -> DataFrame:
 
 
 def held_stamp(program: Program) -> Column:
-    """A payload's stamp as ``struct<day, unreadable>``; null if it has no stamp cell.
+    """A payload's stamp as ``struct<value, day, unreadable>``; null if it has no stamp cell.
 
     ``day`` is null unless the value is date text. ``unreadable`` tells other text from a null value.
     """
     value = stamp_value(program)
     day = day_of(parse_date_text(value))
-    return F.when(has_stamp(program), F.struct(day.alias("day"), (value.isNotNull() & day.isNull()).alias("unreadable")))
+    unreadable = value.isNotNull() & day.isNull()
+    return F.when(has_stamp(program), F.struct(value.alias("value"), day.alias("day"), unreadable.alias("unreadable")))
 
 
-def target_overdue_visits(calls: DataFrame, visits: DataFrame, program: Program) -> DataFrame:
-    """Add to each call the booking that was most recently overdue: ``visit_id``, ``duedate`` and ``held`` stamp.
+def target_overdue_visits(calls: DataFrame, visits: DataFrame) -> DataFrame:
+    """Add to each call the ``visit_id`` and ``duedate`` of the booking that was most recently overdue.
 
     That is the enrollment's booking with the latest ``duedate`` on a day strictly before the day of
-    ``call_at``; ties go to the highest id. The three columns are null if there is none.
+    ``call_at``; ties go to the highest id. Both columns are null if there is none.
     """
     bookings = visits.where(is_booking()).select(
-        "enrollment_id",
-        day_number("duedate").alias("position"),
-        "duedate",
-        F.col("event_id").alias("visit_id"),
-        held_stamp(program).alias("held"),
+        "enrollment_id", day_number("duedate").alias("position"), "duedate", F.col("event_id").alias("visit_id")
     )
     return asof_join(calls.withColumn("position", day_number("call_at")), bookings, ["enrollment_id"])
 
@@ -110,9 +107,10 @@ def stamp_patches(stamped: DataFrame, program: Program) -> DataFrame:
 def first_arrivals(calls: DataFrame, visits: DataFrame, program: Program) -> DataFrame:
     """For each overdue booking without a stamp, its call with the lowest ``seq``."""
     facts = call_facts(calls).drop("stamp_created", "stamp_updated")
-    targeted = target_overdue_visits(facts, visits, program).where("visit_id IS NOT NULL AND held IS NULL")
+    targeted = target_overdue_visits(facts, visits).where("visit_id IS NOT NULL")
     candidates = targeted.selectExpr("visit_id", "call_id", "call_at AS first_call_at", "seq")
-    return earliest_per_key(candidates, ["visit_id"], ["seq"])
+    first = earliest_per_key(candidates, ["visit_id"], ["seq"])
+    return first.join(stored_stamps(visits, program), "visit_id", "left_anti")
 
 
 def detail_patches(detailed_picks: DataFrame, program: Program) -> DataFrame:

@@ -12,7 +12,6 @@ of bounded size, and each group is searched in ``n log n`` steps:
 """
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -54,8 +53,11 @@ def standing_asof_join(probes: DataFrame, marks: DataFrame, keys: Sequence[str])
 def _search_by_seq(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A stretch is copied to every slice it reaches; at most one per position slice crosses any cut."""
     by_seq = Slicing.measure(rows, keys, "from_seq")
-    reached = F.sequence(by_seq.slice_of("from_seq"), by_seq.slice_of("until_seq"))
-    return _search(rows.withColumn(SLICE, F.explode(reached)).selectExpr("*", f"0 AS {SALT}", "false AS is_partial"), by_seq)
+    ends = by_seq.with_slice(by_seq.with_slice(rows, "from_seq", "first_slice"), "until_seq", "last_slice")
+    copied = ends.selectExpr(
+        *rows.columns, f"explode(sequence(first_slice, last_slice)) AS {SLICE}", f"0 AS {SALT}", "false AS is_partial"
+    )
+    return _search(copied, by_seq)
 
 
 def _search(rows: DataFrame, slicing: Slicing) -> DataFrame:
@@ -63,6 +65,8 @@ def _search(rows: DataFrame, slicing: Slicing) -> DataFrame:
     groups = [*slicing.keys, SLICE, SALT]
     bundles = slicing.total_rows // slicing.slice_rows + 1
     bundled = rows.withColumn("bundle", F.pmod(F.xxhash64(*groups), F.lit(bundles)))
-    schema = f"{bundled.schema.toNullable().toDDL()}, match_id bigint, match_position bigint, match_seq bigint"
-    search = partial(standing_search.search_groups, groups=groups)
-    return bundled.groupBy("bundle").applyInArrow(lambda table: search(table), schema)
+    matches = "match_id bigint, match_position bigint, match_seq bigint"
+    return bundled.groupBy("bundle").applyInArrow(
+        lambda bundle: standing_search.search_groups(bundle, groups),
+        f"{bundled.schema.toNullable().toDDL()}, {matches}",
+    )

@@ -8,7 +8,6 @@ from careloop.functions.dates import days_between, month_of
 from careloop.functions.payload import cell_field, cells, merge_payloads
 from careloop.functions.rules import call_result, is_attended, is_dated
 from careloop.operators.attribution import attach_call_details, credit_calls, visit_timeline
-from careloop.operators.keyed import join_summary
 from careloop.operators.stamping import target_overdue_visits
 from careloop.sources.tracker import Source, Tracker
 
@@ -19,7 +18,7 @@ def asof_overdue_visit(spark: SparkSession, source: Source, *, program: Program
     """For each call, find the booking that was most recently overdue on the day of the call."""
     tracker = Tracker(spark, source, program)
     calls = tracker.calls.selectExpr("event_id AS call_id", "enrollment_id", "executiondate AS call_at")
-    return target_overdue_visits(calls, tracker.visits, program).select(
+    return target_overdue_visits(calls, tracker.visits).select(
         *calls.columns, "visit_id", "duedate", days_between("duedate", "call_at").alias("days_overdue")
     )
 
@@ -58,7 +57,8 @@ def first_call_per_month(spark: SparkSession, source: Source, *, program: Progra
         # A gap has one row per month by now, however many calls it holds.
         .withColumn("is_latest", F.col("call_month") == F.max("call_month").over(Window.partitionBy(*_GAP)))
     )
-    return join_summary(visits, monthly, _GAP).select(
+    # Adaptive execution can split a gap that very many visits end only if both sides are freshly shuffled.
+    return visits.join(monthly.hint("rebalance"), _GAP).select(
         "visit_id", "call_month", "first.call_id", "first.call_at", "first.result", "n_calls", "is_latest"
     )
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from careloop.config import PROGRAM, Program
 from careloop.functions.payload import cell_count
-from careloop.functions.rules import call_result, is_attended, is_booking, removal_reason, stamp_value
+from careloop.functions.rules import call_result, is_attended, is_booking, removal_reason
 from careloop.operators.attribution import attach_call_details, credit_calls, credit_order
 from careloop.operators.events import patch_payloads
 from careloop.operators.keyed import count_by
@@ -14,7 +14,6 @@ from careloop.operators.stamping import (
     call_facts,
     detail_patches,
     first_arrivals,
-    held_stamp,
     judge_calls,
     resolve_first_call,
     stamp_patches,
@@ -39,14 +38,11 @@ def stamp_overdue_visits(
     """
     tracker, store = Tracker(spark, source, program), Store(spark, output)
     bookings = tracker.is_visit & is_booking()
-    stamped = store.replace("stamped_visits", resolve_first_call(_judged(tracker, _targeted_calls(tracker))))
+    stamps = materialize(stored_stamps(tracker.visits, program))
+    judged = judge_calls(_targeted_calls(tracker).where("visit_id IS NOT NULL"), stamps)
+    stamped = store.replace("stamped_visits", resolve_first_call(judged))
     events = store.replace("tracker_events", patch_payloads(tracker.events, stamp_patches(stamped, program), bookings))
-    unreadable = store.replace(
-        "unreadable_stamps",
-        tracker.events.where(bookings & held_stamp(program)["unreadable"]).select(
-            F.col("event_id").alias("visit_id"), "org_unit_id", stamp_value(program).alias("value")
-        ),
-    )
+    unreadable = store.replace("unreadable_stamps", stamps.where("held.unreadable").select("visit_id", "held.value"))
     store.publish(stamped=stamped.count(), unreadable_stamps=unreadable.count())
 
     sizes = events.where(bookings).select(F.col("event_id").alias("visit_id"), cell_count("payload").alias("n_cells"))
@@ -90,7 +86,7 @@ def attribution_outcomes(
     tracker, store = Tracker(spark, source, program), Store(spark, output)
     targeted = _targeted_calls(tracker)
     calls = (
-        _judged(tracker, targeted)
+        judge_calls(targeted.where("visit_id IS NOT NULL"), materialize(stored_stamps(tracker.visits, program)))
         .unionByName(targeted.where("visit_id IS NULL").withColumn("outcome", F.lit("no_overdue_visit")))
         .selectExpr("call_id AS event_id", "'call' AS kind", "visit_id AS target_id", "outcome")
     )
@@ -116,8 +112,9 @@ def compare_stamp_rules(spark: SparkSession, source: Source, *, program: Program
     several months or are entered late.
     """
     tracker = Tracker(spark, source, program)
+    stamps = stored_stamps(tracker.visits, program)
     return (
-        _judged(tracker, _targeted_calls(tracker).where("held IS NULL"))
+        judge_calls(_targeted_calls(tracker).where("visit_id IS NOT NULL"), stamps.limit(0))
         .groupBy("visit_id")
         .agg(
             F.expr("count(*) AS n_calls"),
@@ -125,13 +122,10 @@ def compare_stamp_rules(spark: SparkSession, source: Source, *, program: Program
             F.expr("max_by(call_id, seq) FILTER (WHERE outcome = 'stamped') AS monthly_rule_id"),
             F.max_by("call_id", credit_order("call_at", "call_id")).alias("time_order_id"),
         )
+        .join(stamps, "visit_id", "left_anti")
         .selectExpr("*", "first_arrival_id = monthly_rule_id AND monthly_rule_id = time_order_id AS all_agree")
     )
 
 
 def _targeted_calls(tracker: Tracker) -> DataFrame:
-    return materialize(target_overdue_visits(call_facts(tracker.calls), tracker.visits, tracker.program))
-
-
-def _judged(tracker: Tracker, targeted: DataFrame) -> DataFrame:
-    return judge_calls(targeted.where("visit_id IS NOT NULL"), stored_stamps(tracker.visits, tracker.program))
+    return materialize(target_overdue_visits(call_facts(tracker.calls), tracker.visits))

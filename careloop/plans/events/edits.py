@@ -9,7 +9,7 @@ from careloop.config import PROGRAM, SNAPSHOT_AT, Program
 from careloop.functions.json_text import json_kind
 from careloop.functions.payload import cell_count, cell_field, cells, data_value, merge_payload_list, split_payload
 from careloop.functions.rules import call_result, changed_since
-from careloop.operators.events import patch_payloads, replace_payloads, reset_overdue
+from careloop.operators.events import join_by_enrollment, patch_payloads, replace_payloads, reset_overdue
 from careloop.operators.feed import latest_changes
 from careloop.operators.keyed import count_by, latest_per_key
 from careloop.sources.schemas import EVENT_COLUMNS
@@ -96,9 +96,10 @@ def delete_patient_events(spark: SparkSession, source: Source, output: str | Non
         .join(tracker.patients.select("patient_uid", "patient_id"), "patient_uid", "left")
         .join(tracker.enrollments.select("patient_id", "enrollment_id"), "patient_id", "left")
     )
-    kept = tracker.events.join(listed, "enrollment_id", "left_anti").select(tracker.events.columns)
-    events = store.replace("tracker_events", kept)
-    removed = tracker.events.join(listed, "enrollment_id", "left_semi").groupBy("enrollment_id").count()
+    doomed = listed.select("enrollment_id").dropna()
+    kept = join_by_enrollment(tracker.events, doomed, "left_anti")
+    events = store.replace("tracker_events", kept.select(tracker.events.columns))
+    removed = tracker.events.groupBy("enrollment_id").count().join(doomed, "enrollment_id", "left_semi")
     deletions = store.replace(
         "deletions",
         listed.join(removed, "enrollment_id", "left")

@@ -20,8 +20,8 @@ from careloop.functions.rules import (
     removal_reason,
     stamp_value,
 )
-from careloop.operators.events import with_patient
-from careloop.operators.keyed import count_by, join_summary, latest_per_key
+from careloop.operators.events import join_by_enrollment, with_patient
+from careloop.operators.keyed import count_by, latest_per_key, salted_join
 from careloop.sources.schemas import LAYOUTS, SchemaError
 from careloop.sources.scratch import materialize
 from careloop.sources.store import Store
@@ -84,7 +84,7 @@ def validate_events(
         .select("event_id", F.explode(broken).alias("rule"), "org_unit_id")
         .where("rule IS NOT NULL")
     )
-    ownerless = with_patient(tracker.events, tracker.enrollments, "left_anti")
+    ownerless = with_patient(tracker.events, tracker.enrollments, "left_anti", like=tracker.events)
     findings = store.replace(
         "event_findings", within_row.union(ownerless.select("event_id", F.lit("no_patient"), "org_unit_id"))
     )
@@ -102,7 +102,7 @@ def duplicate_events(spark: SparkSession, source: Source) -> DataFrame:
     content = F.struct("enrollment_id", "stage_id", F.col("executiondate").cast("string"), value_list("payload"))
     digests = materialize(events.select("event_id", "seq", F.unhex(F.sha2(F.to_json(content), 256)).alias("digest")))
     groups = digests.groupBy("digest").agg(F.expr("min_by(event_id, seq) AS kept_id"), F.expr("count(*) AS group_size"))
-    copies = join_summary(digests, groups.where("group_size > 1"), ["digest"])
+    copies = salted_join(digests, groups.where("group_size > 1"), ["digest"], "inner", by="event_id")
     return copies.where("event_id <> kept_id").select("event_id", "kept_id", "group_size")
 
 
@@ -148,7 +148,8 @@ def _profile(name: str, tables: dict[str, DataFrame]) -> DataFrame:
     dangling = F.lit(False)
     for target in _POINTS_TO[name]:
         (key,) = LAYOUTS[target].key
-        rows = rows.join(tables[target].selectExpr(key, f"true AS in_{target}"), key, "left")
+        known = tables[target].selectExpr(key, f"true AS in_{target}")
+        rows = join_by_enrollment(rows, known, "left") if target == "enrollments" else rows.join(known, key, "left")
         dangling |= F.expr(f"{key} IS NOT NULL AND in_{target} IS NULL")
     return rows.agg(
         F.lit(name).alias("table_name"),

@@ -10,7 +10,7 @@ from careloop.functions.dates import day_of, month_of, parse_date_text
 from careloop.functions.payload import cell_field, cell_flag, cells, reading
 from careloop.functions.rules import has_stamp, is_attended, is_live, is_open, stamp_value
 from careloop.operators import events as event_rows
-from careloop.operators.events import with_identifiers
+from careloop.operators.events import join_by_enrollment, with_identifiers
 from careloop.sources.files import refresh_folder
 from careloop.sources.scratch import output_location
 from careloop.sources.tracker import Source, Tracker
@@ -46,8 +46,8 @@ def find_events(spark: SparkSession, source: Source, *, fields: Sequence[str] =
         .select("enrollment_id", "patient_uid", "by_patient")
     )
     return (
-        tracker.events.join(asked_ids, "event_id", "left")
-        .join(owners, "enrollment_id", "left")
+        join_by_enrollment(tracker.events, owners, "left")
+        .join(asked_ids, "event_id", "left")
         .where("by_patient OR by_id")
         .fillna({"by_patient": False, "by_id": False})
         .select("event_id", "by_patient", "by_id", *fields)

@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careloop.config import PROGRAM, Program
-from careloop.functions.payload import cell_count, data_value
+from careloop.functions.payload import cell_count, data_value, value_list
 from careloop.functions.rules import call_result, is_booking, is_live, removal_reason
 from careloop.operators.attribution import attach_call_details
 from careloop.operators.documents import (
     accepted_events,
+    document,
     document_key,
     import_uid,
     judge_documents,
     rejected_documents,
-    with_document,
 )
 from careloop.operators.events import patch_payloads
 from careloop.operators.stamping import detail_patches, first_arrivals
@@ -82,8 +82,8 @@ def stamp_posted_calls(
     new_calls = calls.join(tracker.calls, "event_id", "left_anti")
     events = store.replace("tracker_events", patch_payloads(tracker.events, patches, bookings).unionByName(new_calls))
 
-    stamped = events.where(bookings).join(first, F.expr("event_id = visit_id"))
-    store.append("stamped_visit_documents", with_document(identified_events(tracker, stamped)).select("document"), "text")
+    stamped = materialize(events.where(bookings).join(first, F.expr("event_id = visit_id")))
+    store.append("stamped_visit_documents", _exported(tracker, stamped).select("document"), "text")
     store.replace("rejected_calls", rejected_documents(judged))
     store.publish(stamped=first.count())
     return stamped.select(
@@ -103,7 +103,7 @@ def export_events(spark: SparkSession, source: Source, output: str | None = None
     content. Returns each document beside the data it holds.
     """
     tracker = Tracker(spark, source)
-    exported = with_document(identified_events(tracker, tracker.events.where(is_live())))
+    exported = _exported(tracker, tracker.events.where(is_live()))
     refresh_folder(exported.select("document").write.format("text"), output_location(spark, output), "documents")
     return exported.select(
         "event_id",
@@ -119,6 +119,12 @@ def export_events(spark: SparkSession, source: Source, output: str | None = None
     )
 
 
+def _exported(tracker: Tracker, events: DataFrame) -> DataFrame:
+    """Payloads are reduced to their values first, so that the joins move a fraction of their bytes."""
+    listed = events.withColumn("data_values", value_list("payload"))
+    return identified_events(tracker, listed).withColumn("document", document())
+
+
 def _judge(tracker: Tracker, documents: DataFrame) -> DataFrame:
     stages, org_units = tracker.table("program_stages"), tracker.table("org_units")
     return materialize(judge_documents(documents, stages, tracker.patients, tracker.enrollments, org_units))

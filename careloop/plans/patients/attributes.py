@@ -7,6 +7,7 @@ both resolve.
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from careloop.config import FEED_END, PROGRAM, Program
 from careloop.operators.attributes import KEY, UPSERT_OUTCOMES, fold_writes, missing_rows, update, upsert
@@ -26,10 +27,9 @@ def upsert_attribute(spark: SparkSession, source: Source, output: str | None = N
     tracker, store = Tracker(spark, source), Store(spark, output)
     values = upsert(tracker.attribute_values, materialize(_folded_writes(tracker)))
     store.replace("attribute_values", values.select(ATTRIBUTE_COLUMNS))
-    unresolved = with_patient(_writes(tracker), tracker.enrollments, "left").where(
-        "patient_id IS NULL OR attribute_id IS NULL"
-    )
-    unresolved = store.replace("unresolved_writes", unresolved.distinct())
+    writes = _writes(tracker)
+    resolved = with_patient(writes, tracker.enrollments, "left", like=writes).drop("seq")
+    unresolved = store.replace("unresolved_writes", resolved.where("patient_id IS NULL OR attribute_id IS NULL").distinct())
     store.publish(unresolved_writes=unresolved.count(), **count_by(values, "outcome", UPSERT_OUTCOMES))
     return values
 
@@ -66,9 +66,8 @@ def append_attribute(
 
 def _writes(tracker: Tracker) -> DataFrame:
     types = tracker.table("attribute_types").select("attribute_uid", "attribute_id")
-    return tracker.table("attribute_writes").join(types, "attribute_uid", "left")
+    return tracker.table("attribute_writes").withColumn("seq", F.col("write_id")).join(types, "attribute_uid", "left")
 
 
 def _folded_writes(tracker: Tracker) -> DataFrame:
-    writes = _writes(tracker).where("attribute_id IS NOT NULL").withColumnRenamed("write_id", "seq")
-    return fold_writes(writes, tracker.enrollments)
+    return fold_writes(_writes(tracker).where("attribute_id IS NOT NULL"), tracker.enrollments)

@@ -12,7 +12,8 @@ from careloop.functions.payload import data_value
 from careloop.functions.rules import is_attended, is_dated, is_live, is_open
 from careloop.operators.events import with_patient
 from careloop.operators.graphs import connected_components
-from careloop.operators.keyed import join_summary
+from careloop.operators.keyed import salted_join
+from careloop.sources.scratch import materialize
 from careloop.sources.store import Store
 from careloop.sources.tracker import Source, Tracker
 
@@ -103,20 +104,20 @@ def duplicate_patient_clusters(spark: SparkSession, source: Source, *, program:
     phone = F.regexp_replace("phone", "[^0-9]", "")
     usable_phone = (F.length(phone) >= _MIN_PHONE_DIGITS) & phone.rlike("[1-9]") & parse_date_text("born").isNotNull()
     identities = F.array(F.nullif(card, F.lit("")), F.when(usable_phone, F.concat_ws("/", phone, "born")))
-    holders = (
+    holders = materialize(
         details.join(patients, "patient_id", "left_semi")
         .select(F.col("patient_id").alias("node"), F.explode(identities).alias("identity"))
         .where("identity IS NOT NULL")
     )
     # Linking every holder to the first one connects them with one link each, and not one per pair.
-    first_holders = holders.groupBy("identity").agg(F.min("node").alias("other"))
-    members = connected_components(join_summary(holders, first_holders, ["identity"]))
-    sizes = members.groupBy(F.col("component").alias("cluster_id")).agg(F.expr("count(*) + 1 AS cluster_size"))
-    clustered = patients.join(members.withColumnRenamed("node", "patient_id"), "patient_id", "left").selectExpr(
-        "patient_id", "coalesce(component, patient_id) AS cluster_id"
-    )
-    return join_summary(clustered, sizes, ["cluster_id"], "left").selectExpr(
-        "patient_id", "cluster_id", "coalesce(cluster_size, 1) AS cluster_size"
+    shared = holders.groupBy("identity").agg(F.min("node").alias("other"), F.count("*").alias("n")).where("n > 1")
+    members = connected_components(salted_join(holders, shared, ["identity"], "inner", by="node"))
+
+    sizes = members.groupBy("component").agg(F.expr("count(*) + 1 AS size"))
+    lowest = sizes.withColumn("node", F.col("component"))
+    clustered = salted_join(members, sizes, ["component"], "inner", by="node").unionByName(lowest)
+    return patients.join(clustered, F.expr("patient_id = node"), "left").selectExpr(
+        "patient_id", "coalesce(component, patient_id) AS cluster_id", "coalesce(size, 1) AS cluster_size"
     )
 
 

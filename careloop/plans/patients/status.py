@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from careloop.config import PROGRAM, Program
 from careloop.functions.rules import is_attended, is_dated, is_live
-from careloop.operators.events import with_patient
+from careloop.operators.events import join_by_enrollment, with_patient
 from careloop.operators.keyed import latest_per_key
 from careloop.operators.status import removals, reported_statuses, set_statuses
 from careloop.sources.store import Store
@@ -31,7 +31,7 @@ def apply_patient_status(
 def removal_calls(spark: SparkSession, source: Source, *, program: Program = PROGRAM) -> DataFrame:
     """List the calls that took a patient off the overdue list, with the reason and the status it implies."""
     tracker = Tracker(spark, source, program)
-    return with_patient(removals(tracker.calls, program), tracker.enrollments, "left").selectExpr(
+    return with_patient(removals(tracker.calls, program), tracker.enrollments, "left", like=tracker.calls).selectExpr(
         "event_id AS call_id", "patient_id", "executiondate AS call_at", "reason", "implied_status"
     )
 
@@ -44,13 +44,12 @@ def visits_after_removal(spark: SparkSession, source: Source, *, program: Progra
         .where("implied_status IS NOT NULL")
         .selectExpr("enrollment_id", "event_id AS call_id", "implied_status", "executiondate AS removed_at")
     )
-    latest = latest_per_key(
-        with_patient(reports, tracker.enrollments).drop("enrollment_id"), ["patient_id"], ["removed_at", "call_id"]
-    )
+    in_order = ["removed_at", "call_id"]
+    per_enrollment = with_patient(latest_per_key(reports, ["enrollment_id"], in_order), tracker.enrollments)
+    latest = latest_per_key(per_enrollment.drop("enrollment_id"), ["patient_id"], in_order)
     removed = latest.join(tracker.enrollments.select("patient_id", "enrollment_id"), "patient_id")
     return (
-        tracker.visits.where(is_live() & is_attended())
-        .join(removed, "enrollment_id")
+        join_by_enrollment(tracker.visits.where(is_live() & is_attended()), removed, "inner")
         .where("executiondate > removed_at")
         .groupBy("patient_id", "call_id", "implied_status", "removed_at")
         .agg(F.count("*").alias("n_visits"), F.min("executiondate").alias("first_visit_at"))

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careloop.config import PROGRAM, SNAPSHOT_AT, Program
-from careloop.functions.dates import day_of, moment, month_of
+from careloop.functions.dates import day_of, moment, month_of, quarter_of
 from careloop.functions.payload import reading
 from careloop.functions.rules import is_attended, is_dated, is_live, timed_before
 from careloop.operators.events import with_patient
-from careloop.operators.keyed import latest_per_key
+from careloop.operators.keyed import latest_per_key, salted_join
 from careloop.sources.scratch import materialize
 from careloop.sources.tracker import Source, Tracker
 
@@ -53,35 +53,32 @@ def pressure_control_by_call(spark: SparkSession, source: Source, *, program: Pr
     that reading by at most 30 days.
     """
     tracker = Tracker(spark, source, program)
-
-    def quarter(time):
-        return F.trunc(day_of(time), "quarter")
-
+    pressure = F.struct(
+        reading("payload", program.systolic_element).alias("systolic"),
+        reading("payload", program.diastolic_element).alias("diastolic"),
+    )
     measured = tracker.visits.where(is_live() & is_attended() & is_dated()).select(
         "enrollment_id",
         "event_id",
         F.col("executiondate").alias("read_at"),
-        quarter("executiondate").alias("quarter_start"),
+        quarter_of("executiondate").alias("quarter_start"),
         # Unfolding a one-row array keeps the filter below from parsing the payload again.
-        F.inline(
-            F.array(
-                F.struct(
-                    reading("payload", program.systolic_element).alias("systolic"),
-                    reading("payload", program.diastolic_element).alias("diastolic"),
-                )
-            )
-        ),
+        F.inline(F.array(pressure)),
     )
     key = ["patient_id", "quarter_start"]
-    owned = with_patient(measured.dropna(subset=["systolic", "diastolic"]), tracker.enrollments)
-    readings = materialize(latest_per_key(owned.drop("enrollment_id"), key, ["read_at", "event_id"]))
+    in_order = ["read_at", "event_id"]
+    per_enrollment = latest_per_key(measured.dropna(), ["enrollment_id", "quarter_start"], in_order)
+    owned = with_patient(per_enrollment, tracker.enrollments).drop("enrollment_id")
+    readings = materialize(latest_per_key(owned, key, in_order))
 
     # A call can matter to two quarters at most, and each has a single reading.
     reach = F.col("executiondate") + F.lit(_RECENT_CALL)
+    calls = tracker.calls.where(is_live() & is_dated()).withColumn(
+        "quarter_start", F.explode(F.array_distinct(F.array(quarter_of("executiondate"), quarter_of(reach))))
+    )
+    by_enrollment = readings.select(*key, "read_at").join(tracker.enrollments, "patient_id")
     called = (
-        with_patient(tracker.calls.where(is_live()), tracker.enrollments)
-        .withColumn("quarter_start", F.explode(F.array_distinct(F.array(quarter("executiondate"), quarter(reach)))))
-        .join(readings.select(*key, "read_at"), key)
+        salted_join(calls, by_enrollment, ["enrollment_id", "quarter_start"], "inner", by="seq")
         .where(F.expr("executiondate < read_at") & (F.col("read_at") <= reach))
         .selectExpr(*key, "true AS was_called")
         .distinct()

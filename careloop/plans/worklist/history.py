@@ -36,7 +36,7 @@ def became_overdue(spark: SparkSession, source: Source) -> DataFrame:
     tracker = Tracker(spark, source)
     turned = tracker.changes.where(turned_overdue())
     distinct = turned.select("seq", "event_id", "enrollment_id", "old_status", "duedate", "changed_at").distinct()
-    return with_patient(distinct, tracker.enrollments, "left").select(
+    return with_patient(distinct, tracker.enrollments, "left", like=turned).select(
         "seq",
         "event_id",
         "patient_id",
@@ -55,7 +55,7 @@ def working_list_history(
     Publishes and returns ``working_list_spells``.
     """
     tracker, store = Tracker(spark, source, program), Store(spark, output)
-    matching = with_patient(_matching(tracker), tracker.enrollments)
+    matching = with_patient(_matching(tracker), tracker.enrollments, like=tracker.changes)
     changes = materialize(matching.select("patient_id", "seq", "value", "changed_at").distinct())
     spells = (
         Ordered.of(changes, ["patient_id"], "seq")

@@ -10,7 +10,7 @@ from careloop.functions.dates import day_of, days_between, moment
 from careloop.functions.rules import call_result, is_due, is_live, timed_before
 from careloop.operators.events import with_patient
 from careloop.operators.graphs import ancestors
-from careloop.operators.keyed import join_summary, latest_per_key
+from careloop.operators.keyed import latest_per_key, salted_join
 from careloop.operators.ordered import Ordered, count_before
 from careloop.operators.worklist import (
     active,
@@ -139,6 +139,6 @@ def _with_list_rank(entries: DataFrame) -> DataFrame:
     ahead = F.sum("count").over(by_urgency) - F.col("count")
     tiers = tiered.groupBy("tier").count().select("tier", ahead.alias("in_tiers_ahead"))
     within = Ordered.of(tiered, ["tier"], "patient_id").scan(ahead_in_tier=count_before()).rows
-    return join_summary(within, tiers, ["tier"]).selectExpr(
+    return salted_join(within, tiers, ["tier"], "inner", by="patient_id", like=tiered).selectExpr(
         *entries.columns, "in_tiers_ahead + ahead_in_tier + 1 AS list_rank"
     )

@@ -101,7 +101,8 @@ def replay_working_list(
     folded = fold_list_changes(matching, tracker.enrollments, tracker.working_list_id)
     listed = store.replace("replay_outcomes", attributes.upsert(tracker.working_list, folded))
     store.replace("attribute_values", tracker.with_attribute_rows(program.working_list_attribute, listed))
-    store.replace("changes_without_patient", with_patient(matching, tracker.enrollments, "left_anti").distinct())
+    ownerless = with_patient(matching, tracker.enrollments, "left_anti", like=tracker.changes)
+    store.replace("changes_without_patient", ownerless.distinct())
     store.publish(**count_by(listed, "outcome", attributes.UPSERT_OUTCOMES))
     return listed.select("patient_id", *_ROW, "outcome")
 

@@ -1,23 +1,20 @@
-"""Spark settings that the jobs rely on."""
+"""A Spark session for running jobs from the command line. The jobs themselves work in any session."""
 
 from pyspark.sql import SparkSession
 
-# Without this, Spark leaves a skewed join alone whenever splitting it would cost one more shuffle.
-_SKEW_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Split a skewed join even where that costs one more shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording the Python call site of every expression makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A stream runs the same plans in every batch; this keeps their generated code compiled.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.useIdInClassName": "false",
+}
 
 
 def build_session(name: str = "careloop", settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and partitions come from spark-submit or ``settings``."""
-    defaults = {
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-    }
-    return SparkSession.builder.appName(name).config(map=defaults | (settings or {})).getOrCreate()
-
-
-def enable_skew_handling(spark: SparkSession) -> None:
-    """Let adaptive execution split hot join keys, unless the session's owner has decided otherwise."""
-    for name, value in _SKEW_SETTINGS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    return SparkSession.builder.appName(name).config(map=_DEFAULTS | (settings or {})).getOrCreate()

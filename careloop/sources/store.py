@@ -151,8 +151,10 @@ class Store:
         if not key or len(parts) == 1:
             return self._scan(name, parts)
         oldest, *newer = parts
-        numbered = (self._scan(name, [part]).withColumn("_part", F.lit(n)) for n, part in enumerate(newer))
-        latest = latest_per_key(reduce(DataFrame.unionByName, numbered), key, ["_part"]).drop("_part")
+        latest = self._scan(name, newer)
+        if len(newer) > 1:
+            numbered = (self._scan(name, [part]).withColumn("_part", F.lit(n)) for n, part in enumerate(newer))
+            latest = latest_per_key(reduce(DataFrame.unionByName, numbered), key, ["_part"]).drop("_part")
         same_key = F.expr(" AND ".join(f"{column} <=> _newer_{column}" for column in key))
         newer_keys = self._scan(name, newer).selectExpr(*(f"{column} AS _newer_{column}" for column in key))
         return latest.unionByName(self._scan(name, [oldest]).join(newer_keys, same_key, "left_anti"))

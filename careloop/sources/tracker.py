@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careloop.config import PROGRAM, Program
-from careloop.session import enable_skew_handling
 from careloop.sources.files import Location
 from careloop.sources.schemas import LAYOUTS
 from careloop.sources.store import Store
@@ -26,7 +25,6 @@ class Tracker:
     """
 
     def __init__(self, spark: SparkSession, source: Source, program: Program = PROGRAM):
-        enable_skew_handling(spark)
         self.spark = spark
         self.program = program
         locations = [source] if isinstance(source, str | os.PathLike) else source

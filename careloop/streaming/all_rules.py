@@ -77,10 +77,15 @@ def _restamp(store: Store, visit_ids: DataFrame, program: Program) -> None:
 def _per_patient(tracker: Tracker, store: Store) -> DataFrame:
     program = tracker.program
     stamped_at = F.when(F.isnotnull("own_payload"), parse_date_text(stamp_value(program)))
+    per_enrollment = (
+        store.read("tracker_events")
+        .groupBy("enrollment_id")
+        .agg(F.count("*").alias("n_events"), F.count("own_payload").alias("n_stamped"), F.max(stamped_at).alias("last"))
+    )
     events = (
-        with_patient(store.read("tracker_events").select("enrollment_id", stamped_at.alias("stamped_at")), tracker.enrollments)
+        with_patient(per_enrollment, tracker.enrollments)
         .groupBy("patient_id")
-        .agg(F.expr("count(*) AS n_events"), F.expr("count(stamped_at) AS n_stamped"), F.expr("max(stamped_at) AS last_stamp"))
+        .agg(*(F.sum(count).alias(count) for count in ("n_events", "n_stamped")), F.max("last").alias("last_stamp"))
     )
     statuses = stored_attribute(tracker, store, program.status_attribute)
     listed = stored_attribute(tracker, store, program.working_list_attribute)

@@ -134,7 +134,8 @@ def status_batch(tracker: Tracker, store: Store, calls: DataFrame) -> None:
 
 def working_list_batch(tracker: Tracker, store: Store, matching: DataFrame) -> None:
     """Take in one batch of matching changes. ``list_writes`` remembers each patient's first and last."""
-    ownerless = with_patient(store.unseen("changes_without_patient", matching, "seq"), tracker.enrollments, "left_anti")
+    unseen = store.unseen("changes_without_patient", matching, "seq")
+    ownerless = with_patient(unseen, tracker.enrollments, "left_anti", like=matching)
     store.append("changes_without_patient", ownerless.distinct())
 
     folded = materialize(fold_list_changes(matching, tracker.enrollments, tracker.working_list_id))

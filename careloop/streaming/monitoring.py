@@ -9,6 +9,7 @@ from careloop.config import PROGRAM, RETURN_WINDOW, Program
 from careloop.functions.dates import day_number, day_of, days_between
 from careloop.functions.rules import call_result, is_attended, is_dated, is_due, is_insert, result_counts
 from careloop.operators.attribution import with_next_attendance
+from careloop.operators.events import join_by_enrollment
 from careloop.operators.keyed import latest_per_key
 from careloop.operators.worklist import due_within, open_appointments
 from careloop.sources.scratch import materialize
@@ -67,7 +68,7 @@ def stream_due_enrollments(
 
         latest = latest_per_key(store.newer("event_states", changes, "event_id", "seq"), ["event_id"], ["seq"])
         touched = store.upsert("event_states", latest, ["event_id"]).select("enrollment_id").distinct()
-        recounted = open_appointments(store.read("event_states").join(touched, "enrollment_id", "left_semi"))
+        recounted = open_appointments(join_by_enrollment(store.read("event_states"), touched, "left_semi"))
         changed = store.upsert("open_appointments", touched.join(recounted, "enrollment_id", "left"), ["enrollment_id"])
 
         fell_due = due_within(store.read("open_appointments"), clock).where(~is_due("max_duedate", earlier))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from careloop.config import PROGRAM, Program
 from careloop.functions.dates import day_of, to_micros
 from careloop.functions.rules import is_booking, is_dated, is_insert
+from careloop.operators.keyed import salted_join
 from careloop.operators.stamping import call_facts, held_stamp, judge_calls, resolve_first_call
 from careloop.operators.standing import standing_asof_join
 from careloop.sources.scratch import materialize
@@ -65,7 +66,7 @@ def stamp_batch(store: Store, entries: DataFrame) -> DataFrame:
     targets = store.upsert("call_targets", _with_target(calls, versions), ["seq"], withdraw=F.isnull("visit_id"))
     affected = affected.union(targets.select("visit_id")).distinct()
 
-    their_calls = materialize(store.read("call_targets").join(affected, "visit_id", "left_semi"))
+    their_calls = materialize(salted_join(store.read("call_targets"), affected, ["visit_id"], "left_semi", by="seq"))
     last_typed = typed.groupBy("visit_id").agg(F.max("seq").alias("typed_seq"))
     stamps = (
         affected.join(resolve_first_call(judge_calls(their_calls, typed)), "visit_id", "left")
