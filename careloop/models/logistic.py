@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from dataclasses import asdict, dataclass
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from careloop.sources.store import Store
 
 _RIDGE = 1e-4
+_TOLERANCE = 1e-6
 # Tasks finish in any order, which moves sums in their last bits. Dropping those makes reruns identical.
 _DECIMALS = 6
 _SCORE_BINS = 100_000
@@ -26,7 +27,7 @@ class LogisticModel:
 
     @classmethod
     def fit(cls, examples: DataFrame, features: list[str], label: str, count: str = "1") -> LogisticModel:
-        """Fit by reweighted least squares, which takes only a few passes. A row stands for ``count`` examples."""
+        """Fit with a light ridge penalty. A row stands for ``count`` examples."""
         names = [f"x{n}" for n in range(len(features))]
         rows = examples.selectExpr(
             f"double({label}) AS label",
@@ -36,7 +37,7 @@ class LogisticModel:
         # One blank example of each class keeps the fit defined when a class, or all data, is missing.
         prior = examples.sparkSession.range(2, numPartitions=1).selectExpr("double(id)", "1D", *("0D" for _ in names))
         vectors = VectorAssembler(inputCols=names, outputCol="features").transform(rows.union(prior)).drop(*names)
-        regression = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=_RIDGE)
+        regression = LogisticRegression(weightCol="count", regParam=_RIDGE, tol=_TOLERANCE)
         try:
             fitted = regression.fit(vectors.persist())
         finally:

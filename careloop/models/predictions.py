@@ -34,13 +34,12 @@ from careloop.sources.tracker import Source, Tracker
 # No single patient has this many visits; an enrollment that does is shared by walk-in patients.
 _CROWD = 60
 
+# Histories enter as smoothed shares. Plain counts grow as the feed ages, and would make the scores drift.
 _MISSED_VISIT_FEATURES = [
     f"n_attended > {_CROWD}",
     "(n_late + 0.5) / (n_attended + 2)",
     "(n_overdue + 0.3) / (n_booked + 2)",
     "n_calls / (n_calls + n_attended + 2)",
-    f"ln(1 + least(n_attended - n_late, {_CROWD}))",
-    f"ln(1 + least(greatest(n_booked - n_attended, 0), {_CROWD}))",
     "was_late",
     "lead_days < 0",
     "ln(1 + least(abs(lead_days), 365))",

@@ -93,7 +93,7 @@ def _centers(points: DataFrame, n_points: int, k: int) -> list[list[float]]:
     arranged = points.repartition(n_points // _PARTITION_ROWS + 1, "patient_id").sortWithinPartitions("patient_id")
     vectors = VectorAssembler(inputCols=MEASURES, outputCol="features").transform(arranged).select("features").persist()
     try:
-        fits = [KMeans(k=k, seed=seed, tol=0.01).fit(vectors) for seed in range(_STARTS)]
+        fits = [KMeans(k=k, seed=seed, tol=0.01, solver="row").fit(vectors) for seed in range(_STARTS)]
     finally:
         vectors.unpersist()
     best = min(fits, key=lambda fit: round(fit.summary.trainingCost / n_points, _DECIMALS))

@@ -16,7 +16,7 @@ from careloop.streaming.change_log import extend_log, versions_at_stake
 from careloop.streaming.runner import CATCH_UP, StreamOptions, follow, read_feed
 
 STAMP_LOG = "stamp_log"
-_LOGGED = ["is_call", "booked_for", "held", "executiondate", "created", "lastupdated"]
+_VERSIONED = ["is_call", "booked_for", "executiondate", "created", "lastupdated"]
 
 
 def stream_first_call_stamps(
@@ -45,31 +45,34 @@ def stamp_entries(tracker: Tracker, changes: DataFrame) -> DataFrame:
         "held": F.when(tracker.is_visit, held_stamp(tracker.program)),
     }
     relevant = changes.where(tracker.is_visit | (tracker.is_call & is_insert() & is_dated()))
-    return relevant.withColumns(derived).select("seq", "event_id", "enrollment_id", *_LOGGED)
+    return relevant.withColumns(derived).select("seq", "event_id", "enrollment_id", "held", *_VERSIONED)
 
 
-def stamp_batch(store: Store, entries: DataFrame) -> DataFrame:
+def stamp_batch(store: Store, batch: DataFrame) -> DataFrame:
     """Take in one batch of :func:`stamp_entries`, and return the ``visit_id`` of all visits judged anew.
 
     ``is_held`` in ``stamped_visits`` turns false when a user overwrites the call's stamp by hand.
     """
-    fresh = extend_log(store, STAMP_LOG, entries)
-    store.append("unreadable_stamps", fresh.where("held.unreadable").selectExpr("seq", "event_id AS visit_id"))
-    versions = versions_at_stake(store, STAMP_LOG, fresh, _LOGGED)
+    fresh = extend_log(store, STAMP_LOG, batch)
+    store.append("unreadable_stamps", _typed_stamps(fresh).where("held.unreadable").select("visit_id", "seq", "held.value"))
+    versions = versions_at_stake(store, STAMP_LOG, fresh, _VERSIONED)
     calls = call_facts(versions.where("is_call AND seq >= since"))
-    typed = versions.where("held IS NOT NULL").withColumnRenamed("event_id", "visit_id")
 
-    affected = typed.where("seq >= since").select("visit_id")
+    affected = _typed_stamps(fresh).select("visit_id")
     if "call_targets" in store:
         former_targets = store.read_from("call_targets", fresh, "seq").join(calls, "seq", "left_semi")
         affected = affected.union(former_targets.select("visit_id"))
     targets = store.upsert("call_targets", _with_target(calls, versions), ["seq"], withdraw=F.isnull("visit_id"))
     affected = affected.union(targets.select("visit_id")).distinct()
 
-    their_calls = materialize(salted_join(store.read("call_targets"), affected, ["visit_id"], "left_semi", by="seq"))
+    # A typed stamp outlasts the version of the visit that brought it, so it is taken from the whole log.
+    entries = store.read("call_targets").unionByName(_typed_stamps(store.read(STAMP_LOG)), allowMissingColumns=True)
+    entries = materialize(salted_join(entries, affected, ["visit_id"], "left_semi", by="seq"))
+    typed = entries.where("held IS NOT NULL")
+    judged = judge_calls(entries.where("held IS NULL").drop("held"), typed)
     last_typed = typed.groupBy("visit_id").agg(F.max("seq").alias("typed_seq"))
     stamps = (
-        affected.join(resolve_first_call(judge_calls(their_calls, typed)), "visit_id", "left")
+        affected.join(resolve_first_call(judged), "visit_id", "left")
         .join(last_typed, "visit_id", "left")
         .withColumn("is_held", F.expr("typed_seq IS NULL OR typed_seq < seq"))
         .drop("typed_seq")
@@ -78,6 +81,10 @@ def stamp_batch(store: Store, entries: DataFrame) -> DataFrame:
     return affected
 
 
+def _typed_stamps(logged: DataFrame) -> DataFrame:
+    return logged.where("held IS NOT NULL").selectExpr("event_id AS visit_id", "seq", "held")
+
+
 def _with_target(calls: DataFrame, versions: DataFrame) -> DataFrame:
     """Add the ``visit_id`` of the booking that was most recently overdue when each call was entered."""
     start_of_day = to_micros(day_of("call_at").cast("timestamp_ntz"))
