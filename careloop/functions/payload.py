@@ -111,7 +111,8 @@ def merge_payload_list(payloads: ColumnOrName) -> Column:
         elements = F.flatten(F.transform(texts, F.json_object_keys))
         all_differ = _once(elements, lambda names: F.array_size(F.array_distinct(names)) == F.array_size(names))
         joined = F.concat(F.lit("{"), F.array_join(F.array_remove(F.transform(texts, _members), ""), ","), F.lit("}"))
-        return F.when(all_differ, joined).otherwise(_pack(F.aggregate(F.transform(texts, _unpack), _no_cells(), overwrite)))
+        overwritten = _pack(F.aggregate(F.transform(texts, _unpack), _no_cells(), overwrite))
+        return F.when(all_differ, joined).otherwise(overwritten)
 
     return _once(as_column(payloads), merge)
 

@@ -26,7 +26,13 @@ _EFFECT_DAYS = RETURN_WINDOW.days
 _CALLING_DAYS = 45
 
 _GROUPS = ["sex", "age", "history"]
-_TRAITS = ["sex = 'FEMALE'", "age = 'under 45'", "age = '65 and over'", "history = 'missed once'", "history = 'missed more often'"]
+_TRAITS = [
+    "sex = 'FEMALE'",
+    "age = 'under 45'",
+    "age = '65 and over'",
+    "history = 'missed once'",
+    "history = 'missed more often'",
+]
 _FEATURES = [
     "called",
     *_TRAITS,
@@ -50,13 +56,15 @@ def estimate_call_effect(
     last_day = f"least(returned_on, observed_until, coalesce(called_on + {_EFFECT_DAYS}, {_CALLING_DAYS}))"
     # There are only so many different courses, so everything from here on is small.
     courses = materialize(
-        absences.selectExpr(*profile, "called_on", f"{last_day} AS last_day", f"returned_on <=> {last_day} AS came_back")
+        absences.withColumn("last_day", F.expr(last_day))
+        .withColumn("came_back", F.expr("returned_on <=> last_day"))
         .groupBy(*profile, "called_on", "last_day", "came_back")
         .count()
     )
     days = (
         courses.selectExpr("*", "explode(sequence(1, last_day)) AS day")
-        .groupBy(*profile, "day", F.expr("(day > called_on) <=> true AS called"), F.expr("came_back AND day = last_day AS returns"))
+        .selectExpr("*", "(day > called_on) IS TRUE AS called", "came_back AND day = last_day AS returns")
+        .groupBy(*profile, "day", "called", "returns")
         .agg(F.sum("count").alias("count"))
     )
     daily_chance = LogisticModel.fit(days, _FEATURES, "returns", "count").probability
@@ -125,12 +133,13 @@ def _absences(tracker: Tracker, as_of: datetime) -> DataFrame:
         }
     ).where(f"due AND (last_visit IS NULL OR last_visit < day - {GRACE_DAYS})")
     opens_absence = F.lag("day").over(forward).isNull() | (F.lag("day").over(forward) < F.col("last_visit"))
-    absences = missed.withColumn("opens", opens_absence).where("opens").withColumn("number", F.row_number().over(forward))
+    absences = missed.withColumn("opens", opens_absence).where("opens")
+    absences = absences.withColumn("number", F.row_number().over(forward))
 
     program = tracker.program
     people = attribute_columns(tracker, sex=program.sex_attribute, born=program.birth_date_attribute)
     years = (F.col("day") - day_number(parse_date_text("born"))) / 365.25
-    age = F.when(years < 45, "under 45").when(years < 65, "45 to 64").when(years >= 65, "65 and over").otherwise("unknown")
+    age = F.when(years.isNull(), "unknown").when(years < 45, "under 45").when(years < 65, "45 to 64")
     return (
         absences.join(tracker.enrollments.where("patient_id IS NOT NULL"), "enrollment_id")
         .join(people, "patient_id", "left")
@@ -138,7 +147,7 @@ def _absences(tracker: Tracker, as_of: datetime) -> DataFrame:
             "enrollment_id",
             F.expr("struct(org_unit_id) AS unit"),
             F.expr("IF(upper(sex) IN ('FEMALE', 'MALE'), upper(sex), 'other or unknown') AS sex"),
-            age.alias("age"),
+            age.otherwise("65 and over").alias("age"),
             F.expr("elt(least(number, 3), 'never missed', 'missed once', 'missed more often') AS history"),
             "returned_on",
             F.expr(f"IF(called_on < least(returned_on, {_CALLING_DAYS}), called_on, NULL) AS called_on"),
@@ -151,7 +160,8 @@ def _absences(tracker: Tracker, as_of: datetime) -> DataFrame:
 def _with_unit_call_rate(absences: DataFrame) -> DataFrame:
     """Add how readily the facility calls: the logarithm of its calls per uncalled day, in coarse steps."""
     waiting_days = f"sum(least(called_on, returned_on, observed_until, {_CALLING_DAYS}))"
-    rates = absences.groupBy("unit").agg(F.expr(f"round(2 * ln((count(called_on) + 1) / ({waiting_days} + 20))) AS unit_call_rate"))
+    rate = f"(count(called_on) + 1) / ({waiting_days} + 20)"
+    rates = absences.groupBy("unit").agg(F.expr(f"round(2 * ln({rate})) AS unit_call_rate"))
     return salted_join(absences, rates, ["unit"], "inner", by="enrollment_id")
 
 

@@ -91,7 +91,10 @@ def predict_missed_visit(
     )
     bookings = (
         Ordered.of(changes.distinct(), ["enrollment_id"], "seq", like=changes)
-        .scan(last=max_before("IF(attended, struct(seq, late), NULL)"), **{f"n_{name}": count_before(name) for name in signals})
+        .scan(
+            last=max_before("IF(attended, struct(seq, late), NULL)"),
+            **{f"n_{name}": count_before(name) for name in signals},
+        )
         .rows.where(F.col("booked") & (F.col("duedate") < moment(due_before)))
         .select(
             "enrollment_id",
@@ -105,11 +108,13 @@ def predict_missed_visit(
         )
     )
 
-    visits = tracker.changes.where(tracker.is_visit).select("event_id", "seq", "enrollment_id", "status", "deleted", "executiondate")
+    columns = ["event_id", "seq", "enrollment_id", "status", "deleted", "executiondate"]
+    visits = tracker.changes.where(tracker.is_visit).select(columns)
     attendances = (
         latest_per_key(visits, ["event_id"], ["seq"])
         .where(is_live() & is_attended())
-        .select("enrollment_id", day_number("executiondate").alias("position"), day_of("executiondate").alias("came_on"))
+        .select("enrollment_id", day_of("executiondate").alias("came_on"))
+        .withColumn("position", day_number("came_on"))
     )
     # The last attendance up to the end of the grace period decides: is it inside that period?
     placed = bookings.withColumn("position", day_number("due_day") + GRACE_DAYS + 1)
@@ -147,7 +152,7 @@ def predict_return_after_call(
         tracker.is_call.alias("is_call"),
         (attended & is_late()).alias("late"),
         F.when(tracker.is_call, call_result(program)).alias("result"),
-        F.when(tracker.is_call & is_removal(program), recode_removal_reason(removal_reason(program))).alias("implied_status"),
+        F.when(is_removal(program), recode_removal_reason(removal_reason(program))).alias("implied_status"),
     )
     visit_time = "IF(is_call, NULL, executiondate)"
     examples = (

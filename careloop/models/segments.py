@@ -53,8 +53,10 @@ def attendance_segments(
         for center in centers
     )
     choices = ", ".join(f"struct({distance} AS distance, {n} AS segment)" for n, distance in enumerate(distances))
-    assigned = store.replace("attendance_segments", patients.selectExpr("*", f"array_min(array({choices})).segment AS segment"))
-    summary = assigned.groupBy("segment").agg(F.count("*").alias("size"), *(F.avg(name).alias(name) for name in MEASURES))
+    nearest = patients.selectExpr("*", f"array_min(array({choices})).segment AS segment")
+    assigned = store.replace("attendance_segments", nearest)
+    means = [F.avg(name).alias(name) for name in MEASURES]
+    summary = assigned.groupBy("segment").agg(F.count("*").alias("size"), *means)
     store.publish(segments=[row.asDict() for row in sorted(summary.collect())])
     return assigned
 
@@ -76,7 +78,11 @@ def _measures(tracker: Tracker, as_of: datetime) -> DataFrame:
     return (
         with_patient(per_enrollment, tracker.enrollments)
         .groupBy("patient_id")
-        .agg(*(F.sum(name).alias(name) for name in ("visits", "late", "calls")), F.min("first").alias("first"), F.max("last").alias("last"))
+        .agg(
+            *(F.sum(name).alias(name) for name in ("visits", "late", "calls")),
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+        )
         .where("visits >= 2")
         .select(
             "patient_id",

@@ -1,7 +1,6 @@
 """How many reminder calls each facility will have to make."""
 
 from datetime import datetime
-from math import sqrt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,11 +34,12 @@ def forecast_call_workload(
     tracker, store = Tracker(spark, source, program), Store(spark, output)
     weekly = materialize(
         tracker.calls.where(is_live() & is_dated() & F.isnotnull("org_unit_id"))
-        .groupBy("org_unit_id", F.floor(days_between(moment(first_week), "executiondate") / 7).cast("int").alias("week"))
+        .withColumn("week", F.floor(days_between(moment(first_week), "executiondate") / 7).cast("int"))
+        .groupBy("org_unit_id", "week")
         .agg(F.count("*").alias("calls"))
     )
     trial = _weekly_forecasts(weekly, -weeks, weeks)
-    errors = trial.selectExpr(*(f"round(zeroifnull(avg(pow(fading_{life} - actual, 2))), 6)" for life in _HALF_LIVES)).first()
+    errors = _errors(trial, [f"fading_{life}" for life in _HALF_LIVES], "actual")
     _, half_life = min(zip(errors, _HALF_LIVES, strict=True))
 
     forecast = store.replace(
@@ -55,12 +55,17 @@ def forecast_call_workload(
             "baseline",
         ),
     )
-    squared = forecast.selectExpr(*(f"zeroifnull(avg(pow({name} - actual_calls, 2)))" for name in ("forecast", "baseline")))
-    rmse, baseline_rmse = map(sqrt, squared.first())
+    rmse, baseline_rmse = _errors(forecast, ["forecast", "baseline"], "actual_calls")
     store.publish(half_life_weeks=half_life, rmse=rmse, baseline_rmse=baseline_rmse)
     return forecast.drop("baseline")
 
 
+def _errors(rows: DataFrame, forecasts: list[str], actual: str) -> tuple[float, ...]:
+    """The root mean squared error of each forecast column."""
+    errors = (f"round(sqrt(zeroifnull(avg(pow({name} - {actual}, 2)))), 8)" for name in forecasts)
+    return rows.selectExpr(*errors).first()
+
+
 def _weekly_forecasts(weekly: DataFrame, origin: int, weeks: int) -> DataFrame:
     """Per unit with calls before week ``origin``: a forecast for each half-life, the baseline and the actual mean."""
 
@@ -69,7 +74,7 @@ def _weekly_forecasts(weekly: DataFrame, origin: int, weeks: int) -> DataFrame:
 
     # Whole-number weights make the sums exact, and so the same on every run.
     weights = {
-        f"fading_{life}": f"sum(calls * ceil(65536 * pow(0.5, ({origin} - week) / {life}))) FILTER (WHERE week < {origin})"
+        f"fading_{life}": f"sum(IF(week < {origin}, calls * ceil(65536 * pow(0.5, ({origin} - week) / {life})), 0))"
         for life in _HALF_LIVES
     }
     units = (

@@ -25,7 +25,9 @@ def select_events(
     return events.join(stages.where(F.col("stage_uid") == stage_uid), "stage_id", "left_semi")
 
 
-def with_patient(rows: DataFrame, enrollments: DataFrame, how: str = "inner", like: DataFrame | None = None) -> DataFrame:
+def with_patient(
+    rows: DataFrame, enrollments: DataFrame, how: str = "inner", like: DataFrame | None = None
+) -> DataFrame:
     """Add ``patient_id`` through the enrollment.
 
     Rows without a patient are left out; ``how="left"`` keeps them and ``"left_anti"`` gives only them.

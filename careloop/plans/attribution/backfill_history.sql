@@ -1,5 +1,6 @@
 WITH enriched AS (
-    SELECT visit_id, call_id, call_at, count(*)::INTEGER AS n_cells, max(value) FILTER (element = 'q362A7evMYt') AS result
+    SELECT visit_id, call_id, call_at, count(*)::INTEGER AS n_cells,
+           max(value) FILTER (element = 'q362A7evMYt') AS result
     FROM credit JOIN enriched_cell USING (visit_id) GROUP BY ALL
 )
 SELECT event_id, if(status = 'OVERDUE', 'SCHEDULE', status) AS status, n.call_id, call_at AS first_call_at,

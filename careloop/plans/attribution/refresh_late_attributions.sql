@@ -5,7 +5,8 @@ WITH new_gap AS (
     FROM merged_event v WHERE is_visit AND is_attended
 ),
 new_credit AS (
-    SELECT visit_id, first(event_id ORDER BY date_trunc('month', executiondate) DESC, executiondate, event_id) AS new_call_id
+    SELECT visit_id, first(event_id ORDER BY date_trunc('month', executiondate) DESC, executiondate, event_id)
+           AS new_call_id
     FROM new_gap JOIN merged_event USING (enrollment_id)
     WHERE is_call AND executiondate >= previous_at AND executiondate < visit_at GROUP BY ALL
 )

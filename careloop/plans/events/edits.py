@@ -125,7 +125,9 @@ def merge_event_changes(
     changed = materialize(
         latest_changes(tracker.changes.where(changed_since(snapshot_at)))
         .join(tracker.events.select("event_id", "seq"), "event_id", "left")
-        .selectExpr(*EVENT_COLUMNS, "coalesce(seq, first_seq) AS seq", "IF(seq IS NULL, 'inserted', 'updated') AS outcome")
+        .selectExpr(
+            *EVENT_COLUMNS, "coalesce(seq, first_seq) AS seq", "IF(seq IS NULL, 'inserted', 'updated') AS outcome"
+        )
     )
     kept = tracker.events.join(changed, "event_id", "left_anti")
     events = store.replace("tracker_events", kept.unionByName(changed.drop("outcome")))
@@ -135,7 +137,17 @@ def merge_event_changes(
         events.withColumn("n_cells", cell_count("payload"))
         .join(changed.select("event_id", "outcome"), "event_id", "left")
         .fillna({"outcome": "kept"})
-        .select("event_id", "outcome", "enrollment_id", "status", "duedate", "executiondate", "deleted", "lastupdated", "n_cells")
+        .select(
+            "event_id",
+            "outcome",
+            "enrollment_id",
+            "status",
+            "duedate",
+            "executiondate",
+            "deleted",
+            "lastupdated",
+            "n_cells",
+        )
     )
 
 

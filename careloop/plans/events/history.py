@@ -52,7 +52,8 @@ def data_value_audit(spark: SparkSession, source: Source) -> DataFrame:
         event_histories(changes, ["op", "changed_at", "listed"])
         .scan(previous=max_before("struct(seq, listed)"))
         .rows.where("IF(previous IS NULL, op = 'I', previous.listed <> listed)")
-        .selectExpr("*", "map_from_entries(coalesce(previous.listed, array())) AS old", "map_from_entries(listed) AS new")
+        .withColumn("old", F.expr("map_from_entries(coalesce(previous.listed, array()))"))
+        .withColumn("new", F.map_from_entries("listed"))
     )
     kind = """
         CASE WHEN NOT map_contains_key(old, element) THEN 'added'
@@ -60,7 +61,9 @@ def data_value_audit(spark: SparkSession, source: Source) -> DataFrame:
              WHEN NOT old[element] <=> new[element] THEN 'changed' END AS kind"""
     return (
         compared.selectExpr("*", "explode(array_union(map_keys(old), map_keys(new))) AS element")
-        .selectExpr("seq", "element", "event_id", "changed_at", kind, "old[element] AS old_value", "new[element] AS new_value")
+        .selectExpr(
+            "seq", "element", "event_id", "changed_at", kind, "old[element] AS old_value", "new[element] AS new_value"
+        )
         .where("kind IS NOT NULL")
     )
 

@@ -119,7 +119,8 @@ def reconcile_snapshot_with_feed(
         digested = rows.withColumn("eventdatavalues", F.unhex(F.sha2("payload", 256)))
         return digested.select("event_id", "seq", F.struct(*_COMPARED).alias(name))
 
-    logged = latest_per_key(compared(tracker.changes.where(~changed_since(snapshot_at)), "logged"), ["event_id"], ["seq"])
+    earlier = tracker.changes.where(~changed_since(snapshot_at))
+    logged = latest_per_key(compared(earlier, "logged"), ["event_id"], ["seq"])
     issue = (
         F.when(F.isnull("stored"), "missing_in_snapshot")
         .when(F.isnull("logged") & (F.col("stored.lastupdated") >= moment(feed_start)), "missing_in_feed")

@@ -15,4 +15,5 @@ SELECT event_id, 'differs' AS issue, seq AS feed_seq, differing FROM compared WH
 UNION ALL
 SELECT event_id, 'missing_in_snapshot', seq, NULL FROM logged ANTI JOIN event USING (event_id)
 UNION ALL
-SELECT event_id, 'missing_in_feed', NULL, NULL FROM event ANTI JOIN logged USING (event_id) WHERE lastupdated >= '2024-01-01'
+SELECT event_id, 'missing_in_feed', NULL, NULL FROM event ANTI JOIN logged USING (event_id)
+       WHERE lastupdated >= '2024-01-01'

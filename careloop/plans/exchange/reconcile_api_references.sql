@@ -2,7 +2,8 @@ WITH reply AS (
     SELECT response_id, received_at, try_cast(body AS JSON) AS body FROM api_responses WHERE http_status IN (200, 201)
 ),
 mention AS (
-    SELECT *, true AS acknowledged, unnest(json_extract_string(body, '$.response.importSummaries[*].reference')) AS event_uid
+    SELECT *, true AS acknowledged,
+           unnest(json_extract_string(body, '$.response.importSummaries[*].reference')) AS event_uid
     FROM reply
     UNION ALL
     SELECT *, false, unnest(json_extract_string(body, '$.events[*].event')) FROM reply

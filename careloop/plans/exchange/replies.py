@@ -64,7 +64,7 @@ def reconcile_api_references(spark: SparkSession, source: Source) -> DataFrame:
             F.expr("count_if(acknowledged) AS n_acknowledged"),
             F.expr("count_if(NOT acknowledged) AS n_listed"),
             F.expr("min(received_at) AS first_seen"),
-            F.expr("CASE max(in_snapshot) WHEN true THEN 'snapshot' WHEN false THEN 'feed' ELSE 'nowhere' END AS found_in"),
+            F.expr("nvl2(max(in_snapshot), IF(max(in_snapshot), 'snapshot', 'feed'), 'nowhere') AS found_in"),
         )
         .where("n_acknowledged + n_listed > 0")
     )

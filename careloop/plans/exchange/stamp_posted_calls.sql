@@ -1,7 +1,8 @@
 WITH targeted AS (
     SELECT doc_id, d.executiondate AS first_call_at, v.*
     FROM judged_document d JOIN visit v
-      ON v.enrollment_id = d.enrollment_id AND is_live AND v.status = 'SCHEDULE' AND v.duedate::DATE < d.executiondate::DATE
+      ON v.enrollment_id = d.enrollment_id AND is_live AND v.status = 'SCHEDULE'
+          AND v.duedate::DATE < d.executiondate::DATE
     WHERE error IS NULL AND d.stage_uid = 'W7BCOaSquMd'
     QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY v.duedate DESC, event_id DESC) = 1
 )

@@ -29,7 +29,8 @@ def upsert_attribute(spark: SparkSession, source: Source, output: str | None = N
     store.replace("attribute_values", values.select(ATTRIBUTE_COLUMNS))
     writes = _writes(tracker)
     resolved = with_patient(writes, tracker.enrollments, "left", like=writes).drop("seq")
-    unresolved = store.replace("unresolved_writes", resolved.where("patient_id IS NULL OR attribute_id IS NULL").distinct())
+    unresolved = resolved.where("patient_id IS NULL OR attribute_id IS NULL")
+    unresolved = store.replace("unresolved_writes", unresolved.distinct())
     store.publish(unresolved_writes=unresolved.count(), **count_by(values, "outcome", UPSERT_OUTCOMES))
     return values
 

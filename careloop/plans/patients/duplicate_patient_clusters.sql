@@ -8,7 +8,8 @@ link AS (
     SELECT a.patient_id, b.patient_id AS other FROM details a JOIN details b USING (card) WHERE card <> ''
     UNION
     SELECT a.patient_id, b.patient_id FROM details a JOIN details b USING (phone, born)
-    WHERE len(phone) >= 7 AND trim(phone, '0') <> '' AND try_cast(regexp_extract(born, :date_text) AS TIMESTAMP) IS NOT NULL
+    WHERE len(phone) >= 7 AND trim(phone, '0') <> ''
+        AND try_cast(regexp_extract(born, :date_text) AS TIMESTAMP) IS NOT NULL
 ),
 reach(patient_id, other) AS (
     SELECT patient_id, patient_id FROM patient

@@ -33,7 +33,8 @@ def approx_patients_called(
         with_patient(per_enrollment, tracker.enrollments)
         .groupBy("org_unit_id", "end_month")
         .agg(F.sum("count").alias("n_calls"), F.hll_sketch_agg("patient_id", _HLL_BITS).alias("patients"))
-        .selectExpr("stack(2, 'unit', org_unit_id, 'all', NULL) AS (scope, org_unit_id)", "end_month", "n_calls", "patients")
+        .withColumn("scope", F.explode(F.lit(["unit", "all"])))
+        .withColumn("org_unit_id", F.expr("IF(scope = 'unit', org_unit_id, NULL)"))
         .groupBy("scope", "org_unit_id", "end_month")
         .agg(F.sum("n_calls").alias("n_calls"), F.hll_union_agg("patients").alias("patients"))
     )
@@ -62,7 +63,10 @@ def approx_delay_quantiles(spark: SparkSession, source: Source, *, program: Prog
         tracker.events.where(is_live() & (tracker.is_call | (tracker.is_visit & is_attended())))
         .select(measure.alias("measure"), "org_unit_id", hours.alias("hours"))
         .groupBy("measure", "org_unit_id")
-        .agg(F.count("hours").alias("n"), F.percentile_approx("hours", [0.5, 0.9, 0.99], _QUANTILE_ACCURACY).alias("at"))
+        .agg(
+            F.count("hours").alias("n"),
+            F.percentile_approx("hours", [0.5, 0.9, 0.99], _QUANTILE_ACCURACY).alias("at"),
+        )
         .where("n > 0")
         .selectExpr("measure", "org_unit_id", "n", "at[0] AS p50", "at[1] AS p90", "at[2] AS p99")
     )

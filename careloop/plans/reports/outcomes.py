@@ -41,7 +41,12 @@ def cohort_retention(
         attending.groupBy("cohort_month")
         .agg(F.expr("map_from_entries(collect_list(struct(months_since, count))) AS attending"))
         .withColumn("months_since", F.explode(F.sequence(F.lit(0), months_observed - 1)))
-        .selectExpr("cohort_month", "months_since", "attending[0] AS n_cohort", "zeroifnull(attending[months_since]) AS n_attending")
+        .selectExpr(
+            "cohort_month",
+            "months_since",
+            "attending[0] AS n_cohort",
+            "zeroifnull(attending[months_since]) AS n_attending",
+        )
         .selectExpr("*", "n_attending / n_cohort AS share")
     )
 

@@ -259,7 +259,9 @@ def _due_steps(changes: DataFrame) -> DataFrame:
     by_night = Window.partitionBy("enrollment_id").orderBy("midnight")
     is_due = (F.sum("past").over(by_night) > 0) & (F.sum("ahead").over(by_night) == 0)
     return (
-        states.selectExpr("enrollment_id", "stack(3, begins, 1, 0, falls_due, -1, 1, ends, 0, -1) AS (midnight, ahead, past)")
+        states.selectExpr(
+            "enrollment_id", "stack(3, begins, 1, 0, falls_due, -1, 1, ends, 0, -1) AS (midnight, ahead, past)"
+        )
         .where("midnight IS NOT NULL")
         .groupBy("enrollment_id", "midnight")
         .agg(F.sum("ahead").alias("ahead"), F.sum("past").alias("past"))

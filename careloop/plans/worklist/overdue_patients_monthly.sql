@@ -12,7 +12,8 @@ called AS (
     SELECT DISTINCT enrollment_id, date_trunc('month', executiondate)::DATE AS month_start, true AS has_call
     FROM change WHERE is_call AND op = 'I'
 )
-SELECT month_start, org_unit_id, count(DISTINCT patient_id) AS n_booked, count(DISTINCT patient_id) FILTER (due) AS n_due,
+SELECT month_start, org_unit_id, count(DISTINCT patient_id) AS n_booked,
+       count(DISTINCT patient_id) FILTER (due) AS n_due,
        count(DISTINCT patient_id) FILTER (due AND has_call) AS n_called
 FROM booked JOIN enrollment USING (enrollment_id) LEFT JOIN called USING (enrollment_id, month_start)
 WHERE patient_id IS NOT NULL

@@ -4,14 +4,16 @@ WITH version AS (
     FROM change
 ),
 open_at_midnight AS (
-    SELECT *, unnest(generate_series(greatest(day + 1, DATE '2024-01-02'), least(next_day, DATE '2025-02-01'), INTERVAL 1 DAY)) AS midnight
+    SELECT *, unnest(generate_series(greatest(day + 1, DATE '2024-01-02'), least(next_day, DATE '2025-02-01'),
+           INTERVAL 1 DAY)) AS midnight
     FROM version WHERE is_open
 ),
 write AS (
     SELECT patient_id, changed_at::DATE AS day, seq, value FROM list_change
     UNION
     SELECT patient_id, midnight::DATE, NULL, 'OVERDUE_PENDING_CALL'
-    FROM open_at_midnight JOIN (SELECT patient_id, min(changed_at) AS listed_at FROM list_change GROUP BY ALL) USING (patient_id)
+    FROM open_at_midnight JOIN (SELECT patient_id, min(changed_at) AS listed_at FROM list_change GROUP BY ALL)
+        USING (patient_id)
     WHERE listed_at < midnight
     GROUP BY patient_id, enrollment_id, midnight HAVING max(duedate) < midnight + INTERVAL 2 HOUR
 ),

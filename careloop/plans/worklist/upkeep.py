@@ -142,7 +142,11 @@ def refresh_working_list(
         "count_if(seeded) AS seed", "count_if(outcome <> 'kept') AS change", "count_if(swept) AS sweep"
     )
     store.publish(**written.first().asDict())
-    set_by = "CASE WHEN swept THEN 'sweep' WHEN outcome <> 'kept' THEN 'change' WHEN seeded THEN 'seed' ELSE 'stored' END"
+    set_by = """
+        CASE WHEN swept THEN 'sweep'
+             WHEN outcome <> 'kept' THEN 'change'
+             WHEN seeded THEN 'seed'
+             ELSE 'stored' END"""
     return listed.selectExpr("patient_id", "value", "lastupdated", f"{set_by} AS set_by")
 
 
@@ -170,4 +174,5 @@ def run_summary(
         )
         for (job, outcome), enrollments in taken.items()
     ]
-    return seed_outcomes(per_patient, tracker.working_list).agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+    totals = seed_outcomes(per_patient, tracker.working_list).agg(F.array(*lines).alias("lines"))
+    return totals.select(F.inline("lines"))

@@ -53,11 +53,13 @@ class Database:
         rows = self._spark.read.jdbc(
             self._url, f"(SELECT {selected} FROM {table}) extracted", predicates=ranges, properties=self._options
         )
-        return layout.from_stored(rows.select(*(F.col(name).cast(kind).alias(name) for name, kind in layout.columns.items())))
+        typed = (F.col(name).cast(kind).alias(name) for name, kind in layout.columns.items())
+        return layout.from_stored(rows.select(*typed))
 
     def balanced_ranges(self, table: str, column: str, readers: int) -> list[str]:
         """Conditions that split a table into similar numbers of rows, however unevenly its ids are spread."""
-        ((low, high, total),) = self._ask(f"SELECT MIN({column}) AS lo, MAX({column}) AS hi, COUNT({column}) AS n FROM {table}")
+        extent = f"SELECT MIN({column}) AS lo, MAX({column}) AS hi, COUNT({column}) AS n FROM {table}"
+        low, high, total = self._ask(extent)[0]
         range_rows = min(total // readers + 1, _MAX_RANGE_ROWS)
         cuts, passed = [], 0
         for first_id, rows in self._histogram(table, column, low, high, range_rows // 4 + 1) if total else ():
@@ -98,9 +100,10 @@ class Database:
         of the rows or none. Stored rows keep their ``created``.
         """
         staging = f"careloop_staging_{uuid4().hex}"
-        staged = rows.selectExpr("patient_id", "value", "string(created) AS created", "string(lastupdated) AS lastupdated")
+        times = ("created", "lastupdated")
+        staged = rows.select("patient_id", "value", *(F.col(name).cast("string") for name in times))
         stored_row = f't.trackedentityinstanceid = s."patient_id" AND t.trackedentityattributeid = {attribute_id}'
-        created, lastupdated = (f'CAST(CAST(s."{name}" AS VARCHAR(32)) AS TIMESTAMP)' for name in ("created", "lastupdated"))
+        created, lastupdated = (f'CAST(CAST(s."{name}" AS VARCHAR(32)) AS TIMESTAMP)' for name in times)
 
         self.append(staging, staged.limit(0))
         try:

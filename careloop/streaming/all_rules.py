@@ -64,12 +64,14 @@ def _restamp(store: Store, visit_ids: DataFrame, program: Program) -> None:
     """
     visit_ids = materialize(visit_ids.distinct())
     events = store.read_from("tracker_events", visit_ids, "event_id").join(visit_ids, "event_id", "left_semi")
-    patches = stamp_patches(store.read("stamped_visits").where("is_held"), program).join(visit_ids, "event_id", "left_semi")
-    own = F.coalesce("own_payload", "payload")
+    held = store.read("stamped_visits").where("is_held")
+    patches = stamp_patches(held, program).join(visit_ids, "event_id", "left_semi")
     restamped = (
         events.join(patches, "event_id", "left")
         .where("patch IS NOT NULL OR own_payload IS NOT NULL")
-        .withColumns({"payload": F.coalesce(merge_payloads(own, "patch"), own), "own_payload": F.when(F.isnotnull("patch"), own)})
+        .withColumn("payload", F.coalesce("own_payload", "payload"))
+        .withColumn("own_payload", F.when(F.isnotnull("patch"), F.col("payload")))
+        .withColumn("payload", F.coalesce(merge_payloads("payload", "patch"), "payload"))
     )
     store.upsert("tracker_events", restamped.select(events.columns), ["event_id"])
 

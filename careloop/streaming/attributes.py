@@ -45,7 +45,8 @@ def stream_patient_status(
     def run(mode: str) -> DataFrame:
         store = Store(spark, (location / mode).path)
         begin_attributes(tracker, store)
-        calls = read_feed(tracker, stream).where(tracker.is_call & is_insert() if mode == "inserts" else tracker.is_call)
+        seen = tracker.is_call & is_insert() if mode == "inserts" else tracker.is_call
+        calls = read_feed(tracker, stream).where(seen)
         options = replace(stream, progress=stream.progress and f"{stream.progress}/{mode}")
         follow(calls, store, lambda batch: status_batch(tracker, store, batch), options)
         statuses = stored_attribute(tracker, store, program.status_attribute)

@@ -72,7 +72,11 @@ def stream_after_backfill(
 
     _enrich_from(tracker, store, read_feed(tracker, stream).where(changed_since(snapshot_at)), stream)
     return store.read("enriched_visits").selectExpr(
-        "event_id AS visit_id", "IF(seq IS NULL, 'backfill', 'stream') AS judged_by", "status", "call_id", "first_call_at"
+        "event_id AS visit_id",
+        "IF(seq IS NULL, 'backfill', 'stream') AS judged_by",
+        "status",
+        "call_id",
+        "first_call_at",
     )
 
 
@@ -90,7 +94,8 @@ def _enrich_from(tracker: Tracker, store: Store, changes: DataFrame, stream: Str
 
 
 def _log_entries(tracker: Tracker, rows: DataFrame) -> DataFrame:
-    return rows.where(tracker.is_visit | tracker.is_call).select("seq", *EVENT_COLUMNS, tracker.is_call.alias("is_call"))
+    relevant = rows.where(tracker.is_visit | tracker.is_call)
+    return relevant.select("seq", *EVENT_COLUMNS, tracker.is_call.alias("is_call"))
 
 
 def _enriched(visits: DataFrame, detailed_credits: DataFrame) -> DataFrame:

@@ -74,7 +74,8 @@ def begin_mirror(tracker: Tracker, store: Store) -> None:
 
 def newer_event_rows(store: Store, changes: DataFrame) -> DataFrame:
     """The mirror's rows that a batch of changes rewrites or adds. Known events keep their arrival order."""
-    known = store.read_from("tracker_events", changes, "event_id").selectExpr("event_id", "seq", "last_seq AS known_seq")
+    stored = store.read_from("tracker_events", changes, "event_id")
+    known = stored.selectExpr("event_id", "seq", "last_seq AS known_seq")
     return (
         latest_changes(changes)
         .join(known.join(changes, "event_id", "left_semi"), "event_id", "left")

@@ -54,7 +54,8 @@ def stamp_batch(store: Store, batch: DataFrame) -> DataFrame:
     ``is_held`` in ``stamped_visits`` turns false when a user overwrites the call's stamp by hand.
     """
     fresh = extend_log(store, STAMP_LOG, batch)
-    store.append("unreadable_stamps", _typed_stamps(fresh).where("held.unreadable").select("visit_id", "seq", "held.value"))
+    unreadable = _typed_stamps(fresh).where("held.unreadable")
+    store.append("unreadable_stamps", unreadable.select("visit_id", "seq", "held.value"))
     versions = versions_at_stake(store, STAMP_LOG, fresh, _VERSIONED)
     calls = call_facts(versions.where("is_call AND seq >= since"))
 

@@ -13,4 +13,5 @@ SELECT v.event_id AS visit_id, if(v.op IS NULL, 'backfill', 'stream') AS judged_
 FROM written v LEFT JOIN (SELECT * FROM version WHERE is_call) c
   ON v.is_attended AND c.enrollment_id = v.enrollment_id AND c.seq <= v.seq AND c.until_seq > v.seq
  AND c.executiondate >= previous_at AND c.executiondate < v.executiondate
-QUALIFY row_number() OVER (PARTITION BY v.event_id ORDER BY date_trunc('month', c.executiondate) DESC, c.executiondate, c.event_id) = 1
+QUALIFY row_number() OVER (PARTITION BY v.event_id ORDER BY date_trunc('month', c.executiondate) DESC, c.executiondate,
+c.event_id) = 1

@@ -1,6 +1,7 @@
 WITH RECURSIVE version AS (
     SELECT *, lead(seq) OVER (PARTITION BY event_id ORDER BY seq) AS until_seq
-    FROM (SELECT * REPLACE (-9223372036854775807 AS seq) FROM visit UNION ALL SELECT * FROM recent_change WHERE is_visit)
+    FROM (SELECT * REPLACE (-9223372036854775807 AS seq) FROM visit UNION ALL SELECT * FROM recent_change
+    WHERE is_visit)
 ),
 entry AS (
     SELECT v.event_id AS visit_id, c.seq, c.executiondate AS call_at, c.executiondate::DATE AS day
@@ -32,7 +33,9 @@ final_status AS (
 ),
 final_list AS (
     SELECT patient_id, first(value ORDER BY seq DESC NULLS LAST) AS working_list
-    FROM (SELECT * FROM list_row UNION ALL BY NAME SELECT * FROM list_change WHERE changed_at >= '2024-12-10') GROUP BY ALL
+    FROM (SELECT * FROM list_row UNION ALL BY NAME SELECT * FROM list_change WHERE changed_at >= '2024-12-10')
+    GROUP BY ALL
 )
-SELECT patient_id, patient_status, working_list, coalesce(n_events, 0) AS n_events, coalesce(n_stamped, 0) AS n_stamped, last_stamp
+SELECT patient_id, patient_status, working_list, coalesce(n_events, 0) AS n_events, coalesce(n_stamped, 0) AS n_stamped,
+       last_stamp
 FROM final_status FULL JOIN final_list USING (patient_id) FULL JOIN per_patient USING (patient_id)

@@ -133,7 +133,8 @@ list_change AS (
     SELECT seq, patient_id, enrollment_id, changed_at,
            CASE WHEN op = 'I' AND is_call THEN 'CALLED'
                 WHEN op = 'I' AND is_visit AND status = 'SCHEDULE' THEN 'UPCOMING_VISIT'
-                WHEN op = 'U' AND status = 'OVERDUE' AND old_status <> 'OVERDUE' THEN 'OVERDUE_PENDING_CALL' END AS value
+                WHEN op = 'U' AND status = 'OVERDUE'
+                    AND old_status <> 'OVERDUE' THEN 'OVERDUE_PENDING_CALL' END AS value
     FROM change WHERE value IS NOT NULL AND patient_id IS NOT NULL
 ),
 attribute_write AS (

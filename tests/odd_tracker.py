@@ -215,6 +215,6 @@ def _write(random, write_id):
         "write_id": write_id,
         "written_at": _time(random) or at("01-01"),
         "enrollment_id": random.choice([None, *[_enrollment_id(random)] * 12]),
-        "attribute_uid": random.choice([*(ATTRIBUTE_UIDS[kind] for kind in (STATUS, LIST, LIST, PHONE)), "unknown", None]),
+        "attribute_uid": ATTRIBUTE_UIDS.get(random.choice([STATUS, LIST, LIST, PHONE, None]), "unknown"),
         "value": random.choice(["CALLED", "DIED", "", None]),
     }

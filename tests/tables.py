@@ -3,6 +3,7 @@
 import json
 from collections import Counter
 from datetime import datetime
+from operator import itemgetter
 from pathlib import Path
 
 import duckdb
@@ -144,7 +145,7 @@ def assert_matches_plain_sql(result, job, source):
 def lookup(rows, key, *columns):
     """A DataFrame as a dict from its key to one column, or to a tuple of several."""
     collected = rows.collect()
-    found = {row[key]: row[columns[0]] if len(columns) == 1 else tuple(row[name] for name in columns) for row in collected}
+    found = {row[key]: itemgetter(*columns)(row) for row in collected}
     assert len(found) == len(collected), f"{key} is not unique"
     return found
 

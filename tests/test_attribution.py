@@ -126,7 +126,8 @@ def test_the_backfill_changes_what_it_should_and_nothing_else(spark, source, out
         visit(3, "04-05", values={SYSTOLIC: "150", RESULT: {"value": "stale", "storedBy": "nurse"}}),
         event(4, LAB, "OVERDUE", due="05-01"),
     ]
-    tracker = source(tracker_events=events, attribute_values=[attribute(1, STATUS, "ACTIVE"), attribute(1, SEX, "MALE")])
+    values = [attribute(1, STATUS, "ACTIVE"), attribute(1, SEX, "MALE")]
+    tracker = source(tracker_events=events, attribute_values=values)
     backfill_history(spark, tracker, output)
 
     stamp = {"value": "2024-04-02T10:15:00", "created": None, "lastUpdated": "2024-06-02T09:30:00"}
@@ -148,7 +149,8 @@ def test_the_backfill_changes_what_it_should_and_nothing_else(spark, source, out
 def test_the_last_removal_that_implies_a_status_wins_and_no_row_is_added(spark, source):
     events = [call(n, "04-11", REMOVE, reason) for n, reason in enumerate(["DIED", "MOVED", "OTHER"], 1)]
     events.append(call(4, "04-11", REMOVE, "DIED", enrollment=2))
-    result = apply_patient_status(spark, source(tracker_events=events, attribute_values=[attribute(1, STATUS, "ACTIVE")]))
+    tracker = source(tracker_events=events, attribute_values=[attribute(1, STATUS, "ACTIVE")])
+    result = apply_patient_status(spark, tracker)
     assert result.collect() == [(1, "ACTIVE", "TRANSFER", 2, at("02-02"), "nurse")]
 
 

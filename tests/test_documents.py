@@ -18,7 +18,8 @@ def posted(doc_id, body=None, **fields):
 
 
 def lines_in(*folders):
-    return [line for folder in folders for file in Path(folder).glob("part-*") for line in file.read_text().split("\n") if line]
+    files = [file for folder in folders for file in Path(folder).glob("part-*")]
+    return [line for file in files for line in file.read_text().split("\n") if line]
 
 
 def test_every_document_holds_the_data_of_its_event(spark, odd_source, output):
@@ -74,8 +75,8 @@ def test_a_posted_call_can_be_read_back_from_its_overdue_visit(spark, source, ou
     def said(result):
         return {"eventDate": "2024-04-11", "dataValues": [{"dataElement": RESULT, "value": result}]}
 
-    documents = [posted(2, **said("REMIND_TO_CALL")), posted(1, **said("AGREE_TO_VISIT")), posted(3), posted(4, "<html>")]
-    documents.append(posted(5, programStage=PROGRAM.visit_stage))
+    documents = [posted(2, **said("REMIND_TO_CALL")), posted(1, **said("AGREE_TO_VISIT"))]
+    documents += [posted(3), posted(4, "<html>"), posted(5, programStage=PROGRAM.visit_stage)]
     tracker = source(tracker_events=[visit(1, "03-10"), booking(2, "04-10")], event_documents=documents)
     stamp_posted_calls(spark, tracker, output)
 

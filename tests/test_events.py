@@ -29,8 +29,9 @@ def test_loading_refuses_a_missing_column_and_a_wrong_type_by_name(spark, source
 
 
 def test_loading_refuses_a_repeated_key(spark, source, output):
+    tracker = source(attribute_values=[attribute(1, SEX, "MALE"), attribute(1, SEX, None)])
     with pytest.raises(SchemaError, match="attribute_values.*patient_id, attribute_id"):
-        load_tracker_tables(spark, source(attribute_values=[attribute(1, SEX, "MALE"), attribute(1, SEX, None)]), output)
+        load_tracker_tables(spark, tracker, output)
     assert Store(spark, output).release == 0
 
 
@@ -45,8 +46,8 @@ def test_loading_decodes_cells_with_their_unknown_fields(spark, source, output):
 def test_merged_cells_are_never_mixed(spark, source, output):
     stored = {"a": {"value": "1", "storedBy": "nurse"}, "b": {"value": "2", "device": {"build": 7}}}
     sent = [{"a": {"value": "3", "created": "2024-01-01"}, "c": {"value": 4}}, {"a": {"value": None, "extra": [1]}}]
-    requests = [{"request_id": n, "kind": "MERGE", "event_id": 1, "payload": payload(cells)} for n, cells in enumerate(sent)]
-    merge_payloads(spark, source(tracker_events=[visit(1, "03-01", values=stored)], event_requests=requests[::-1]), output)
+    requests = [{"request_id": n, "kind": "MERGE", "event_id": 1, "payload": payload(sent[n])} for n in (1, 0)]
+    merge_payloads(spark, source(tracker_events=[visit(1, "03-01", values=stored)], event_requests=requests), output)
     assert payloads(spark, output) == {1: stored | sent[0] | sent[1]}
 
 
@@ -56,7 +57,8 @@ def test_deletions_are_reported_per_listed_uid(spark, source, output):
     requests = [{"request_id": n, "kind": "DELETE", "patient_uid": uid} for n, uid in enumerate(uids)]
     delete_patient_events(spark, source(tracker_events=events, event_requests=requests), output)
     assert set(payloads(spark, output)) == {3}
-    assert published(spark, output, "deletions") == bag([("patient1", True, 2), ("patient2", True, 0), ("patient3 ", False, 0)])
+    report = [("patient1", True, 2), ("patient2", True, 0), ("patient3 ", False, 0)]
+    assert published(spark, output, "deletions") == bag(report)
     assert Store(spark, output).facts == {"removed": 2, "unmatched_uids": 1}
 
 
@@ -77,7 +79,8 @@ def test_validation_reports_every_rule_even_if_nothing_breaks_it(spark, source,
 def test_writes_that_name_no_patient_or_attribute_are_set_aside(spark, source, output):
     targets = [(1, PROGRAM.sex_attribute), (99, PROGRAM.sex_attribute), (None, PROGRAM.sex_attribute), (1, "unknown")]
     writes = [
-        {"write_id": n, "written_at": at("12-11"), "enrollment_id": enrollment_id, "attribute_uid": uid, "value": "MALE"}
+        {"write_id": n, "enrollment_id": enrollment_id, "attribute_uid": uid}
+        | {"written_at": at("12-11"), "value": "MALE"}
         for n, (enrollment_id, uid) in enumerate(targets)
     ]
     upsert_attribute(spark, source(attribute_writes=writes * 2), output)

@@ -123,14 +123,15 @@ def test_only_real_dates_in_the_one_format_are_date_text(evaluate):
 
 def test_times_in_a_daylight_saving_gap_do_not_move(evaluate):
     time = parse_date_text("payload")
-    found = evaluate(F.struct(to_micros(time), to_date_text(from_micros(to_micros(time))), month_of(time)), ["2024-03-10T02:30:00.000001"])
+    there_and_back = to_date_text(from_micros(to_micros(time)))
+    found = evaluate(F.struct(to_micros(time), there_and_back, month_of(time)), ["2024-03-10T02:30:00.000001"])
     assert list(found.values()) == [(1_710_037_800_000_001, "2024-03-10T02:30:00.000001", date(2024, 3, 1))]
 
 
 def test_exactly_one_well_formed_value_is_json(evaluate):
     valid = {' {"a": 1, "a": 2}\n': "object", "[]": "array", '"ok"': "scalar", "null": "scalar", "-1.5e3": "scalar"}
-    invalid = [None, "", " ", '{"a": 1', "[1", '"', "{} x", "{}{}", "{}]", "1,2", "1 2", "[1,]", "{'a': 1}", "NaN", "01"]
-    invalid += ['"a\tb"', "<html></html>", '1,"2"] x']
+    invalid = [None, "", " ", '{"a": 1', "[1", '"', "{} x", "{}{}", "{}]", "1,2", "1 2", "[1,]", "{'a': 1}"]
+    invalid += ["NaN", "01", '"a\tb"', "<html></html>", '1,"2"] x']
     expected = valid | dict.fromkeys(invalid)
     assert evaluate(json_kind("payload"), expected) == expected
 

@@ -48,7 +48,8 @@ def test_upserts_and_withdrawals_survive_compaction(spark, output, base_rows):
     for version in range(11):
         store.upsert("t", rows(spark, f"(2, {version})"), ["id"])
 
-    assert lookup(store.read("t").where("id IS NULL OR id < 4"), "id", "value") == {None: "new", 1: "back", 2: "10", 3: "stored"}
+    first_rows = store.read("t").where("id IS NULL OR id < 4")
+    assert lookup(first_rows, "id", "value") == {None: "new", 1: "back", 2: "10", 3: "stored"}
     assert len(store.folders("t")) <= 4
     assert (store.folders("t")[:1] == base) == (base_rows > 5), "a large base is not rewritten for a few upserts"
 
@@ -69,7 +70,8 @@ def test_the_first_location_that_has_a_table_supplies_it(spark, source, output):
 
     layered = Tracker(spark, [output, base])
     assert (layered.events.count(), layered.patients.count()) == (1, 9)
-    assert spark.read.parquet(*store.folders("tracker_events")).schema == spark.read.parquet(f"{base}/tracker_events.parquet").schema
+    (folder,) = store.folders("tracker_events")
+    assert spark.read.parquet(folder).schema == spark.read.parquet(f"{base}/tracker_events.parquet").schema
     with pytest.raises(FileNotFoundError, match="patients"):
         Tracker(spark, output).table("patients")
 

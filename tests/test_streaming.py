@@ -68,7 +68,9 @@ def test_late_and_repeated_rows_across_a_restart(spark, odd_source, output, deli
 
 
 @pytest.mark.usefixtures("small_slices")
-@pytest.mark.parametrize("job", [stream_first_call_stamps, stream_visit_enrichment, stream_due_enrollments, stream_call_returns])
+@pytest.mark.parametrize(
+    "job", [stream_first_call_stamps, stream_visit_enrichment, stream_due_enrollments, stream_call_returns]
+)
 def test_batches_in_order_with_hot_keys(spark, odd_source, output, deliver, job):
     rows = sorted(odd_tables()["event_changes"], key=lambda row: row["seq"])
     deliver(rows[:500])
@@ -77,8 +79,10 @@ def test_batches_in_order_with_hot_keys(spark, odd_source, output, deliver, job)
 
 
 @pytest.mark.parametrize("after_publishing", [False, True])
-@pytest.mark.parametrize("job", [stream_first_call_stamps, stream_working_list, stream_daily_call_counts, stream_import_events])
-def test_a_batch_that_is_cut_short_runs_again_without_harm(spark, odd_source, output, job, after_publishing, monkeypatch):
+@pytest.mark.parametrize(
+    "job", [stream_first_call_stamps, stream_working_list, stream_daily_call_counts, stream_import_events]
+)
+def test_a_batch_cut_short_runs_again_without_harm(spark, odd_source, output, job, after_publishing, monkeypatch):
     publish = Store.publish
 
     def stop(store, **facts):
@@ -100,7 +104,8 @@ def test_a_late_call_counts_only_once_its_visit_is_written_again(spark, source,
     came = visit(3, "12-15", values={SYSTOLIC: "150"})
     entered = [change(10, came, "12-15"), change(11, call(4, "12-12"), "12-16")]
     result = stream_after_backfill(spark, tracker, output, stream=deliver(entered))
-    assert lookup(result, "visit_id", "status", "call_id") == {1: ("COMPLETED", None), 2: ("SCHEDULE", None), 3: ("COMPLETED", None)}
+    judged = lookup(result, "visit_id", "status", "call_id")
+    assert judged == {1: ("COMPLETED", None), 2: ("SCHEDULE", None), 3: ("COMPLETED", None)}
 
     # The snapshot is gone by the restart, so repeating the backfill would lose the first visit.
     stream_after_backfill(spark, source(), output, stream=deliver([change(12, came, "12-17", "U")]))
@@ -111,13 +116,15 @@ def test_a_late_call_counts_only_once_its_visit_is_written_again(spark, source,
 
 def test_all_effects_of_a_call_appear_together_and_a_late_change_takes_its_stamp_back(spark, source, output, deliver):
     events = [booking(1, "12-01", values={"note": "own"})]
-    tracker = source(tracker_events=events, attribute_values=[attribute(1, STATUS, "ACTIVE"), attribute(1, SEX, "MALE")])
+    values = [attribute(1, STATUS, "ACTIVE"), attribute(1, SEX, "MALE")]
+    tracker = source(tracker_events=events, attribute_values=values)
     removal = change(20, call(2, "12-12", "REMOVE_FROM_OVERDUE", "DIED"), "12-12")
     stream_all_followup_rules(spark, tracker, output, stream=deliver([removal]))
 
     store = Store(spark, output)
     assert store.release == 2
-    assert lookup(store.read("attribute_values"), "attribute_id", "value") == {STATUS: "DIED", LIST: CALLED, SEX: "MALE"}
+    attributes = lookup(store.read("attribute_values"), "attribute_id", "value")
+    assert attributes == {STATUS: "DIED", LIST: CALLED, SEX: "MALE"}
     assert payloads(spark, output)[1][STAMP]["value"] == "2024-12-12T00:00:00"
 
     stream_all_followup_rules(spark, tracker, output, stream=deliver([change(19, booking(3, "12-11"), "12-11")]))

@@ -61,7 +61,8 @@ def test_in_strict_mode_a_conflict_ends_the_first_fill_before_it_writes(spark, d
 
 def test_only_an_update_from_another_known_status_turns_an_event_overdue(spark, source):
     overdue = booking(1, "03-01", status="OVERDUE")
-    changes = [change(1, overdue), *(change(n, overdue, op="U", old_status=old) for n, old in enumerate([None, "OVERDUE", "SCHEDULE"], 2))]
+    changes = [change(1, overdue)]
+    changes += [change(n, overdue, op="U", old_status=old) for n, old in enumerate([None, "OVERDUE", "SCHEDULE"], 2)]
     assert [row.seq for row in became_overdue(spark, source(event_changes=changes * 2)).collect()] == [4]
 
 
@@ -69,14 +70,18 @@ def test_a_replay_dates_a_new_row_by_its_first_enrollment_and_sets_ownerless_cha
     ownerless = change(3, call(3, "04-01", enrollment=99))
     changes = [change(2, call(2, "04-01"), "04-02"), change(1, booking(1, "03-01", enrollment=2), "04-03")]
     enrollments = [enrollment(1, 1, created="01-01"), enrollment(2, 1, created="01-15")]
-    result = replay_working_list(spark, source(event_changes=[*changes, ownerless, ownerless], enrollments=enrollments), output)
+    tracker = source(event_changes=[*changes, ownerless, ownerless], enrollments=enrollments)
+    result = replay_working_list(spark, tracker, output)
     assert result.collect() == [(1, CALLED, at("01-15"), at("04-02"), "trigger", "inserted")]
     assert lookup(Store(spark, output).read("changes_without_patient"), "seq", "enrollment_id") == {3: 99}
 
 
 def test_a_refresh_reports_the_rows_that_each_stage_wrote(spark, source, output):
     events = [booking(n, "03-01", enrollment=n) for n in (1, 2)]
-    changes = [change(5, visit(2, "12-15", enrollment=2), "12-15", "U"), change(6, call(3, "12-16", enrollment=3), "12-16")]
+    changes = [
+        change(5, visit(2, "12-15", enrollment=2), "12-15", "U"),
+        change(6, call(3, "12-16", enrollment=3), "12-16"),
+    ]
     result = refresh_working_list(spark, source(tracker_events=events, event_changes=changes), output)
     assert lookup(result, "patient_id", "set_by") == {1: "sweep", 2: "seed", 3: "change"}
     assert Store(spark, output).facts == {"seed": 2, "change": 1, "sweep": 1}
@@ -86,7 +91,7 @@ def test_each_facility_gets_a_folder_with_its_list_in_order(spark, odd_source, o
     listed = overdue_call_list(spark, odd_source, output).count()
     (folder,) = Store(spark, output).folders("call_lists")
     lists = [
-        [rank for file in sorted(unit.glob("*.parquet")) for rank in pq.ParquetFile(file).read()["list_rank"].to_pylist()]
+        [rank for file in sorted(unit.glob("*.parquet")) for rank in pq.read_table(file)["list_rank"].to_pylist()]
         for unit in Path(folder).glob("org_unit_id=*")
     ]
     assert len(lists) > 1
