@@ -10,9 +10,11 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # Walks the text token by token: group 1 is everything up to the next number outside a string,
 # group 2 is that number.
 _NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?\d[\d.eE+-]*+)'
-# A "value" field whose number would not survive parsing, as 7.50, 1e3 and -0 would not.
-_FRAGILE_VALUE = r'"value"\s*:\s*(?:-0|-?\d+[.eE]|-?\d{19})'
-# Marks a string as a number in disguise. The tracker cannot store the NUL character in real text.
+# Numbers such as 7.50, 1e3 and -0 do not survive parsing. Most texts have none, and are spared the walk.
+_FRAGILE = r"\s*(?:-0|-?\d+[.eE]|-?\d{19})"
+_FRAGILE_VALUE = r'"value"\s*:' + _FRAGILE
+_FRAGILE_ANYWHERE = r"[:,\[](?<!\d:)" + _FRAGILE
+# Marks a string that stands for a number. The tracker cannot store the NUL character in real text.
 _NUMBER_MARK = r"\\u0000#"
 
 
@@ -36,13 +38,12 @@ def parse_object(text: ColumnOrName, schema: str) -> Column:
 
 def values_as_written(text: ColumnOrName) -> Column:
     """Quote numbers where needed, so that ``value`` fields read as text come out as they were written."""
-    text = as_column(text)
-    return F.when(text.rlike(_FRAGILE_VALUE), F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')).otherwise(text)
+    return _quote_numbers(as_column(text), _FRAGILE_VALUE, mark="")
 
 
 def protect_numbers(text: ColumnOrName) -> Column:
-    """Turn every number into a marked string that passes through parsing and printing untouched."""
-    return F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+    """Where needed, turn numbers into marked strings that pass through parsing and printing untouched."""
+    return _quote_numbers(as_column(text), _FRAGILE_ANYWHERE, _NUMBER_MARK)
 
 
 def restore_numbers(text: ColumnOrName) -> Column:
@@ -54,3 +55,7 @@ def may_mention(text: ColumnOrName, word: str) -> Column:
     """A cheap test that is false only if no string in the JSON text can equal the alphanumeric word."""
     text = as_column(text)
     return text.contains(word) | text.contains("\\u")
+
+
+def _quote_numbers(text: Column, needed: str, mark: str) -> Column:
+    return F.when(text.rlike(needed), F.regexp_replace(text, _NEXT_NUMBER, f'$1"{mark}$2"')).otherwise(text)

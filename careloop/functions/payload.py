@@ -17,7 +17,6 @@ from careloop.functions.dates import to_date_text
 from careloop.functions.json_text import may_mention, protect_numbers, restore_numbers, values_as_written
 
 _CELLS = "map<string,variant>"
-_JSON_SPACE = " \t\r\n"
 
 
 def data_value(payload: ColumnOrName, element: str) -> Column:
@@ -102,17 +101,13 @@ def merge_payload_list(payloads: ColumnOrName) -> Column:
     """Merge an array of well-formed payloads cell by cell, later ones winning.
 
     Mostly no element comes twice. Then the texts are joined as they are, at a fraction of the cost.
+    A merge that changes no cell of the first payload keeps its text, character for character.
     """
 
-    def overwrite(held: Column, newer: Column) -> Column:
-        return F.map_concat(F.map_filter(held, lambda element, _: ~F.map_contains_key(newer, element)), newer)
-
     def merge(texts: Column) -> Column:
         elements = F.flatten(F.transform(texts, F.json_object_keys))
         all_differ = _once(elements, lambda names: F.array_size(F.array_distinct(names)) == F.array_size(names))
-        joined = F.concat(F.lit("{"), F.array_join(F.array_remove(F.transform(texts, _members), ""), ","), F.lit("}"))
-        overwritten = _pack(F.aggregate(F.transform(texts, _unpack), _no_cells(), overwrite))
-        return F.when(all_differ, joined).otherwise(overwritten)
+        return F.when(all_differ, _join_texts(texts)).otherwise(_overwrite_cells(texts))
 
     return _once(as_column(payloads), merge)
 
@@ -147,10 +142,27 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _members(payload: Column) -> Column:
-    """The text between a JSON object's braces."""
-    trimmed = F.btrim(payload, F.lit(_JSON_SPACE))
-    return F.btrim(F.substr(trimmed, F.lit(2), F.length(trimmed) - 2), F.lit(_JSON_SPACE))
+def _join_texts(payloads: Column) -> Column:
+    def between_braces(payload: Column) -> Column:
+        return F.regexp_extract(payload, r"(?s)\{\s*(.*)\}", 1)
+
+    members = F.array_remove(F.transform(payloads, between_braces), "")
+    return F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))
+
+
+def _overwrite_cells(payloads: Column) -> Column:
+    def overwrite(held: Column, newer: Column) -> Column:
+        return F.map_concat(F.map_filter(held, lambda element, _: ~F.map_contains_key(newer, element)), newer)
+
+    def in_order(unpacked: Column) -> Column:
+        return F.to_json(F.to_variant_object(unpacked))
+
+    def merge(layers: Column) -> Column:
+        merged = in_order(F.aggregate(layers, _no_cells(), overwrite))
+        unchanged = F.when(F.size(layers[0]) > 0, in_order(layers[0]))
+        return _once(merged, lambda text: F.when(text == unchanged, payloads[0]).otherwise(restore_numbers(text)))
+
+    return _once(F.transform(payloads, _unpack), merge)
 
 
 def _no_cells() -> Column:

@@ -33,7 +33,12 @@ from careloop.plans.events.quality import (
     validate_events,
 )
 from careloop.plans.events.views import decode_data_values, find_events, flatten_visits, resolve_keys, select_events
-from careloop.plans.exchange.database import extract_from_database, write_back_to_database
+from careloop.plans.exchange.database import (
+    extract_from_database,
+    extract_tracker_tables,
+    write_back_events,
+    write_back_to_database,
+)
 from careloop.plans.exchange.documents import export_events, import_events, stamp_posted_calls
 from careloop.plans.exchange.replies import quarantine_invalid_json, reconcile_api_references
 from careloop.plans.patients.attributes import append_attribute, update_attribute, upsert_attribute
@@ -136,7 +141,9 @@ JOBS = (
     quarantine_invalid_json,
     reconcile_api_references,
     extract_from_database,
+    extract_tracker_tables,
     write_back_to_database,
+    write_back_events,
     call_results_rollup,
     return_to_care_after_call,
     time_to_return_curve,

@@ -20,6 +20,8 @@ DATA_VALUES = "array<struct<dataElement:string,value:string>>"
 IMPORT_USER = "import"
 # Imported events are numbered from here, far above the ids and log positions that the tracker issues.
 _IMPORT_RANGE = 2**62
+# JSON allows these unescaped, but some readers end a line at them.
+_UNICODE_LINE_BREAKS = "\u0085\u2028\u2029"
 
 
 def judge_documents(
@@ -111,4 +113,7 @@ def document() -> Column:
         to_date_text("duedate").alias("dueDate"),
         F.col("data_values").alias("dataValues"),
     )
-    return F.to_json(fields)
+    line = F.to_json(fields)
+    for separator in _UNICODE_LINE_BREAKS:
+        line = F.replace(line, F.lit(separator), F.lit(f"\\u{ord(separator):04x}"))
+    return line

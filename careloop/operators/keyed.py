@@ -28,13 +28,15 @@ def salted_join(
     """Join rows to a table with one row per key, spreading each hot key over as many tasks as it needs.
 
     ``how`` is ``inner`` or one of the ``left`` joins, and the keys have the same types on both sides.
-    ``by`` is an id column that varies within a key. Only the table's rows of hot keys are copied. If
-    the rows are costly to compute, pass as ``like`` a cheaper table in which to look for hot keys.
+    ``by`` is an id, or an expression over ids, that varies within a key. Only the table's rows of hot
+    keys are copied. If the rows are costly to compute, pass as ``like`` a cheaper table in which to
+    look for hot keys.
     """
-    hot = Slicing.measure(rows if like is None else like, keys, by)
+    spread = F.xxhash64(F.expr(by))
+    hot = Slicing.measure((rows if like is None else like).withColumn("_spread", spread), keys, "_spread")
     if not hot.cuts:
         return rows.join(table, list(keys), how)
-    salted = rows.withColumn(SALT, F.pmod(F.xxhash64(by), hot.cut_count + 1).cast("int"))
+    salted = rows.withColumn(SALT, F.pmod(spread, hot.cut_count + 1).cast("int"))
     copied = table.withColumn(SALT, F.explode(F.sequence(F.lit(0), hot.cut_count)))
     return salted.join(copied, [*keys, SALT], how).drop(SALT)
 

@@ -47,7 +47,7 @@ def load_tracker_tables(spark: SparkSession, source: Source, output: str | None
     """
     tracker, store = Tracker(spark, source), Store(spark, output)
     tables = {name: tracker.table(name, verify=True) for name in _POINTS_TO}
-    report = materialize(reduce(DataFrame.unionByName, (_profile(name, tables) for name in tables)))
+    report = materialize(reduce(DataFrame.unionByName, (_profile(tracker, name) for name in tables)))
     if repeated := report.where("n_keys < n_rows").first():
         key = ", ".join(LAYOUTS[repeated.table_name].key)
         raise SchemaError(f"table {repeated.table_name}: {repeated.n_rows - repeated.n_keys} rows repeat a key ({key})")
@@ -142,14 +142,15 @@ def reconcile_snapshot_with_feed(
     )
 
 
-def _profile(name: str, tables: dict[str, DataFrame]) -> DataFrame:
+def _profile(tracker: Tracker, name: str) -> DataFrame:
     """One row of counts for a table."""
-    rows = tables[name]
+    rows = tracker.table(name)
     rows = rows.selectExpr("*", " OR ".join(f"{column} IS NULL" for column in rows.columns) + " AS has_null")
     dangling = F.lit(False)
     for target in _POINTS_TO[name]:
         (key,) = LAYOUTS[target].key
-        known = tables[target].selectExpr(key, f"true AS in_{target}")
+        targets = tracker.table(target) if target in ("enrollments", "patients") else tracker.code_list(target)
+        known = targets.selectExpr(key, f"true AS in_{target}")
         rows = join_by_enrollment(rows, known, "left") if target == "enrollments" else rows.join(known, key, "left")
         dangling |= F.expr(f"{key} IS NOT NULL AND in_{target} IS NULL")
     return rows.agg(

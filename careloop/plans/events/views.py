@@ -28,7 +28,7 @@ def select_events(
 ) -> DataFrame:
     """List the events of any one stage by status; by default the live visits that are still open."""
     tracker = Tracker(spark, source)
-    stages = tracker.table("program_stages")
+    stages = tracker.code_list("program_stages")
     return event_rows.select_events(tracker.events, stages, stage_uid, statuses, not with_deleted).select(
         "event_id", "enrollment_id", "org_unit_id", "status", "duedate", "executiondate"
     )
@@ -115,6 +115,6 @@ def identified_events(tracker: Tracker, events: DataFrame | None = None) -> Data
         tracker.events if events is None else events,
         tracker.enrollments,
         tracker.patients,
-        tracker.table("program_stages"),
-        tracker.table("org_units"),
+        tracker.code_list("program_stages"),
+        tracker.code_list("org_units"),
     )

@@ -126,5 +126,5 @@ def _exported(tracker: Tracker, events: DataFrame) -> DataFrame:
 
 
 def _judge(tracker: Tracker, documents: DataFrame) -> DataFrame:
-    stages, org_units = tracker.table("program_stages"), tracker.table("org_units")
+    stages, org_units = tracker.code_list("program_stages"), tracker.code_list("org_units")
     return materialize(judge_documents(documents, stages, tracker.patients, tracker.enrollments, org_units))

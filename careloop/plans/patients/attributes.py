@@ -66,7 +66,7 @@ def append_attribute(
 
 
 def _writes(tracker: Tracker) -> DataFrame:
-    types = tracker.table("attribute_types").select("attribute_uid", "attribute_id")
+    types = tracker.code_list("attribute_types").select("attribute_uid", "attribute_id")
     return tracker.table("attribute_writes").withColumn("seq", F.col("write_id")).join(types, "attribute_uid", "left")
 
 

@@ -5,6 +5,7 @@ moves wall-clock times that fall into a daylight-saving gap.
 """
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 from uuid import uuid4
 
@@ -16,6 +17,17 @@ from careloop.sources.schemas import Layout
 
 SETTINGS_PREFIX = "spark.careloop.database."
 
+# What the tracker's database calls each table.
+DATABASE_TABLES = {
+    "tracker_events": "programstageinstance",
+    "enrollments": "programinstance",
+    "patients": "trackedentityinstance",
+    "attribute_values": "trackedentityattributevalue",
+    "program_stages": "programstage",
+    "attribute_types": "trackedentityattribute",
+    "org_units": "organisationunit",
+}
+
 _DEFAULT_OPTIONS = {"fetchsize": "10000", "batchsize": "10000"}
 _MAX_RANGE_ROWS = 2_000_000
 _HISTOGRAM_BINS = 256
@@ -44,7 +56,7 @@ class Database:
         return self._ask(f"SELECT COUNT(*) AS n FROM {table}")[0][0]
 
     def read(self, table: str, layout: Layout, readers: int) -> DataFrame:
-        """Read a table with its declared schema, in at least about ``readers`` ranges of its first column."""
+        """Read a table with its declared schema, over ``readers`` connections that share its first column's range."""
         selected = ", ".join(
             f"CAST({name} AS VARCHAR(32)) AS {name}" if kind == "timestamp_ntz" else name
             for name, kind in layout.columns.items()
@@ -54,7 +66,7 @@ class Database:
             self._url, f"(SELECT {selected} FROM {table}) extracted", predicates=ranges, properties=self._options
         )
         typed = (F.col(name).cast(kind).alias(name) for name, kind in layout.columns.items())
-        return layout.from_stored(rows.select(*typed))
+        return layout.from_stored(rows.select(*typed)).coalesce(readers)
 
     def balanced_ranges(self, table: str, column: str, readers: int) -> list[str]:
         """Conditions that split a table into similar numbers of rows, however unevenly its ids are spread."""
@@ -96,34 +108,55 @@ class Database:
     def upsert_attribute(self, table: str, attribute_id: int, rows: DataFrame) -> None:
         """Insert or overwrite one attribute from one ``(patient_id, value, created, lastupdated)`` per patient.
 
-        The tasks fill a staging table, and a single transaction applies it, so health workers see all
-        of the rows or none. Stored rows keep their ``created``.
+        Stored rows keep their ``created``.
         """
-        staging = f"careloop_staging_{uuid4().hex}"
-        times = ("created", "lastupdated")
-        staged = rows.select("patient_id", "value", *(F.col(name).cast("string") for name in times))
-        stored_row = f't.trackedentityinstanceid = s."patient_id" AND t.trackedentityattributeid = {attribute_id}'
-        created, lastupdated = (f'CAST(CAST(s."{name}" AS VARCHAR(32)) AS TIMESTAMP)' for name in times)
-
-        self.append(staging, staged.limit(0))
-        try:
-            self.execute(f"ALTER TABLE {staging} ADD COLUMN row_no BIGINT GENERATED ALWAYS AS IDENTITY")
-            self.append(staging, staged)
+        same_row = f't.trackedentityinstanceid = s."patient_id" AND t.trackedentityattributeid = {attribute_id}'
+        created, lastupdated = _staged_time("created"), _staged_time("lastupdated")
+        with self._staged(rows, "patient_id") as staging:
             self.execute(
-                f'CREATE INDEX {staging}_key ON {staging} ("patient_id", row_no)',
-                # A task that is lost just after its commit runs again and stages its rows twice.
-                f"""DELETE FROM {staging} s WHERE EXISTS (
-                        SELECT 1 FROM {staging} e WHERE e."patient_id" = s."patient_id" AND e.row_no < s.row_no)""",
                 f"""UPDATE {table} t
-                    SET value = (SELECT s."value" FROM {staging} s WHERE {stored_row}),
-                        lastupdated = (SELECT {lastupdated} FROM {staging} s WHERE {stored_row}),
+                    SET value = (SELECT s."value" FROM {staging} s WHERE {same_row}),
+                        lastupdated = (SELECT {lastupdated} FROM {staging} s WHERE {same_row}),
                         storedby = '{JOB_USER}'
-                    WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {stored_row})""",
+                    WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {same_row})""",
                 f"""INSERT INTO {table}
                         (trackedentityinstanceid, trackedentityattributeid, value, created, lastupdated, storedby)
                     SELECT s."patient_id", {attribute_id}, s."value", {created}, {lastupdated}, '{JOB_USER}'
-                    FROM {staging} s WHERE NOT EXISTS (SELECT 1 FROM {table} t WHERE {stored_row})""",
+                    FROM {staging} s WHERE NOT EXISTS (SELECT 1 FROM {table} t WHERE {same_row})""",
             )
+
+    def update_events(self, table: str, rows: DataFrame, payload_type: str) -> None:
+        """Set status and payload from one ``(event_id, status, payload, lastupdated)`` per event.
+
+        An event whose stored ``lastupdated`` is another has been edited by a user, and is left alone.
+        """
+        same_row = 't.programstageinstanceid = s."event_id"'
+        unedited = f't.lastupdated = {_staged_time("lastupdated")} OR t.lastupdated IS NULL AND s."lastupdated" IS NULL'
+        with self._staged(rows, "event_id") as staging:
+            self.execute(
+                f"""UPDATE {table} t
+                    SET status = (SELECT s."status" FROM {staging} s WHERE {same_row}),
+                        eventdatavalues = (SELECT CAST(s."payload" AS {payload_type}) FROM {staging} s WHERE {same_row})
+                    WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {same_row} AND ({unedited}))"""
+            )
+
+    @contextmanager
+    def _staged(self, rows: DataFrame, key: str) -> Iterator[str]:
+        """Fill a new table from all tasks, so that one transaction can apply the rows; drop it afterwards."""
+        staging = f"careloop_staging_{uuid4().hex}"
+        times = [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]
+        rows = rows.withColumns({name: F.col(name).cast("string") for name in times})
+        self.append(staging, rows.limit(0))
+        try:
+            self.execute(f"ALTER TABLE {staging} ADD COLUMN row_no BIGINT GENERATED ALWAYS AS IDENTITY")
+            self.append(staging, rows)
+            self.execute(
+                f'CREATE INDEX {staging}_key ON {staging} ("{key}", row_no)',
+                # A task that is lost just after its commit runs again and stages its rows twice.
+                f"""DELETE FROM {staging} s WHERE EXISTS (
+                        SELECT 1 FROM {staging} e WHERE e."{key}" = s."{key}" AND e.row_no < s.row_no)""",
+            )
+            yield staging
         finally:
             self.execute(f"DROP TABLE {staging}")
 
@@ -144,3 +177,7 @@ class Database:
 
     def _ask(self, aggregate_query: str) -> list[Row]:
         return self._spark.read.jdbc(self._url, f"({aggregate_query}) answer", properties=self._options).collect()
+
+
+def _staged_time(column: str) -> str:
+    return f'CAST(CAST(s."{column}" AS VARCHAR(32)) AS TIMESTAMP)'

@@ -21,11 +21,11 @@ _scope: ContextVar[Location | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
+    """The folder named by ``spark.checkpoint.dir``. Only a session on one machine may do without it."""
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if spark.sparkContext.master.partition("[")[0] not in ("local", "local-cluster"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     return f"file:{tempfile.gettempdir()}"
 

@@ -52,8 +52,8 @@ class Store:
         self.spark = spark
         self.location = output_location(spark, location)
         self._releases = self.location / "_releases"
-        names = self._releases.names()
-        release = json.loads((self._releases / names[-1]).read_text()) if names else {}
+        newest = self._releases.last_name()
+        release = json.loads((self._releases / newest).read_text()) if newest else {}
         self.release: int = release.get("release", 0)
         self.facts: dict = release.get("facts", {})
         self._tables = {name: _Table(**entry) for name, entry in release.get("tables", {}).items()}
@@ -115,7 +115,7 @@ class Store:
         self.facts |= facts
         number = self.release + 1
         tables = {name: asdict(table) for name, table in self._tables.items()}
-        draft = self._releases / f"_draft-{uuid4().hex}"
+        draft = self.location / f"_draft-{uuid4().hex}"
         draft.write_text(json.dumps({"release": number, "facts": self.facts, "tables": tables}))
         draft.move_to(self._releases / f"{number:010d}.json")
         self.release = number

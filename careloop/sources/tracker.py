@@ -4,6 +4,7 @@ import os
 from collections.abc import Sequence
 from dataclasses import astuple
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ from careloop.sources.store import Store
 
 Source = str | Sequence[str]
 
+_MAX_CODE_LIST_BYTES = 8 * 2**20
+
 
 class Tracker:
     """The tracker tables found at one or several locations, under their short column names.
@@ -43,6 +46,18 @@ class Tracker:
                 return layout.from_stored(self.spark.read.schema(layout.ddl).parquet(files.path))
         raise self._not_found(name)
 
+    def code_list(self, name: str) -> DataFrame:
+        """A table that does not grow with the patients, marked for broadcast if its files are indeed small."""
+        rows = self.table(name)
+        size = sum(Location(self.spark, unquote(file)).size() for file in rows.inputFiles())
+        return F.broadcast(rows) if size <= _MAX_CODE_LIST_BYTES else rows
+
+    def reload(self) -> None:
+        """Pick up the patients and enrollments that have been added since, as a long-running stream must."""
+        self._stores = [Store(self.spark, store.location.path) for store in self._stores]
+        for cached in ("patients", "enrollments"):
+            vars(self).pop(cached, None)
+
     def files(self, name: str) -> Location:
         """The Parquet file or folder of a table that is delivered from outside."""
         for store in self._stores:

@@ -18,7 +18,7 @@ from careloop.sources.store import Store
 from careloop.sources.tracker import Source, Tracker
 from careloop.streaming.attributes import begin_attributes, status_batch, stored_attribute, working_list_batch
 from careloop.streaming.events import begin_mirror, newer_event_rows
-from careloop.streaming.runner import CATCH_UP, StreamOptions, follow, read_feed
+from careloop.streaming.runner import CATCH_UP, Follower, StreamOptions
 from careloop.streaming.stamps import STAMP_LOG, stamp_batch, stamp_entries
 
 
@@ -38,9 +38,9 @@ def stream_all_followup_rules(
     of events, and how many visits hold a stamp from this stream, with the latest of those stamps.
     """
     tracker, store = Tracker(spark, source, program), Store(spark, output)
+    begin_mirror(tracker, store)
+    begin_attributes(tracker, store)
     if STAMP_LOG not in store:
-        begin_mirror(tracker, store)
-        begin_attributes(tracker, store)
         past = tracker.visits.withColumns({"seq": F.lit(BEFORE_ALL), "op": F.lit("I")})
         store.replace(STAMP_LOG, stamp_entries(tracker, past).where("booked_for IS NOT NULL OR held IS NOT NULL"))
         store.publish(started_at=snapshot_at.isoformat())
@@ -53,7 +53,8 @@ def stream_all_followup_rules(
         status_batch(tracker, store, changes.where(tracker.is_call & is_insert()))
         working_list_batch(tracker, store, list_changes(changes, tracker.is_visit, tracker.is_call))
 
-    follow(read_feed(tracker, stream).where(changed_since(snapshot_at)), store, apply_rules, stream)
+    follower = Follower("all_rules", tracker, store, stream)
+    follower.run(follower.read().where(changed_since(snapshot_at)), apply_rules)
     return _per_patient(tracker, store)
 
 

@@ -1,7 +1,6 @@
 """Keeping patient status and the working list current as events are written."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +16,7 @@ from careloop.sources.schemas import ATTRIBUTE_COLUMNS
 from careloop.sources.scratch import materialize, output_location
 from careloop.sources.store import Store
 from careloop.sources.tracker import Source, Tracker
-from careloop.streaming.runner import CATCH_UP, StreamOptions, follow, read_feed
+from careloop.streaming.runner import CATCH_UP, Follower, StreamOptions
 
 STATUS_MODES = ("inserts", "inserts_and_updates")
 
@@ -46,9 +45,8 @@ def stream_patient_status(
         store = Store(spark, (location / mode).path)
         begin_attributes(tracker, store)
         seen = tracker.is_call & is_insert() if mode == "inserts" else tracker.is_call
-        calls = read_feed(tracker, stream).where(seen)
-        options = replace(stream, progress=stream.progress and f"{stream.progress}/{mode}")
-        follow(calls, store, lambda batch: status_batch(tracker, store, batch), options)
+        follower = Follower(f"status_from_{mode}", tracker, store, stream)
+        follower.run(follower.read().where(seen), lambda batch: status_batch(tracker, store, batch))
         statuses = stored_attribute(tracker, store, program.status_attribute)
         return statuses.join(store.read("status_reports"), "patient_id", "left").select(
             F.lit(mode).alias("mode"), "patient_id", "value", "seq", "lastupdated"
@@ -73,8 +71,9 @@ def stream_working_list(
     """
     tracker, store = Tracker(spark, source, program), Store(spark, output)
     begin_attributes(tracker, store)
-    matching = list_changes(read_feed(tracker, stream), tracker.is_visit, tracker.is_call, states)
-    follow(matching, store, lambda batch: working_list_batch(tracker, store, batch), stream)
+    follower = Follower("-".join(sorted(states)).lower(), tracker, store, stream)
+    matching = list_changes(follower.read(), tracker.is_visit, tracker.is_call, states)
+    follower.run(matching, lambda batch: working_list_batch(tracker, store, batch))
     return stored_attribute(tracker, store, program.working_list_attribute).drop("attribute_id")
 
 
@@ -143,8 +142,11 @@ def working_list_batch(tracker: Tracker, store: Store, matching: DataFrame) -> N
     listed = stored_attribute(tracker, store, tracker.program.working_list_attribute).join(folded, KEY, "left_semi")
     writes = folded.join(listed.selectExpr(*KEY, "true AS was_listed"), KEY, "left").fillna({"was_listed": False})
     if "list_writes" in store:
-        writes = writes.unionByName(store.read("list_writes").join(folded, KEY, "left_semi"))
-    writes = store.upsert("list_writes", refold(writes, F.bool_and("was_listed").alias("was_listed")), KEY)
+        known = store.read("list_writes").join(folded, KEY, "left_semi")
+        combined = refold(writes.unionByName(known), F.bool_and("was_listed").alias("was_listed"))
+        # Repeated changes must not write again, or they would undo a sweep that ran in between.
+        writes = combined.subtract(known)
+    writes = store.upsert("list_writes", writes, KEY)
     # A row that the stream inserted is built afresh, because a late change can turn out to be its first.
     listed_before = listed.join(writes.where("was_listed"), KEY, "left_semi")
     store.upsert("attribute_values", upsert(listed_before, writes).select(ATTRIBUTE_COLUMNS), KEY)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careloop.operators.events import join_by_enrollment
+from careloop.operators.keyed import salted_join
 from careloop.operators.ordered import Ordered, min_after
 from careloop.sources.scratch import materialize
 from careloop.sources.store import Store
@@ -26,9 +26,7 @@ def versions_at_stake(store: Store, log: str, fresh: DataFrame, columns: Sequenc
     """
     touched = fresh.groupBy("enrollment_id").agg(F.min("seq").alias("since"))
     logged = store.read(log).select("enrollment_id", "event_id", "seq", *columns)
-    versions = (
-        Ordered.of(join_by_enrollment(logged, touched, "inner"), ["event_id"], "seq", like=logged)
-        .scan(until_seq=min_after("seq"))
-        .rows.where("until_seq IS NULL OR until_seq > since")
-    )
-    return materialize(versions)
+    # Rows taken over from a snapshot share one seq, and the versions of an event share its id.
+    history = salted_join(logged, touched, ["enrollment_id"], "inner", by="struct(event_id, seq)")
+    versions = Ordered.of(history, ["event_id"], "seq", like=logged).scan(until_seq=min_after("seq")).rows
+    return materialize(versions.where("until_seq IS NULL OR until_seq > since"))

@@ -15,7 +15,7 @@ from careloop.sources.schemas import EVENT_COLUMNS
 from careloop.sources.store import Store
 from careloop.sources.tracker import Source, Tracker
 from careloop.streaming.change_log import extend_log, versions_at_stake
-from careloop.streaming.runner import CATCH_UP, StreamOptions, follow, read_feed
+from careloop.streaming.runner import CATCH_UP, Follower, StreamOptions
 
 _LOG = "enrichment_log"
 
@@ -34,7 +34,8 @@ def stream_visit_enrichment(
     ``enriched_visits`` and never back into the feed. Returns one row per visit.
     """
     tracker, store = Tracker(spark, source, program), Store(spark, output)
-    _enrich_from(tracker, store, read_feed(tracker, stream), stream)
+    follower = Follower("visit_enrichment", tracker, store, stream)
+    follower.run(_log_entries(tracker, follower.read()), lambda batch: _enrich_batch(store, batch, program))
     return store.read("enriched_visits").select(
         F.col("event_id").alias("visit_id"),
         "seq",
@@ -70,7 +71,9 @@ def stream_after_backfill(
         store.replace(_LOG, _log_entries(tracker, tracker.events.where(is_dated()).withColumns(past)))
         store.publish(backfilled_until=snapshot_at.isoformat())
 
-    _enrich_from(tracker, store, read_feed(tracker, stream).where(changed_since(snapshot_at)), stream)
+    follower = Follower("after_backfill", tracker, store, stream)
+    entries = _log_entries(tracker, follower.read().where(changed_since(snapshot_at)))
+    follower.run(entries, lambda batch: _enrich_batch(store, batch, program))
     return store.read("enriched_visits").selectExpr(
         "event_id AS visit_id",
         "IF(seq IS NULL, 'backfill', 'stream') AS judged_by",
@@ -80,17 +83,14 @@ def stream_after_backfill(
     )
 
 
-def _enrich_from(tracker: Tracker, store: Store, changes: DataFrame, stream: StreamOptions) -> None:
-    def enrich_batch(entries: DataFrame) -> None:
-        fresh = extend_log(store, _LOG, entries)
-        versions = versions_at_stake(store, _LOG, fresh, ["is_call", "status", "executiondate"])
-        written = versions.where("NOT is_call AND seq >= since AND until_seq IS NULL")
-        credits = credit_calls_as_known(written.where(is_attended() & is_dated()), versions.where(is_dated()))
-        detailed = attach_call_details(credits, store.read(_LOG).where("is_call"), tracker.program)
-        visits = store.read_from(_LOG, fresh, "seq").where("NOT is_call").join(written, "seq", "left_semi")
-        store.upsert("enriched_visits", _enriched(visits, detailed), ["event_id"])
-
-    follow(_log_entries(tracker, changes), store, enrich_batch, stream)
+def _enrich_batch(store: Store, entries: DataFrame, program: Program) -> None:
+    fresh = extend_log(store, _LOG, entries)
+    versions = versions_at_stake(store, _LOG, fresh, ["is_call", "status", "executiondate"])
+    written = versions.where("NOT is_call AND seq >= since AND until_seq IS NULL")
+    credits = credit_calls_as_known(written.where(is_attended() & is_dated()), versions.where(is_dated()))
+    detailed = attach_call_details(credits, store.read(_LOG).where("is_call"), program)
+    visits = store.read_from(_LOG, fresh, "seq").where("NOT is_call").join(written, "seq", "left_semi")
+    store.upsert("enriched_visits", _enriched(visits, detailed), ["event_id"])
 
 
 def _log_entries(tracker: Tracker, rows: DataFrame) -> DataFrame:

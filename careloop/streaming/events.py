@@ -9,7 +9,7 @@ from careloop.plans.exchange.documents import import_documents
 from careloop.sources.schemas import EVENT_COLUMNS
 from careloop.sources.store import Store
 from careloop.sources.tracker import Source, Tracker
-from careloop.streaming.runner import CATCH_UP, StreamOptions, follow, read_feed
+from careloop.streaming.runner import CATCH_UP, Follower, StreamOptions
 
 
 def stream_event_mirror(
@@ -26,7 +26,8 @@ def stream_event_mirror(
     def mirror_batch(changes: DataFrame) -> None:
         store.upsert("tracker_events", newer_event_rows(store, changes), ["event_id"])
 
-    follow(read_feed(tracker, stream), store, mirror_batch, stream)
+    follower = Follower("event_mirror", tracker, store, stream)
+    follower.run(follower.read(), mirror_batch)
     return store.read("tracker_events").select(
         "event_id",
         "last_seq",
@@ -48,8 +49,8 @@ def stream_import_events(
     Appends to the same three tables as the batch import. Returns one row per document.
     """
     tracker, store = Tracker(spark, source), Store(spark, output)
-    documents = read_feed(tracker, stream, "event_documents")
-    follow(documents, store, lambda batch: import_documents(tracker, store, batch), stream)
+    follower = Follower("import", tracker, store, stream)
+    follower.run(follower.read("event_documents"), lambda batch: import_documents(tracker, store, batch))
     return (
         store.read("import_summary")
         .join(store.read("imported_events"), F.expr("reference = event_uid"), "left")
@@ -67,9 +68,10 @@ def stream_import_events(
 
 
 def begin_mirror(tracker: Tracker, store: Store) -> None:
-    """Start the store's events from the snapshot, unless it mirrors the feed already."""
-    if "tracker_events" not in store or "last_seq" not in store.read("tracker_events").columns:
-        store.replace("tracker_events", tracker.events.withColumn("last_seq", F.lit(None).cast("long")))
+    """Start from the store's own events or else the snapshot, unless the store mirrors the feed already."""
+    events = store.read("tracker_events") if "tracker_events" in store else tracker.events
+    if "last_seq" not in events.columns:
+        store.replace("tracker_events", events.withColumn("last_seq", F.lit(None).cast("long")))
 
 
 def newer_event_rows(store: Store, changes: DataFrame) -> DataFrame:

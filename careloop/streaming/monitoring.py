@@ -16,7 +16,7 @@ from careloop.sources.scratch import materialize
 from careloop.sources.store import Store
 from careloop.sources.tracker import Source, Tracker
 from careloop.streaming.change_log import extend_log
-from careloop.streaming.runner import CATCH_UP, StreamOptions, follow, read_feed
+from careloop.streaming.runner import CATCH_UP, Follower, StreamOptions
 
 
 def stream_daily_call_counts(
@@ -34,8 +34,9 @@ def stream_daily_call_counts(
     """
     tracker, store = Tracker(spark, source, program), Store(spark, output)
     key = ["org_unit_id", "call_day"]
+    follower = Follower("daily_call_counts", tracker, store, stream)
     counts = (
-        read_feed(tracker, stream)
+        follower.read()
         .where(tracker.is_call & is_insert())
         .select(
             "seq",
@@ -48,7 +49,7 @@ def stream_daily_call_counts(
         .groupBy(*key)
         .agg(*result_counts("result"), F.count_if("is_late").alias("n_late"))
     )
-    follow(counts, store, lambda changed: store.upsert("daily_call_counts", changed, key), stream, mode="update")
+    follower.run(counts, lambda changed: store.upsert("daily_call_counts", changed, key), mode="update")
     return store.read("daily_call_counts")
 
 
@@ -75,8 +76,9 @@ def stream_due_enrollments(
         not_due = ~is_due("max_duedate", clock).eqNullSafe(True)
         store.upsert("due_enrollments", changed.unionByName(fell_due).distinct(), ["enrollment_id"], withdraw=not_due)
 
-    changes = read_feed(tracker, stream).select("event_id", "enrollment_id", "seq", "status", "duedate", "changed_at")
-    follow(changes, store, due_batch, stream)
+    follower = Follower("due_enrollments", tracker, store, stream)
+    changes = follower.read().select("event_id", "enrollment_id", "seq", "status", "duedate", "changed_at")
+    follower.run(changes, due_batch)
     return store.read("due_enrollments").select("enrollment_id", "max_duedate", "n_open")
 
 
@@ -112,8 +114,9 @@ def stream_call_returns(
         matched = with_next_attendance(calls, nearby.where("NOT is_call")).where("returned").drop("returned")
         store.upsert("call_returns", matched, ["seq"])
 
+    follower = Follower("call_returns", tracker, store, stream)
     entries = (
-        read_feed(tracker, stream)
+        follower.read()
         .where(is_dated() & ((tracker.is_call & is_insert()) | (tracker.is_visit & is_attended())))
         .select(
             "seq",
@@ -125,5 +128,5 @@ def stream_call_returns(
             F.floor(day_number("executiondate") / RETURN_WINDOW.days).alias("period"),
         )
     )
-    follow(entries, store, match_batch, stream)
+    follower.run(entries, match_batch)
     return store.read("call_returns")

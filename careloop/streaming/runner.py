@@ -30,40 +30,50 @@ class StreamOptions:
 CATCH_UP = StreamOptions()
 
 
-def read_feed(tracker: Tracker, options: StreamOptions, table: str = "event_changes") -> DataFrame:
-    """The feed as a stream with its declared schema."""
-    layout = LAYOUTS[table]
-    location = Location(tracker.spark, options.feed) if options.feed else tracker.files(table)
-    reader = tracker.spark.readStream.schema(layout.ddl)
-    if options.files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", options.files_per_batch)
-    # A stream takes a folder or a pattern, so a lone file is given as the pattern that matches only it.
-    folder, _, name = location.path.rpartition("/")
-    return layout.from_stored(reader.parquet(f"{folder or '.'}/{{{name}}}" if location.is_file() else location.path))
-
-
-def follow(
-    rows: DataFrame, store: Store, step: Callable[[DataFrame], object], options: StreamOptions, mode: str = "append"
-) -> None:
-    """Run ``step`` on every batch of the stream, and publish what it wrote to the store as one release."""
-
-    def publish_batch(batch: DataFrame, batch_id: int | None) -> None:
-        with scratch_scope(store.spark):
-            step(batch)
-        store.publish(batch=batch_id)
-
-    trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
-    query = (
-        rows.writeStream.foreachBatch(publish_batch)
-        .outputMode(mode)
-        .option("checkpointLocation", options.progress or (store.location / "_progress").path)
-        .trigger(**trigger)
-        .start()
-    )
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-    if "batch" not in store.facts:
-        # Nothing has arrived yet. Readers should find empty tables and not missing ones.
-        publish_batch(store.spark.createDataFrame([], rows.schema), None)
+@dataclass(frozen=True)
+class Follower:
+    """Follows a tracker's feed into a store. The ``name`` keeps its progress apart from that of other streams."""
+
+    name: str
+    tracker: Tracker
+    store: Store
+    options: StreamOptions
+
+    def read(self, table: str = "event_changes") -> DataFrame:
+        """The feed as a stream with its declared schema."""
+        spark, layout = self.tracker.spark, LAYOUTS[table]
+        feed = Location(spark, self.options.feed) if self.options.feed else self.tracker.files(table)
+        reader = spark.readStream.schema(layout.ddl)
+        if self.options.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.options.files_per_batch)
+        # A stream takes a folder or a pattern, so a lone file is given as the pattern that matches only it.
+        folder, _, name = feed.path.rpartition("/")
+        return layout.from_stored(reader.parquet(f"{folder or '.'}/{{{name}}}" if feed.is_file() else feed.path))
+
+    def run(self, rows: DataFrame, step: Callable[[DataFrame], object], mode: str = "append") -> None:
+        """Run ``step`` on every batch of the stream, and publish what it wrote to the store as one release."""
+
+        def publish_batch(batch: DataFrame, batch_id: int | None) -> None:
+            self.tracker.reload()
+            with scratch_scope(self.store.spark):
+                step(batch)
+            self.store.publish(**{self.name: {"batch": batch_id}})
+
+        trigger = {"processingTime": self.options.interval} if self.options.interval else {"availableNow": True}
+        writer = rows.writeStream.foreachBatch(publish_batch).outputMode(mode).trigger(**trigger)
+        query = writer.option("checkpointLocation", self._checkpoint().path).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+        if self.name not in self.store.facts:
+            # Nothing has arrived yet. Readers should find empty tables and not missing ones.
+            publish_batch(self.store.spark.createDataFrame([], rows.schema), None)
+
+    def _checkpoint(self) -> Location:
+        output = self.store.location
+        progress = Location(output.spark, self.options.progress) if self.options.progress else output / "_progress"
+        # Resuming into an output that lacks the finished batches would silently leave their changes out.
+        if self.name not in self.store.facts and (progress / self.name / "commits").names():
+            raise RuntimeError(f"the progress in {progress.path} was made for another output than {output.path}")
+        return progress / self.name

@@ -13,7 +13,7 @@ from careloop.sources.scratch import materialize
 from careloop.sources.store import Store
 from careloop.sources.tracker import Source, Tracker
 from careloop.streaming.change_log import extend_log, versions_at_stake
-from careloop.streaming.runner import CATCH_UP, StreamOptions, follow, read_feed
+from careloop.streaming.runner import CATCH_UP, Follower, StreamOptions
 
 STAMP_LOG = "stamp_log"
 _VERSIONED = ["is_call", "booked_for", "executiondate", "created", "lastupdated"]
@@ -33,7 +33,8 @@ def stream_first_call_stamps(
     ``unreadable_stamps``, and returns one row per visit that a call has ever stamped.
     """
     tracker, store = Tracker(spark, source, program), Store(spark, output)
-    follow(stamp_entries(tracker, read_feed(tracker, stream)), store, lambda batch: stamp_batch(store, batch), stream)
+    follower = Follower("first_call_stamps", tracker, store, stream)
+    follower.run(stamp_entries(tracker, follower.read()), lambda batch: stamp_batch(store, batch))
     return store.read("stamped_visits").select("visit_id", "call_id", "first_call_at", "n_writes")
 
 

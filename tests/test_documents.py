@@ -19,7 +19,7 @@ def posted(doc_id, body=None, **fields):
 
 def lines_in(*folders):
     files = [file for folder in folders for file in Path(folder).glob("part-*")]
-    return [line for file in files for line in file.read_text().split("\n") if line]
+    return [line for file in files for line in file.read_text().splitlines()]
 
 
 def test_every_document_holds_the_data_of_its_event(spark, odd_source, output):
@@ -44,7 +44,7 @@ def test_every_document_holds_the_data_of_its_event(spark, odd_source, output):
 
 def test_an_export_replaces_the_last_one_and_can_be_imported_again(spark, source, output):
     export_events(spark, source(tracker_events=[visit(n, "03-01") for n in range(5)]), output)
-    values = {"note": 'two\nlines, "quoted" \\ é😀 ', SYSTOLIC: "150", RESULT: None}
+    values = {"note": 'two\nlines, "quoted" \\ é😀\u2028', SYSTOLIC: "150", RESULT: None}
     export_events(spark, source(tracker_events=[visit(9, "03-10 02:30:00.000001", due="03-09", values=values)]), output)
     (line,) = lines_in(f"{output}/documents")
 

@@ -1,7 +1,5 @@
 """Jobs can be repeated on their own output, and stopped at any point."""
 
-import json
-
 import pytest
 
 from careloop import Store
@@ -12,16 +10,7 @@ from careloop.plans.exchange.documents import import_events, stamp_posted_calls
 from careloop.plans.patients.attributes import append_attribute, upsert_attribute
 from careloop.plans.worklist.upkeep import refresh_working_list, replay_working_list, seed_working_list, sweep_overdue
 from careloop.sources.schemas import LAYOUTS
-from tests.tables import assert_matches_plain_sql, bag, published
-
-
-def content(spark, location, table):
-    """A table's rows, with payloads in one spelling."""
-    rows = [row.asDict() for row in Store(spark, location).read(table).collect()]
-    for row in rows:
-        if "payload" in row:
-            row["payload"] = json.dumps(json.loads(row["payload"]), sort_keys=True)
-    return bag(sorted(row.items()) for row in rows)
+from tests.tables import assert_matches_plain_sql, published
 
 
 @pytest.mark.parametrize(
@@ -45,9 +34,9 @@ def content(spark, location, table):
 )
 def test_a_second_run_on_its_own_output_changes_nothing(spark, odd_source, output, job, tables):
     job(spark, odd_source, output)
-    first = [content(spark, output, table) for table in tables.split()]
+    first = [published(spark, output, table) for table in tables.split()]
     job(spark, [output, odd_source], output)
-    assert [content(spark, output, table) for table in tables.split()] == first
+    assert [published(spark, output, table) for table in tables.split()] == first
     assert all(first)
 
     table = tables.split()[0]

@@ -1,11 +1,14 @@
 """A stream's result depends neither on how its feed is delivered nor on where it is stopped."""
 
+import time
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from careloop import Store
-from careloop.config import CALLED
+from careloop.config import CALLED, OVERDUE_PENDING_CALL
 from careloop.jobs import JOBS
+from careloop.plans.worklist.upkeep import sweep_overdue
 from careloop.streaming.all_rules import stream_all_followup_rules
 from careloop.streaming.attributes import (
     stream_called,
@@ -32,6 +35,7 @@ from tests.tables import (
     booking,
     call,
     change,
+    enrollment,
     lookup,
     payloads,
     visit,
@@ -75,7 +79,7 @@ def test_batches_in_order_with_hot_keys(spark, odd_source, output, deliver, job)
     rows = sorted(odd_tables()["event_changes"], key=lambda row: row["seq"])
     deliver(rows[:500])
     assert_matches_plain_sql(job(spark, odd_source, output, stream=deliver(rows[500:])), job, odd_source)
-    assert Store(spark, output).facts["batch"] == 1
+    assert Store(spark, output).release == 2
 
 
 @pytest.mark.parametrize("after_publishing", [False, True])
@@ -142,6 +146,34 @@ def test_an_enrollment_falls_due_as_time_passes_and_is_withdrawn_by_a_visit(spar
     assert due_after(change(3, visit(1, "03-03"), "03-03", "U")) == []
 
 
+def test_a_repeated_change_does_not_undo_a_sweep(spark, source, output, deliver):
+    tracker, called = source(tracker_events=[booking(1, "03-01")]), [change(5, call(2, "03-05"), "03-05")]
+    assert stream_working_list(spark, tracker, output, stream=deliver(called)).first().value == CALLED
+    sweep_overdue(spark, [output, tracker], output)
+    assert stream_working_list(spark, tracker, output, stream=deliver(called)).first().value == OVERDUE_PENDING_CALL
+
+
+def test_a_running_stream_sees_new_enrollments(spark, source, output, deliver, monkeypatch):
+    publish = Store.publish
+
+    def publish_and_enroll(store, **facts):
+        publish(store, **facts)
+        source(enrollments=[enrollment(n, n) for n in range(1, 60)])
+
+    monkeypatch.setattr(Store, "publish", publish_and_enroll)
+    deliver([change(1, call(1, "03-05"))])
+    time.sleep(0.01)
+    result = stream_called(spark, source(), output, stream=deliver([change(2, call(2, "03-06", enrollment=50))]))
+    assert lookup(result, "patient_id", "value") == {1: CALLED, 50: CALLED}
+
+
+def test_progress_made_for_another_output_is_refused(spark, source, output, deliver):
+    options = deliver([change(1, call(1, "03-05"))])
+    stream_due_enrollments(spark, source(), output, stream=options)
+    with pytest.raises(RuntimeError, match="another output"):
+        stream_due_enrollments(spark, source(), f"{output}-new", stream=options)
+
+
 def test_a_feed_without_files_gives_empty_tables(spark, source, tmp_path):
     (tmp_path / "empty").mkdir()
     assert stream_daily_call_counts(spark, source(), stream=StreamOptions(feed=str(tmp_path / "empty"))).isEmpty()
