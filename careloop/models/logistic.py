@@ -68,6 +68,7 @@ def quality(scored: DataFrame, label: str, score: str) -> dict[str, float | None
         F.expr(f"double(count_if(NOT {label})) AS negatives"),
         F.sum(score).alias("total_score"),
     )
+    # The window runs over the fixed number of bins, not over the examples.
     outranked = F.sum("negatives").over(Window.orderBy("bin")) - F.col("negatives") / 2
     measures = bins.withColumn("outranked", outranked).selectExpr(
         "bigint(zeroifnull(sum(positives + negatives))) AS examples",

@@ -12,6 +12,7 @@ from careloop.config import Program
 from careloop.functions.dates import from_micros, month_of, to_micros
 from careloop.functions.payload import first_call_cell, merge_payloads
 from careloop.functions.rules import is_attended, is_dated, returned_in_time
+from careloop.operators.keyed import salted_join
 from careloop.operators.ordered import Ordered, asof_join, max_before
 from careloop.operators.standing import standing_asof_join
 from careloop.sources.scratch import materialize
@@ -95,7 +96,8 @@ def credit_calls_as_known(visits: DataFrame, versions: DataFrame) -> DataFrame:
 def attach_call_details(picks: DataFrame, calls: DataFrame, program: Program) -> DataFrame:
     """Add the chosen call's ``call_payload`` and ``stamp``. Fetching them last keeps payloads out of all sorts.
 
-    A pick names its call by ``call_id`` and, if ``calls`` holds several versions of it, by ``call_seq``.
+    A pick has a ``visit_id`` and names its call by ``call_id`` and, if ``calls`` holds several versions
+    of it, by ``call_seq``. The picks should be cheap to read.
     """
     details = calls.selectExpr(
         "event_id AS call_id",
@@ -105,7 +107,9 @@ def attach_call_details(picks: DataFrame, calls: DataFrame, program: Program) ->
     )
     stamp = first_call_cell(program.stamp_element, "call.executiondate", "call.created", "call.lastupdated")
     keys = [name for name in ("call_id", "call_seq") if name in picks.columns]
-    return picks.join(details, keys).select(*picks.columns, "call_payload", stamp.alias("stamp"))
+    # Visits entered with the same time share their call, and in a catch-all enrollment there can be very many.
+    detailed = salted_join(picks, details, keys, "inner", by="visit_id")
+    return detailed.select(*picks.columns, "call_payload", stamp.alias("stamp"))
 
 
 def enrichment_patches(detailed_picks: DataFrame) -> DataFrame:
@@ -115,13 +119,16 @@ def enrichment_patches(detailed_picks: DataFrame) -> DataFrame:
 
 
 def with_next_attendance(calls: DataFrame, attendances: DataFrame) -> DataFrame:
-    """Look ahead from each call (``enrollment_id, call_at``) to an attendance (``enrollment_id, executiondate``).
+    """Look ahead from each call (``enrollment_id, call_at``) to the attended visits, as events or changes.
 
     Adds ``returned_at``, the first attendance strictly after the call, and ``returned``, which says
     whether it came within the return window.
     """
-    marks = attendances.select(
-        "enrollment_id", to_micros("executiondate").alias("position"), F.col("executiondate").alias("returned_at")
+    marks = attendances.selectExpr("enrollment_id", "executiondate AS returned_at", "seq AS attendance")
+    matched = asof_join(
+        calls.withColumn("position", to_micros("call_at")),
+        marks.withColumn("position", to_micros("returned_at")),
+        ["enrollment_id"],
+        ahead=True,
     )
-    matched = asof_join(calls.withColumn("position", to_micros("call_at")), marks, ["enrollment_id"], ahead=True)
-    return matched.withColumn("returned", returned_in_time())
+    return matched.drop("attendance").withColumn("returned", returned_in_time())

@@ -45,13 +45,18 @@ def join_by_enrollment(rows: DataFrame, table: DataFrame, how: str, like: DataFr
     return salted_join(rows, table, ["enrollment_id"], how, by="seq", like=like)
 
 
+def join_by_patient(enrollments: DataFrame, table: DataFrame, how: str) -> DataFrame:
+    """Join enrollments to a table with few rows per patient, salting a catch-all patient and those without one."""
+    return salted_join(enrollments, table, ["patient_id"], how, by="enrollment_id")
+
+
 def with_identifiers(
     events: DataFrame, enrollments: DataFrame, patients: DataFrame, stages: DataFrame, org_units: DataFrame
 ) -> DataFrame:
     """Add the uids of stage, org unit and patient, and the enrollment's details; null where unknown."""
-    enrolled = enrollments.selectExpr(
-        "enrollment_id", "patient_id", "status AS enrollment_status", "created AS enrollment_created"
-    ).join(patients.select("patient_id", "patient_uid"), "patient_id", "left")
+    enrolled = join_by_patient(enrollments, patients.select("patient_id", "patient_uid"), "left").selectExpr(
+        "enrollment_id", "patient_id", "patient_uid", "status AS enrollment_status", "created AS enrollment_created"
+    )
     return (
         join_by_enrollment(events, enrolled, "left")
         .join(stages.select("stage_id", "stage_uid"), "stage_id", "left")

@@ -29,4 +29,5 @@ def latest_changes(changes: DataFrame) -> DataFrame:
 def apply_changes(events: DataFrame, changes: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Some columns of the snapshot after each event's last change has replaced or added its row."""
     latest = latest_per_key(changes.select("event_id", "seq", *columns), ["event_id"], ["seq"]).drop("seq")
-    return events.select(latest.columns).join(changes, "event_id", "left_anti").unionByName(latest)
+    unchanged = events.join(changes.select("event_id").distinct(), "event_id", "left_anti")
+    return unchanged.select(latest.columns).unionByName(latest)

@@ -25,13 +25,15 @@ def earliest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Colum
 def salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, *, by: str, like: DataFrame | None = None
 ) -> DataFrame:
-    """Join rows to a table with one row per key, spreading each hot key over as many tasks as it needs.
+    """Join rows to a table with few rows per key, spreading each hot key over as many tasks as it needs.
 
     ``how`` is ``inner`` or one of the ``left`` joins, and the keys have the same types on both sides.
     ``by`` is an id, or an expression over ids, that varies within a key. Only the table's rows of hot
     keys are copied. If the rows are costly to compute, pass as ``like`` a cheaper table in which to
     look for hot keys.
     """
+    if _will_be_broadcast(table):
+        return rows.join(table, list(keys), how)
     spread = F.xxhash64(F.expr(by))
     hot = Slicing.measure((rows if like is None else like).withColumn("_spread", spread), keys, "_spread")
     if not hot.cuts:
@@ -46,6 +48,12 @@ def count_by(rows: DataFrame, column: str, values: Sequence[str]) -> dict[str, i
     return rows.agg(*(F.count_if(F.col(column) == value).alias(value) for value in values)).first().asDict()
 
 
+def _will_be_broadcast(table: DataFrame) -> bool:
+    """Whether the table passes Spark's own size check. Then the other side is not shuffled, and no key is hot."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
 def _one_per_key(pick, rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     others = ", ".join(name for name in rows.columns if name not in keys)
     picked = rows.groupBy(*keys).agg(pick(F.expr(f"struct({others})"), F.struct(*order)).alias("_picked"))

@@ -117,9 +117,9 @@ class Ordered:
 def asof_join(rows: DataFrame, marks: DataFrame, keys: Sequence[str], ahead: bool = False) -> DataFrame:
     """Give each row the columns of its key's nearest mark strictly before it, or null if there is none.
 
-    Both tables have the keys and a ``bigint`` column ``position``, which the result drops. Of marks
-    at one position, the greatest by their remaining columns wins. With ``ahead`` it is the nearest
-    mark strictly after the row, and the smallest wins. A null position matches nothing.
+    Both tables have distinct rows with the keys and a ``bigint`` column ``position``, which the result
+    drops. Of marks at one position, the greatest by their remaining columns wins. With ``ahead`` it is
+    the nearest mark strictly after the row, and the smallest wins. A null position matches nothing.
     """
     carried = [name for name in marks.columns if name not in (*keys, "position")]
     packed = marks.where("position IS NOT NULL").selectExpr(

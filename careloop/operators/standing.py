@@ -25,6 +25,7 @@ from careloop.sources.scratch import materialize
 # Tasks carry the search code with them, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(standing_search)
 
+_BUNDLES_PER_SLICE = 4
 _MATCH_COLUMNS = ["id", "position", "seq", "match_id", "match_position", "match_seq"]
 
 
@@ -61,9 +62,9 @@ def _search_by_seq(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _search(rows: DataFrame, slicing: Slicing) -> DataFrame:
-    """Search many small groups per call, by packing them into bundles of about one slice's size."""
+    """Search many small groups per call, by packing them into bundles that are smaller than a slice."""
     groups = [*slicing.keys, SLICE, SALT]
-    bundles = slicing.total_rows // slicing.slice_rows + 1
+    bundles = _BUNDLES_PER_SLICE * slicing.total_rows // slicing.slice_rows + 1
     bundled = rows.withColumn("bundle", F.pmod(F.xxhash64(*groups), F.lit(bundles)))
     matches = "match_id bigint, match_position bigint, match_seq bigint"
     return bundled.groupBy("bundle").applyInArrow(

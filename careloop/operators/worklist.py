@@ -10,7 +10,7 @@ from careloop.config import CALLED, LIST_STATES, OVERDUE_PENDING_CALL, UPCOMING_
 from careloop.functions.dates import moment
 from careloop.functions.rules import is_due, is_insert, is_open, turned_overdue
 from careloop.operators import attributes
-from careloop.operators.events import with_patient
+from careloop.operators.events import join_by_patient, with_patient
 
 SEED_OUTCOMES = ("inserted", "skipped", "conflict")
 
@@ -67,7 +67,7 @@ def in_active_enrollment(rows: DataFrame, enrollments: DataFrame) -> DataFrame:
 
 def with_attribute(rows: DataFrame, enrollments: DataFrame, values: DataFrame) -> DataFrame:
     """The rows whose patient has one of the values, even a null one; adds ``patient_id``."""
-    return with_patient(rows, enrollments.join(values, "patient_id", "left_semi"))
+    return with_patient(rows, join_by_patient(enrollments, values, "left_semi"))
 
 
 def without_attribute_value(candidates: DataFrame, values: DataFrame) -> DataFrame:

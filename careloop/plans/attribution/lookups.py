@@ -9,6 +9,7 @@ from careloop.functions.payload import cell_field, cells, merge_payloads
 from careloop.functions.rules import call_result, is_attended, is_dated
 from careloop.operators.attribution import attach_call_details, credit_calls, visit_timeline
 from careloop.operators.stamping import target_overdue_visits
+from careloop.sources.scratch import materialize
 from careloop.sources.tracker import Source, Tracker
 
 _GAP = ["enrollment_id", "previous_at"]
@@ -66,7 +67,7 @@ def first_call_per_month(spark: SparkSession, source: Source, *, program: Progra
 def enriched_visit_cells(spark: SparkSession, source: Source, *, program: Program = PROGRAM) -> DataFrame:
     """Show each enriched visit's payload cell by cell, with where every cell came from."""
     tracker = Tracker(spark, source, program)
-    credits = credit_calls(tracker.events, tracker.is_visit, tracker.is_call).select("visit_id", "call_id")
+    credits = materialize(credit_calls(tracker.events, tracker.is_visit, tracker.is_call).select("visit_id", "call_id"))
     visits = tracker.visits.where(is_attended()).selectExpr("event_id AS visit_id", "payload")
     merged = (
         attach_call_details(credits, tracker.calls, program)

@@ -63,7 +63,8 @@ def merge_payloads(spark: SparkSession, source: Source, output: str | None = Non
         "event_id", "request_id", F.explode_outer(split_payload("patch")).alias("element", "patch")
     )
     winners = materialize(latest_per_key(sent_cells, ["event_id", "element"], ["request_id"]))
-    patches = winners.groupBy("event_id").agg(merge_payload_list(F.collect_list("patch")).alias("patch"))
+    one_per_element = F.sort_array(F.collect_list("patch"))
+    patches = winners.groupBy("event_id").agg(merge_payload_list(one_per_element).alias("patch"))
     events = store.replace("tracker_events", patch_payloads(tracker.events, patches))
     store.publish()
 

@@ -10,7 +10,7 @@ from careloop.functions.dates import day_of, month_of, parse_date_text
 from careloop.functions.payload import cell_field, cell_flag, cells, reading
 from careloop.functions.rules import has_stamp, is_attended, is_live, is_open, stamp_value
 from careloop.operators import events as event_rows
-from careloop.operators.events import join_by_enrollment, with_identifiers
+from careloop.operators.events import join_by_enrollment, join_by_patient, with_identifiers
 from careloop.sources.files import refresh_folder
 from careloop.sources.scratch import output_location
 from careloop.sources.tracker import Source, Tracker
@@ -40,11 +40,9 @@ def find_events(spark: SparkSession, source: Source, *, fields: Sequence[str] =
     requests = tracker.requests("FIND")
     asked_ids = requests.selectExpr("event_id", "true AS by_id").distinct()
     asked_patients = requests.selectExpr("patient_uid", "true AS by_patient").distinct()
-    owners = (
-        tracker.patients.join(asked_patients, "patient_uid", "left")
-        .join(tracker.enrollments, "patient_id")
-        .select("enrollment_id", "patient_uid", "by_patient")
-    )
+    patients = tracker.patients.join(asked_patients, "patient_uid", "left")
+    owners = join_by_patient(tracker.enrollments, patients, "inner")
+    owners = owners.select("enrollment_id", "patient_uid", "by_patient")
     return (
         join_by_enrollment(tracker.events, owners, "left")
         .join(asked_ids, "event_id", "left")

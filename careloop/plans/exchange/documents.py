@@ -35,19 +35,28 @@ def import_events(
     tracker, store = Tracker(spark, source, program), Store(spark, output)
     import_documents(tracker, store, tracker.table("event_documents"))
     store.publish()
-    events = store.read("imported_events").select(
-        F.col("event_uid").alias("reference"),
+    return imported_documents(store).select(
+        "doc_id",
+        "error",
+        "reference",
         "enrollment_id",
         "stage_id",
         "org_unit_id",
         "status",
         "executiondate",
         "duedate",
-        cell_count("payload").alias("n_cells"),
+        "n_cells",
         call_result(program).alias("result"),
         data_value("payload", program.systolic_element).alias("systolic"),
     )
-    return store.read("import_summary").join(events, "reference", "left").select("doc_id", "error", *events.columns)
+
+
+def imported_documents(store: Store) -> DataFrame:
+    """The import summary, with the event and its ``n_cells`` beside each accepted document."""
+    summary = store.read("import_summary")
+    events = store.read("imported_events").withColumn("n_cells", cell_count("payload"))
+    accepted = summary.join(events, F.expr("reference = event_uid"))
+    return accepted.unionByName(summary.where("error IS NOT NULL"), allowMissingColumns=True)
 
 
 def import_documents(tracker: Tracker, store: Store, documents: DataFrame) -> None:

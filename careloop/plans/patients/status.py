@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from careloop.config import PROGRAM, Program
 from careloop.functions.rules import is_attended, is_dated, is_live
-from careloop.operators.events import join_by_enrollment, with_patient
+from careloop.operators.events import join_by_enrollment, join_by_patient, with_patient
 from careloop.operators.keyed import latest_per_key
 from careloop.operators.status import removals, reported_statuses, set_statuses
 from careloop.sources.store import Store
@@ -47,7 +47,7 @@ def visits_after_removal(spark: SparkSession, source: Source, *, program: Progra
     in_order = ["removed_at", "call_id"]
     per_enrollment = with_patient(latest_per_key(reports, ["enrollment_id"], in_order), tracker.enrollments)
     latest = latest_per_key(per_enrollment.drop("enrollment_id"), ["patient_id"], in_order)
-    removed = latest.join(tracker.enrollments.select("patient_id", "enrollment_id"), "patient_id")
+    removed = join_by_patient(tracker.enrollments.select("patient_id", "enrollment_id"), latest, "inner")
     return (
         join_by_enrollment(tracker.visits.where(is_live() & is_attended()), removed, "inner")
         .where("executiondate > removed_at")

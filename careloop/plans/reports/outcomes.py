@@ -9,7 +9,7 @@ from careloop.config import PROGRAM, SNAPSHOT_AT, Program
 from careloop.functions.dates import day_of, moment, month_of, quarter_of
 from careloop.functions.payload import reading
 from careloop.functions.rules import is_attended, is_dated, is_live, timed_before
-from careloop.operators.events import with_patient
+from careloop.operators.events import join_by_patient, with_patient
 from careloop.operators.keyed import latest_per_key, salted_join
 from careloop.sources.scratch import materialize
 from careloop.sources.tracker import Source, Tracker
@@ -81,7 +81,7 @@ def pressure_control_by_call(spark: SparkSession, source: Source, *, program: Pr
     calls = tracker.calls.where(is_live() & is_dated()).withColumn(
         "quarter_start", F.explode(F.array_distinct(F.array(quarter_of("executiondate"), quarter_of(reach))))
     )
-    by_enrollment = readings.select(*key, "read_at").join(tracker.enrollments, "patient_id")
+    by_enrollment = join_by_patient(tracker.enrollments, readings.select(*key, "read_at"), "inner")
     called = (
         salted_join(calls, by_enrollment, ["enrollment_id", "quarter_start"], "inner", by="seq")
         .where(F.expr("executiondate < read_at") & (F.col("read_at") <= reach))

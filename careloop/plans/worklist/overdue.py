@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from careloop.config import PROGRAM, SNAPSHOT_AT, STATUS_BY_REASON, Program
 from careloop.functions.dates import day_of, days_between, moment
 from careloop.functions.rules import call_result, is_due, is_live, timed_before
-from careloop.operators.events import with_patient
+from careloop.operators.events import join_by_patient, with_patient
 from careloop.operators.graphs import ancestors
 from careloop.operators.keyed import latest_per_key, salted_join
 from careloop.operators.ordered import Ordered, count_before
@@ -30,7 +30,7 @@ def latest_open_due_date(
 ) -> DataFrame:
     """For each enrollment, give its latest open appointment, whether that is due, and whether the patient is listed."""
     tracker = Tracker(spark, source, program)
-    enrolled = tracker.enrollments.join(tracker.working_list, "patient_id", "left").selectExpr(
+    enrolled = join_by_patient(tracker.enrollments, tracker.working_list, "left").selectExpr(
         "enrollment_id",
         "status = 'ACTIVE' AS is_active",
         "attribute_id IS NOT NULL AS is_listed",

@@ -12,6 +12,7 @@ from careloop.operators.attribution import attach_call_details, credit_calls, cr
 from careloop.operators.events import reset_overdue
 from careloop.operators.ordered import BEFORE_ALL
 from careloop.sources.schemas import EVENT_COLUMNS
+from careloop.sources.scratch import materialize
 from careloop.sources.store import Store
 from careloop.sources.tracker import Source, Tracker
 from careloop.streaming.change_log import extend_log, versions_at_stake
@@ -63,7 +64,7 @@ def stream_after_backfill(
     """
     tracker, store = Tracker(spark, source, program), Store(spark, output)
     if _LOG not in store:
-        credits = credit_calls(tracker.events, tracker.is_visit, tracker.is_call)
+        credits = materialize(credit_calls(tracker.events, tracker.is_visit, tracker.is_call))
         visits = tracker.visits.withColumn("seq", F.lit(None).cast("long"))
         store.replace("enriched_visits", _enriched(visits, attach_call_details(credits, tracker.calls, program)))
         # These visits are only ever looked back at, so the log can do without their payloads.
@@ -88,7 +89,7 @@ def _enrich_batch(store: Store, entries: DataFrame, program: Program) -> None:
     versions = versions_at_stake(store, _LOG, fresh, ["is_call", "status", "executiondate"])
     written = versions.where("NOT is_call AND seq >= since AND until_seq IS NULL")
     credits = credit_calls_as_known(written.where(is_attended() & is_dated()), versions.where(is_dated()))
-    detailed = attach_call_details(credits, store.read(_LOG).where("is_call"), program)
+    detailed = attach_call_details(materialize(credits), store.read(_LOG).where("is_call"), program)
     visits = store.read_from(_LOG, fresh, "seq").where("NOT is_call").join(written, "seq", "left_semi")
     store.upsert("enriched_visits", _enriched(visits, detailed), ["event_id"])
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from careloop.functions.payload import cell_count
 from careloop.operators.feed import latest_changes
-from careloop.plans.exchange.documents import import_documents
+from careloop.plans.exchange.documents import import_documents, imported_documents
 from careloop.sources.schemas import EVENT_COLUMNS
 from careloop.sources.store import Store
 from careloop.sources.tracker import Source, Tracker
@@ -51,19 +51,15 @@ def stream_import_events(
     tracker, store = Tracker(spark, source), Store(spark, output)
     follower = Follower("import", tracker, store, stream)
     follower.run(follower.read("event_documents"), lambda batch: import_documents(tracker, store, batch))
-    return (
-        store.read("import_summary")
-        .join(store.read("imported_events"), F.expr("reference = event_uid"), "left")
-        .select(
-            "doc_id",
-            F.isnull("error").alias("accepted"),
-            "enrollment_id",
-            "stage_id",
-            "status",
-            "executiondate",
-            "duedate",
-            F.when(F.isnull("error"), cell_count("payload")).alias("n_cells"),
-        )
+    return imported_documents(store).selectExpr(
+        "doc_id",
+        "error IS NULL AS accepted",
+        "enrollment_id",
+        "stage_id",
+        "status",
+        "executiondate",
+        "duedate",
+        "n_cells",
     )
 
 
@@ -80,7 +76,7 @@ def newer_event_rows(store: Store, changes: DataFrame) -> DataFrame:
     known = stored.selectExpr("event_id", "seq", "last_seq AS known_seq")
     return (
         latest_changes(changes)
-        .join(known.join(changes, "event_id", "left_semi"), "event_id", "left")
+        .join(known.join(changes.select("event_id").distinct(), "event_id", "left_semi"), "event_id", "left")
         .where("known_seq IS NULL OR known_seq < last_seq")
         .selectExpr(*EVENT_COLUMNS, "coalesce(seq, first_seq) AS seq", "last_seq")
     )

@@ -67,7 +67,7 @@ def stream_due_enrollments(
         clock = max(earlier, changes.agg(F.max("changed_at")).first()[0] or earlier)
         store.facts["clock"] = clock.isoformat()
 
-        latest = latest_per_key(store.newer("event_states", changes, "event_id", "seq"), ["event_id"], ["seq"])
+        latest = store.newer("event_states", latest_per_key(changes, ["event_id"], ["seq"]), "event_id", "seq")
         touched = store.upsert("event_states", latest, ["event_id"]).select("enrollment_id").distinct()
         recounted = open_appointments(join_by_enrollment(store.read("event_states"), touched, "left_semi"))
         changed = store.upsert("open_appointments", touched.join(recounted, "enrollment_id", "left"), ["enrollment_id"])

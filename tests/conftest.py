@@ -1,6 +1,7 @@
 """The session and the data that all tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -54,7 +55,33 @@ def output(tmp_path):
 
 @pytest.fixture
 def small_slices(spark):
-    """Treat a few dozen rows as a hot key, so that small tables take the path of very large ones."""
-    spark.conf.set(SLICE_ROWS_SETTING, 20)
+    """Treat a few dozen rows as a hot key and broadcast nothing, so that small tables take the path of huge ones."""
+    settings = {SLICE_ROWS_SETTING: 20, "spark.sql.autoBroadcastJoinThreshold": -1}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     yield
-    spark.conf.unset(SLICE_ROWS_SETTING)
+    for name in settings:
+        spark.conf.unset(name)
+
+
+@pytest.fixture(scope="session")
+def finished_cases():
+    return {}
+
+
+@pytest.fixture
+def side_by_side(request, finished_cases):
+    """Check a test's ``job`` parameter with the given function.
+
+    On small tables a job mostly waits for Spark. So the first case runs the function for all selected
+    cases in a few threads, and each case then reports its own outcome.
+    """
+
+    def run(check):
+        cases = [item for item in request.session.items if item.function is request.function]
+        if request.node not in finished_cases:
+            with ThreadPoolExecutor(4) as threads:
+                finished_cases.update({case: threads.submit(check, case.callspec.params["job"]) for case in cases})
+        finished_cases[request.node].result()
+
+    return run

@@ -12,17 +12,18 @@ STATED_BATCH = [job for job in STATED if not job.__name__.startswith("stream_")]
 
 
 @pytest.mark.parametrize("job", STATED)
-def test_on_the_sample_tracker(spark, data_dir, job):
+def test_on_the_sample_tracker(spark, data_dir, side_by_side, job):
     source = str(data_dir / "sf0.01")
-    assert_matches_plain_sql(job(spark, source), job, source)
+    side_by_side(lambda job: assert_matches_plain_sql(job(spark, source), job, source))
 
 
 @pytest.mark.usefixtures("small_slices")
 @pytest.mark.parametrize("job", STATED_BATCH)
-def test_on_odd_rows_with_hot_keys(spark, odd_source, job, capsys):
-    result = job(spark, odd_source)
-    assert_matches_plain_sql(result, job, odd_source)
-
-    result.explain()
-    plan = capsys.readouterr().out
-    assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if step in plan]
+def test_on_odd_rows_with_hot_keys(spark, odd_source, side_by_side, job):
+    def check(job):
+        result = job(spark, odd_source)
+        assert_matches_plain_sql(result, job, odd_source)
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if step in plan]
+
+    side_by_side(check)

@@ -3,7 +3,7 @@
 import pytest
 
 from careloop import Store
-from careloop.plans.attribution.enrichment import backfill_history
+from careloop.plans.attribution.enrichment import backfill_history, enrich_attended_visits
 from careloop.plans.attribution.stamping import stamp_first_call_details, stamp_overdue_visits
 from careloop.plans.events.edits import delete_patient_events, merge_event_changes, merge_payloads
 from careloop.plans.exchange.documents import import_events, stamp_posted_calls
@@ -12,37 +12,40 @@ from careloop.plans.worklist.upkeep import refresh_working_list, replay_working_
 from careloop.sources.schemas import LAYOUTS
 from tests.tables import assert_matches_plain_sql, published
 
+TABLES = {
+    enrich_attended_visits: ["tracker_events"],
+    backfill_history: ["tracker_events", "attribute_values"],
+    stamp_overdue_visits: ["tracker_events"],
+    stamp_first_call_details: ["tracker_events"],
+    stamp_posted_calls: ["tracker_events", "stamped_visit_documents", "rejected_calls"],
+    import_events: ["imported_events", "rejected_documents", "import_summary"],
+    merge_event_changes: ["tracker_events"],
+    merge_payloads: ["tracker_events"],
+    delete_patient_events: ["tracker_events"],
+    seed_working_list: ["attribute_values"],
+    sweep_overdue: ["attribute_values"],
+    replay_working_list: ["attribute_values"],
+    refresh_working_list: ["attribute_values"],
+    upsert_attribute: ["attribute_values"],
+    append_attribute: ["attribute_values"],
+}
 
-@pytest.mark.parametrize(
-    ("job", "tables"),
-    [
-        (backfill_history, "tracker_events attribute_values"),
-        (stamp_overdue_visits, "tracker_events"),
-        (stamp_first_call_details, "tracker_events"),
-        (stamp_posted_calls, "tracker_events stamped_visit_documents rejected_calls"),
-        (import_events, "imported_events rejected_documents import_summary"),
-        (merge_event_changes, "tracker_events"),
-        (merge_payloads, "tracker_events"),
-        (delete_patient_events, "tracker_events"),
-        (seed_working_list, "attribute_values"),
-        (sweep_overdue, "attribute_values"),
-        (replay_working_list, "attribute_values"),
-        (refresh_working_list, "attribute_values"),
-        (upsert_attribute, "attribute_values"),
-        (append_attribute, "attribute_values"),
-    ],
-)
-def test_a_second_run_on_its_own_output_changes_nothing(spark, odd_source, output, job, tables):
-    job(spark, odd_source, output)
-    first = [published(spark, output, table) for table in tables.split()]
-    job(spark, [output, odd_source], output)
-    assert [published(spark, output, table) for table in tables.split()] == first
-    assert all(first)
 
-    table = tables.split()[0]
-    written = Store(spark, output).read(table)
-    assert written.columns == list(LAYOUTS[table].short_names.values())
-    assert written.dropDuplicates(list(LAYOUTS[table].key)).count() == first[0].total()
+@pytest.mark.parametrize("job", TABLES)
+def test_a_second_run_on_its_own_output_changes_nothing(spark, odd_source, tmp_path, side_by_side, job):
+    def check(job):
+        output = str(tmp_path / job.__name__)
+        job(spark, odd_source, output)
+        first = [published(spark, output, table) for table in TABLES[job]]
+        job(spark, [output, odd_source], output)
+        assert [published(spark, output, table) for table in TABLES[job]] == first
+        assert all(first)
+
+        layout, written = LAYOUTS[TABLES[job][0]], Store(spark, output).read(TABLES[job][0])
+        assert written.columns == list(layout.short_names.values())
+        assert written.dropDuplicates(list(layout.key)).count() == first[0].total()
+
+    side_by_side(check)
 
 
 @pytest.mark.parametrize("job", [backfill_history, refresh_working_list])

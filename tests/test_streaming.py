@@ -1,6 +1,7 @@
 """A stream's result depends neither on how its feed is delivered nor on where it is stopped."""
 
-import time
+import os
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -17,9 +18,9 @@ from careloop.streaming.attributes import (
     stream_upcoming_visit,
     stream_working_list,
 )
-from careloop.streaming.enrichment import stream_after_backfill, stream_visit_enrichment
+from careloop.streaming.enrichment import stream_after_backfill
 from careloop.streaming.events import stream_import_events
-from careloop.streaming.monitoring import stream_call_returns, stream_daily_call_counts, stream_due_enrollments
+from careloop.streaming.monitoring import stream_daily_call_counts, stream_due_enrollments
 from careloop.streaming.runner import StreamOptions
 from careloop.streaming.stamps import stream_first_call_stamps
 from tests.odd_tracker import odd_tables
@@ -46,40 +47,48 @@ SINGLE_RULES = (stream_overdue_pending_call, stream_upcoming_visit, stream_calle
 STREAMS = [job for job in JOBS if job.__name__.startswith("stream_") and job not in SINGLE_RULES]
 
 
-@pytest.fixture
-def deliver(tmp_path):
-    """Drop rows into the feed as one more file, and return the options of a stream that reads it."""
-    feed = tmp_path / "feed"
-    feed.mkdir()
+def deliver_to(folder, rows, table="event_changes"):
+    """Drop rows into a feed as one more file, and return the options of a stream that reads it."""
+    arrived = len(list(folder.glob("feed/*")))
+    file = folder / "feed" / f"{arrived}.parquet"
+    write_table(file, table, rows)
+    # A stream orders files by their time of modification.
+    os.utime(file, (arrived + 1, arrived + 1))
+    return StreamOptions(feed=str(file.parent), progress=str(folder / "progress"), files_per_batch=1)
 
-    def drop(rows, table="event_changes"):
-        write_table(feed / f"{len(list(feed.iterdir()))}.parquet", table, rows)
-        return StreamOptions(feed=str(feed), progress=str(tmp_path / "progress"), files_per_batch=1)
 
-    return drop
+@pytest.fixture
+def deliver(tmp_path):
+    return partial(deliver_to, tmp_path)
 
 
 @pytest.mark.parametrize("job", STREAMS)
-def test_late_and_repeated_rows_across_a_restart(spark, odd_source, output, deliver, job):
-    table, order = ("event_documents", "doc_id") if job is stream_import_events else ("event_changes", "seq")
-    rows = sorted(odd_tables()[table], key=lambda row: row[order])
-    # Every third row is overtaken by the rest. That also parts many rows from their repeats.
-    on_time, late = [row for n, row in enumerate(rows) if n % 3], rows[::3]
-    cut = 3 * len(on_time) // 4
-    job(spark, odd_source, output, stream=deliver(on_time[:cut], table))
-    result = job(spark, odd_source, output, stream=deliver(on_time[cut:] + late, table))
-    assert_matches_plain_sql(result, job, odd_source)
+def test_late_and_repeated_rows_across_a_restart(spark, odd_source, tmp_path, side_by_side, job):
+    def check(job):
+        folder, output = tmp_path / job.__name__, str(tmp_path / job.__name__ / "output")
+        table, order = ("event_documents", "doc_id") if job is stream_import_events else ("event_changes", "seq")
+        rows = sorted(odd_tables()[table], key=lambda row: row[order])
+        # Every third row is overtaken by the rest. That also parts many rows from their repeats.
+        on_time, late = [row for n, row in enumerate(rows) if n % 3], rows[::3]
+        cut = 3 * len(on_time) // 4
+        job(spark, odd_source, output, stream=deliver_to(folder, on_time[:cut], table))
+        result = job(spark, odd_source, output, stream=deliver_to(folder, on_time[cut:] + late, table))
+        assert_matches_plain_sql(result, job, odd_source)
+
+    side_by_side(check)
 
 
 @pytest.mark.usefixtures("small_slices")
-@pytest.mark.parametrize(
-    "job", [stream_first_call_stamps, stream_visit_enrichment, stream_due_enrollments, stream_call_returns]
-)
-def test_batches_in_order_with_hot_keys(spark, odd_source, output, deliver, job):
+@pytest.mark.parametrize("job", [job for job in STREAMS if job is not stream_import_events])
+def test_batches_in_order_with_hot_keys(spark, odd_source, tmp_path, side_by_side, job):
     rows = sorted(odd_tables()["event_changes"], key=lambda row: row["seq"])
-    deliver(rows[:500])
-    assert_matches_plain_sql(job(spark, odd_source, output, stream=deliver(rows[500:])), job, odd_source)
-    assert Store(spark, output).release == 2
+
+    def check(job):
+        deliver_to(tmp_path / job.__name__, rows[:500])
+        options = deliver_to(tmp_path / job.__name__, rows[500:])
+        assert_matches_plain_sql(job(spark, odd_source, stream=options), job, odd_source)
+
+    side_by_side(check)
 
 
 @pytest.mark.parametrize("after_publishing", [False, True])
@@ -162,7 +171,6 @@ def test_a_running_stream_sees_new_enrollments(spark, source, output, deliver, m
 
     monkeypatch.setattr(Store, "publish", publish_and_enroll)
     deliver([change(1, call(1, "03-05"))])
-    time.sleep(0.01)
     result = stream_called(spark, source(), output, stream=deliver([change(2, call(2, "03-06", enrollment=50))]))
     assert lookup(result, "patient_id", "value") == {1: CALLED, 50: CALLED}
 

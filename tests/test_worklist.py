@@ -90,10 +90,8 @@ def test_a_refresh_reports_the_rows_that_each_stage_wrote(spark, source, output)
 def test_each_facility_gets_a_folder_with_its_list_in_order(spark, odd_source, output):
     listed = overdue_call_list(spark, odd_source, output).count()
     (folder,) = Store(spark, output).folders("call_lists")
-    lists = [
-        [rank for file in sorted(unit.glob("*.parquet")) for rank in pq.read_table(file)["list_rank"].to_pylist()]
-        for unit in Path(folder).glob("org_unit_id=*")
-    ]
+    units = Path(folder).glob("org_unit_id=*")
+    lists = [pq.read_table(unit, partitioning=None)["list_rank"].to_pylist() for unit in units]
     assert len(lists) > 1
     assert all(ranks == list(range(1, len(ranks) + 1)) for ranks in lists)
     assert sum(map(len, lists)) == listed
