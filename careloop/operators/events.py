@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from careloop.functions.payload import merge_payloads
 from careloop.functions.rules import is_live
-from careloop.operators.keyed import salted_join
+from careloop.operators.keyed import on_all_cores, salted_join
 
 
 def select_events(
@@ -86,5 +86,5 @@ def patch_payloads(events: DataFrame, patches: DataFrame, scope: Column | None =
 
 
 def _edit_payloads(events: DataFrame, patches: DataFrame, edited: Column) -> DataFrame:
-    joined = events.join(patches.select("event_id", "patch"), "event_id", "left")
+    joined = on_all_cores(events, "event_id").join(patches.select("event_id", "patch"), "event_id", "left")
     return joined.withColumn("payload", F.coalesce(edited, "payload")).select(events.columns)

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from careloop.functions import ColumnOrName
 from careloop.operators.slicing import SALT, Slicing
 
+_BYTES_PER_CORE = 2 * 2**20
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """The row of each key that sorts last by ``order``, nulls sorting first.
@@ -43,6 +45,13 @@ def salted_join(
     return salted.join(copied, [*keys, SALT], how).drop(SALT)
 
 
+def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
+    """Prepare a table for costly work per row. Spark scans one of a few megabytes in a single task, so spread it."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    worth_spreading = _BYTES_PER_CORE // 2 < _estimated_bytes(rows) < cores * _BYTES_PER_CORE
+    return rows.repartition(cores, key) if worth_spreading else rows
+
+
 def count_by(rows: DataFrame, column: str, values: Sequence[str]) -> dict[str, int]:
     """How many rows hold each of the given values, zeros included."""
     return rows.agg(*(F.count_if(F.col(column) == value).alias(value) for value in values)).first().asDict()
@@ -51,7 +60,11 @@ def count_by(rows: DataFrame, column: str, values: Sequence[str]) -> dict[str, i
 def _will_be_broadcast(table: DataFrame) -> bool:
     """Whether the table passes Spark's own size check. Then the other side is not shuffled, and no key is hot."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return _estimated_bytes(table) <= limit
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def _one_per_key(pick, rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:

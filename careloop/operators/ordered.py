@@ -18,7 +18,10 @@ AFTER_ALL = 2**63 - 2
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate of ``value`` over the rows of the same key strictly before, or after, a row."""
+    """An aggregate of ``value`` over the rows of the same key strictly before, or ``ahead`` of, a row.
+
+    ``combine`` joins the results of ``aggregate`` over two stretches of rows, either of which may be null.
+    """
 
     value: Column
     aggregate: Callable[[Column], Column]
@@ -95,11 +98,13 @@ class Ordered:
         )
         if self._slicing.cuts:
             rows = self._join_other_slices(rows, scans)
-        others = {name: F.expr(f"_other.{name}" if self._slicing.cuts else "NULL") for name in scans}
-        whole = {name: scan.combine(F.col(name), others[name]) for name, scan in scans.items()}
+        else:
+            rows = rows.withColumn("_other", F.struct(*(F.lit(None).alias(name) for name in scans)))
+        whole = {name: scan.combine(F.col(name), F.col(f"_other.{name}")) for name, scan in scans.items()}
         return replace(self, _rows=rows.withColumns(whole).drop("_other"))
 
     def _join_other_slices(self, rows: DataFrame, scans: dict[str, Running]) -> DataFrame:
+        """Add ``_other``, which holds each aggregate over the key's earlier (or later) slices."""
         keys = self._slicing.keys
         per_slice = (
             self._rows.where(self._slicing.is_hot)

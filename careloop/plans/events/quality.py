@@ -21,7 +21,7 @@ from careloop.functions.rules import (
     stamp_value,
 )
 from careloop.operators.events import join_by_enrollment, with_patient
-from careloop.operators.keyed import count_by, latest_per_key, salted_join
+from careloop.operators.keyed import count_by, latest_per_key, on_all_cores, salted_join
 from careloop.sources.schemas import LAYOUTS, SchemaError
 from careloop.sources.scratch import materialize
 from careloop.sources.store import Store
@@ -54,7 +54,8 @@ def load_tracker_tables(spark: SparkSession, source: Source, output: str | None
 
     for name, rows in tables.items():
         store.replace(name, rows)
-    decoded = tables["tracker_events"].select("event_id", F.explode(cell_texts("payload")).alias("element", "cell"))
+    events = on_all_cores(tables["tracker_events"], "event_id")
+    decoded = events.select("event_id", F.explode(cell_texts("payload")).alias("element", "cell"))
     n_cells = store.replace("event_cells", decoded).count()
     store.publish(cells=n_cells)
     return report.drop("n_keys").selectExpr("*", f"IF(table_name = 'tracker_events', {n_cells}L, 0) AS n_cells")
@@ -98,7 +99,7 @@ def duplicate_events(spark: SparkSession, source: Source) -> DataFrame:
     Copies agree in enrollment, stage, time and all values. The first to arrive is kept. Events are
     compared by a SHA-256 digest of these, so payloads are never shuffled.
     """
-    events = Tracker(spark, source).events.where(is_live() & is_dated())
+    events = on_all_cores(Tracker(spark, source).events.where(is_live() & is_dated()), "event_id")
     content = F.struct("enrollment_id", "stage_id", F.col("executiondate").cast("string"), value_list("payload"))
     digests = materialize(events.select("event_id", "seq", F.unhex(F.sha2(F.to_json(content), 256)).alias("digest")))
     groups = digests.groupBy("digest").agg(F.expr("min_by(event_id, seq) AS kept_id"), F.expr("count(*) AS group_size"))

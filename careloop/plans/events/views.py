@@ -11,6 +11,7 @@ from careloop.functions.payload import cell_field, cell_flag, cells, reading
 from careloop.functions.rules import has_stamp, is_attended, is_live, is_open, stamp_value
 from careloop.operators import events as event_rows
 from careloop.operators.events import join_by_enrollment, join_by_patient, with_identifiers
+from careloop.operators.keyed import on_all_cores
 from careloop.sources.files import refresh_folder
 from careloop.sources.scratch import output_location
 from careloop.sources.tracker import Source, Tracker
@@ -68,7 +69,7 @@ def resolve_keys(spark: SparkSession, source: Source) -> DataFrame:
 
 def decode_data_values(spark: SparkSession, source: Source) -> DataFrame:
     """Unfold all payloads into a long table with one row per recorded data value."""
-    events = Tracker(spark, source).events
+    events = on_all_cores(Tracker(spark, source).events, "event_id")
     return events.select("event_id", F.explode(cells("payload")).alias("element", "cell")).select(
         "event_id",
         "element",
@@ -88,7 +89,7 @@ def flatten_visits(
     replaces the months that it writes and keeps the others. Returns the table.
     """
     tracker = Tracker(spark, source, program)
-    visits = tracker.visits.where(is_live() & (is_open() | is_attended())).select(
+    visits = on_all_cores(tracker.visits.where(is_live() & (is_open() | is_attended())), "event_id").select(
         F.col("event_id").alias("visit_id"),
         "enrollment_id",
         "org_unit_id",

@@ -16,6 +16,7 @@ from careloop.operators.documents import (
     rejected_documents,
 )
 from careloop.operators.events import patch_payloads
+from careloop.operators.keyed import on_all_cores
 from careloop.operators.stamping import detail_patches, first_arrivals
 from careloop.plans.events.views import identified_events
 from careloop.sources.files import refresh_folder
@@ -130,7 +131,7 @@ def export_events(spark: SparkSession, source: Source, output: str | None = None
 
 def _exported(tracker: Tracker, events: DataFrame) -> DataFrame:
     """Payloads are reduced to their values first, so that the joins move a fraction of their bytes."""
-    listed = events.withColumn("data_values", value_list("payload"))
+    listed = on_all_cores(events, "event_id").withColumn("data_values", value_list("payload"))
     return identified_events(tracker, listed).withColumn("document", document())
 
 

@@ -10,7 +10,7 @@ from careloop.functions.dates import day_of, moment, month_of, quarter_of
 from careloop.functions.payload import reading
 from careloop.functions.rules import is_attended, is_dated, is_live, timed_before
 from careloop.operators.events import join_by_patient, with_patient
-from careloop.operators.keyed import latest_per_key, salted_join
+from careloop.operators.keyed import latest_per_key, on_all_cores, salted_join
 from careloop.sources.scratch import materialize
 from careloop.sources.tracker import Source, Tracker
 
@@ -62,7 +62,7 @@ def pressure_control_by_call(spark: SparkSession, source: Source, *, program: Pr
         reading("payload", program.systolic_element).alias("systolic"),
         reading("payload", program.diastolic_element).alias("diastolic"),
     )
-    measured = tracker.visits.where(is_live() & is_attended() & is_dated()).select(
+    measured = on_all_cores(tracker.visits.where(is_live() & is_attended() & is_dated()), "event_id").select(
         "enrollment_id",
         "event_id",
         F.col("executiondate").alias("read_at"),

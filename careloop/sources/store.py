@@ -14,20 +14,18 @@ import json
 import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
-from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from careloop.operators.keyed import latest_per_key
 from careloop.sources.schemas import LAYOUTS
 from careloop.sources.scratch import output_location
 
 log = logging.getLogger(__name__)
 
-_MAX_PARTS = 12
+_MAX_PARTS = 8
 _WITHDRAWN = "_withdrawn"
 
 
@@ -44,8 +42,8 @@ class _Table:
 class Store:
     """The tables at one location: those of its newest release, plus this object's unpublished writes.
 
-    ``facts`` are small JSON values kept with a release, such as the counts that a job reports.
-    Without a location the tables go to scratch space.
+    ``facts`` are small JSON values kept with a release, such as the counts that a job reports. Each
+    stays until a later release sets it again. Without a location the tables go to scratch space.
     """
 
     def __init__(self, spark: SparkSession, location: str | None = None):
@@ -73,10 +71,11 @@ class Store:
         return self.read(name).where(F.col(number) >= rows.agg(F.min(number)).first()[0])
 
     def unseen(self, name: str, rows: DataFrame, number: str) -> DataFrame:
-        """The rows whose ``number`` is not in the table yet."""
+        """The rows whose ``number`` is not in the table yet. Rows with the same number are copies and come once."""
+        once = rows.dropDuplicates([number])
         if name not in self:
-            return rows
-        return rows.join(self.read_from(name, rows, number), number, "left_anti").select(rows.columns)
+            return once
+        return once.join(self.read_from(name, rows, number), number, "left_anti").select(rows.columns)
 
     def newer(self, name: str, rows: DataFrame, key: str, number: str) -> DataFrame:
         """The rows whose ``number`` is higher than the one stored for their key, if there is any."""
@@ -119,20 +118,13 @@ class Store:
         draft.write_text(json.dumps({"release": number, "facts": self.facts, "tables": tables}))
         draft.move_to(self._releases / f"{number:010d}.json")
         self.release = number
-        log.info("published release %d at %s: %s", number, self.location.path, json.dumps(self.facts))
-
-    def new_folder(self, name: str) -> str:
-        """An unused folder for something that is no table, such as a fitted model."""
-        return self._path(name, self._new_part())
-
-    def _new_part(self) -> str:
-        return f"{self.release + 1:010d}-{uuid4().hex[:8]}"
+        log.info("published release %d at %s: %s", number, self.location.path, json.dumps(facts))
 
     def _path(self, name: str, part: str) -> str:
         return (self.location / name / part).path
 
     def _add_part(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        table, part = self._tables[name], self._new_part()
+        table, part = self._tables[name], f"{self.release + 1:010d}-{uuid4().hex[:8]}"
         stored = LAYOUTS[name].to_stored(rows) if name in LAYOUTS else rows
         stored.write.save(self._path(name, part), table.file_format, partitionBy=list(partition_by) or None)
         table.schema = stored.schema.jsonValue()
@@ -146,24 +138,22 @@ class Store:
         return LAYOUTS[name].from_stored(rows) if name in LAYOUTS else rows
 
     def _merged(self, name: str, parts: list[str]) -> DataFrame:
-        """The parts as one table. The oldest, which is the largest, is only filtered and never sorted."""
+        """The parts as one table. Each is only filtered, so a reader's filters and columns reach every scan."""
         key = self._tables[name].key
-        if not key or len(parts) == 1:
+        if not key:
             return self._scan(name, parts)
-        oldest, *newer = parts
-        latest = self._scan(name, newer)
-        if len(newer) > 1:
-            numbered = (self._scan(name, [part]).withColumn("_part", F.lit(n)) for n, part in enumerate(newer))
-            latest = latest_per_key(reduce(DataFrame.unionByName, numbered), key, ["_part"]).drop("_part")
         same_key = F.expr(" AND ".join(f"{column} <=> _newer_{column}" for column in key))
-        newer_keys = self._scan(name, newer).selectExpr(*(f"{column} AS _newer_{column}" for column in key))
-        return latest.unionByName(self._scan(name, [oldest]).join(newer_keys, same_key, "left_anti"))
+        merged = self._scan(name, parts[-1:])
+        for n, part in enumerate(parts[:-1], 1):
+            newer = self._scan(name, parts[n:]).selectExpr(*(f"{column} AS _newer_{column}" for column in key))
+            merged = merged.unionByName(self._scan(name, [part]).join(newer, same_key, "left_anti"))
+        return merged
 
     def _compact(self, name: str) -> None:
         """Keep reads cheap by rewriting the newest parts as one.
 
-        An older part is included only once the newer ones together are as large, so a row is
-        rewritten a logarithmic number of times however long a stream runs.
+        An older part is included only once the newer ones together are as large, so a few changes
+        never cause a large part to be rewritten.
         """
         table = self._tables[name]
         if len(table.parts) < _MAX_PARTS:

@@ -5,6 +5,6 @@ has to remember. Every step is idempotent and orders changes by ``seq`` itself,
 restarts, repeated rows and late rows make no difference. There is no watermark, because a backdated
 call must never be dropped.
 
-What a job remembers per enrollment lives in tables and not in Spark's state store, which would put
-all of a catch-all enrollment into one task.
+What a job remembers lives in tables and not in Spark's state store, which would put all of a
+catch-all enrollment into one task and, without a watermark, could never let go of anything.
 """

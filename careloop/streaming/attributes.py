@@ -16,6 +16,7 @@ from careloop.sources.schemas import ATTRIBUTE_COLUMNS
 from careloop.sources.scratch import materialize, output_location
 from careloop.sources.store import Store
 from careloop.sources.tracker import Source, Tracker
+from careloop.streaming.change_log import extend_log
 from careloop.streaming.runner import CATCH_UP, Follower, StreamOptions
 
 STATUS_MODES = ("inserts", "inserts_and_updates")
@@ -134,9 +135,8 @@ def status_batch(tracker: Tracker, store: Store, calls: DataFrame) -> None:
 
 def working_list_batch(tracker: Tracker, store: Store, matching: DataFrame) -> None:
     """Take in one batch of matching changes. ``list_writes`` remembers each patient's first and last."""
-    unseen = store.unseen("changes_without_patient", matching, "seq")
-    ownerless = with_patient(unseen, tracker.enrollments, "left_anti", like=matching)
-    store.append("changes_without_patient", ownerless.distinct())
+    ownerless = with_patient(matching, tracker.enrollments, "left_anti", like=matching)
+    extend_log(store, "changes_without_patient", ownerless)
 
     folded = materialize(fold_list_changes(matching, tracker.enrollments, tracker.working_list_id))
     listed = stored_attribute(tracker, store, tracker.program.working_list_attribute).join(folded, KEY, "left_semi")

@@ -13,7 +13,7 @@ from careloop.sources.store import Store
 
 def extend_log(store: Store, log: str, batch: DataFrame) -> DataFrame:
     """Append the changes that the log does not hold yet, once each, and return them."""
-    return store.append(log, store.unseen(log, batch, "seq").distinct())
+    return store.append(log, store.unseen(log, batch, "seq"))
 
 
 def versions_at_stake(store: Store, log: str, fresh: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -29,13 +29,25 @@ def stream_daily_call_counts(
 ) -> DataFrame:
     """Count entered calls per org unit and day, correcting old days when calls are entered late.
 
-    Keeps ``daily_call_counts`` current and returns it. Spark's state store holds the counts and
-    the ``seq`` of every call; counts merge before the shuffle, so a busy unit is no burden.
+    Each batch adds its new calls to the stored counts of the days that it touches. Keeps
+    ``daily_call_counts`` current and returns it.
     """
     tracker, store = Tracker(spark, source, program), Store(spark, output)
     key = ["org_unit_id", "call_day"]
+
+    def count_batch(calls: DataFrame) -> None:
+        fresh = extend_log(store, "counted_calls", calls)
+        counts = fresh.groupBy(*key).agg(*result_counts("result"), F.count_if("is_late").alias("n_late"))
+        if "daily_call_counts" in store:
+            totals = [F.sum(name).alias(name) for name in counts.columns if name not in key]
+            both = counts.withColumn("touched", F.lit(True)).unionByName(
+                store.read("daily_call_counts"), allowMissingColumns=True
+            )
+            counts = both.groupBy(*key).agg(*totals, F.max("touched").alias("touched")).where("touched").drop("touched")
+        store.upsert("daily_call_counts", counts, key)
+
     follower = Follower("daily_call_counts", tracker, store, stream)
-    counts = (
+    calls = (
         follower.read()
         .where(tracker.is_call & is_insert())
         .select(
@@ -45,11 +57,8 @@ def stream_daily_call_counts(
             call_result(program).alias("result"),
             (days_between("executiondate", "changed_at") > 0).alias("is_late"),
         )
-        .dropDuplicates(["seq"])
-        .groupBy(*key)
-        .agg(*result_counts("result"), F.count_if("is_late").alias("n_late"))
     )
-    follower.run(counts, lambda changed: store.upsert("daily_call_counts", changed, key), mode="update")
+    follower.run(calls, count_batch)
     return store.read("daily_call_counts")
 
 

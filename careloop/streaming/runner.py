@@ -50,7 +50,7 @@ class Follower:
         folder, _, name = feed.path.rpartition("/")
         return layout.from_stored(reader.parquet(f"{folder or '.'}/{{{name}}}" if feed.is_file() else feed.path))
 
-    def run(self, rows: DataFrame, step: Callable[[DataFrame], object], mode: str = "append") -> None:
+    def run(self, rows: DataFrame, step: Callable[[DataFrame], object]) -> None:
         """Run ``step`` on every batch of the stream, and publish what it wrote to the store as one release."""
 
         def publish_batch(batch: DataFrame, batch_id: int | None) -> None:
@@ -60,7 +60,7 @@ class Follower:
             self.store.publish(**{self.name: {"batch": batch_id}})
 
         trigger = {"processingTime": self.options.interval} if self.options.interval else {"availableNow": True}
-        writer = rows.writeStream.foreachBatch(publish_batch).outputMode(mode).trigger(**trigger)
+        writer = rows.writeStream.foreachBatch(publish_batch).trigger(**trigger)
         query = writer.option("checkpointLocation", self._checkpoint().path).start()
         try:
             query.awaitTermination()

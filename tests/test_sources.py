@@ -45,11 +45,11 @@ def test_upserts_and_withdrawals_survive_compaction(spark, output, base_rows):
     base = store.folders("t")
     store.upsert("t", rows(spark, "(0, NULL), (1, NULL), (NULL, 'old')"), ["id"], withdraw=F.isnull("value"))
     store.upsert("t", rows(spark, "(1, 'back'), (NULL, 'new')"), ["id"])
-    for version in range(11):
+    for version in range(7):
         store.upsert("t", rows(spark, f"(2, {version})"), ["id"])
 
     first_rows = store.read("t").where("id IS NULL OR id < 4")
-    assert lookup(first_rows, "id", "value") == {None: "new", 1: "back", 2: "10", 3: "stored"}
+    assert lookup(first_rows, "id", "value") == {None: "new", 1: "back", 2: "6", 3: "stored"}
     assert len(store.folders("t")) <= 4
     assert (store.folders("t")[:1] == base) == (base_rows > 5), "a large base is not rewritten for a few upserts"
 
