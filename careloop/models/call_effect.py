@@ -61,7 +61,7 @@ def estimate_call_effect(
         .groupBy(*profile, "called_on", "last_day", "came_back")
         .count()
     )
-    days = (
+    days = materialize(
         courses.selectExpr("*", "explode(sequence(1, last_day)) AS day")
         .selectExpr("*", "(day > called_on) IS TRUE AS called", "came_back AND day = last_day AS returns")
         .groupBy(*profile, "day", "called", "returns")

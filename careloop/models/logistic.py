@@ -9,6 +9,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from careloop.sources.scratch import materialize
 from careloop.sources.store import Store
 
 _RIDGE = 1e-4
@@ -27,7 +28,7 @@ class LogisticModel:
 
     @classmethod
     def fit(cls, examples: DataFrame, features: list[str], label: str, count: str = "1") -> LogisticModel:
-        """Fit with a light ridge penalty. A row stands for ``count`` examples."""
+        """Fit, with a light ridge penalty, to rows that are cheap to read. A row stands for ``count`` examples."""
         names = [f"x{n}" for n in range(len(features))]
         rows = examples.selectExpr(
             f"double({label}) AS label",
@@ -38,10 +39,7 @@ class LogisticModel:
         prior = examples.sparkSession.range(2, numPartitions=1).selectExpr("double(id)", "1D", *("0D" for _ in names))
         vectors = VectorAssembler(inputCols=names, outputCol="features").transform(rows.union(prior)).drop(*names)
         regression = LogisticRegression(weightCol="count", regParam=_RIDGE, tol=_TOLERANCE)
-        try:
-            fitted = regression.fit(vectors.persist())
-        finally:
-            vectors.unpersist()
+        fitted = regression.fit(vectors)
         weights = [round(float(weight), _DECIMALS) for weight in fitted.coefficients]
         return cls(round(fitted.intercept, _DECIMALS), dict(zip(features, weights, strict=True)))
 
@@ -86,6 +84,7 @@ def score_held_out(
 
     Publishes the ``scores`` together with the model and its quality on them.
     """
+    examples = materialize(examples)
     if model is None:
         fitted = LogisticModel.fit(examples.where("is_training"), features, label)
     else:

@@ -171,5 +171,5 @@ def predict_return_after_call(
         .withColumn("returned", returned_in_time())
         .drop("position", "is_call", "late", "returned_at")
     )
-    scores = score_held_out(store, materialize(examples), _RETURN_FEATURES, "returned", "chance", model)
+    scores = score_held_out(store, examples, _RETURN_FEATURES, "returned", "chance", model)
     return scores.select("call_id", "call_at", "returned", "chance")

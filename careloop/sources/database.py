@@ -50,6 +50,8 @@ class Database:
         self._spark = spark
         self._url = settings.pop("url")
         self._options = _DEFAULT_OPTIONS | settings
+        # Derby runs on a JVM, and even its casts between times and text pass through that JVM's zone.
+        self._is_derby = self._url.startswith("jdbc:derby:")
 
     def count(self, table: str) -> int:
         """The number of rows in a table, counted by the database."""
@@ -58,7 +60,7 @@ class Database:
     def read(self, table: str, layout: Layout, readers: int) -> DataFrame:
         """Read a table with its declared schema, over ``readers`` connections that share its first column's range."""
         selected = ", ".join(
-            f"CAST({name} AS VARCHAR(32)) AS {name}" if kind == "timestamp_ntz" else name
+            f"{self._time_as_text(name)} AS {name}" if kind == "timestamp_ntz" else name
             for name, kind in layout.columns.items()
         )
         ranges = self.balanced_ranges(table, next(iter(layout.columns)), readers)
@@ -84,8 +86,9 @@ class Database:
         return [f"{column} < {cuts[0]} OR {column} IS NULL", *inner, f"{column} >= {cuts[-1]}"]
 
     def append(self, table: str, rows: DataFrame) -> None:
-        """Insert rows from every task, creating the table if it is missing."""
-        rows.write.jdbc(self._url, table, "append", self._options)
+        """Insert rows from every task, with their times as text, creating the table if it is missing."""
+        texts = {name: F.col(name).cast("string") for name, kind in rows.dtypes if kind == "timestamp_ntz"}
+        rows.withColumns(texts).write.jdbc(self._url, table, "append", self._options)
 
     def execute(self, *statements: str) -> None:
         """Run statements inside the database, as one transaction."""
@@ -111,7 +114,7 @@ class Database:
         Stored rows keep their ``created``.
         """
         same_row = f't.trackedentityinstanceid = s."patient_id" AND t.trackedentityattributeid = {attribute_id}'
-        created, lastupdated = _staged_time("created"), _staged_time("lastupdated")
+        created, lastupdated = self._staged_time("created"), self._staged_time("lastupdated")
         with self._staged(rows, "patient_id") as staging:
             self.execute(
                 f"""UPDATE {table} t
@@ -131,7 +134,8 @@ class Database:
         An event whose stored ``lastupdated`` is another has been edited by a user, and is left alone.
         """
         same_row = 't.programstageinstanceid = s."event_id"'
-        unedited = f't.lastupdated = {_staged_time("lastupdated")} OR t.lastupdated IS NULL AND s."lastupdated" IS NULL'
+        seen = self._staged_time("lastupdated")
+        unedited = f"t.lastupdated = {seen} OR t.lastupdated IS NULL AND {seen} IS NULL"
         with self._staged(rows, "event_id") as staging:
             self.execute(
                 f"""UPDATE {table} t
@@ -144,8 +148,6 @@ class Database:
     def _staged(self, rows: DataFrame, key: str) -> Iterator[str]:
         """Fill a new table from all tasks, so that one transaction can apply the rows; drop it afterwards."""
         staging = f"careloop_staging_{uuid4().hex}"
-        times = [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]
-        rows = rows.withColumns({name: F.col(name).cast("string") for name in times})
         self.append(staging, rows.limit(0))
         try:
             self.execute(f"ALTER TABLE {staging} ADD COLUMN row_no BIGINT GENERATED ALWAYS AS IDENTITY")
@@ -178,6 +180,12 @@ class Database:
     def _ask(self, aggregate_query: str) -> list[Row]:
         return self._spark.read.jdbc(self._url, f"({aggregate_query}) answer", properties=self._options).collect()
 
+    def _time_as_text(self, column: str) -> str:
+        text = f"CAST({column} AS VARCHAR(32))"
+        if self._is_derby:
+            return f"CHAR(DATE({column})) || ' ' || CHAR(TIME({column})) || SUBSTR({text}, 20)"
+        return text
 
-def _staged_time(column: str) -> str:
-    return f'CAST(CAST(s."{column}" AS VARCHAR(32)) AS TIMESTAMP)'
+    def _staged_time(self, column: str) -> str:
+        text = f'CAST(s."{column}" AS VARCHAR(32))'
+        return f"TIMESTAMP({text})" if self._is_derby else f"CAST({text} AS TIMESTAMP)"
