@@ -36,6 +36,11 @@ def parse_object(text: ColumnOrName, schema: str) -> Column:
     return F.when(json_kind(text) == "object", F.from_json(values_as_written(text), schema, _STRICT))
 
 
+def parse_entries(entries: ColumnOrName, schema: str) -> Column:
+    """Parse a list of JSON texts one by one, so that an entry of the wrong shape does not spoil the others."""
+    return F.transform(entries, lambda entry: F.from_json(entry, schema))
+
+
 def values_as_written(text: ColumnOrName) -> Column:
     """Quote numbers where needed, so that ``value`` fields read as text come out as they were written."""
     return _quote_numbers(as_column(text), _FRAGILE_VALUE, mark="")

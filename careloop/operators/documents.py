@@ -5,17 +5,15 @@ from pyspark.sql import functions as F
 
 from careloop.functions import ColumnOrName
 from careloop.functions.dates import parse_date_text, to_date_text
-from careloop.functions.json_text import parse_object
+from careloop.functions.json_text import parse_entries, parse_object
 from careloop.functions.payload import payload_from_list
 from careloop.operators.keyed import latest_per_key, salted_join
 from careloop.operators.worklist import active
 
-# Lists are declared as variant and typed in a second step, so that a list of the wrong shape
-# becomes null without taking the other fields with it.
 EVENT_DOCUMENT = """
     program string, programStage string, trackedEntityInstance string, orgUnit string,
-    status string, eventDate string, dueDate string, dataValues variant"""
-DATA_VALUES = "array<struct<dataElement:string,value:string>>"
+    status string, eventDate string, dueDate string, dataValues array<string>"""
+DATA_VALUE = "dataElement string, value string"
 
 IMPORT_USER = "import"
 # Imported events are numbered from here, far above the ids and log positions that the tracker issues.
@@ -41,7 +39,7 @@ def judge_documents(
             "status": F.col("sent.status"),
             "executiondate": parse_date_text("sent.eventDate"),
             "duedate": parse_date_text("sent.dueDate"),
-            "data_values": F.try_variant_get("sent.dataValues", "$", DATA_VALUES),
+            "data_values": parse_entries("sent.dataValues", DATA_VALUE),
         }
     )
     newest = latest_per_key(active(enrollments), ["patient_id"], ["created", "enrollment_id"])

@@ -29,6 +29,7 @@ class Running:
     ahead: bool = False
 
     def over(self, value: Column, groups: Sequence[str], order: str) -> Column:
+        """The aggregate as a window function within each group. Rows that tie in ``order`` do not see each other."""
         window = Window.partitionBy(*groups).orderBy(F.desc(order) if self.ahead else order)
         return self.aggregate(value).over(window.rangeBetween(Window.unboundedPreceding, -1))
 

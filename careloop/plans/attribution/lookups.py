@@ -8,6 +8,7 @@ from careloop.functions.dates import days_between, month_of
 from careloop.functions.payload import cell_field, cells, merge_payloads
 from careloop.functions.rules import call_result, is_attended, is_dated
 from careloop.operators.attribution import attach_call_details, credit_calls, visit_timeline
+from careloop.operators.keyed import salted_join
 from careloop.operators.stamping import target_overdue_visits
 from careloop.sources.scratch import materialize
 from careloop.sources.tracker import Source, Tracker
@@ -41,7 +42,7 @@ def previous_visit_date(spark: SparkSession, source: Source, *, program: Program
 def calls_between_visits(spark: SparkSession, source: Source, *, program: Program = PROGRAM) -> DataFrame:
     """List the calls made between each attended visit and the visit before it."""
     visits, calls = _gap_ends_and_calls(Tracker(spark, source, program))
-    return visits.join(calls, _GAP).select(
+    return salted_join(calls, visits, _GAP, "inner", by="call_id").select(
         "visit_id", "call_id", "previous_at", "call_at", "visit_at", "result", "call_created", "call_updated"
     )
 
@@ -58,8 +59,7 @@ def first_call_per_month(spark: SparkSession, source: Source, *, program: Progra
         # A gap has one row per month by now, however many calls it holds.
         .withColumn("is_latest", F.col("call_month") == F.max("call_month").over(Window.partitionBy(*_GAP)))
     )
-    # Adaptive execution can split a gap that very many visits end only if both sides are freshly shuffled.
-    return visits.join(monthly.hint("rebalance"), _GAP).select(
+    return salted_join(visits, monthly, _GAP, "inner", by="visit_id").select(
         "visit_id", "call_month", "first.call_id", "first.call_at", "first.result", "n_calls", "is_latest"
     )
 
@@ -97,7 +97,8 @@ def enriched_visit_cells(spark: SparkSession, source: Source, *, program: Progra
 
 def _gap_ends_and_calls(tracker: Tracker) -> tuple[DataFrame, DataFrame]:
     """Attended visits and calls, labelled with their gap so that an equality join pairs them."""
-    in_gaps = visit_timeline(tracker.events, tracker.is_visit, tracker.is_call).rows.where("previous_at IS NOT NULL")
+    timeline = visit_timeline(tracker.events, tracker.is_visit, tracker.is_call).rows
+    in_gaps = materialize(timeline.where("previous_at IS NOT NULL").drop("position"))
     visits = in_gaps.where("is_attended").selectExpr(*_GAP, "event_id AS visit_id", "executiondate AS visit_at")
     calls = in_gaps.where("is_call").selectExpr(*_GAP, "event_id AS call_id", "executiondate AS call_at")
     details = tracker.calls.select(

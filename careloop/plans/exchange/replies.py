@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careloop.functions.json_text import json_kind, parse_object
+from careloop.functions.json_text import json_kind, parse_entries, parse_object
 from careloop.sources.scratch import materialize
 from careloop.sources.store import Store
 from careloop.sources.tracker import Source, Tracker
@@ -11,9 +11,9 @@ from careloop.sources.tracker import Source, Tracker
 INVALID_JSON = "Invalid JSON response"
 
 # The two shapes of a successful reply: the summaries of an import, and a listing of events.
-REPLY = "response variant, events variant"
-IMPORT_SUMMARIES = "array<struct<reference:string>>"
-EVENT_LISTING = "array<struct<event:string>>"
+REPLY = "response struct<importSummaries:array<string>>, events array<string>"
+IMPORT_SUMMARY = "reference string"
+LISTED_EVENT = "event string"
 
 
 def quarantine_invalid_json(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -41,12 +41,12 @@ def reconcile_api_references(spark: SparkSession, source: Source) -> DataFrame:
     tracker = Tracker(spark, source)
     replies = tracker.table("api_responses").where("http_status IN (200, 201)").dropDuplicates(["response_id"])
 
-    def named(entries: Column, field: str, acknowledged: bool) -> Column:
-        return F.struct(F.lit(acknowledged).alias("acknowledged"), F.array_distinct(entries[field]).alias("uids"))
+    def named(uids: Column, acknowledged: bool) -> Column:
+        return F.struct(F.lit(acknowledged).alias("acknowledged"), F.array_distinct(uids).alias("uids"))
 
     lists = F.array(
-        named(F.try_variant_get("reply.response", "$.importSummaries", IMPORT_SUMMARIES), "reference", True),
-        named(F.try_variant_get("reply.events", "$", EVENT_LISTING), "event", False),
+        named(parse_entries("reply.response.importSummaries", IMPORT_SUMMARY)["reference"], acknowledged=True),
+        named(parse_entries("reply.events", LISTED_EVENT)["event"], acknowledged=False),
     )
     mentions = (
         replies.withColumn("reply", parse_object("body", REPLY))

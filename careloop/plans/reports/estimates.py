@@ -1,4 +1,8 @@
-"""Reports from sketches: fixed-size summaries that each task builds and that merge without the rows."""
+"""Reports from sketches: fixed-size summaries that each task builds and that merge without the rows.
+
+All sketches of a group meet in one task. Scans are therefore coalesced, so that the number of
+sketches follows the size of the cluster and not the number of files.
+"""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -7,6 +11,7 @@ from careloop.config import PROGRAM, Program
 from careloop.functions.dates import hours_between, month_of
 from careloop.functions.rules import is_attended, is_dated, is_live
 from careloop.operators.events import with_patient
+from careloop.session import task_count
 from careloop.sources.tracker import Source, Tracker
 
 _HLL_BITS = 14
@@ -62,6 +67,7 @@ def approx_delay_quantiles(spark: SparkSession, source: Source, *, program: Prog
     return (
         tracker.events.where(is_live() & (tracker.is_call | (tracker.is_visit & is_attended())))
         .select(measure.alias("measure"), "org_unit_id", hours.alias("hours"))
+        .coalesce(task_count(spark))
         .groupBy("measure", "org_unit_id")
         .agg(
             F.count("hours").alias("n"),
@@ -82,7 +88,8 @@ def approx_heavy_keys(spark: SparkSession, source: Source) -> DataFrame:
     top = f"{round(2 / share)}, {_TRACKED_KEYS}"
     return (
         Tracker(spark, source)
-        .changes.selectExpr(
+        .changes.coalesce(task_count(spark))
+        .selectExpr(
             "count(*) AS n_total",
             f"approx_top_k(enrollment_id, {top}) AS enrollments",
             f"approx_top_k(org_unit_id, {top}) FILTER (WHERE org_unit_id IS NOT NULL) AS org_units",

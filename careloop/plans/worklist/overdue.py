@@ -20,6 +20,7 @@ from careloop.operators.worklist import (
     open_appointments,
     without_attribute_value,
 )
+from careloop.session import task_count
 from careloop.sources.scratch import materialize
 from careloop.sources.store import Store
 from careloop.sources.tracker import Source, Tracker
@@ -94,10 +95,8 @@ def overdue_call_list(
     )
     ranked = materialize(_with_list_rank(materialize(entries)))
     in_order = ["org_unit_id", "list_rank"]
-    writers = spark.sparkContext.defaultParallelism
-    store.replace(
-        "call_lists", ranked.repartitionByRange(writers, *in_order).sortWithinPartitions(*in_order), ["org_unit_id"]
-    )
+    lists = ranked.repartitionByRange(task_count(spark), *in_order).sortWithinPartitions(*in_order)
+    store.replace("call_lists", lists, partition_by=["org_unit_id"])
     store.publish(as_of=as_of.isoformat())
     return ranked
 

@@ -1,4 +1,4 @@
-"""A Spark session for running jobs from the command line. The jobs themselves work in any session."""
+"""The Spark session. The command line builds its own, but the jobs work in any."""
 
 from pyspark.sql import SparkSession
 
@@ -18,3 +18,8 @@ _DEFAULTS = {
 def build_session(name: str = "careloop", settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and partitions come from spark-submit or ``settings``."""
     return SparkSession.builder.appName(name).config(map=_DEFAULTS | (settings or {})).getOrCreate()
+
+
+def task_count(spark: SparkSession) -> int:
+    """A number of tasks that keeps the cluster busy and does not grow with the input."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -27,9 +27,11 @@ class Location:
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
+        """Whether there is a file or folder here."""
         return self._file_system.exists(self._hadoop_path)
 
     def is_file(self) -> bool:
+        """Whether there is a file here."""
         return self._file_system.isFile(self._hadoop_path)
 
     def size(self) -> int:
@@ -48,9 +50,11 @@ class Location:
         return in_order[len(in_order) - 1].getPath().getName() if in_order else None
 
     def make_folder(self) -> None:
+        """Create this folder and any missing ones above it."""
         self._file_system.mkdirs(self._hadoop_path)
 
     def read_text(self) -> str:
+        """The content of a small file."""
         stream = self._file_system.open(self._hadoop_path)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -82,6 +86,7 @@ class OwnFolder(Location):
         self.make_folder()
 
     def remove(self) -> None:
+        """Delete the folder with all that this run has put into it."""
         self._file_system.delete(self._hadoop_path, True)
 
 

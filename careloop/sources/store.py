@@ -88,6 +88,15 @@ class Store:
         """The folders that hold a table, oldest first. After :meth:`replace` there is only one."""
         return [self._path(name, part) for part in self._tables[name].parts]
 
+    def unlisted_folders(self) -> list[str]:
+        """The parts that the newest release does not need. They can go once no run or reader uses them."""
+        return [
+            self._path(name, part)
+            for name, table in self._tables.items()
+            for part in (self.location / name).names()
+            if part not in table.parts
+        ]
+
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make the rows the table's whole content, and return them as written."""
         self._tables[name] = _Table()

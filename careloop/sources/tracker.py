@@ -78,14 +78,17 @@ class Tracker:
 
     @cached_property
     def enrollments(self) -> DataFrame:
+        """Each enrollment with its patient, org unit and status."""
         return self.table("enrollments")
 
     @cached_property
     def patients(self) -> DataFrame:
+        """Each patient with their uid."""
         return self.table("patients")
 
     @cached_property
     def attribute_values(self) -> DataFrame:
+        """At most one row per patient and attribute."""
         return self.table("attribute_values")
 
     @cached_property

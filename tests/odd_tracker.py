@@ -157,7 +157,7 @@ def _delivered(random, rows):
 
 
 def _body(random, content):
-    text = json.dumps(content, indent=random.choice([None, 1]))
+    text = json.dumps(content, indent=random.choice([None, 1]), sort_keys=random.random() < 0.5)
     broken = [None, " ", text[:-3], text + " x", "<html>", "[]", "null", "{'status': 'OK'}"]
     return text if random.random() < 0.8 else random.choice(broken)
 
@@ -178,7 +178,7 @@ def _document(random, doc_id):
         "status": random.choice(["COMPLETED", None]),
         "eventDate": date_text(),
         "dueDate": date_text(),
-        "dataValues": random.choice([entries] * 8 + [None, "none"]),
+        "dataValues": random.choice([entries] * 8 + [None, "none", "", {"dataElement": RESULT}, [5, [], *entries]]),
         "notes": [{"value": "extra"}],
     }
     return {"doc_id": doc_id, "received_at": at("12-20"), "body": _body(random, content)}
@@ -189,6 +189,8 @@ def _reply(random, response_id):
     shapes = [
         {"response": {"importSummaries": [{"reference": uid} for uid in uids]}},
         {"events": [{"event": uid} for uid in uids], "response": "ok"},
+        {"response": [{"importSummaries": 1}], "events": [7, *({"event": uid} for uid in uids)]},
+        {"events": {"event": "event3"}, "response": {"importSummaries": [{"reference": uid} for uid in uids]}},
         {"event": "event2"},
     ]
     return {

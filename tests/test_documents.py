@@ -71,6 +71,13 @@ def test_an_import_keeps_numbers_as_written_and_quarantines_raw_bodies(spark, so
     assert quarantined == {sent["doc_id"]: sent["body"] for sent in documents[1:]}
 
 
+def test_a_field_that_is_sent_twice_counts_with_its_last_value(spark, source):
+    entry = f'{{"dataElement": "{SYSTOLIC}", "value": 110, "value": 120}}'
+    body = f'{{"dataValues": [{entry}], "status": "ACTIVE", "status": "COMPLETED", ' + posted(1)["body"][1:]
+    result = import_events(spark, source(event_documents=[posted(1, body)]))
+    assert lookup(result, "doc_id", "error", "status", "systolic") == {1: (None, "COMPLETED", "120")}
+
+
 def test_a_posted_call_can_be_read_back_from_its_overdue_visit(spark, source, output):
     def said(result):
         return {"eventDate": "2024-04-11", "dataValues": [{"dataElement": RESULT, "value": result}]}

@@ -59,6 +59,14 @@ def test_a_value_is_read_as_it_was_written(evaluate):
     assert evaluate(data_value("payload", "a"), expected) == expected
 
 
+def test_a_very_long_note_beside_a_fragile_number_stays_whole(evaluate):
+    note = 'say "7.50", \\ é\n' * 30_000
+    text = json.dumps({"note": {"value": note}})[:-1] + ', "a": {"value": 7.50}}'
+    merged = merge_payloads("payload", F.lit('{"a": {"value": 1.0}}'))
+    found = evaluate(F.array(data_value("payload", "a"), data_value(merged, "a"), data_value(merged, "note")), [text])
+    assert found[text] == ["7.50", "1.0", note]
+
+
 def test_a_cell_counts_whatever_it_holds(evaluate):
     expected = {
         '{"a": {"value": null}, "b": {}}': (True, 2),

@@ -28,6 +28,8 @@ def test_tables_appear_together_and_only_when_published(spark, output):
     with pytest.raises(PySparkException, match="stopped"):
         store.replace("b", spark.range(1).selectExpr("id", "string(raise_error('stopped')) AS value"))
     assert published(spark, output, "a") + published(spark, output, "b") == {(1, "first"): 1, (2, "first"): 1}
+    assert set(Store(spark, output).unlisted_folders()) >= set(store.folders("a"))
+    assert not set(Store(spark, output).unlisted_folders()) & set(Store(spark, output).folders("a"))
 
 
 def test_the_second_of_two_concurrent_runs_cannot_publish(spark, output):
