@@ -155,12 +155,12 @@ def _overwrite_cells(payloads: Column) -> Column:
         return F.map_concat(F.map_filter(held, lambda element, _: ~F.map_contains_key(newer, element)), newer)
 
     def in_order(unpacked: Column) -> Column:
-        return F.to_json(F.to_variant_object(unpacked))
+        return _pack(F.to_variant_object(unpacked))
 
     def merge(layers: Column) -> Column:
         merged = in_order(F.aggregate(layers, _no_cells(), overwrite))
         unchanged = F.when(F.size(layers[0]) > 0, in_order(layers[0]))
-        return _once(merged, lambda text: F.when(text == unchanged, payloads[0]).otherwise(restore_numbers(text)))
+        return _once(merged, lambda text: F.when(text == unchanged, payloads[0]).otherwise(text))
 
     return _once(F.transform(payloads, _unpack), merge)
 

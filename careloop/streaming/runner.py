@@ -16,7 +16,7 @@ from careloop.sources.tracker import Tracker
 class StreamOptions:
     """Where a stream reads, where it records its progress, and at what pace it runs.
 
-    ``feed`` is a folder into which Parquet files arrive; by default the source's own feed table.
+    ``feed`` is a folder into which whole Parquet files are moved; by default the source's feed table.
     ``progress`` defaults to ``<output>/_progress``. Without an ``interval`` such as ``"1 minute"``
     the stream works off what has arrived and ends. ``files_per_batch`` limits the size of a batch.
     """

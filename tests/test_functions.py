@@ -89,8 +89,9 @@ def test_merging_moves_whole_cells_and_alters_none(evaluate):
 
 
 def test_a_merge_that_changes_nothing_keeps_the_text(evaluate):
-    text = '{ "b": {"y": 2, "value": 1.0},  "a": null }'
-    assert evaluate(merge_payloads("payload", F.lit('{"b":{"value":1.0,"y":2}}')), [text]) == {text: text}
+    text = '{ "b": {"y": 2, "value": 1.0},  "a": null, "c": {"value": 3} }'
+    for patch in ('{"b":{"value":1.0,"y":2}}', '{"c":{"value":3}}'):
+        assert evaluate(merge_payloads("payload", F.lit(patch)), [text]) == {text: text}
 
 
 def test_a_missing_base_is_empty_and_a_missing_patch_gives_null(evaluate):

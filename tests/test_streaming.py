@@ -1,6 +1,9 @@
 """A stream's result depends neither on how its feed is delivered nor on where it is stopped."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from functools import partial
 
 import pytest
@@ -50,10 +53,11 @@ STREAMS = [job for job in JOBS if job.__name__.startswith("stream_") and job not
 def deliver_to(folder, rows, table="event_changes"):
     """Drop rows into a feed as one more file, and return the options of a stream that reads it."""
     arrived = len(list(folder.glob("feed/*")))
-    file = folder / "feed" / f"{arrived}.parquet"
+    file = folder / "feed" / "_incomplete"
     write_table(file, table, rows)
     # A stream orders files by their time of modification.
     os.utime(file, (arrived + 1, arrived + 1))
+    file.rename(file.with_name(f"{arrived}.parquet"))
     return StreamOptions(feed=str(file.parent), progress=str(folder / "progress"), files_per_batch=1)
 
 
@@ -175,6 +179,27 @@ def test_a_running_stream_sees_new_enrollments(spark, source, output, deliver, m
     assert lookup(result, "patient_id", "value") == {1: CALLED, 50: CALLED}
 
 
+def test_a_stream_with_an_interval_keeps_taking_new_files_until_it_is_stopped(spark, source, output, deliver):
+    def wait_for_release(number):
+        deadline = time.monotonic() + 120
+        while Store(spark, output).release < number:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.1)
+
+    options = replace(deliver([change(1, call(1, "03-05"))]), interval="100 milliseconds")
+    with ThreadPoolExecutor(1) as thread:
+        running = thread.submit(stream_daily_call_counts, spark, source(), output, stream=options)
+        try:
+            wait_for_release(1)
+            deliver([change(2, call(2, "03-05"))])
+            wait_for_release(2)
+            spark.streams.active[0].processAllAvailable()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert running.result().first().n_calls == 2
+
+
 def test_progress_made_for_another_output_is_refused(spark, source, output, deliver):
     options = deliver([change(1, call(1, "03-05"))])
     stream_due_enrollments(spark, source(), output, stream=options)
