@@ -67,7 +67,7 @@ def credit_calls_as_known(visits: DataFrame, versions: DataFrame) -> DataFrame:
     """Like :func:`credit_calls`, but each visit sees the other events as they stood at its own ``seq``.
 
     ``visits`` are attended and dated. ``versions`` are the dated versions of visits and calls, with
-    ``is_call``, ``seq`` and ``until_seq``. Gives ``visit_id, call_id, call_seq, first_call_at``.
+    ``is_call``, ``seq`` and ``until_seq``. Gives ``visit_id, seq, call_id, call_seq, first_call_at``.
     """
     placed = ["enrollment_id", F.col("event_id").alias("id"), to_micros("executiondate").alias("position"), "seq"]
     marks = versions.select(*placed, "until_seq", F.col("is_call").cast("int").alias("of_calls"))
@@ -87,6 +87,7 @@ def credit_calls_as_known(visits: DataFrame, versions: DataFrame) -> DataFrame:
     flipped_calls = marks.where("of_calls = 1").withColumns({name: F.bitwise_not(name) for name in ("id", "position")})
     return standing_asof_join(materialize(flipped_probes), flipped_calls, ["enrollment_id"]).select(
         F.col("id").alias("visit_id"),
+        "seq",
         F.bitwise_not("match_id").alias("call_id"),
         F.col("match_seq").alias("call_seq"),
         from_micros(F.bitwise_not("match_position")).alias("first_call_at"),

@@ -11,9 +11,12 @@ from careloop.sources.scratch import materialize
 from careloop.sources.store import Store
 
 
-def extend_log(store: Store, log: str, batch: DataFrame) -> DataFrame:
-    """Append the changes that the log does not hold yet, once each, and return them."""
-    return store.append(log, store.unseen(log, batch, "seq"))
+def extend_log(store: Store, log: str, batch: DataFrame, cluster_by: Sequence[str] = ()) -> DataFrame:
+    """Append the changes that the log does not hold yet, once each, and return them.
+
+    Later reads that filter on the ``cluster_by`` columns can skip the other rows' Parquet pages.
+    """
+    return store.append(log, store.unseen(log, batch, "seq").sortWithinPartitions(*cluster_by, "seq"))
 
 
 def versions_at_stake(store: Store, log: str, fresh: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -65,8 +65,9 @@ def stream_after_backfill(
     tracker, store = Tracker(spark, source, program), Store(spark, output)
     if _LOG not in store:
         credits = materialize(credit_calls(tracker.events, tracker.is_visit, tracker.is_call))
+        detailed = attach_call_details(credits.drop("enrollment_id"), tracker.calls, program)
         visits = tracker.visits.withColumn("seq", F.lit(None).cast("long"))
-        store.replace("enriched_visits", _enriched(visits, attach_call_details(credits, tracker.calls, program)))
+        store.replace("enriched_visits", _enriched(visits.join(detailed, F.expr("event_id = visit_id"), "left")))
         # These visits are only ever looked back at, so the log can do without their payloads.
         past = {"seq": F.lit(BEFORE_ALL), "payload": F.when(tracker.is_call, F.col("payload"))}
         store.replace(_LOG, _log_entries(tracker, tracker.events.where(is_dated()).withColumns(past)))
@@ -85,13 +86,15 @@ def stream_after_backfill(
 
 
 def _enrich_batch(store: Store, entries: DataFrame, program: Program) -> None:
-    fresh = extend_log(store, _LOG, entries)
+    fresh = extend_log(store, _LOG, entries, cluster_by=["is_call"])
     versions = versions_at_stake(store, _LOG, fresh, ["is_call", "status", "executiondate"])
     written = versions.where("NOT is_call AND seq >= since AND until_seq IS NULL")
     credits = credit_calls_as_known(written.where(is_attended() & is_dated()), versions.where(is_dated()))
-    detailed = attach_call_details(materialize(credits), store.read(_LOG).where("is_call"), program)
+    credits = materialize(credits)
+    calls = store.read_from(_LOG, credits.selectExpr("call_seq AS seq"), "seq").where("is_call")
+    detailed = attach_call_details(credits, calls, program)
     visits = store.read_from(_LOG, fresh, "seq").where("NOT is_call").join(written, "seq", "left_semi")
-    store.upsert("enriched_visits", _enriched(visits, detailed), ["event_id"])
+    store.upsert("enriched_visits", _enriched(visits.join(detailed, "seq", "left")), ["event_id"])
 
 
 def _log_entries(tracker: Tracker, rows: DataFrame) -> DataFrame:
@@ -99,10 +102,7 @@ def _log_entries(tracker: Tracker, rows: DataFrame) -> DataFrame:
     return relevant.select("seq", *EVENT_COLUMNS, tracker.is_call.alias("is_call"))
 
 
-def _enriched(visits: DataFrame, detailed_credits: DataFrame) -> DataFrame:
+def _enriched(visits_with_calls: DataFrame) -> DataFrame:
     payload = F.coalesce(merge_payloads("payload", "call_payload", "stamp"), "payload")
-    return (
-        visits.join(detailed_credits.drop("enrollment_id"), F.expr("event_id = visit_id"), "left")
-        .withColumns({"status": reset_overdue(), "payload": payload})
-        .select(*EVENT_COLUMNS, "seq", "call_id", "first_call_at")
-    )
+    revised = visits_with_calls.withColumns({"status": reset_overdue(), "payload": payload})
+    return revised.select(*EVENT_COLUMNS, "seq", "call_id", "first_call_at")
