@@ -5,7 +5,6 @@ size from which to choose a join.
 """
 
 import atexit
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 from contextvars import ContextVar
@@ -17,17 +16,24 @@ from pyspark.sql import DataFrame, SparkSession
 from careloop.sources.files import Location, OwnFolder
 
 _run_folders: dict[str, str] = {}
+_single_machine_root: str | None = None
 _scope: ContextVar[Location | None] = ContextVar("scratch_scope", default=None)
 
 
+def use_on_single_machine(folder: str) -> None:
+    """Name the scratch folder for local sessions that have no ``spark.checkpoint.dir``. Clusters never use it."""
+    global _single_machine_root
+    _single_machine_root = folder
+
+
 def shared_root(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a session on one machine may do without it."""
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without, and then uses its warehouse."""
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if spark.sparkContext.master.partition("[")[0] not in ("local", "local-cluster"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    return f"file:{tempfile.gettempdir()}"
+    return _single_machine_root or spark.conf.get("spark.sql.warehouse.dir")
 
 
 def new_location(spark: SparkSession) -> Location:
