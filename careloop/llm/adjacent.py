@@ -42,7 +42,9 @@ def _cuts_passed(cuts: list[str], key: Column) -> Column:
     """A binary search for the number of cuts at or below the key."""
     steps = F.lit([2**bit for bit in range(len(cuts).bit_length(), -1, -1)])
     in_order = _strings(cuts)
-    return F.aggregate(steps, F.lit(0), lambda n, step: F.when(F.get(in_order, n + step - 1) <= key, n + step).otherwise(n))
+    return F.aggregate(
+        steps, F.lit(0), lambda n, step: F.when(F.get(in_order, n + step - 1) <= key, n + step).otherwise(n)
+    )
 
 
 def _strings(values: list[str]) -> Column:

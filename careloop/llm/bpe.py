@@ -65,7 +65,9 @@ class BytePairCodec:
         merged = [merge_bytes(piece, ranks) for piece in matches.values.filter(missed).to_pylist()]
         whole = list_array(self._ranks[places], np.arange(len(places) + 1))
         answers = pa.concat_arrays([whole, pa.array(merged, whole.type)])
-        ids, first_id = flat_lists(answers.take(np.where(missed, len(places) + missed.cumsum() - 1, np.arange(len(places)))))
+        ids, first_id = flat_lists(
+            answers.take(np.where(missed, len(places) + missed.cumsum() - 1, np.arange(len(places))))
+        )
         return list_array(ids, first_id[matches.offsets.to_numpy()])
 
     def _decode(self, lists: pa.Array) -> pa.Array:
@@ -79,7 +81,9 @@ class BytePairCodec:
             places = place_of_id[np.where((ids >= 0) & (ids < unknown), ids, unknown).astype(np.intp)]
             data, first_byte = flat_bytes(self._tokens.take(places.clip(0)))
             is_broken = np.diff(np.searchsorted(np.flatnonzero(places < 0), first_id)) > 0
-            decoded.append(binary_array(data, first_byte[first_id]).take(pa.array(np.arange(len(is_broken)), mask=is_broken)))
+            decoded.append(
+                binary_array(data, first_byte[first_id]).take(pa.array(np.arange(len(is_broken)), mask=is_broken))
+            )
         return pa.concat_arrays(decoded)
 
 

@@ -53,7 +53,9 @@ def drop_near_duplicates(documents: DataFrame, similarity: float = 0.75, shingle
         F.expr("min_by(struct(doc_id, digest), struct(doc_id IS NULL, doc_id, digest)) AS identity")
     )
     rows = documents.select(F.struct("doc_id", _digest()).alias("identity"), F.struct("*").alias("row"))
-    once = rows.withColumn("copy", F.row_number().over(Window.partitionBy("identity").orderBy("identity"))).where("copy = 1")
+    once = rows.withColumn(
+        "copy", F.row_number().over(Window.partitionBy("identity").orderBy("identity"))
+    ).where("copy = 1")
     return once.join(winners, "identity", "left_semi").select("row.*")
 
 
@@ -76,7 +78,9 @@ def _classify(documents: DataFrame, similarity: float, shingle_words: int) -> Da
     links = _verified_links(candidates, clustered, threshold).union(followers).toDF("node", "other")
 
     components = connected_components(links).withColumnRenamed("node", "set_id")
-    classes = sets.join(components, "set_id", "left").select("digest", "size", F.coalesce("component", "set_id").alias("class_id"))
+    classes = sets.join(components, "set_id", "left").select(
+        "digest", "size", F.coalesce("component", "set_id").alias("class_id")
+    )
     return settle(salted_join(members.drop("bytes"), classes, ["digest"], "inner", by="doc_id"))
 
 
@@ -94,7 +98,9 @@ def _follow_leaders(sets: DataFrame, threshold: Threshold) -> DataFrame:
         .groupBy("set_id")
         .agg(F.collect_set("leader").alias("leaders"))
     )
-    pairs = settle(sets.join(suggested, "set_id").select("set_id", "size", "shingles", F.explode("leaders").alias("leader")))
+    pairs = settle(
+        sets.join(suggested, "set_id").select("set_id", "size", "shingles", F.explode("leaders").alias("leader"))
+    )
     leading = sets.selectExpr("set_id AS leader", "size AS leader_size", "shingles AS leader_shingles")
     shared = F.size(F.array_intersect("shingles", "leader_shingles")).cast("long")
     return (
@@ -111,7 +117,9 @@ def _candidate_clusters(sets: DataFrame, clustered: DataFrame, threshold: Thresh
     buckets = max(task_count(sets.sparkSession), (sets.agg(F.sum("n_shared")).first()[0] or 0) // (2 * _TASK_SHINGLES))
     return (
         clustered.select("cluster", "size", "n_shared", "shingles", "frequencies")
-        .mapInArrow(partial(_deal_entries, threshold, crowded_bands, buckets), "bucket int, probes boolean, entries binary")
+        .mapInArrow(
+            partial(_deal_entries, threshold, crowded_bands, buckets), "bucket int, probes boolean, entries binary"
+        )
         .repartitionById(buckets, "bucket")
         .mapInArrow(_match_entries, "host long, guest long")
         .distinct()
@@ -187,7 +195,9 @@ def _linked_guests(threshold: Threshold, meeting: pa.Table) -> pa.Table:
     linked = {}
     for n, (guest, size) in enumerate(zip(guests["guest"].to_pylist(), guests["size"].to_pylist(), strict=True)):
         if guest not in linked:
-            starts, ends = (np.searchsorted(held, shingles[offsets[n] : offsets[n + 1]], side) for side in ("left", "right"))
+            starts, ends = (
+                np.searchsorted(held, shingles[offsets[n] : offsets[n + 1]], side) for side in ("left", "right")
+            )
             shared = np.bincount(holders[ranges(starts, ends - starts)], minlength=len(hosts))
             if threshold.is_met(shared, host_sizes, size).any():
                 linked[guest] = n

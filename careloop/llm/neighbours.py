@@ -126,7 +126,9 @@ class _Pages:
             in_window = np.abs(centres[:, None] - positions[near]) <= self.radius
             if in_window.any():
                 query, row, scores = _top(_matrix(block, self.width), vectors[near], ids[near], places, in_window)
-                yield pa.record_batch({"question": block["question"].take(query), "vec_id": ids[near][row], "score": scores})
+                yield pa.record_batch(
+                    {"question": block["question"].take(query), "vec_id": ids[near][row], "score": scores}
+                )
 
     def _page(self, positions: np.ndarray) -> np.ndarray:
         return (positions * self.rows_per_position // self.page_rows).astype(np.int64)

@@ -26,7 +26,10 @@ def cut_into_pieces(documents: DataFrame, window: int = 2048) -> DataFrame:
     """
     sized = documents.selectExpr("doc_id", "ids", "coalesce(octet_length(ids), 0) DIV 4 AS doc_tokens")
     starts = F.expr(f"IF(doc_tokens > 0, sequence(0L, doc_tokens - 1, {window}), NULL)")
-    pieces = F.transform(starts, lambda start: F.struct(start.alias("start"), F.substr("ids", 4 * start + 1, F.lit(4 * window)).alias("ids")))
+    pieces = F.transform(
+        starts,
+        lambda start: F.struct(start.alias("start"), F.substr("ids", 4 * start + 1, F.lit(4 * window)).alias("ids")),
+    )
     return sized.select("doc_id", "doc_tokens", F.inline(pieces)).selectExpr(
         "doc_id", "start", f"least(doc_tokens - start, {window}) AS length", "doc_tokens", "ids"
     )
@@ -51,7 +54,9 @@ def pack_pieces(pieces: DataFrame, window: int = 2048, *, depth: int = 3, bins:
         raise ValueError(f"{histogram[None]} pieces have no length between 1 and {window}")
 
     group_rows = min(max(sum(histogram.values()) // (4 * task_count(spark)), _MIN_GROUP_ROWS), _MAX_GROUP_ROWS)
-    salts = F.from_json(F.lit(str([histogram.get(length, 0) // group_rows + 1 for length in range(window + 1)])), "array<long>")
+    salts = F.from_json(
+        F.lit(str([histogram.get(length, 0) // group_rows + 1 for length in range(window + 1)])), "array<long>"
+    )
     salted = rows.withColumn("salt", F.pmod("lot", F.get(salts, F.col("length").cast("int"))))
     ranks_before = salted.groupBy("length", "salt").count().selectExpr(
         "length", "salt", "sum(count) OVER (PARTITION BY length ORDER BY salt) - count AS before"
@@ -77,7 +82,9 @@ def assemble_sequences(placed: DataFrame, window: int = 2048, pad_id: int = 0) -
     The ids are padded to the window, unless their number is a power of two: trainers batch those as they are.
     """
     parts = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "start", "ids")))
-    padding = f"unhex(repeat('{pad_id.to_bytes(4, 'little').hex()}', IF(bit_count(n_tokens) = 1, 0, {window} - n_tokens)))"
+    padding = (
+        f"unhex(repeat('{pad_id.to_bytes(4, 'little').hex()}', IF(bit_count(n_tokens) = 1, 0, {window} - n_tokens)))"
+    )
     return (
         placed.groupBy("sequence_id")
         .agg(F.sum("length").alias("n_tokens"), parts.alias("parts"))

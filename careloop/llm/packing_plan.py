@@ -13,7 +13,9 @@ import numpy as np
 Layout = tuple[tuple[int, int], ...]
 
 
-def plan_layouts(histogram: Mapping[int, int], window: int, depth: int = 3, bins: int = 256) -> list[tuple[Layout, int]]:
+def plan_layouts(
+    histogram: Mapping[int, int], window: int, depth: int = 3, bins: int = 256
+) -> list[tuple[Layout, int]]:
     """Layouts and their repeat counts, which together hold every piece exactly once.
 
     Lengths are rounded up into ``bins`` classes. Every combination of at most ``depth`` classes that

@@ -19,7 +19,15 @@ from careloop.llm.pages.lines import FURNITURE, PROSE, Line, page_lines
 _URL = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#]*@)?([^/?#\s]*)([^#]*)"
 # Pages are ordered by this much of their address, which bounds the size of the range cuts.
 _ADDRESS_CHARS = 512
-_RESULT = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string(), "paired_page_id": pa.int64(), "n_shared_lines": pa.int64()})
+_RESULT = pa.schema(
+    {
+        "page_id": pa.int64(),
+        "url": pa.string(),
+        "text": pa.string(),
+        "paired_page_id": pa.int64(),
+        "n_shared_lines": pa.int64(),
+    }
+)
 
 
 class _Page(NamedTuple):
@@ -73,7 +81,8 @@ def main_lines(lines: list[Line], shared: set[int]) -> list[str]:
     return [
         line.text
         for n, line in enumerate(lines)
-        if line.role == PROSE or line.role != FURNITURE and first_own.get(line.group, n) <= n <= last_own.get(line.group, -1)
+        if line.role == PROSE
+        or line.role != FURNITURE and first_own.get(line.group, n) <= n <= last_own.get(line.group, -1)
     ]
 
 
@@ -99,7 +108,9 @@ def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[_Page]:
     for batch in batches:
         for row in batch.to_pylist():
             lines = [Line(*line) for line in json.loads(zlib.decompress(row["lines"]))]
-            yield _Page(row["page_id"], row["url"], row["address"].partition(" ")[0], row["address"], not row["side"], lines)
+            yield _Page(
+                row["page_id"], row["url"], row["address"].partition(" ")[0], row["address"], not row["side"], lines
+            )
 
 
 def _difference(page: _Page, before: _Page | None, after: _Page | None) -> dict:
@@ -114,7 +125,9 @@ def _difference(page: _Page, before: _Page | None, after: _Page | None) -> dict:
                 partner, shared = other.page_id, common
                 break
     text = "\n".join(main_lines(page.lines, shared))
-    return {"page_id": page.page_id, "url": page.url, "text": text, "paired_page_id": partner, "n_shared_lines": len(shared)}
+    return {
+        "page_id": page.page_id, "url": page.url, "text": text, "paired_page_id": partner, "n_shared_lines": len(shared)
+    }
 
 
 def _is_copy(lines: list[Line], shared: set[int]) -> bool:

@@ -11,7 +11,9 @@ FURNITURE, UNMARKED, PROSE = range(3)
 
 # HTML elements by their role.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNSEEN = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 _PROSE = frozenset("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 _LAYOUT = frozenset(
@@ -59,7 +61,12 @@ def page_lines(html: str) -> list[Line]:
 
     roles, groups = {id(block): block.role() for block in content}, {}
     return [
-        Line(block.text, roles.get(id(block), FURNITURE), groups.setdefault(block.kind(), len(groups)), block.element.tag == "h1")
+        Line(
+            block.text,
+            roles.get(id(block), FURNITURE),
+            groups.setdefault(block.kind(), len(groups)),
+            block.element.tag == "h1",
+        )
         for block in blocks
     ]
 
@@ -153,7 +160,9 @@ class _BlockParser(HTMLParser):
         names = set()
         # The ids of headings are made of their own words, and the classes of spans often colour code.
         if attrs and tag in _BLOCKS and tag not in ("html", "body", "main", "h1", "h2", "h3", "h4"):
-            names = {word.lower() for name in ("class", "id", "role") for word in _NAME_WORD.findall(attrs.get(name, ""))}
+            names = {
+                word.lower() for name in ("class", "id", "role") for word in _NAME_WORD.findall(attrs.get(name, ""))
+            }
         is_furniture = not names.isdisjoint(_FURNITURE_WORDS) or tag in _FURNITURE
         is_hidden = "hidden" in attrs or _HIDING_STYLE.search(attrs.get("style", ""))
         if tag in _UNSEEN or is_hidden:
@@ -164,7 +173,9 @@ class _BlockParser(HTMLParser):
             marks.add("named")
         if tag in _BLOCKS:
             element.block = element
-        if tag in ("h1", "h2") and parent.zone and parent.zone.tag == "header" and parent.zone.within & {"article", "main"}:
+        if tag in ("h1", "h2") and parent.zone and parent.zone.tag == "header" and parent.zone.within & {
+            "article", "main"
+        }:
             element.zone = parent.zone.parent.zone
         element.within, element.chars, element.headlines = parent.within | marks, -self.chars, -self._headlines
         self._headlines += tag in ("h1", "main")

@@ -20,7 +20,9 @@ _TRIGGER, _CUE, _SPELLED_SIGN = re.compile(TRIGGER, re.ASCII), re.compile(_CUES,
 _TOKEN = re.compile(r"[A-Za-z_]{3,}+(?=:(?![0-9a-f]{0,4}:))|[\w@+/%-]++(?:[.:!#$&*]++[\w@+/%-]++)*|[.:!#$&*]+|\S")
 _MARK = re.compile(_MARKS)
 _RUN = re.compile(r"(.)\1+")
-_SHAPES = str.maketrans("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", "a" * 26 + "A" * 26 + "9" * 10)
+_SHAPES = str.maketrans(
+    "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", "a" * 26 + "A" * 26 + "9" * 10
+)
 
 
 class Candidate(NamedTuple):
@@ -48,7 +50,13 @@ def _candidates(text: str, start: int, end: int) -> Iterator[Candidate]:
     cue_ends = {cue.end() for cue in _CUE.finditer(text, start, end)}
     sign_starts = {sign.start() + 1 for sign in _SPELLED_SIGN.finditer(text, start, end)}
     for n, token in enumerate(tokens):
-        reach = range(n + 1, n + 5) if token.end() in cue_ends else range(n - 3, n + 3) if token.start() in sign_starts else ()
+        reach = (
+            range(n + 1, n + 5)
+            if token.end() in cue_ends
+            else range(n - 3, n + 3)
+            if token.start() in sign_starts
+            else ()
+        )
         for near in reach:
             if 0 <= near < len(words) and words[near][0].isalnum():
                 suspect[near] = True
@@ -67,7 +75,11 @@ def _features(span: str, words: list[str], first: int, after: int) -> list[str]:
     pattern, shape = _pattern(span)[:40], _shape(span)[:24]
     outline = " ".join(_shape(word)[:3] for word in inside)
     left = ["^", "^", *(word.lower() for word in words[max(first - 5, 0) : first])]
-    cues = ["^", "^", *(word.rpartition("_")[2] for word in left if word[0].isalpha() and word not in ("is", "on", "at", "no"))]
+    cues = [
+        "^",
+        "^",
+        *(word.rpartition("_")[2] for word in left if word[0].isalpha() and word not in ("is", "on", "at", "no")),
+    ]
     right = _shape(words[after])[:3] if after < len(words) else "$"
     classes = "".join(sorted(set(_shape(span)) & set("aA9 @:")))
     is_code = compact.isascii() and compact.isalnum() and 15 <= len(compact) <= 34

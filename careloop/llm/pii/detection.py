@@ -17,7 +17,9 @@ from careloop.llm.pii.examples import made_up_examples
 from careloop.llm.pii.patterns import PATTERN_KINDS, Span, pattern_spans
 from careloop.llm.pii.semi_markov import Lattice, Weights
 
-KINDS = ("mailbox", "network_address", "account", "telephone", "national_id", "secret", "person", "street", "birth_date")
+KINDS = (
+    "mailbox", "network_address", "account", "telephone", "national_id", "secret", "person", "street", "birth_date"
+)
 
 _SPANS = "array<struct<kind: string, start: long, end: long>>"
 _SPANS_TYPE = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
@@ -87,7 +89,9 @@ def fit_personal_data_model(
     that are no candidate segment, are treated as ordinary text.
     """
     sample = bounded_sample(examples.select("text", "spans").where("text IS NOT NULL"), max_examples, "text")
-    return _fit(((row.text, [Span(**span.asDict()) for span in row.spans or []]) for row in sample.collect()), tuple(kinds))
+    return _fit(
+        ((row.text, [Span(**span.asDict()) for span in row.spans or []]) for row in sample.collect()), tuple(kinds)
+    )
 
 
 @cache

@@ -23,22 +23,50 @@ _SOURCES = (
     ("account", ("DE00 #### #### #### #### ##", "GB00 ^^^^ #### #### #### ##", "FR00" + "#" * 23), ("{}", "IBAN {}")),
     ("telephone", ("+1 (###) ###-####", "+49 ## #######", "+44 #### ######", "+33#########"), ("{}", "call {}")),
     ("telephone", ("(###) ###-####", "###-###-####", "###.###.####", "0# ## ## ## ##"), ("{}", "call {}", "Tel: {}")),
-    ("telephone", ("0## #### ####", "0#########", "###-####", "0###/#######"), ("call {}", "Tel: {}", "phone {}", "fax {}")),
+    (
+        "telephone",
+        ("0## #### ####", "0#########", "###-####", "0###/#######"),
+        ("call {}", "Tel: {}", "phone {}", "fax {}"),
+    ),
     ("national_id", ("###-##-####",), ("{}", "SSN {}", "SSN: {}")),
     ("national_id", ("#########", "C########", "### ## ####"), ("SSN {}", "passport {}", "passport no. {}")),
     ("secret", ("AKIA" + "^" * 16, "ghp_" + "~" * 36, "sk-" + "~" * 32, "xoxb-#####-" + "~" * 20), ("{}", "key {}")),
     ("secret", _KEYS, ('token = "{}"', "token={}", "api_key: {}", "secret = '{}'", "password={}", "Bearer {}")),
     ("secret", ("*##", "&#!*", "*", "&####"), ("password={}", "password: {}", 'passwd = "{}"', "PASSWORD={}")),
-    ("person", ("&", "& &", "& &-&"), ("Mr. {}", "Mrs {}", "Ms. {}", "Dr. {}", "Dr {}", "Prof. {}", "Herr {}", "Frau {}")),
-    ("person", ("&", "& &", "& & &"), ("Mme {}", "Sra. {}", "Dear {},", "my name is {}", "Name: {}", "Mr {}", "Mrs. {}")),
+    (
+        "person",
+        ("&", "& &", "& &-&"),
+        ("Mr. {}", "Mrs {}", "Ms. {}", "Dr. {}", "Dr {}", "Prof. {}", "Herr {}", "Frau {}"),
+    ),
+    (
+        "person",
+        ("&", "& &", "& & &"),
+        ("Mme {}", "Sra. {}", "Dear {},", "my name is {}", "Name: {}", "Mr {}", "Mrs. {}"),
+    ),
     ("street", ("## & Street", "### & Avenue", "# & & Road", "#### & Drive", "## & Lane"), ("{}", "lives at {}")),
     ("birth_date", _DATES, ("born on {}", "born {}", "date of birth: {}", "DOB {}")),
     (None, _DATES, ("{}", "on {}", "updated {}", "published on {}", "date: {}")),
-    (None, ("#", "##", "###", "20##", "#,###", "##.##", "#.#", "#.##.#", "1#:##", "#1st", "#-##"), ("{}", "version {}", "({})")),
-    (None, ("& #", "& & #.#", "^^ ^^-^^ #.#", "## &", "## * &", "& &, * #", "20## & &", "## ## ###", "# * ## * #"), ("{}",)),
-    (None, ("########", "978-#-###-#####-#", "3##.9##.#.4##", "1#:##:##", "#" * 10, "^^^-####"), ("{}", "order {}", "ISBN {}")),
+    (
+        None,
+        ("#", "##", "###", "20##", "#,###", "##.##", "#.#", "#.##.#", "1#:##", "#1st", "#-##"),
+        ("{}", "version {}", "({})"),
+    ),
+    (
+        None,
+        ("& #", "& & #.#", "^^ ^^-^^ #.#", "## &", "## * &", "& &, * #", "20## & &", "## ## ###", "# * ## * #"),
+        ("{}",),
+    ),
+    (
+        None,
+        ("########", "978-#-###-#####-#", "3##.9##.#.4##", "1#:##:##", "#" * 10, "^^^-####"),
+        ("{}", "order {}", "ISBN {}"),
+    ),
     (None, ("%" * 7, "%" * 40, "*##", "*#*", "https://*.com/*/####", "@*"), ("{}", "commit {}", "see {}", "id = {}")),
-    (None, ("* *", "* * &", "*. &"), ("password {}", "the secret {}", "a token {}", "name is {}", "Dear {}", "* dot {}")),
+    (
+        None,
+        ("* *", "* * &", "*. &"),
+        ("password {}", "the secret {}", "a token {}", "name is {}", "Dear {}", "* dot {}"),
+    ),
 )
 _COMMON_WORDS = "a and as at be by for from in is it of on or that the this to was with der und de la el".split()
 
@@ -72,7 +100,9 @@ def _fill(template: str, random: Random) -> str:
 
 
 def _filler(random: Random) -> str:
-    words = (random.choice([*_COMMON_WORDS, *["*"] * 20, "*,", "*. &", "*. &", "* &"]) for _ in range(random.randint(0, 4)))
+    words = (
+        random.choice([*_COMMON_WORDS, *["*"] * 20, "*,", "*. &", "*. &", "* &"]) for _ in range(random.randint(0, 4))
+    )
     return _fill(" ".join(words), random)
 
 

@@ -74,7 +74,7 @@ class Lattice:
         return weights
 
     def _steps(self, nodes: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """The edges by the depth of one of their ends: per depth the edges, where each node's begin, and those nodes."""
+        """The edges by the depth of one end: per depth the edges, where each node's begin, and those nodes."""
         order = np.lexsort((nodes, self._depths[nodes]))
         by_depth = (order[start:end] for start, end in pairwise(run_offsets(self._depths[nodes[order]])))
         return [(edges, starts := run_offsets(nodes[edges])[:-1], nodes[edges[starts]]) for edges in by_depth]

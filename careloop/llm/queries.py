@@ -58,7 +58,9 @@ def token_round_trips(spark: SparkSession, source: str, tokenizers: str | None =
 def texts_without_repeats(spark: SparkSession, source: str) -> DataFrame:
     """Every document without the lines and passages that came before, and the spans that it lost."""
     shortened = remove_repeats(read_table(spark, source, "documents").select("doc_id", "text"))
-    return shortened.withColumn("n_chars_removed", F.expr("aggregate(removed, 0L, (n, span) -> n + span.end - span.start)"))
+    return shortened.withColumn(
+        "n_chars_removed", F.expr("aggregate(removed, 0L, (n, span) -> n + span.end - span.start)")
+    )
 
 
 def packed_pieces(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
@@ -70,13 +72,17 @@ def packing_layout(documents: DataFrame, tokenizers: str | None = None) -> DataF
     """Tokenize, cut and pack documents. The pieces carry a checksum instead of their ids."""
     ids = packed_token_ids("text", tokenizer_file(TOKENIZER_FILE, tokenizers), END_OF_DOCUMENT)
     pieces = cut_into_pieces(documents.select("doc_id", ids.alias("ids")), WINDOW)
-    return pack_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"), WINDOW)
+    return pack_pieces(
+        pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"), WINDOW
+    )
 
 
 def page_texts(spark: SparkSession, source: str) -> DataFrame:
     """The main text of every web page, and the page that it was compared with."""
     extracted = extract_main_text(read_table(spark, source, "pages"))
-    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars", "paired_page_id", "n_shared_lines")
+    return extracted.selectExpr(
+        "page_id", "url", "text", "bigint(length(text)) AS n_chars", "paired_page_id", "n_shared_lines"
+    )
 
 
 def near_duplicates(spark: SparkSession, source: str) -> DataFrame:
@@ -91,7 +97,9 @@ def personal_data_spans(spark: SparkSession, source: str) -> DataFrame:
         return F.filter("found", lambda span: span["kind"].isin(*kinds))
 
     def as_text(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        return F.array_join(
+            F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ","
+        )
 
     found = read_table(spark, source, "documents").select("doc_id", default_model().spans().alias("found"))
     return found.select(

@@ -67,7 +67,13 @@ def count_document_tokens(
         blocks.join(carried, ["path", "block"])
         .withColumn("ends", ends)
         .selectExpr("path", "ended_before", "file_tokens", f"inline({documents}) AS (n, start, end)")
-        .selectExpr("path", "ended_before + n AS ordinal", "start", "end - start AS n_tokens", "end < file_tokens AS is_terminated")
+        .selectExpr(
+            "path",
+            "ended_before + n AS ordinal",
+            "start",
+            "end - start AS n_tokens",
+            "end < file_tokens AS is_terminated",
+        )
     )
 
 

@@ -17,7 +17,9 @@ from careloop.llm.queries import RANK_FILE, read_table, token_round_trips
 from tests.llm.corpus import DOCUMENTS, ODD_ROWS, with_clashing_columns
 
 _PARTS = [*" \n\t\r\x0b\x1c\x85\xa0 　  ", "'s", "'LL", "the", "é", "漢", "あ", "🙂", "12", "٣", "!", "“", "<|endoftext|>"]
-TRICKY_ROWS = [(n, "".join(Random(n).choices(_PARTS, k=n % 30))) for n in range(100, 1600)] + [(7, "ab" * 30_000), (8, " " * 9_000)]
+TRICKY_ROWS = [(n, "".join(Random(n).choices(_PARTS, k=n % 30))) for n in range(100, 1600)] + [
+    (7, "ab" * 30_000), (8, " " * 9_000)
+]
 
 
 def library(pattern=SPLIT_PATTERN):
@@ -49,14 +51,20 @@ def test_odd_and_tricky_texts(spark, pattern):
 
 def test_unknown_ids_and_an_empty_table(spark):
     codec = BytePairCodec({bytes([byte]): 2 * byte for byte in range(256)})
-    lists = spark.createDataFrame([([194, 196],), (None,), ([],), ([194, None],), ([195],), ([-1],), ([999],)], "ids array<int>")
-    assert [row[0] for row in lists.coalesce(1).select(codec.decode("ids")).collect()] == [b"ab", b"", b"", None, None, None, None]
+    lists = spark.createDataFrame(
+        [([194, 196],), (None,), ([],), ([194, None],), ([195],), ([-1],), ([999],)], "ids array<int>"
+    )
+    assert [row[0] for row in lists.coalesce(1).select(codec.decode("ids")).collect()] == [
+        b"ab", b"", b"", None, None, None, None
+    ]
     assert spark.createDataFrame([], DOCUMENTS).select(codec.encode("text")).collect() == []
 
 
 def test_a_full_word_memory_changes_no_result(monkeypatch):
     monkeypatch.setattr(tokenizing, "_MEMORY_BYTES", 100)
-    memory = tokenizing.WordMemory(lambda words: pa.array([list(word.encode()) for word in words], pa.list_(pa.int32())))
+    memory = tokenizing.WordMemory(
+        lambda words: pa.array([list(word.encode()) for word in words], pa.list_(pa.int32()))
+    )
     for _, text in TRICKY_ROWS[:200]:
         assert memory.encode(pa.array([text])).to_pylist() == [list(text.encode())]
 

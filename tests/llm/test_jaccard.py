@@ -17,7 +17,9 @@ from tests.llm.corpus import DOCUMENTS, ODD_ROWS, prose, with_clashing_columns,
 def links(sets, similarity):
     least = Fraction(str(similarity))
     pairs = combinations(range(len(sets)), 2)
-    return {(i, j) for i, j in pairs if (n := len(sets[i] & sets[j])) and n >= least * (len(sets[i]) + len(sets[j]) - n)}
+    return {
+        (i, j) for i, j in pairs if (n := len(sets[i] & sets[j])) and n >= least * (len(sets[i]) + len(sets[j]) - n)
+    }
 
 
 def brute_force(rows, similarity=0.75, width=5):
@@ -51,7 +53,9 @@ def test_the_index_misses_no_link_and_prunes_most_pairs(monkeypatch, seed, simil
     shared = [[item for item in items if counts[item] > 1] for items in sets]
     flat = [item for items in shared for item in items]
     frequencies = np.array([(counts[item] - 1).bit_length() for item in flat], np.uint8)
-    arrays = np.array(list(map(len, sets))), mix(np.array(flat, np.uint64) + 1), frequencies, offsets_of(list(map(len, shared)))
+    arrays = np.array(list(map(len, sets))), mix(np.array(flat, np.uint64) + 1), frequencies, offsets_of(
+        list(map(len, shared))
+    )
     index, ids = segments.Segments(segments.SharedSets(*arrays), segments.Threshold(similarity)), np.arange(len(sets))
     matches = segments.matching_clusters(index.listings(ids, index.crowded_bands()[0]), index.probes(ids))
     candidates = {tuple(pair) for pairs in matches for pair in pairs.T.tolist()}
@@ -68,14 +72,20 @@ def test_sample_odd_and_borderline_documents(spark, data_dir):
     documents = with_clashing_columns(spark.createDataFrame(rows, DOCUMENTS), "digest", "size", "component_id")
     result = Counter(map(tuple, near_duplicate_classes(documents).collect()))
     assert result == brute_force(rows)
-    assert {(21, 75, 20, 2), (22, 74, 22, 1), (23, 1, 5, 2), (25, 1, 25, 1), (100, 96, 71, 30), (2, 0, 2, 1)} <= set(result)
+    assert {
+        (21, 75, 20, 2), (22, 74, 22, 1), (23, 1, 5, 2), (25, 1, 25, 1), (100, 96, 71, 30), (2, 0, 2, 1)
+    } <= set(result)
 
 
 def test_large_groups_that_are_split_over_tasks(spark, small_slices, monkeypatch):
     monkeypatch.setattr(join, "_TASK_SHINGLES", 300)
     random, base = Random(0), range(1000, 1040)
-    near_copies = [{random.randrange(2000, 2060) if random.random() < n / 600 else item for item in base} for n in range(200)]
-    rows = list(enumerate(" ".join(map(str, items)) for items in drifting_sets(9, 200) + near_copies + [{"copy"}] * 200))
+    near_copies = [
+        {random.randrange(2000, 2060) if random.random() < n / 600 else item for item in base} for n in range(200)
+    ]
+    rows = list(
+        enumerate(" ".join(map(str, items)) for items in drifting_sets(9, 200) + near_copies + [{"copy"}] * 200)
+    )
     result = near_duplicate_classes(spark.createDataFrame(rows, DOCUMENTS), shingle_words=1)
     assert Counter(map(tuple, result.collect())) == brute_force(rows, width=1)
 
@@ -85,4 +95,6 @@ def test_one_row_of_each_class_stays(spark):
     rows = [*ODD_ROWS, (None, text), (31, text), (30, f"{text} more"), (32, None)]
     documents = with_clashing_columns(spark.createDataFrame(rows, DOCUMENTS), "identity", "row", "copy")
     expected = set(rows) - {(None, text), (31, text)}
-    assert Counter(map(tuple, drop_near_duplicates(documents).collect())) == Counter((*row, *["extra"] * 3) for row in expected)
+    assert Counter(map(tuple, drop_near_duplicates(documents).collect())) == Counter(
+        (*row, *["extra"] * 3) for row in expected
+    )

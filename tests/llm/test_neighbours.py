@@ -15,7 +15,9 @@ VECTORS = "vec_id long, embedding array<double>"
 
 
 def brute_force(vectors, query, k):
-    scores = {other: np.cumsum(np.multiply(vectors[query], vector))[-1] for other, vector in vectors.items() if other != query}
+    scores = {
+        other: np.cumsum(np.multiply(vectors[query], vector))[-1] for other, vector in vectors.items() if other != query
+    }
     return sorted(scores.items(), key=lambda item: (-item[1], item[0]))[:k]
 
 
@@ -50,7 +52,9 @@ def test_recall_on_the_sample_embeddings(spark, data_dir):
 
 def test_unequal_lengths_and_a_third_of_copies_with_small_samples_and_pages(spark):
     random = np.random.default_rng(1)
-    points = (random.normal(size=(8, 12))[random.integers(8, size=900)] + random.normal(size=(900, 12)) / 3) * random.uniform(0.5, 2, (900, 1))
+    points = (
+        random.normal(size=(8, 12))[random.integers(8, size=900)] + random.normal(size=(900, 12)) / 3
+    ) * random.uniform(0.5, 2, (900, 1))
     points[::3] = 2 * points[1]
     vectors = dict(enumerate(points))
     table = spark.createDataFrame([(n, point.tolist()) for n, point in vectors.items()], VECTORS)

@@ -31,7 +31,13 @@ def test_the_alignment_is_a_longest_common_subsequence(first, second):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from("< > </ <![ <!-- &# &amp x p h1 <p> </p> <li> <header> <main> </div> <div> <script> <svg/>".split())))
+@given(
+    st.lists(
+        st.sampled_from(
+            "< > </ <![ <!-- &# &amp x p h1 <p> </p> <li> <header> <main> </div> <div> <script> <svg/>".split()
+        )
+    )
+)
 def test_broken_markup_never_fails(parts):
     assert all(line.text == line.text.strip() != "" for line in page_lines("".join(parts)))
 
@@ -40,12 +46,21 @@ def test_broken_markup_never_fails(parts):
     ("html", "expected"),
     [
         ("<title>t</title><script>a='</p>'</script><p> a&amp;b &#233;\n c<b>d</b><br>e<p>f", ["a&b é cd", "e", "f"]),
-        ("<nav>n</nav><div class='top-ad'>x</div><div>kept</div><form>f</form><p hidden>h</p><footer>f</footer>", ["kept"]),
+        (
+            "<nav>n</nav><div class='top-ad'>x</div><div>kept</div><form>f</form><p hidden>h</p><footer>f</footer>",
+            ["kept"],
+        ),
         ("<ul><li><a href=x>Home</a> | <a href=y>More</a></ul><p>See <a href=z>this</a></p>", ["See this"]),
-        ("<div>out</div><article><header><h1>T</h1>by me</header><p>a<section id=comments><p>c</section></article>", ["T", "a"]),
+        (
+            "<div>out</div><article><header><h1>T</h1>by me</header><p>a<section id=comments><p>c</section></article>",
+            ["T", "a"],
+        ),
         ("<form><div class=with-sidebar><h1>T</h1><p>the text</p><aside>s</aside></div></form>", ["T", "the text"]),
         ("<main><h1>T</h1><article><p>the text</p></article><div>more</div></main>", ["T", "the text"]),
-        ("<article><pre>x <span class=comment>a remark</span></pre><h2 id=related-work>R</h2></article>", ["x a remark", "R"]),
+        (
+            "<article><pre>x <span class=comment>a remark</span></pre><h2 id=related-work>R</h2></article>",
+            ["x a remark", "R"],
+        ),
         ("<div>" * 5_000 + "deep &#" + "9" * 5_000, ["deep �"]),
     ],
     ids=range(8),
@@ -56,12 +71,18 @@ def test_what_the_markup_alone_tells(html, expected):
 
 def test_unmarked_templates_go_by_differencing_with_the_nearest_url(spark):
     def page(n, host, section):
-        return n, f"https://{host}/{section}/{n}", f"<p>Welcome to {section}</p><p>{prose(n, 8)}</p><div>All about {host}</div>"
+        return (
+            n,
+            f"https://{host}/{section}/{n}",
+            f"<p>Welcome to {section}</p><p>{prose(n, 8)}</p><div>All about {host}</div>",
+        )
 
     sites = [("big.example", "news"), ("BIG.example", "sport"), ("small.example", "news")]
     rows = extract_main_text(spark.createDataFrame([page(n, *sites[n % 3]) for n in range(90)], PAGES)).collect()
     assert {row.page_id: row.text for row in rows} == {n: prose(n, 8) for n in range(90)}
-    assert len(rows) == 90 and all(row.paired_page_id % 3 == row.page_id % 3 and row.n_shared_lines == 2 for row in rows)
+    assert (
+        len(rows) == 90 and all(row.paired_page_id % 3 == row.page_id % 3 and row.n_shared_lines == 2 for row in rows)
+    )
 
 
 def test_copies_and_quotations_keep_their_article(spark):
@@ -77,8 +98,17 @@ def test_copies_and_quotations_keep_their_article(spark):
 
 def test_odd_rows_and_an_empty_table(spark):
     long = "\n".join(prose(n, 5) for n in range(5_000))
-    rows = [(1, None, "a"), (2, None, "a\nb"), (None, "::", "c"), (3, "http://x/", None), (4, "http://x/", ""), *[(5, "y/1", long)] * 2]
+    rows = [
+        (1, None, "a"),
+        (2, None, "a\nb"),
+        (None, "::", "c"),
+        (3, "http://x/", None),
+        (4, "http://x/", ""),
+        *[(5, "y/1", long)] * 2,
+    ]
     pages = spark.createDataFrame([(n, url, text and text.replace("\n", "<p>")) for n, url, text in rows], PAGES)
     pages = with_clashing_columns(pages, "text", "range", "side", "address")
-    assert Counter(row[:3] for row in extract_main_text(pages).collect()) == Counter((n, url, text or "") for n, url, text in rows)
+    assert Counter(row[:3] for row in extract_main_text(pages).collect()) == Counter(
+        (n, url, text or "") for n, url, text in rows
+    )
     assert extract_main_text(pages.limit(0)).collect() == []

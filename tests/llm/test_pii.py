@@ -25,7 +25,10 @@ def plain_spans(text):
         return [int(char) for char in match if char.isdigit()]
 
     def is_card(number):
-        return 16 <= len(number) <= 19 and (sum(number[-1::-2]) + sum(2 * n - 9 * (n > 4) for n in number[-2::-2])) % 10 == 0
+        return (
+            16 <= len(number) <= 19
+            and (sum(number[-1::-2]) + sum(2 * n - 9 * (n > 4) for n in number[-2::-2])) % 10 == 0
+        )
 
     rules = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
@@ -33,17 +36,29 @@ def plain_spans(text):
         "card": (r"[0-9]([\x20-]?[0-9])+", lambda match: is_card(digits(match))),
         "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda match: 8 <= len(digits(match)) <= 15),
     }
-    return [(kind, *match.span()) for kind, (rule, passes) in rules.items() for match in re.finditer(rule, text) if passes(match[0])]
+    return [
+        (kind, *match.span())
+        for kind, (rule, passes) in rules.items()
+        for match in re.finditer(rule, text)
+        if passes(match[0])
+    ]
 
 
 @settings(deadline=None, max_examples=500)
-@given(st.lists(st.sampled_from([*"@.-+ (é_1", "a", "@b.c", "256", "007", ".1.2", "4111", "4111111111111111", "+49", "\n"]), max_size=25))
+@given(
+    st.lists(
+        st.sampled_from([*"@.-+ (é_1", "a", "@b.c", "256", "007", ".1.2", "4111", "4111111111111111", "+49", "\n"]),
+        max_size=25,
+    )
+)
 def test_the_patterns_equal_their_plain_definitions(parts):
     assert pattern_spans("".join(parts)) == plain_spans("".join(parts))
 
 
 def test_endless_words_and_numbers_take_linear_time():
-    assert default_model().find(pa.array(["a" * 300_000 + "@", "1" * 300_000 + ".1.1.1", "." * 300_000 + "1"])) == [[], [], []]
+    assert default_model().find(
+        pa.array(["a" * 300_000 + "@", "1" * 300_000 + ".1.1.1", "." * 300_000 + "1"])
+    ) == [[], [], []]
 
 
 @pytest.mark.parametrize("seed", range(5))
@@ -56,7 +71,9 @@ def test_decoding_finds_the_best_of_all_segmentations(seed):
         covered = [at for span, _, _ in chosen for at in range(*span)]
         if len(set(covered)) < len(covered):
             return -np.inf
-        path = sorted([(span[0], label) for span, label, _ in chosen] + [(at, 0) for at in range(-1, 4) if at not in covered])
+        path = sorted(
+            [(span[0], label) for span, label, _ in chosen] + [(at, 0) for at in range(-1, 4) if at not in covered]
+        )
         transitions = sum(weights.transitions[first[1], second[1]] for first, second in pairwise(path))
         return transitions + sum(weights.features[n, label - 1] for _, label, n in chosen)
 
@@ -66,7 +83,9 @@ def test_decoding_finds_the_best_of_all_segmentations(seed):
 
 def test_held_out_precision_and_recall():
     texts, truths = zip(*made_up_examples(per_source=25, seed=1), strict=True)
-    found = {(n, span.start, span.end) for n, spans in enumerate(default_model().find(pa.array(texts))) for span in spans}
+    found = {
+        (n, span.start, span.end) for n, spans in enumerate(default_model().find(pa.array(texts))) for span in spans
+    }
     true = {(n, span.start, span.end) for n, spans in enumerate(truths) for span in spans}
     assert len(found & true) >= 0.93 * max(len(found), len(true))
 
@@ -74,11 +93,15 @@ def test_held_out_precision_and_recall():
 def test_masking_handwritten_and_odd_texts(spark):
     cases = {
         "🙂 Write to jo.doe@mail.example.com or call (212) 555-0147.": "🙂 Write to <EMAIL> or call <TELEPHONE>.",
-        "Dr. Ada Quill, born on 1961-04-12, lives at 12 Maple Street now.": "Dr. <PERSON>, born on <BIRTH_DATE>, lives at <STREET> now.",
+        "Dr. Ada Quill, born on 1961-04-12, lives at 12 Maple Street now.": (
+            "Dr. <PERSON>, born on <BIRTH_DATE>, lives at <STREET> now."
+        ),
         'Set token = "0123456789abcdef0123456789abcdef" on 10.0.0.7': 'Set token = "<SECRET>" on <IP>',
         "Pay 4111 1111 1111 1111\nor DE89 3704 0044 0532 0130 00 today": "Pay <CARD>\nor <ACCOUNT> today",
     }
-    clean = ["Version 3.11 came out in 2022 and costs 19.99.", "The secret of a good password is length.", "See page 214."]
+    clean = [
+        "Version 3.11 came out in 2022 and costs 19.99.", "The secret of a good password is length.", "See page 214."
+    ]
     cases |= {text: text for text in [*clean, *(text for _, text in ODD_ROWS)]}
     documents = with_clashing_columns(spark.createDataFrame([*enumerate(cases), *ODD_ROWS], DOCUMENTS), "spans")
     rows = documents.select("text", default_model().mask()).collect()
@@ -87,7 +110,9 @@ def test_masking_handwritten_and_odd_texts(spark):
 
 
 def test_learning_a_kind_of_ones_own(spark):
-    rows = [(f"ward {n} bed MRN-{n:05d} ok", [("record", 13, 22)]) for n in range(100, 140)] + [(None, None), ("room 7", None)]
+    rows = [(f"ward {n} bed MRN-{n:05d} ok", [("record", 13, 22)]) for n in range(100, 140)] + [
+        (None, None), ("room 7", None)
+    ]
     examples = spark.createDataFrame(rows, "text string, spans array<struct<kind: string, start: long, end: long>>")
     model = fit_personal_data_model(examples, ["record"], max_examples=30)
     assert model.find(pa.array(["see MRN-77001 in ward 5"])) == [[("record", 4, 13)]]
@@ -99,7 +124,11 @@ def test_the_sample_documents(spark, data_dir):
     for row in rows:
         base, spans = plain_spans(row.text), row.spans.split(",") if row.spans else []
         assert spans[: len(base)] == [":".join(map(str, span)) for span in base]
-        assert [row[f"n_{kind}"] for kind in PATTERN_KINDS] == [sum(span[0] == kind for span in base) for kind in PATTERN_KINDS]
+        assert [row[f"n_{kind}"] for kind in PATTERN_KINDS] == [
+            sum(span[0] == kind for span in base) for kind in PATTERN_KINDS
+        ]
         mistyped_cards = len(re.findall(r"\b4[0-9]{15}\b", row.text)) - row.n_card
         secrets = len(re.findall('token = "|password=|AKIA', row.text))
-        assert [span.partition(":")[0] for span in spans[len(base) :]] == ["account"] * mistyped_cards + ["secret"] * secrets
+        assert [
+            span.partition(":")[0] for span in spans[len(base) :]
+        ] == ["account"] * mistyped_cards + ["secret"] * secrets

@@ -6,7 +6,9 @@ from tests.llm.corpus import DOCUMENTS, ODD_ROWS, prose, with_clashing_columns
 
 
 def write_corpus(spark, folder, rows, labels):
-    documents = spark.createDataFrame(rows, DOCUMENTS).selectExpr("*", "'en' AS lang", "bigint(length(text)) AS n_chars")
+    documents = spark.createDataFrame(rows, DOCUMENTS).selectExpr(
+        "*", "'en' AS lang", "bigint(length(text)) AS n_chars"
+    )
     with_clashing_columns(documents, "removed", "others", "score", "ids").write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
     return str(folder)
@@ -16,7 +18,9 @@ def test_each_stage_makes_its_own_change(spark, tmp_path):
     clean = {n: prose(n, 80) for n in range(100, 130)}
     junk = {n: prose(n, 80).upper().replace(" ", "!! ") for n in range(200, 215)}
     # The address is made up for the test.
-    planted = {300: f"{clean[100]} more", 301: f"{prose(301, 90)}\n{clean[101]}", 302: f"{prose(302, 40)} jo@mail.example.com"}
+    planted = {
+        300: f"{clean[100]} more", 301: f"{prose(301, 90)}\n{clean[101]}", 302: f"{prose(302, 40)} jo@mail.example.com"
+    }
     labels = [(n, int(n in clean)) for n in clean | junk]
     source = write_corpus(spark, tmp_path, [*(clean | junk | planted).items(), *ODD_ROWS], labels)
 
@@ -31,7 +35,10 @@ def test_each_stage_makes_its_own_change(spark, tmp_path):
     assert texts[1] == clean | {301: planted[301], 302: planted[302]}
     assert texts[2] == texts[1] | {301: prose(301, 90)}
     assert texts[3] == texts[2] | {302: f"{prose(302, 40)} <EMAIL>"}
-    assert corpus_pipeline.pack_sequences(spark, docs, source).where("start = 0").count() == len(texts[3]) + len(set(ODD_ROWS))
+    assert (
+        corpus_pipeline.pack_sequences(spark, docs, source).where("start = 0").count()
+        == len(texts[3]) + len(set(ODD_ROWS))
+    )
 
 
 def test_an_empty_corpus(spark, tmp_path):

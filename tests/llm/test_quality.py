@@ -20,7 +20,9 @@ def test_held_out_accuracy(spark, data_dir):
     assert all(row.held_out == (crc32(str(row.doc_id).encode()) % 3 == 1) for row in rows)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in rows)
     for label, least in ((0, 0.9), (1, 0.99)):
-        assert np.mean([row.predicted == label for row in rows if row.held_out and labels.get(row.doc_id) == label]) >= least
+        assert np.mean(
+            [row.predicted == label for row in rows if row.held_out and labels.get(row.doc_id) == label]
+        ) >= least
 
 
 def test_held_out_labels_are_not_learned(spark):
@@ -48,14 +50,18 @@ def test_the_solver_reaches_the_minimum_of_the_hinge_objective():
 
 
 def test_odd_rows_and_labels(spark):
-    documents = with_clashing_columns(spark.createDataFrame(TEXTS + ODD_ROWS, DOCUMENTS), "quality", "features", "score")
+    documents = with_clashing_columns(
+        spark.createDataFrame(TEXTS + ODD_ROWS, DOCUMENTS), "quality", "features", "score"
+    )
     labels = [(n, n % 2) for n, _ in TEXTS] + [(1, 1), (4, 1), (4, 1), (5, 0), (5, 1), (None, 0), (2, None), (3, 7)]
     model = fit_quality_model(documents, spark.createDataFrame(labels, LABELS), max_examples=50, max_indicators=4000)
     scores = dict(documents.select("text", model.score()).collect())
     assert all(0 <= score <= 1 for score in scores.values())
     assert scores[None] == scores[""]
     assert all((scores[text] >= 0.5) == n % 2 for n, text in TEXTS)
-    assert keep_good_documents(documents, model).collect() == [row for row in documents.collect() if scores[row.text] >= 0.5]
+    assert keep_good_documents(documents, model).collect() == [
+        row for row in documents.collect() if scores[row.text] >= 0.5
+    ]
 
 
 def test_one_class_and_empty_tables(spark):

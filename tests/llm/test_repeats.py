@@ -48,7 +48,9 @@ def test_passages_inside_lines_go_and_clean_texts_stay(spark, margin):
 
 def test_another_rank_and_its_ties(spark):
     line = prose(0, 9)
-    documents = spark.createDataFrame([(1, line, 5), (2, line, 3), (3, line, 3), (4, line, None)], f"{DOCUMENTS}, trust int")
+    documents = spark.createDataFrame(
+        [(1, line, 5), (2, line, 3), (3, line, 3), (4, line, None)], f"{DOCUMENTS}, trust int"
+    )
     assert [row.trust for row in remove_repeats(documents, rank_by="trust").collect() if row.text] == [3]
 
 
@@ -57,5 +59,7 @@ def test_odd_rows_and_an_empty_table(spark):
     documents = with_clashing_columns(spark.createDataFrame(rows, DOCUMENTS), "rank", "row", "removed", "cut", "a.b")
     result = remove_repeats(documents)
     assert result.columns == ["doc_id", "text", "rank", "row", "cut", "a.b", "removed"]
-    assert Counter(row[:3] for row in result.collect()) == Counter((n, "" if n is None else text, "extra") for n, text in rows)
+    assert Counter(row[:3] for row in result.collect()) == Counter(
+        (n, "" if n is None else text, "extra") for n, text in rows
+    )
     assert remove_repeats(documents.limit(0)).collect() == []

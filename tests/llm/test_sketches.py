@@ -17,7 +17,9 @@ def sketched(spark, first, second, scale):
 
 def test_at_scale_one_the_estimates_are_exact(spark):
     pair = sketched(spark, "a b c d e f g a b c d e", " B c\td e\nf g z ", 1)
-    measures = F.size("first"), resemblance("first", "second"), containment("second", "first"), F.size(merge("first", "second"))
+    measures = F.size("first"), resemblance("first", "second"), containment("second", "first"), F.size(
+        merge("first", "second")
+    )
     assert pair.select(*measures).first() == (7, 2 / 8, 2 / 3, 8)
 
 
@@ -29,14 +31,23 @@ def test_a_short_text_is_found_inside_a_long_one(spark):
 
 def test_every_hash_below_the_threshold_is_kept(spark):
     hashes = [xxh64_intdigest(word.encode(), 42).to_bytes(8, "little") for word in words(3, 40_000)]
-    shingles = (reduce(lambda seed, word: xxh64_intdigest(word, seed), hashes[n : n + 5], 42) >> 1 for n in range(39_996))
-    assert sketched(spark, prose(3, 40_000), None, 8).first() == (sorted(value for value in shingles if value < 2**60), [])
+    shingles = (
+        reduce(lambda seed, word: xxh64_intdigest(word, seed), hashes[n : n + 5], 42) >> 1 for n in range(39_996)
+    )
+    assert sketched(spark, prose(3, 40_000), None, 8).first() == (
+        sorted(value for value in shingles if value < 2**60), []
+    )
 
 
 def test_odd_rows(spark):
     documents = with_clashing_columns(spark.createDataFrame(ODD_ROWS, DOCUMENTS), "x", "sketch")
-    result = documents.select("text", scaled_sketch("text", 1).alias("all"), scaled_sketch("text").alias("sketch")).select(
-        "*", coarsen("all", 8).alias("coarse"), resemblance("sketch", "sketch").alias("alike"), sketch_text("sketch").alias("hex")
+    result = documents.select(
+        "text", scaled_sketch("text", 1).alias("all"), scaled_sketch("text").alias("sketch")
+    ).select(
+        "*",
+        coarsen("all", 8).alias("coarse"),
+        resemblance("sketch", "sketch").alias("alike"),
+        sketch_text("sketch").alias("hex"),
     )
     for row in result.collect():
         count = len((row.text or "").encode().split())
@@ -47,6 +58,8 @@ def test_odd_rows(spark):
 
 
 def test_merging_groups_and_an_empty_table(spark):
-    sketches = spark.createDataFrame([("a", [1, 2]), ("a", [2, 3]), (None, [1]), ("b", None)], "source string, sketch array<long>")
+    sketches = spark.createDataFrame(
+        [("a", [1, 2]), ("a", [2, 3]), (None, [1]), ("b", None)], "source string, sketch array<long>"
+    )
     assert sorted(merge_by(sketches, "source").collect(), key=str) == [("a", 1), ("a", 2), ("a", 3), (None, 1)]
     assert spark.createDataFrame([], DOCUMENTS).select(scaled_sketch("text")).collect() == []

@@ -10,7 +10,9 @@ from tests.llm.corpus import with_clashing_columns
 
 SEPARATOR = 0x0101
 # Per file, the lengths of its terminated documents and of what follows them.
-FILES = {"a b.bin": ([3, 0, 0, 40, 7, 1], 0), "b.bin": ([0, 6], 25), "c.bin": ([], 9), "d.bin": ([], 0), "e.bin": ([0], 0)}
+FILES = {
+    "a b.bin": ([3, 0, 0, 40, 7, 1], 0), "b.bin": ([0, 6], 25), "c.bin": ([], 9), "d.bin": ([], 0), "e.bin": ([0], 0)
+}
 
 
 @pytest.mark.parametrize(("dtype", "block_tokens"), [("<u2", 1), ("<u2", 4), (">u4", 7), ("<u4", 1000)])
