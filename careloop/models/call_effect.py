@@ -16,14 +16,13 @@ from careloop.config import FEED_END, GRACE_DAYS, PROGRAM, RETURN_WINDOW, Progra
 from careloop.functions.dates import day_number, moment, parse_date_text
 from careloop.functions.rules import is_attended, is_live, is_open
 from careloop.models.logistic import LogisticModel
+from careloop.operators.events import join_by_patient
 from careloop.operators.keyed import salted_join
 from careloop.plans.patients.register import attribute_columns
 from careloop.sources.scratch import materialize
 from careloop.sources.tracker import Source, Tracker
 
 _EFFECT_DAYS = RETURN_WINDOW.days
-# Absences are followed for this long, unless a call comes first.
-_CALLING_DAYS = 45
 
 _GROUPS = ["sex", "age", "history"]
 _TRAITS = [
@@ -37,7 +36,7 @@ _FEATURES = [
     "called",
     *_TRAITS,
     *(f"called AND {trait}" for trait in _TRAITS),
-    *(f"day > {day}" for day in (1, 2, 3, 7, 14, 21, 28, 42)),
+    *(f"day > {day}" for day in (1, 2, 3, 7, 14, 21, 28, 42, 60, 90, 180)),
     "unit_call_rate",
 ]
 
@@ -47,13 +46,14 @@ def estimate_call_effect(
 ) -> DataFrame:
     """Estimate how much the first call of an absence raises the chance of returning within 15 days.
 
+    An absence is followed until the patient is called, however late, or returns, or the data end.
     Returns one row for all called patients and one per sex, age band and history of missed visits.
     ``chance_if_called`` and ``chance_if_not`` are modelled for the same patients from the day of their
     call; ``effect`` is the difference. ``std_error`` is approximate and counts only sampling noise.
     """
     absences = _with_unit_call_rate(materialize(_absences(Tracker(spark, source, program), as_of)))
     profile = [*_GROUPS, "unit_call_rate"]
-    last_day = f"least(returned_on, observed_until, coalesce(called_on + {_EFFECT_DAYS}, {_CALLING_DAYS}))"
+    last_day = f"least(returned_on, observed_until, called_on + {_EFFECT_DAYS})"
     # There are only so many different courses, so everything from here on is small.
     courses = materialize(
         absences.withColumn("last_day", F.expr(last_day))
@@ -140,9 +140,9 @@ def _absences(tracker: Tracker, as_of: datetime) -> DataFrame:
     people = attribute_columns(tracker, sex=program.sex_attribute, born=program.birth_date_attribute)
     years = (F.col("day") - day_number(parse_date_text("born"))) / 365.25
     age = F.when(years.isNull(), "unknown").when(years < 45, "under 45").when(years < 65, "45 to 64")
+    enrolled = join_by_patient(tracker.enrollments.where("patient_id IS NOT NULL"), people, "left")
     return (
-        absences.join(tracker.enrollments.where("patient_id IS NOT NULL"), "enrollment_id")
-        .join(people, "patient_id", "left")
+        absences.join(enrolled, "enrollment_id")
         .select(
             "enrollment_id",
             F.expr("struct(org_unit_id) AS unit"),
@@ -150,7 +150,7 @@ def _absences(tracker: Tracker, as_of: datetime) -> DataFrame:
             age.otherwise("65 and over").alias("age"),
             F.expr("elt(least(number, 3), 'never missed', 'missed once', 'missed more often') AS history"),
             "returned_on",
-            F.expr(f"IF(called_on < least(returned_on, {_CALLING_DAYS}), called_on, NULL) AS called_on"),
+            F.expr("IF(returned_on <= called_on, NULL, called_on) AS called_on"),
             (end - F.col("day") - 1).alias("observed_until"),
         )
         .where("observed_until > 0")
@@ -159,7 +159,7 @@ def _absences(tracker: Tracker, as_of: datetime) -> DataFrame:
 
 def _with_unit_call_rate(absences: DataFrame) -> DataFrame:
     """Add how readily the facility calls: the logarithm of its calls per uncalled day, in coarse steps."""
-    waiting_days = f"sum(least(called_on, returned_on, observed_until, {_CALLING_DAYS}))"
+    waiting_days = "sum(least(called_on, returned_on, observed_until))"
     rate = f"(count(called_on) + 1) / ({waiting_days} + 20)"
     rates = absences.groupBy("unit").agg(F.expr(f"round(2 * ln({rate})) AS unit_call_rate"))
     return salted_join(absences, rates, ["unit"], "inner", by="enrollment_id")

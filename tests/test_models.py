@@ -147,3 +147,15 @@ def test_a_known_call_effect_is_recovered_although_the_least_likely_to_return_ar
     overall = estimate_call_effect(spark, tracker).where("dimension = 'all'").first()
     assert 0 < overall.std_error < 0.02
     assert overall.effect == pytest.approx(np.mean(true_effects), abs=0.04)
+
+
+def test_a_first_call_counts_however_late_it_comes(spark, source):
+    rows = []
+    for n, called in enumerate(["03-02", "04-15", "04-30", "11-01", None], 1):
+        rows += [
+            booking(10 * n, "03-01", enrollment=n),
+            call(10 * n + 1, called, enrollment=n),
+            visit(10 * n + 2, "11-05", enrollment=n),
+        ]
+    result = estimate_call_effect(spark, source(event_changes=[change(row["seq"], row) for row in rows]))
+    assert result.where("dimension = 'all'").first().n_called == 4
