@@ -20,6 +20,7 @@ _READERS = {
     int | None: {"type": int},
     datetime: {"type": datetime.fromisoformat},
     Sequence[str]: {"nargs": "+"},
+    Sequence[datetime]: {"nargs": "*", "type": datetime.fromisoformat},
     Source: {"nargs": "+"},
 }
 _HELP = {
@@ -70,12 +71,13 @@ def _parameters(job: Callable) -> list[inspect.Parameter]:
 
 
 def _add_option(command: ArgumentParser, name: str, kind: type, default: object) -> None:
-    required = default is inspect.Parameter.empty
+    # The default dates are those of the sample data, and a scheduled run must never fall back on them.
+    required = default is inspect.Parameter.empty or kind in (datetime, Sequence[datetime])
     command.add_argument(
         f"--{name.replace('_', '-')}",
         required=required,
         default=None if required else default,
-        help=_HELP.get(name, f"default: {default}"),
+        help=_HELP.get(name, None if required else f"default: {default}"),
         **_READERS.get(kind, {}),
     )
 

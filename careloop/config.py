@@ -62,8 +62,10 @@ RETURN_WINDOW = timedelta(days=15)
 # A visit within this many days of its due day is on time.
 GRACE_DAYS = 3
 
-# Default dates: when the change feed begins, when the events snapshot was taken and when the feed
-# ends. Every job that needs one takes it as an argument.
+# The dates of the sample data: of its first events, its feed, its snapshot and its sweeps. Every job
+# that needs one takes it as an argument, and the command line requires it.
+PROGRAM_START = datetime(2023, 6, 1)
 FEED_START = datetime(2024, 1, 1)
 SNAPSHOT_AT = datetime(2024, 12, 10)
 FEED_END = datetime(2025, 2, 1)
+SWEEP_TIMES = (datetime(2024, 12, 20), datetime(2025, 1, 6), datetime(2025, 1, 24))

@@ -24,6 +24,12 @@ def test_a_job_takes_locations_dates_and_uids(spark, source, output):
     assert swept == {1: (OVERDUE_PENDING_CALL, at("2025-03-02"))}
 
 
+def test_dates_have_no_default(capsys):
+    with pytest.raises(SystemExit, match="2"):
+        build_parser().parse_args(["sweep_overdue", "--source", "tracker"])
+    assert "required: --as-of" in capsys.readouterr().err
+
+
 def test_a_report_is_shown_or_saved(spark, source, output, capsys):
     tracker = source(tracker_events=[booking(1, "03-01"), booking(2, "03-01", status="SKIPPED", deleted=True)])
     main(["select_events", "--source", tracker])
