@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careloop.operators.keyed import salted_join
-from careloop.sources.scratch import materialize
+from careloop.sources.scratch import Passes
 
 
 def ancestors(parents: DataFrame) -> DataFrame:
@@ -12,9 +12,9 @@ def ancestors(parents: DataFrame) -> DataFrame:
 
     A null or unknown parent ends a path, and so does a cycle. Each pass doubles the distance covered.
     """
-    known = parents.selectExpr("node AS ancestor")
+    passes, known = Passes(), parents.selectExpr("node AS ancestor")
     direct = parents.where("node <> parent").selectExpr("node", "parent AS ancestor", "1L AS distance")
-    pairs, reach = materialize(direct.join(known, "ancestor", "left_semi")), 1
+    pairs, reach = passes.materialize(direct.join(known, "ancestor", "left_semi")), 1
     while not (farthest := pairs.where(F.col("distance") == reach)).isEmpty():
         beyond = (
             farthest.selectExpr("node", "ancestor AS via")
@@ -23,7 +23,7 @@ def ancestors(parents: DataFrame) -> DataFrame:
             .selectExpr("node", "ancestor", f"distance + {reach} AS distance")
         )
         nearest = pairs.unionByName(beyond).groupBy("node", "ancestor").agg(F.min("distance").alias("distance"))
-        pairs, reach = materialize(nearest), 2 * reach
+        pairs, reach = passes.materialize(nearest), 2 * reach
     return pairs.select("node", "ancestor")
 
 
@@ -34,10 +34,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Neither step adds links
     or gathers a node's neighbours in one place.
     """
+    passes = Passes()
     downward = links.where("node <> other").selectExpr("greatest(node, other) AS high", "least(node, other) AS low")
-    edges = materialize(downward.distinct())
+    edges = passes.materialize(downward.distinct())
     while not _forms_stars(edges):
-        edges = materialize(_small_star(_large_star(edges), like=edges))
+        edges = passes.materialize(_small_star(_large_star(edges), like=edges))
     return edges.selectExpr("high AS node", "low AS component")
 
 

@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import time
+from collections.abc import Sequence
+from contextlib import closing
+from datetime import timedelta
 from functools import cached_property
+from pathlib import Path
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter, SparkSession
 
 
@@ -66,13 +72,28 @@ class Location:
         finally:
             stream.close()
 
+    def age(self) -> timedelta:
+        """How long ago this file was last written."""
+        return timedelta(
+            seconds=time.time() - self._file_system.getFileStatus(self._hadoop_path).getModificationTime() / 1000
+        )
+
     def write_text(self, text: str) -> None:
-        """Write a new file; an existing one is never overwritten."""
-        stream = self._file_system.create(self._hadoop_path, False)
+        """Create a file. Of several writers exactly one succeeds, and the others get ``FileExistsError``."""
+        scheme, _, local_path = self.uri.partition(":")
+        if scheme == "file":
+            # Hadoop's local file system looks and creates in two steps.
+            Path(local_path).parent.mkdir(parents=True, exist_ok=True)
+            with open(local_path, "x", encoding="utf-8") as file:
+                file.write(text)
+            return
         try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+            with closing(self._file_system.create(self._hadoop_path, False)) as stream:
+                stream.write(text.encode())
+        except Py4JJavaError as error:
+            if self.exists():
+                raise FileExistsError(self.path) from error
+            raise
 
     def move_to(self, target: Location) -> None:
         """Rename; an existing target is never overwritten."""
@@ -95,12 +116,14 @@ class OwnFolder(Location):
         self._file_system.delete(self._hadoop_path, True)
 
 
-def refresh_folder(writer: DataFrameWriter, output: Location, name: str, by_partition: bool = False) -> str:
+def refresh_folder(
+    writer: DataFrameWriter, output: Location, name: str, by_partition: bool = False, outdated: Sequence[str] = ()
+) -> str:
     """Write to ``output/name`` for readers outside this library, and return that path.
 
     The files are written aside and moved in once complete. They take the place of the folder's
-    whole content or, with ``by_partition``, of only the partitions written. What they displace is
-    kept under ``output/_superseded``.
+    whole content or, with ``by_partition``, of only the partitions written and those named as
+    ``outdated``. What they displace is kept under ``output/_superseded``.
     """
     target = output / name
     staging = OwnFolder(output, "_staging")
@@ -109,6 +132,8 @@ def refresh_folder(writer: DataFrameWriter, output: Location, name: str, by_part
     try:
         writer.save(written.path)
         if by_partition and target.exists():
+            for partition in outdated:
+                (target / partition).move_to(superseded / partition)
             for partition in written.names():
                 _move_in(written / partition, target / partition, superseded / partition)
         else:

@@ -27,7 +27,7 @@ def use_on_single_machine(folder: str) -> None:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without, and then uses its warehouse."""
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may use its warehouse instead."""
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
@@ -48,10 +48,22 @@ def output_location(spark: SparkSession, output: str | None) -> Location:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and read them back from scratch space."""
-    spark = rows.sparkSession
-    path = new_location(spark).path
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, new_location(rows.sparkSession))
+
+
+class Passes:
+    """Scratch space for a loop in which each pass needs only the table of the pass before."""
+
+    def __init__(self):
+        self._folder: OwnFolder | None = None
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Compute the rows once, and free the previous pass's table."""
+        previous, self._folder = self._folder, OwnFolder(_scope.get() or _run_folder(rows.sparkSession), "pass")
+        written = _written(rows, self._folder / "rows")
+        if previous:
+            previous.remove()
+        return written
 
 
 @contextmanager
@@ -66,6 +78,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+def _written(rows: DataFrame, location: Location) -> DataFrame:
+    rows.write.parquet(location.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location.path)
+
+
 def _run_folder(spark: SparkSession) -> Location:
     root = shared_root(spark)
     if root not in _run_folders:

@@ -1,7 +1,7 @@
 """Publishing a job's output tables together, or not at all.
 
 Parquet has no transactions. So each write goes to a new folder (a *part*), and a run ends by
-renaming one small *release* file into place, which lists the parts of every table::
+creating one small *release* file, which lists the parts of every table::
 
     <output>/_releases/0000000007.json
     <output>/tracker_events/0000000007-1f0c9a2e/part-*.parquet
@@ -12,20 +12,31 @@ and write the same location, and nothing that was published is overwritten or re
 
 import json
 import logging
-from collections.abc import Sequence
+import time
+from collections.abc import Callable, Sequence
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field
+from datetime import timedelta
+from typing import TypeVar
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from careloop.sources.files import Location
+from careloop.sources.lookup import PAGE_ROWS, covering
 from careloop.sources.schemas import LAYOUTS
 from careloop.sources.scratch import output_location
 
 log = logging.getLogger(__name__)
 
+Result = TypeVar("Result")
+
 _MAX_PARTS = 8
+_MAX_ATTEMPTS = 100
+# A release file that is still incomplete after this long was left by a run that died.
+_ABANDONED_AFTER = timedelta(minutes=1)
 _WITHDRAWN = "_withdrawn"
 
 
@@ -37,6 +48,7 @@ class _Table:
     parts: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
     file_format: str = "parquet"
+    order: list[str] = field(default_factory=list)
 
 
 class Store:
@@ -50,8 +62,12 @@ class Store:
         self.spark = spark
         self.location = output_location(spark, location)
         self._releases = self.location / "_releases"
-        newest = self._releases.last_name()
-        release = json.loads((self._releases / newest).read_text()) if newest else {}
+        self.reopen()
+
+    def reopen(self) -> None:
+        """Go on from the newest complete release, giving up unpublished writes."""
+        newest = int((self._releases.last_name() or "0").removesuffix(".json"))
+        release = next(filter(None, map(self._read_release, range(newest, 0, -1))), {})
         self.release: int = release.get("release", 0)
         self.facts: dict = release.get("facts", {})
         self._tables = {name: _Table(**entry) for name, entry in release.get("tables", {}).items()}
@@ -63,12 +79,14 @@ class Store:
         """The current rows of a table."""
         return _without_withdrawn(self._merged(name, self._tables[name].parts))
 
-    def read_from(self, name: str, rows: DataFrame, number: str) -> DataFrame:
-        """The table from the lowest ``number`` among the given rows onward.
+    def read_from(self, name: str, rows: DataFrame, key: str, onward: str | None = None) -> DataFrame:
+        """At least the rows whose ``key`` is among the given rows'. Of a table in that order, little else is read.
 
-        Ids and log positions mostly rise with time, so Parquet statistics rule out old data unread.
+        With ``onward``, each key is needed only from its lowest value of that column.
         """
-        return self.read(name).where(F.col(number) >= rows.agg(F.min(number)).first()[0])
+        table, wanted = self._tables[name], covering(rows, key, onward)
+        of_keys = wanted if key in table.key and not onward else "true"
+        return _without_withdrawn(self._merged(name, table.parts, of_keys)).where(wanted)
 
     def unseen(self, name: str, rows: DataFrame, number: str) -> DataFrame:
         """The rows whose ``number`` is not in the table yet. Rows with the same number are copies and come once."""
@@ -81,7 +99,8 @@ class Store:
         """The rows whose ``number`` is higher than the one stored for their key, if there is any."""
         if name not in self:
             return rows
-        stored = self.read_from(name, rows, number).selectExpr(f"{key} AS _key", f"{number} AS _number")
+        later = self._scan(name, self._tables[name].parts).where(F.col(number) >= rows.agg(F.min(number)).first()[0])
+        stored = later.selectExpr(f"{key} AS _key", f"{number} AS _number")
         return rows.join(stored, F.expr(f"{key} = _key AND {number} <= _number"), "left_anti")
 
     def folders(self, name: str) -> list[str]:
@@ -97,14 +116,16 @@ class Store:
             if part not in table.parts
         ]
 
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Make the rows the table's whole content, and return them as written."""
-        self._tables[name] = _Table()
+    def replace(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), order: Sequence[str] = ()
+    ) -> DataFrame:
+        """Make the rows the table's whole content, and return them as written. Files are sorted by ``order``."""
+        self._tables[name] = _Table(order=list(order))
         return self._add_part(name, rows, partition_by)
 
-    def append(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
+    def append(self, name: str, rows: DataFrame, file_format: str = "parquet", order: Sequence[str] = ()) -> DataFrame:
         """Add the rows to the table, and return them as written."""
-        self._tables.setdefault(name, _Table(file_format=file_format))
+        self._tables.setdefault(name, _Table(file_format=file_format)).order = list(order)
         self._compact(name)
         return self._add_part(name, rows)
 
@@ -113,29 +134,57 @@ class Store:
 
         Rows for which ``withdraw`` is true remove their key from the table instead.
         """
-        self._tables.setdefault(name, _Table()).key = list(key)
+        table = self._tables.setdefault(name, _Table())
+        table.key = table.order = list(key)
         self._compact(name)
         withdrawn = F.lit(False) if withdraw is None else withdraw
-        return _without_withdrawn(self._add_part(name, rows.withColumn(_WITHDRAWN, withdrawn)))
+        rows = rows.withColumn(_WITHDRAWN, withdrawn)
+        return _without_withdrawn(
+            self._add_part(name, rows if table.parts else rows.where(f"{_WITHDRAWN} IS NOT TRUE"))
+        )
 
     def publish(self, **facts) -> None:
         """Make all writes visible at once. Fails if another run has published here in the meantime."""
         self.facts |= facts
         number = self.release + 1
+        while self._is_abandoned(number):
+            number += 1
         tables = {name: asdict(table) for name, table in self._tables.items()}
-        draft = self.location / f"_draft-{uuid4().hex}"
-        draft.write_text(json.dumps({"release": number, "facts": self.facts, "tables": tables}))
-        draft.move_to(self._releases / f"{number:010d}.json")
+        self._release_file(number).write_text(json.dumps({"release": number, "facts": self.facts, "tables": tables}))
         self.release = number
         log.info("published release %d at %s: %s", number, self.location.path, json.dumps(facts))
 
+    def on_newest(self, write_and_publish: Callable[[], Result]) -> Result:
+        """Do some work on the newest release, and do it again whenever another run publishes first."""
+        for _ in range(_MAX_ATTEMPTS - 1):
+            self.reopen()
+            with suppress(FileExistsError):
+                return write_and_publish()
+            log.info("another run has published at %s; starting over", self.location.path)
+            time.sleep(1)
+        self.reopen()
+        return write_and_publish()
+
+    def _release_file(self, number: int) -> Location:
+        return self._releases / f"{number:010d}.json"
+
+    def _read_release(self, number: int) -> dict | None:
+        with suppress(json.JSONDecodeError):
+            return json.loads(self._release_file(number).read_text())
+
+    def _is_abandoned(self, number: int) -> bool:
+        file = self._release_file(number)
+        return file.exists() and file.age() > _ABANDONED_AFTER and not self._read_release(number)
+
     def _path(self, name: str, part: str) -> str:
         return (self.location / name / part).path
 
     def _add_part(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         table, part = self._tables[name], f"{self.release + 1:010d}-{uuid4().hex[:8]}"
+        options = {"parquet.page.row.count.limit": PAGE_ROWS} if table.order else {}
+        rows = rows.sortWithinPartitions(*table.order) if table.order else rows
         stored = LAYOUTS[name].to_stored(rows) if name in LAYOUTS else rows
-        stored.write.save(self._path(name, part), table.file_format, partitionBy=list(partition_by) or None)
+        stored.write.save(self._path(name, part), table.file_format, partitionBy=list(partition_by) or None, **options)
         table.schema = stored.schema.jsonValue()
         table.parts.append(part)
         return self._scan(name, [part])
@@ -146,7 +195,7 @@ class Store:
         rows = self.spark.read.load(paths, table.file_format, StructType.fromJson(table.schema))
         return LAYOUTS[name].from_stored(rows) if name in LAYOUTS else rows
 
-    def _merged(self, name: str, parts: list[str]) -> DataFrame:
+    def _merged(self, name: str, parts: list[str], of_keys: Column | str = "true") -> DataFrame:
         """The parts as one table. Each is only filtered, so a reader's filters and columns reach every scan."""
         key = self._tables[name].key
         if not key:
@@ -154,7 +203,8 @@ class Store:
         same_key = F.expr(" AND ".join(f"{column} <=> _newer_{column}" for column in key))
         merged = self._scan(name, parts[-1:])
         for n, part in enumerate(parts[:-1], 1):
-            newer = self._scan(name, parts[n:]).selectExpr(*(f"{column} AS _newer_{column}" for column in key))
+            newer = self._scan(name, parts[n:]).where(of_keys)
+            newer = newer.selectExpr(*(f"{column} AS _newer_{column}" for column in key))
             merged = merged.unionByName(self._scan(name, [part]).join(newer, same_key, "left_anti"))
         return merged
 
@@ -174,7 +224,7 @@ class Store:
         if first == 0 and _WITHDRAWN in merged.columns:
             merged = merged.where(f"{_WITHDRAWN} IS NOT TRUE")
         del table.parts[first:]
-        self._add_part(name, merged)
+        self._add_part(name, merged.repartitionByRange(*table.order) if table.order else merged)
 
 
 def _without_withdrawn(rows: DataFrame) -> DataFrame:

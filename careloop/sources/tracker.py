@@ -53,11 +53,23 @@ class Tracker:
         return F.broadcast(rows) if size <= _MAX_CODE_LIST_BYTES else rows
 
     def reload(self) -> None:
-        """Pick up the patients and enrollments that have been added since, as a long-running stream must."""
+        """Pick up the patients, enrollments and attributes as they are now, as a long-running stream must."""
         self._stores = [Store(self.spark, store.location.path) for store in self._stores]
-        for cached in ("patients", "enrollments"):
+        for cached in ("patients", "enrollments", "attribute_values", "status_rows", "working_list"):
             vars(self).pop(cached, None)
 
+    def revise(self, store: Store, name: str, whole: DataFrame, changed: DataFrame) -> DataFrame:
+        """Write a new state of one of the tables, and return it.
+
+        A job that runs on its own output writes only the ``changed`` rows, any other the ``whole`` table.
+        """
+        own = self._stores[0]
+        in_place = name in own and (own.location.uri, own.release) == (store.location.uri, store.release)
+        if not in_place or store.read(name).columns != whole.columns:
+            return store.replace(name, whole)
+        store.upsert(name, changed.select(whole.columns), LAYOUTS[name].key)
+        return store.read(name)
+
     def files(self, name: str) -> Location:
         """The Parquet file or folder of a table that is delivered from outside."""
         for store in self._stores:

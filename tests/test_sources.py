@@ -1,5 +1,7 @@
 """Reading tracker tables, publishing outputs, and scratch space."""
 
+import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,7 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from careloop import Program, Store, Tracker
-from careloop.sources.scratch import materialize, scratch_scope, shared_root
+from careloop.sources.scratch import Passes, materialize, scratch_scope, shared_root
 from tests.tables import VISIT, lookup, published, visit
 
 
@@ -40,6 +42,35 @@ def test_the_second_of_two_concurrent_runs_cannot_publish(spark, output):
     assert Store(spark, output).facts == {"run": 1}
 
 
+def test_exactly_one_of_many_simultaneous_runs_publishes(spark, output):
+    stores = [Store(spark, output) for _ in range(16)]
+    with ThreadPoolExecutor(16) as threads:
+        runs = [threads.submit(store.publish, run=n) for n, store in enumerate(stores)]
+    assert [{"run": n} for n, run in enumerate(runs) if not run.exception()] == [Store(spark, output).facts]
+
+
+def test_a_half_written_release_is_not_read_and_is_passed_over_once_it_is_old(spark, output):
+    Store(spark, output).publish(run=1)
+    # This is what a run leaves that dies while it publishes.
+    torn = Path(output, "_releases", "0000000002.json")
+    torn.write_text('{"release": 2, "fac')
+    with pytest.raises(FileExistsError):
+        Store(spark, output).publish(again=True)
+    os.utime(torn, (1, 1))
+    Store(spark, output).publish(again=True)
+    assert (Store(spark, output).release, Store(spark, output).facts) == (3, {"run": 1, "again": True})
+
+
+@pytest.mark.parametrize("wanted", [range(0), range(5, 9000, 1000), range(0, 9000, 7)])
+def test_a_lookup_finds_the_current_rows_of_few_or_many_keys(spark, output, wanted):
+    store = Store(spark, output)
+    store.upsert("t", spark.range(9000).selectExpr("id", "'old' AS value"), ["id"])
+    store.upsert("t", spark.range(0, 9000, 5).selectExpr("id", "'new' AS value"), ["id"])
+    found = lookup(store.read_from("t", spark.range(wanted.start, wanted.stop, wanted.step), "id"), "id", "value")
+    assert {n: found[n] for n in wanted} == {n: "old" if n % 5 else "new" for n in wanted}
+    assert len(wanted) > 256 or len(found) == len(wanted)
+
+
 @pytest.mark.parametrize("base_rows", [5, 200_000])
 def test_upserts_and_withdrawals_survive_compaction(spark, output, base_rows):
     store = Store(spark, output)
@@ -97,7 +128,16 @@ def test_scratch_tables_lie_in_the_checkpoint_folder_until_their_scope_ends(spar
     assert not file.exists()
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_a_loop_keeps_only_its_last_table(spark):
+    passes = Passes()
+    first = passes.materialize(spark.range(3))
+    file = Path(first.inputFiles()[0].removeprefix("file://"))
+    assert passes.materialize(first.where("id > 0")).count() == 2
+    assert not file.exists()
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_a_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(SimpleNamespace(conf={}, sparkContext=context))
