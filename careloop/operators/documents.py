@@ -4,11 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careloop.functions import ColumnOrName
-from careloop.functions.dates import parse_date_text, to_date_text
+from careloop.functions.dates import parse_date_text, to_date_text, to_micros
 from careloop.functions.json_text import parse_entries, parse_object
 from careloop.functions.payload import payload_from_list
 from careloop.operators.keyed import latest_per_key, salted_join
+from careloop.operators.ordered import BEFORE_ALL, Ordered, count_before
 from careloop.operators.worklist import active
+from careloop.sources.scratch import materialize
 
 EVENT_DOCUMENT = """
     program string, programStage string, trackedEntityInstance string, orgUnit string,
@@ -16,7 +18,7 @@ EVENT_DOCUMENT = """
 DATA_VALUE = "dataElement string, value string"
 
 IMPORT_USER = "import"
-# Imported events are numbered from here, far above the ids and log positions that the tracker issues.
+# Imported events get their ids from here, far above those that the tracker issues.
 _IMPORT_RANGE = 2**62
 # JSON allows these unescaped, but some readers end a line at them.
 _UNICODE_LINE_BREAKS = "\u0085\u2028\u2029"
@@ -74,10 +76,9 @@ def document_key(event_id: str) -> Column:
 
 
 def accepted_events(judged: DataFrame) -> DataFrame:
-    """The accepted documents as rows of the events table."""
-    number = F.col("doc_id").bitwiseXOR(_IMPORT_RANGE)
+    """The accepted documents as event rows. They get their ``seq`` when they join the events table."""
     return judged.where("error IS NULL").select(
-        number.alias("event_id"),
+        F.col("doc_id").bitwiseXOR(_IMPORT_RANGE).alias("event_id"),
         import_uid("doc_id").alias("event_uid"),
         "enrollment_id",
         "stage_id",
@@ -90,10 +91,39 @@ def accepted_events(judged: DataFrame) -> DataFrame:
         F.col("received_at").alias("lastupdated"),
         F.lit(IMPORT_USER).alias("storedby"),
         payload_from_list("data_values", "received_at").alias("payload"),
-        number.alias("seq"),
+        F.lit(None).cast("long").alias("seq"),
     )
 
 
+def arrivals(imported: DataFrame, events: DataFrame) -> DataFrame:
+    """The imported events that the table lacks, numbered on from its last ``seq`` by time of receipt, then key."""
+    known = events.where(is_imported()).select("event_id")
+    received = F.coalesce(to_micros("created"), F.lit(BEFORE_ALL)).alias("received")
+    keys = imported.join(known, "event_id", "left_anti").select(
+        "event_id", document_key("event_id").alias("key"), received
+    )
+    tied = Ordered.of(keys, ["received"], "key").scan(tied=count_before()).rows.withColumn("queue", F.lit(0))
+    places = Ordered.of(materialize(tied), ["queue"], "received").scan(earlier=count_before()).rows
+    last = events.agg(F.max("seq")).first()[0] or 0
+    numbers = places.selectExpr("event_id", f"{last}L + 1 + zeroifnull(earlier) + zeroifnull(tied) AS seq")
+    return imported.drop("seq").join(numbers, "event_id")
+
+
+def is_imported() -> Column:
+    """The event was made from a document."""
+    return (F.col("event_id") >= _IMPORT_RANGE) | (F.col("event_id") < -_IMPORT_RANGE)
+
+
+def count_imported(events: DataFrame) -> int:
+    """How many places in the arrival order imports have taken. Events from the feed move back by as many."""
+    return events.where(is_imported()).count()
+
+
+def posting_order() -> Column:
+    """A number that rises with the id among the tracker's own events, and then with arrival among imported ones."""
+    return F.when(is_imported(), _IMPORT_RANGE + F.col("seq")).otherwise(F.col("event_id"))
+
+
 def rejected_documents(judged: DataFrame) -> DataFrame:
     """The other documents, with their raw body and the cause."""
     return judged.where("error IS NOT NULL").select("doc_id", "received_at", "body", "error")

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from careloop.functions import ColumnOrName
 from careloop.operators.slicing import SALT, Slicing
+from careloop.session import task_count
+from careloop.sources.scratch import materialize
 
-_BYTES_PER_CORE = 2 * 2**20
+_TILE_ROWS = 256
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
@@ -45,11 +47,35 @@ def salted_join(
     return salted.join(copied, [*keys, SALT], how).drop(SALT)
 
 
-def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
-    """Prepare a table for costly work per row. Spark scans one of a few megabytes in a single task, so spread it."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    worth_spreading = _BYTES_PER_CORE // 2 < _estimated_bytes(rows) < cores * _BYTES_PER_CORE
-    return rows.repartition(cores, key) if worth_spreading else rows
+def tiled_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], ids: tuple[str, str], sizes: DataFrame
+) -> DataFrame:
+    """An inner join in which both sides may have many rows per key, so that a key's pairs far outnumber its rows.
+
+    Each side of a large key is cut, by its column in ``ids``, into groups of a few hundred rows, and every
+    pair of groups is a tile that any task may take. ``sizes`` has the keys, ``n_left`` and ``n_right``.
+    """
+    groups = [f"greatest(int(ceil(n_{side} / {_TILE_ROWS})), 1) AS _{side}_groups" for side in ("left", "right")]
+    large = materialize(sizes.selectExpr(*keys, *groups).where("_left_groups > 1 OR _right_groups > 1"))
+    tile = [*keys, "_left", "_right"]
+
+    def tiled(rows: DataFrame, by: str, own: str, other: str) -> DataFrame:
+        return (
+            salted_join(rows, large, keys, "left", by=by)
+            .selectExpr(
+                *rows.columns,
+                f"int(pmod(xxhash64({by}), coalesce({own}_groups, 1))) AS {own}",
+                f"explode(sequence(0, coalesce({other}_groups, 1) - 1)) AS {other}",
+            )
+            # Adaptive execution sees only the few rows of the tiles, and would merge them into one task again.
+            .repartition(task_count(rows.sparkSession), *tile)
+        )
+
+    return (
+        tiled(left, ids[0], "_left", "_right")
+        .join(tiled(right, ids[1], "_right", "_left"), tile)
+        .drop("_left", "_right")
+    )
 
 
 def count_by(rows: DataFrame, column: str, values: Sequence[str]) -> dict[str, int]:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from careloop.functions import ColumnOrName, as_column
 from careloop.operators.slicing import SALT, SLICE, Slicing
+from careloop.sources.scratch import materialize
 
 # Positions before and after all real ones, with room left for a step in either direction.
 BEFORE_ALL = -(2**63) + 2
@@ -59,8 +60,7 @@ class Ordered:
     """Rows ordered within each key by a non-null ``bigint`` position.
 
     A scan is a window over each slice of a key. For hot keys it is completed by the aggregate of
-    the slices before (or after), of which there are few enough to broadcast. Chained scans share
-    one shuffle.
+    the slices before (or after), of which there are few. Chained scans share one shuffle.
     """
 
     _rows: DataFrame
@@ -116,8 +116,12 @@ class Ordered:
             {name: scan.over(F.col(name), keys, SLICE) for name, scan in scans.items()}
         ).selectExpr("struct(*) AS _other")
         same_slice = " AND ".join(f"{name} <=> _other.{name}" for name in (*keys, SLICE))
-        # At most three rows per cut, and the number of cuts has a fixed bound.
-        return rows.join(F.broadcast(carried), F.expr(same_slice), "left")
+        # There are at most three rows per cut, and the number of cuts has a fixed bound. That bounds their
+        # bytes only if no value varies in length; otherwise Spark decides from their written size.
+        varies = any(
+            kind in carried.schema.simpleString() for kind in ("string", "binary", "array<", "map<", "variant")
+        )
+        return rows.join(materialize(carried) if varies else F.broadcast(carried), F.expr(same_slice), "left")
 
 
 def asof_join(rows: DataFrame, marks: DataFrame, keys: Sequence[str], ahead: bool = False) -> DataFrame:

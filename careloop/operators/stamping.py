@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careloop.config import Program
-from careloop.functions.dates import day_number, day_of, parse_date_text
+from careloop.functions.dates import day_number, day_of, parse_date_text, to_micros
 from careloop.functions.payload import first_call_cell, keep_elements, merge_payloads
 from careloop.functions.rules import has_stamp, is_booking, stamp_value
 from careloop.operators.keyed import earliest_per_key
 from careloop.operators.ordered import BEFORE_ALL, Ordered, asof_join, max_before
+from careloop.operators.standing import standing_asof_join
 
 CALL_OUTCOMES = ("stamped", "ignored", "no_overdue_visit", "failed")
 
@@ -48,6 +49,20 @@ def target_overdue_visits(calls: DataFrame, visits: DataFrame) -> DataFrame:
     return asof_join(calls.withColumn("position", day_number("call_at")), bookings, ["enrollment_id"])
 
 
+def target_standing_bookings(calls: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Like :func:`target_overdue_visits`, but a call sees only the bookings that were open when it was entered.
+
+    ``bookings`` have ``enrollment_id``, ``event_id`` and ``booked_for``, and stand from ``seq`` to ``until_seq``.
+    """
+    start_of_day = to_micros(day_of("call_at").cast("timestamp_ntz"))
+    probes = calls.select("enrollment_id", F.col("call_id").alias("id"), start_of_day.alias("position"), "seq")
+    marks = bookings.select(
+        "enrollment_id", F.col("event_id").alias("id"), to_micros("booked_for").alias("position"), "seq", "until_seq"
+    )
+    matches = standing_asof_join(probes, marks, ["enrollment_id"])
+    return calls.join(matches.selectExpr("seq", "match_id AS visit_id"), "seq", "left")
+
+
 def stored_stamps(visits: DataFrame, program: Program) -> DataFrame:
     """The stamps that bookings hold before any call is applied, as :func:`judge_calls` takes them."""
     return visits.where(is_booking() & has_stamp(program)).select(

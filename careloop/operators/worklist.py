@@ -15,19 +15,24 @@ from careloop.operators.events import join_by_patient, with_patient
 SEED_OUTCOMES = ("inserted", "skipped", "conflict")
 
 
-def list_changes(
-    changes: DataFrame, is_visit: Column, is_call: Column, states: Sequence[str] = LIST_STATES
-) -> DataFrame:
-    """The changes that set one of the given states: ``seq, event_id, enrollment_id, changed_at, value``.
+def list_value(is_visit: Column, is_call: Column) -> Column:
+    """The state that a change sets, or null.
 
     Entering a call sets CALLED, booking a visit sets UPCOMING_VISIT even if it is past due, and any
     event turning overdue sets OVERDUE_PENDING_CALL.
     """
-    value = (
+    return (
         F.when(is_insert() & is_call, CALLED)
         .when(is_insert() & is_visit & F.expr("status = 'SCHEDULE'"), UPCOMING_VISIT)
         .when(turned_overdue(), OVERDUE_PENDING_CALL)
     )
+
+
+def list_changes(
+    changes: DataFrame, is_visit: Column, is_call: Column, states: Sequence[str] = LIST_STATES
+) -> DataFrame:
+    """The changes that set one of the given states: ``seq, event_id, enrollment_id, changed_at, value``."""
+    value = list_value(is_visit, is_call)
     valued = changes.select("seq", "event_id", "enrollment_id", "changed_at", value.alias("value"))
     return valued.where(F.col("value").isin(*states))
 
@@ -71,8 +76,8 @@ def with_attribute(rows: DataFrame, enrollments: DataFrame, values: DataFrame) -
 
 
 def without_attribute_value(candidates: DataFrame, values: DataFrame) -> DataFrame:
-    """The candidates whose patient has none of the values, or only a null one."""
-    return candidates.join(values.where("value IS NOT NULL"), "patient_id", "left_anti")
+    """The enrollments whose patient has none of the values, or only a null one."""
+    return join_by_patient(candidates, values.where("value IS NOT NULL").select("patient_id"), "left_anti")
 
 
 def seed_outcomes(candidates: DataFrame, listed: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from careloop.functions.dates import days_between, month_of
 from careloop.functions.payload import cell_field, cells, merge_payloads
 from careloop.functions.rules import call_result, is_attended, is_dated
 from careloop.operators.attribution import attach_call_details, credit_calls, visit_timeline
-from careloop.operators.keyed import salted_join
+from careloop.operators.keyed import salted_join, tiled_join
 from careloop.operators.stamping import target_overdue_visits
 from careloop.sources.scratch import materialize
 from careloop.sources.tracker import Source, Tracker
@@ -41,8 +41,12 @@ def previous_visit_date(spark: SparkSession, source: Source, *, program: Program
 
 def calls_between_visits(spark: SparkSession, source: Source, *, program: Program = PROGRAM) -> DataFrame:
     """List the calls made between each attended visit and the visit before it."""
-    visits, calls = _gap_ends_and_calls(Tracker(spark, source, program))
-    return salted_join(calls, visits, _GAP, "inner", by="call_id").select(
+    tracker = Tracker(spark, source, program)
+    in_gaps = _in_gaps(tracker)
+    sizes = in_gaps.groupBy(*_GAP).agg(
+        F.count_if("is_attended").alias("n_left"), F.count_if("is_call").alias("n_right")
+    )
+    return tiled_join(*_gap_ends_and_calls(tracker, in_gaps), _GAP, ("visit_id", "call_id"), sizes).select(
         "visit_id", "call_id", "previous_at", "call_at", "visit_at", "result", "call_created", "call_updated"
     )
 
@@ -52,7 +56,8 @@ def first_call_per_month(spark: SparkSession, source: Source, *, program: Progra
 
     The one marked ``is_latest`` is the call that enrichment credits.
     """
-    visits, calls = _gap_ends_and_calls(Tracker(spark, source, program))
+    tracker = Tracker(spark, source, program)
+    visits, calls = _gap_ends_and_calls(tracker, _in_gaps(tracker))
     monthly = (
         calls.groupBy(*_GAP, month_of("call_at").alias("call_month"))
         .agg(F.expr("min(struct(call_at, call_id, result)) AS first"), F.expr("count(*) AS n_calls"))
@@ -95,10 +100,13 @@ def enriched_visit_cells(spark: SparkSession, source: Source, *, program: Progra
     )
 
 
-def _gap_ends_and_calls(tracker: Tracker) -> tuple[DataFrame, DataFrame]:
-    """Attended visits and calls, labelled with their gap so that an equality join pairs them."""
+def _in_gaps(tracker: Tracker) -> DataFrame:
     timeline = visit_timeline(tracker.events, tracker.is_visit, tracker.is_call).rows
-    in_gaps = materialize(timeline.where("previous_at IS NOT NULL").drop("position"))
+    return materialize(timeline.where("previous_at IS NOT NULL").drop("position"))
+
+
+def _gap_ends_and_calls(tracker: Tracker, in_gaps: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Attended visits and calls, labelled with their gap so that an equality join pairs them."""
     visits = in_gaps.where("is_attended").selectExpr(*_GAP, "event_id AS visit_id", "executiondate AS visit_at")
     calls = in_gaps.where("is_call").selectExpr(*_GAP, "event_id AS call_id", "executiondate AS call_at")
     details = tracker.calls.select(

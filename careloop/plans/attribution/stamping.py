@@ -41,7 +41,7 @@ def stamp_overdue_visits(
     stamps = materialize(stored_stamps(tracker.visits, program))
     judged = judge_calls(_targeted_calls(tracker).where("visit_id IS NOT NULL"), stamps)
     stamped = store.replace("stamped_visits", resolve_first_call(judged))
-    events = store.replace("tracker_events", patch_payloads(tracker.events, stamp_patches(stamped, program), bookings))
+    events = _write_stamps(tracker, store, stamp_patches(stamped, program))
     unreadable = store.replace("unreadable_stamps", stamps.where("held.unreadable").select("visit_id", "held.value"))
     store.publish(stamped=stamped.count(), unreadable_stamps=unreadable.count())
 
@@ -61,7 +61,7 @@ def stamp_first_call_details(
     bookings = tracker.is_visit & is_booking()
     first = store.replace("first_calls", first_arrivals(tracker.calls, tracker.visits, program).drop("seq"))
     patches = detail_patches(attach_call_details(first, tracker.calls, program), program)
-    events = store.replace("tracker_events", patch_payloads(tracker.events, patches, bookings))
+    events = _write_stamps(tracker, store, patches)
     store.publish(stamped=first.count())
 
     return first.join(events.where(bookings).withColumnRenamed("event_id", "visit_id"), "visit_id").select(
@@ -129,3 +129,9 @@ def compare_stamp_rules(spark: SparkSession, source: Source, *, program: Program
 
 def _targeted_calls(tracker: Tracker) -> DataFrame:
     return materialize(target_overdue_visits(call_facts(tracker.calls), tracker.visits))
+
+
+def _write_stamps(tracker: Tracker, store: Store, patches: DataFrame) -> DataFrame:
+    bookings = tracker.is_visit & is_booking()
+    changed = patch_payloads(tracker.events.where(bookings).join(patches, "event_id", "left_semi"), patches)
+    return tracker.revise(store, "tracker_events", patch_payloads(tracker.events, patches, bookings), changed)

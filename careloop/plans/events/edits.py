@@ -9,7 +9,14 @@ from careloop.config import PROGRAM, SNAPSHOT_AT, Program
 from careloop.functions.json_text import json_kind
 from careloop.functions.payload import cell_count, cell_field, cells, data_value, merge_payload_list, split_payload
 from careloop.functions.rules import call_result, changed_since
-from careloop.operators.events import join_by_enrollment, patch_payloads, replace_payloads, reset_overdue
+from careloop.operators.documents import count_imported
+from careloop.operators.events import (
+    join_by_enrollment,
+    join_by_patient,
+    patch_payloads,
+    replace_payloads,
+    reset_overdue,
+)
 from careloop.operators.feed import latest_changes
 from careloop.operators.keyed import count_by, latest_per_key
 from careloop.sources.schemas import EVENT_COLUMNS
@@ -40,7 +47,8 @@ def update_event_payloads(
     """
     tracker, store = Tracker(spark, source, program), Store(spark, output)
     winners = materialize(latest_per_key(_payload_requests(tracker, "REPLACE"), ["event_id"], ["request_id"]))
-    events = store.replace("tracker_events", replace_payloads(tracker.events, winners))
+    changed = replace_payloads(tracker.events.join(winners, "event_id", "left_semi"), winners)
+    events = tracker.revise(store, "tracker_events", replace_payloads(tracker.events, winners), changed)
     store.publish()
 
     values = {
@@ -90,20 +98,15 @@ def delete_patient_events(spark: SparkSession, source: Source, output: str | Non
     a patient and how many events went. Returns the remaining events.
     """
     tracker, store = Tracker(spark, source), Store(spark, output)
-    listed = materialize(
-        tracker.requests("DELETE")
-        .select("patient_uid")
-        .distinct()
-        .join(tracker.patients.select("patient_uid", "patient_id"), "patient_uid", "left")
-        .join(tracker.enrollments.select("patient_id", "enrollment_id"), "patient_id", "left")
-    )
-    doomed = listed.select("enrollment_id").dropna()
+    uids = tracker.requests("DELETE").select("patient_uid").distinct()
+    listed = materialize(uids.join(tracker.patients.select("patient_uid", "patient_id"), "patient_uid", "left"))
+    doomed = materialize(join_by_patient(tracker.enrollments.select("patient_id", "enrollment_id"), listed, "inner"))
     kept = join_by_enrollment(tracker.events, doomed, "left_anti")
     events = store.replace("tracker_events", kept.select(tracker.events.columns))
-    removed = tracker.events.groupBy("enrollment_id").count().join(doomed, "enrollment_id", "left_semi")
+    removed = tracker.events.groupBy("enrollment_id").count().join(doomed, "enrollment_id")
     deletions = store.replace(
         "deletions",
-        listed.join(removed, "enrollment_id", "left")
+        listed.unionByName(removed, allowMissingColumns=True)
         .groupBy("patient_uid", F.isnotnull("patient_id").alias("matched"))
         .agg(F.zeroifnull(F.sum("count")).alias("n_removed")),
     )
@@ -127,7 +130,9 @@ def merge_event_changes(
         latest_changes(tracker.changes.where(changed_since(snapshot_at)))
         .join(tracker.events.select("event_id", "seq"), "event_id", "left")
         .selectExpr(
-            *EVENT_COLUMNS, "coalesce(seq, first_seq) AS seq", "IF(seq IS NULL, 'inserted', 'updated') AS outcome"
+            *EVENT_COLUMNS,
+            f"coalesce(seq, first_seq + {count_imported(tracker.events)}) AS seq",
+            "IF(seq IS NULL, 'inserted', 'updated') AS outcome",
         )
     )
     kept = tracker.events.join(changed, "event_id", "left_anti")

@@ -20,8 +20,8 @@ from careloop.functions.rules import (
     removal_reason,
     stamp_value,
 )
-from careloop.operators.events import join_by_enrollment, with_patient
-from careloop.operators.keyed import count_by, latest_per_key, on_all_cores, salted_join
+from careloop.operators.events import with_patient
+from careloop.operators.keyed import count_by, latest_per_key, salted_join
 from careloop.sources.schemas import LAYOUTS, SchemaError
 from careloop.sources.scratch import materialize
 from careloop.sources.store import Store
@@ -54,7 +54,7 @@ def load_tracker_tables(spark: SparkSession, source: Source, output: str | None
 
     for name, rows in tables.items():
         store.replace(name, rows)
-    events = on_all_cores(tables["tracker_events"], "event_id")
+    events = tables["tracker_events"]
     decoded = events.select("event_id", F.explode(cell_texts("payload")).alias("element", "cell"))
     n_cells = store.replace("event_cells", decoded).count()
     store.publish(cells=n_cells)
@@ -99,7 +99,7 @@ def duplicate_events(spark: SparkSession, source: Source) -> DataFrame:
     Copies agree in enrollment, stage, time and all values. The first to arrive is kept. Events are
     compared by a SHA-256 digest of these, so payloads are never shuffled.
     """
-    events = on_all_cores(Tracker(spark, source).events.where(is_live() & is_dated()), "event_id")
+    events = Tracker(spark, source).events.where(is_live() & is_dated())
     content = F.struct("enrollment_id", "stage_id", F.col("executiondate").cast("string"), value_list("payload"))
     digests = materialize(events.select("event_id", "seq", F.unhex(F.sha2(F.to_json(content), 256)).alias("digest")))
     groups = digests.groupBy("digest").agg(F.expr("min_by(event_id, seq) AS kept_id"), F.expr("count(*) AS group_size"))
@@ -152,7 +152,9 @@ def _profile(tracker: Tracker, name: str) -> DataFrame:
         (key,) = LAYOUTS[target].key
         targets = tracker.table(target) if target in ("enrollments", "patients") else tracker.code_list(target)
         known = targets.selectExpr(key, f"true AS in_{target}")
-        rows = join_by_enrollment(rows, known, "left") if target == "enrollments" else rows.join(known, key, "left")
+        rows = salted_join(
+            rows, known, [key], "left", by=f"struct({', '.join(LAYOUTS[name].key)})", like=tracker.table(name)
+        )
         dangling |= F.expr(f"{key} IS NOT NULL AND in_{target} IS NULL")
     return rows.agg(
         F.lit(name).alias("table_name"),

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careloop.config import OPEN_STATUSES, PROGRAM, Program
@@ -11,7 +11,6 @@ from careloop.functions.payload import cell_field, cell_flag, cells, reading
 from careloop.functions.rules import has_stamp, is_attended, is_live, is_open, stamp_value
 from careloop.operators import events as event_rows
 from careloop.operators.events import join_by_enrollment, join_by_patient, with_identifiers
-from careloop.operators.keyed import on_all_cores
 from careloop.sources.files import refresh_folder
 from careloop.sources.scratch import output_location
 from careloop.sources.tracker import Source, Tracker
@@ -69,7 +68,7 @@ def resolve_keys(spark: SparkSession, source: Source) -> DataFrame:
 
 def decode_data_values(spark: SparkSession, source: Source) -> DataFrame:
     """Unfold all payloads into a long table with one row per recorded data value."""
-    events = on_all_cores(Tracker(spark, source).events, "event_id")
+    events = Tracker(spark, source).events
     return events.select("event_id", F.explode(cells("payload")).alias("element", "cell")).select(
         "event_id",
         "element",
@@ -86,10 +85,11 @@ def flatten_visits(
     """Write live visits as a flat, typed table with readings, stamp and calendar keys in columns.
 
     The table is plain Parquet in ``output/visits``, with one folder per ``visit_month``. A rerun
-    replaces the months that it writes and keeps the others. Returns the table.
+    replaces the months that it writes and keeps the others, less the visits that the snapshot now shows
+    in another month, deleted or skipped. Returns the table.
     """
     tracker = Tracker(spark, source, program)
-    visits = on_all_cores(tracker.visits.where(is_live() & (is_open() | is_attended())), "event_id").select(
+    visits = tracker.visits.where(is_live() & (is_open() | is_attended())).select(
         F.col("event_id").alias("visit_id"),
         "enrollment_id",
         "org_unit_id",
@@ -102,9 +102,19 @@ def flatten_visits(
         has_stamp(program).alias("has_stamp"),
         day_of(parse_date_text(stamp_value(program))).alias("stamp_day"),
     )
+    location = output_location(spark, output)
+    outdated, rewritten = [], visits
+    if (location / "visits").exists():
+        earlier = spark.read.schema(visits.schema).parquet((location / "visits").path)
+        known = tracker.visits.selectExpr("event_id AS visit_id")
+        months = _months(earlier.join(known, "visit_id", "left_semi")) - _months(visits)
+        outdated = [f"visit_month={month}" for month in months]
+        rewritten = visits.unionByName(
+            earlier.where(_month_folder().isin(*months)).join(known, "visit_id", "left_anti")
+        )
     # Rebalancing gathers a month into few files, yet splits one that is too large for a task.
-    writer = visits.hint("rebalance", "visit_month").write.format("parquet").partitionBy("visit_month")
-    folder = refresh_folder(writer, output_location(spark, output), "visits", by_partition=True)
+    writer = rewritten.hint("rebalance", "visit_month").write.format("parquet").partitionBy("visit_month")
+    folder = refresh_folder(writer, location, "visits", by_partition=True, outdated=outdated)
     return spark.read.schema(visits.schema).parquet(folder).select(visits.columns)
 
 
@@ -117,3 +127,12 @@ def identified_events(tracker: Tracker, events: DataFrame | None = None) -> Data
         tracker.code_list("program_stages"),
         tracker.code_list("org_units"),
     )
+
+
+def _month_folder() -> Column:
+    """A row's month as Spark writes it into a folder's name."""
+    return F.coalesce(F.col("visit_month").cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__"))
+
+
+def _months(visits: DataFrame) -> set[str]:
+    return {row[0] for row in visits.select(_month_folder()).distinct().collect()}

@@ -5,21 +5,28 @@ from pyspark.sql import functions as F
 
 from careloop.config import PROGRAM, Program
 from careloop.functions.payload import cell_count, data_value, value_list
-from careloop.functions.rules import call_result, is_booking, is_live, removal_reason
+from careloop.functions.rules import call_result, has_stamp, is_booking, is_dated, is_live, removal_reason
+from careloop.operators.attributes import KEY, upsert
 from careloop.operators.attribution import attach_call_details
 from careloop.operators.documents import (
     accepted_events,
+    arrivals,
     document,
     document_key,
     import_uid,
+    is_imported,
     judge_documents,
+    posting_order,
     rejected_documents,
 )
 from careloop.operators.events import patch_payloads
-from careloop.operators.keyed import on_all_cores
-from careloop.operators.stamping import detail_patches, first_arrivals
+from careloop.operators.keyed import earliest_per_key, salted_join
+from careloop.operators.stamping import call_facts, detail_patches, first_arrivals, target_standing_bookings
+from careloop.operators.status import reported_statuses, set_statuses
+from careloop.operators.worklist import fold_list_changes, list_changes
 from careloop.plans.events.views import identified_events
 from careloop.sources.files import refresh_folder
+from careloop.sources.schemas import ATTRIBUTE_COLUMNS
 from careloop.sources.scratch import materialize, output_location
 from careloop.sources.store import Store
 from careloop.sources.tracker import Source, Tracker
@@ -89,7 +96,7 @@ def stamp_posted_calls(
     posted = calls.withColumn("seq", document_key("event_id"))
     first = materialize(first_arrivals(posted, tracker.visits, program).withColumnRenamed("seq", "doc_id"))
     patches = detail_patches(attach_call_details(first, calls, program), program)
-    new_calls = calls.join(tracker.calls, "event_id", "left_anti")
+    new_calls = arrivals(calls, tracker.events)
     events = store.replace("tracker_events", patch_payloads(tracker.events, patches, bookings).unionByName(new_calls))
 
     stamped = materialize(events.where(bookings).join(first, F.expr("event_id = visit_id")))
@@ -106,6 +113,46 @@ def stamp_posted_calls(
     )
 
 
+def apply_posted_events(
+    spark: SparkSession, source: Source, output: str | None = None, *, program: Program = PROGRAM
+) -> DataFrame:
+    """Import posted bookings, visits and calls into the tracker's tables, and let each fire every rule.
+
+    Documents take effect in the order in which they were received. A call copies its date, result and
+    reason onto its overdue booking unless that has a stamp, may mark the patient as dead or transferred,
+    and lists them as called; a booking lists them as expected. Documents already imported do nothing.
+    Publishes ``tracker_events``, ``attribute_values``, ``posted_stamps`` and ``quarantined_documents``
+    together. Returns one row per accepted document, with its patient's state and the visit it stamped.
+    """
+    tracker, store = Tracker(spark, source, program), Store(spark, output)
+    judged = _judge(tracker, tracker.table("event_documents"))
+    posted = materialize(arrivals(accepted_events(judged), tracker.events))
+    first = store.upsert("posted_stamps", _first_posted_calls(tracker, posted), ["call_id"])
+    patches = detail_patches(attach_call_details(first, posted, program), program)
+    bookings = tracker.is_visit & is_booking()
+    stamped = tracker.events.where(bookings).join(first, F.expr("event_id = visit_id"), "left_semi")
+    whole, changed = (patch_payloads(rows.unionByName(posted), patches, bookings) for rows in (tracker.events, stamped))
+    tracker.revise(store, "tracker_events", whole, changed)
+
+    written = materialize(_posted_attributes(tracker, posted))
+    kept = tracker.attribute_values.join(written, KEY, "left_anti")
+    values = tracker.revise(store, "attribute_values", kept.unionByName(written), written)
+    store.replace("quarantined_documents", rejected_documents(judged))
+    store.publish(imported=posted.count(), stamped=first.count())
+
+    uids = {"patient_status": program.status_attribute, "list_value": program.working_list_attribute}
+    states = values.groupBy("patient_id").agg(
+        *(F.max(F.when(tracker.is_attribute(uid), F.col("value"))).alias(name) for name, uid in uids.items())
+    )
+    stamps = store.read("posted_stamps").withColumnRenamed("visit_id", "event_id").select(
+        document_key("call_id").alias("doc_id"),
+        F.when(~is_imported(), F.col("event_id")).alias("visit_id"),
+        F.when(is_imported(), document_key("event_id")).alias("visit_doc_id"),
+    )
+    accepted = judged.where("error IS NULL").select("doc_id", "patient_id")
+    return salted_join(accepted, states, ["patient_id"], "left", by="doc_id").join(stamps, "doc_id", "left")
+
+
 def export_events(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Write live events as web API documents, with uids in place of ids and the payload as a list.
 
@@ -113,9 +160,7 @@ def export_events(spark: SparkSession, source: Source, output: str | None = None
     content. Returns each document beside the data it holds.
     """
     tracker = Tracker(spark, source)
-    exported = _exported(tracker, tracker.events.where(is_live()))
-    refresh_folder(exported.select("document").write.format("text"), output_location(spark, output), "documents")
-    return exported.select(
+    exported = _exported(tracker, tracker.events.where(is_live())).select(
         "event_id",
         "event_uid",
         "stage_uid",
@@ -127,11 +172,37 @@ def export_events(spark: SparkSession, source: Source, output: str | None = None
         "data_values",
         "document",
     )
+    exported = materialize(exported)
+    refresh_folder(exported.select("document").write.format("text"), output_location(spark, output), "documents")
+    return exported
+
+
+def _first_posted_calls(tracker: Tracker, posted: DataFrame) -> DataFrame:
+    """For each booking without a stamp, stored or posted, the first posted call that targets it."""
+    bookings = tracker.events.unionByName(posted).where(tracker.is_visit & is_booking())
+    bookings = bookings.withColumns({"visit_id": F.col("event_id"), "event_id": posting_order()})
+    standing = bookings.selectExpr(
+        "enrollment_id", "event_id", "duedate AS booked_for", "seq", "bigint(NULL) AS until_seq"
+    )
+    calls = target_standing_bookings(call_facts(posted.where(tracker.is_call & is_dated())), standing)
+    first = earliest_per_key(calls.selectExpr("visit_id AS event_id", "call_id", "seq").dropna(), ["event_id"], ["seq"])
+    unstamped = bookings.where(~has_stamp(tracker.program)).select("event_id", "visit_id")
+    return first.join(unstamped, "event_id").select("visit_id", "call_id")
+
+
+def _posted_attributes(tracker: Tracker, posted: DataFrame) -> DataFrame:
+    """The status and working-list rows that the posted events write."""
+    reported = reported_statuses(posted.where(tracker.is_call), tracker.enrollments, tracker.program)
+    statuses = set_statuses(tracker.status_rows, reported).where("seq IS NOT NULL")
+    inserts = posted.selectExpr("*", "'I' AS op", "string(NULL) AS old_status", "created AS changed_at")
+    matching = list_changes(inserts, tracker.is_visit, tracker.is_call)
+    listed = upsert(tracker.working_list, fold_list_changes(matching, tracker.enrollments, tracker.working_list_id))
+    return statuses.select(ATTRIBUTE_COLUMNS).union(listed.where("outcome <> 'kept'").select(ATTRIBUTE_COLUMNS))
 
 
 def _exported(tracker: Tracker, events: DataFrame) -> DataFrame:
     """Payloads are reduced to their values first, so that the joins move a fraction of their bytes."""
-    listed = on_all_cores(events, "event_id").withColumn("data_values", value_list("payload"))
+    listed = events.withColumn("data_values", value_list("payload"))
     return identified_events(tracker, listed).withColumn("document", document())
 
 

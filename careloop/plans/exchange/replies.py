@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from careloop.functions.json_text import json_kind, parse_entries, parse_object
 from careloop.sources.scratch import materialize
 from careloop.sources.store import Store
+from careloop.operators.keyed import salted_join
+from careloop.sources.scratch import materialize
 from careloop.sources.tracker import Source, Tracker
 
 INVALID_JSON = "Invalid JSON response"
@@ -54,17 +56,19 @@ def reconcile_api_references(spark: SparkSession, source: Source) -> DataFrame:
         .selectExpr("received_at", "acknowledged", "explode(uids) AS event_uid")
         .where("event_uid IS NOT NULL")
     )
-    stored = tracker.events.selectExpr("event_uid", "true AS in_snapshot").union(
-        tracker.changes.selectExpr("event_uid", "false AS in_snapshot")
-    )
-    return (
-        mentions.unionByName(stored, allowMissingColumns=True)
-        .groupBy("event_uid")
-        .agg(
+    mentioned = materialize(
+        mentions.groupBy("event_uid").agg(
             F.expr("count_if(acknowledged) AS n_acknowledged"),
             F.expr("count_if(NOT acknowledged) AS n_listed"),
             F.expr("min(received_at) AS first_seen"),
-            F.expr("nvl2(max(in_snapshot), IF(max(in_snapshot), 'snapshot', 'feed'), 'nowhere') AS found_in"),
         )
-        .where("n_acknowledged + n_listed > 0")
     )
+    stored = tracker.events.selectExpr("event_uid", "seq", "true AS in_snapshot").union(
+        tracker.changes.selectExpr("event_uid", "seq", "false AS in_snapshot")
+    )
+    found = (
+        salted_join(stored, mentioned.select("event_uid"), ["event_uid"], "left_semi", by="seq")
+        .groupBy("event_uid")
+        .agg(F.expr("IF(max(in_snapshot), 'snapshot', 'feed') AS found_in"))
+    )
+    return mentioned.join(found, "event_uid", "left").fillna({"found_in": "nowhere"})

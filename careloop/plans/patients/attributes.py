@@ -25,8 +25,8 @@ def upsert_attribute(spark: SparkSession, source: Source, output: str | None = N
     Publishes ``attribute_values`` and ``unresolved_writes``, and returns every value with its outcome.
     """
     tracker, store = Tracker(spark, source), Store(spark, output)
-    values = upsert(tracker.attribute_values, materialize(_folded_writes(tracker)))
-    store.replace("attribute_values", values.select(ATTRIBUTE_COLUMNS))
+    values = materialize(upsert(tracker.attribute_values, _folded_writes(tracker)))
+    tracker.revise(store, "attribute_values", values.select(ATTRIBUTE_COLUMNS), values.where("outcome <> 'kept'"))
     writes = _writes(tracker)
     resolved = with_patient(writes, tracker.enrollments, "left", like=writes).drop("seq")
     unresolved = resolved.where("patient_id IS NULL OR attribute_id IS NULL")
@@ -45,7 +45,7 @@ def update_attribute(
     tracker, store = Tracker(spark, source, program), Store(spark, output)
     writes = materialize(_folded_writes(tracker).select(*KEY, "last.value", "last.written_at"))
     values = update(tracker.attribute_values, writes, touch=~tracker.is_attribute(program.status_attribute))
-    store.replace("attribute_values", values.select(ATTRIBUTE_COLUMNS))
+    tracker.revise(store, "attribute_values", values.select(ATTRIBUTE_COLUMNS), values.where("updated"))
     store.publish()
     return values.select(*KEY, "updated", "value", "created", "lastupdated", "storedby")
 
@@ -60,7 +60,7 @@ def append_attribute(
     tracker, store = Tracker(spark, source), Store(spark, output)
     writes = _folded_writes(tracker).select(*KEY, "first.value")
     added = materialize(missing_rows(tracker.attribute_values, writes, as_of))
-    store.replace("attribute_values", tracker.attribute_values.unionByName(added))
+    tracker.revise(store, "attribute_values", tracker.attribute_values.unionByName(added), added)
     store.publish(appended=added.count())
     return added
 

@@ -64,25 +64,35 @@ def latest_events_per_patient(spark: SparkSession, source: Source, *, program: P
     }
 
     def latest(kind: str, time: str) -> Column:
-        return F.max(F.when(kinds[kind], F.expr(f"struct({time} AS at, event_id, payload)"))).alias(kind)
+        return F.max(F.when(kinds[kind], F.expr(f"struct({time} AS at, event_id)"))).alias(kind)
 
     per_enrollment = (
         tracker.events.where(is_live() & (kinds["visit"] | kinds["call"] | kinds["booking"]))
         .groupBy("enrollment_id")
         .agg(latest("visit", "executiondate"), latest("call", "executiondate"), latest("booking", "duedate"))
     )
-    return (
+    winners = materialize(
         with_patient(per_enrollment, tracker.enrollments)
         .groupBy("patient_id")
         .agg(*(F.max(kind).alias(kind) for kind in kinds))
+    )
+
+    def fetched(kind: str, element: str, name: str) -> DataFrame:
+        chosen = winners.select("patient_id", f"{kind}.event_id").dropna()
+        events = tracker.events.where(kinds[kind]).join(chosen, "event_id")
+        return events.select("patient_id", data_value("payload", element).alias(name))
+
+    return (
+        winners.join(fetched("visit", program.systolic_element, "systolic"), "patient_id", "left")
+        .join(fetched("call", program.result_element, "result"), "patient_id", "left")
         .select(
             "patient_id",
             F.expr("visit.event_id AS visit_id"),
             F.expr("visit.at AS visit_at"),
-            data_value("visit.payload", program.systolic_element).alias("systolic"),
+            "systolic",
             F.expr("call.event_id AS call_id"),
             F.expr("call.at AS call_at"),
-            data_value("call.payload", program.result_element).alias("result"),
+            "result",
             F.expr("booking.event_id AS booking_id"),
             F.expr("booking.at AS booking_due"),
         )

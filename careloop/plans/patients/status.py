@@ -23,7 +23,8 @@ def apply_patient_status(
     tracker, store = Tracker(spark, source, program), Store(spark, output)
     reported = store.replace("reported_statuses", reported_statuses(tracker.calls, tracker.enrollments, program))
     statuses = set_statuses(tracker.status_rows, reported)
-    store.replace("attribute_values", tracker.with_attribute_rows(program.status_attribute, statuses))
+    values = tracker.with_attribute_rows(program.status_attribute, statuses)
+    tracker.revise(store, "attribute_values", values, statuses.where("NOT value <=> old_value"))
     store.publish()
     return statuses.select("patient_id", "old_value", "value", "call_id", "lastupdated", "storedby")
 

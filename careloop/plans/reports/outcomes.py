@@ -2,20 +2,24 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from careloop.config import PROGRAM, SNAPSHOT_AT, Program
+from careloop.config import PROGRAM, PROGRAM_START, SNAPSHOT_AT, Program
 from careloop.functions.dates import day_of, moment, month_of, quarter_of
 from careloop.functions.payload import reading
 from careloop.functions.rules import is_attended, is_dated, is_live, timed_before
 from careloop.operators.events import join_by_patient, with_patient
-from careloop.operators.keyed import latest_per_key, on_all_cores, salted_join
+from careloop.operators.keyed import latest_per_key, salted_join
+from careloop.operators.status import removals
 from careloop.sources.scratch import materialize
 from careloop.sources.tracker import Source, Tracker
 
 _CONTROLLED = "systolic < 140 AND diastolic < 90"
 _RECENT_CALL = timedelta(days=30)
+# Months since the last visit from which a patient counts as missing visits, and as lost to follow-up.
+_MISSED_MONTHS = 3
+_LOST_MONTHS = 12
 
 
 def cohort_retention(
@@ -62,7 +66,7 @@ def pressure_control_by_call(spark: SparkSession, source: Source, *, program: Pr
         reading("payload", program.systolic_element).alias("systolic"),
         reading("payload", program.diastolic_element).alias("diastolic"),
     )
-    measured = on_all_cores(tracker.visits.where(is_live() & is_attended() & is_dated()), "event_id").select(
+    measured = tracker.visits.where(is_live() & is_attended() & is_dated()).select(
         "enrollment_id",
         "event_id",
         F.col("executiondate").alias("read_at"),
@@ -98,3 +102,59 @@ def pressure_control_by_call(spark: SparkSession, source: Source, *, program: Pr
             F.expr("avg(systolic) AS mean_systolic"),
         )
     )
+
+
+def care_outcomes_monthly(
+    spark: SparkSession,
+    source: Source,
+    *,
+    start: datetime = PROGRAM_START,
+    as_of: datetime = SNAPSHOT_AT,
+    program: Program = PROGRAM,
+) -> DataFrame:
+    """Report per facility and month where all patients ever seen stand, from controlled to lost or removed.
+
+    Covers the months from that of ``start`` to the last whole one before ``as_of``. A patient counts once
+    in every month from their first attended visit on, at the facility of their latest visit so far.
+    """
+    tracker = Tracker(spark, source, program)
+    end = datetime(as_of.year, as_of.month, 1)
+    month = F.greatest(month_of("executiondate"), month_of(moment(start))).alias("month")
+    pressure = {
+        "systolic": reading("payload", program.systolic_element),
+        "diastolic": reading("payload", program.diastolic_element),
+    }
+    controlled = f"IF(systolic IS NULL OR diastolic IS NULL, NULL, {_CONTROLLED}) AS controlled"
+    visits = tracker.visits.where(is_live() & is_attended() & timed_before(end)).withColumns(pressure)
+    visits = visits.select(
+        "enrollment_id", month, F.expr(f"struct(executiondate AS at, event_id, org_unit_id, {controlled}) AS visit")
+    )
+    calls = removals(tracker.calls.where(is_live() & timed_before(end)), program).where("implied_status IS NOT NULL")
+    calls = calls.select("enrollment_id", month, F.col("executiondate").alias("removed_at"))
+
+    # One row per patient and month with news, so the calendar bounds the window. Each stands until the next.
+    latest = [F.max(name).alias(name) for name in ("visit", "removed_at")]
+    per_enrollment = visits.unionByName(calls, allowMissingColumns=True).groupBy("enrollment_id", "month").agg(*latest)
+    so_far = Window.partitionBy("patient_id").orderBy("month")
+    until = F.add_months(F.coalesce(F.lead("month").over(so_far), day_of(moment(end))), -1)
+    outcome = f"""
+        CASE WHEN removed_at > visit.at THEN 'removed'
+             WHEN months_ago >= {_LOST_MONTHS} THEN 'lost'
+             WHEN months_ago >= {_MISSED_MONTHS} THEN 'missed'
+             WHEN visit.controlled IS NULL THEN 'no_reading'
+             WHEN visit.controlled THEN 'controlled'
+             ELSE 'uncontrolled' END AS outcome"""
+    return (
+        with_patient(per_enrollment, tracker.enrollments)
+        .groupBy("patient_id", "month")
+        .agg(*latest)
+        .select(
+            "month", until.alias("until"), *(F.max(name).over(so_far).alias(name) for name in ("visit", "removed_at"))
+        )
+        .where("visit IS NOT NULL AND month <= until")
+        .selectExpr("*", "explode(sequence(month, until, INTERVAL 1 MONTH)) AS report_month")
+        .withColumn("months_ago", F.months_between("report_month", month_of("visit.at")))
+        .groupBy("report_month", "visit.org_unit_id", F.expr(outcome))
+        .agg(F.count("*").alias("n_patients"))
+        .withColumn("share", F.expr("n_patients / sum(n_patients) OVER (PARTITION BY report_month, org_unit_id)"))
+    )

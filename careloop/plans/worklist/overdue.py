@@ -71,11 +71,12 @@ def overdue_call_list(
     gone = tracker.status_rows.where(F.col("value").isin(*STATUS_BY_REASON.values()))
     phones = tracker.attribute_rows(program.phone_attribute).selectExpr("patient_id", "value AS phone")
     calls = tracker.calls.where(is_live() & timed_before(as_of))
-    last_calls = latest_per_key(
-        calls.select("enrollment_id", "executiondate", "event_id", "payload"),
-        ["enrollment_id"],
-        ["executiondate", "event_id"],
-    ).select("enrollment_id", "executiondate", call_result(program).alias("result"))
+    in_order = ["executiondate", "event_id"]
+    last_ids = latest_per_key(calls.select("enrollment_id", *in_order), ["enrollment_id"], in_order)
+    needed = materialize(last_ids.join(due, "enrollment_id", "left_semi").select("event_id"))
+    last_calls = calls.join(needed, "event_id", "left_semi").select(
+        "enrollment_id", "executiondate", call_result(program).alias("result")
+    )
 
     since_due = day_of("executiondate") >= day_of("max_duedate")
     entries = (

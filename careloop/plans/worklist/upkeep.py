@@ -58,7 +58,7 @@ def seed_working_list(
     uids = tracker.patients.select("patient_id", "patient_uid")
     outcomes = store.replace("seed_outcomes", outcomes.join(uids, "patient_id", "left"))
     added = seed_rows(tracker.working_list, outcomes, tracker.working_list_id, as_of)
-    values = store.replace("attribute_values", tracker.attribute_values.unionByName(added))
+    values = tracker.revise(store, "attribute_values", tracker.attribute_values.unionByName(added), added)
     store.publish(**count_by(outcomes, "outcome", SEED_OUTCOMES))
 
     listed = values.where(tracker.is_attribute(program.working_list_attribute))
@@ -77,15 +77,22 @@ def sweep_overdue(
 
     Enrollments of any status count, and patients who were called or have died are swept too.
     Publishes ``attribute_values`` and ``swept_enrollments``, the log of what caused each update.
-    Returns one row per listed patient.
+    Returns one row per listed patient. To sweep the list that a running stream keeps, give the
+    stream's output both as the first source and as the output.
     """
     tracker, store = Tracker(spark, source, program), Store(spark, output)
     due = due_within(open_appointments(tracker.events), as_of)
-    causes = store.replace("swept_enrollments", with_attribute(due, tracker.enrollments, tracker.working_list))
-    swept = sweep(tracker.working_list, causes, tracker.working_list_id, as_of)
-    store.replace("attribute_values", tracker.with_attribute_rows(program.working_list_attribute, swept))
-    store.publish(swept_enrollments=causes.count())
-    return swept.select("patient_id", "old_value", "swept", *_ROW)
+
+    def sweep_and_publish() -> DataFrame:
+        tracker.reload()
+        causes = store.replace("swept_enrollments", with_attribute(due, tracker.enrollments, tracker.working_list))
+        swept = sweep(tracker.working_list, causes, tracker.working_list_id, as_of)
+        values = tracker.with_attribute_rows(program.working_list_attribute, swept)
+        tracker.revise(store, "attribute_values", values, swept.where("swept"))
+        store.publish(swept_enrollments=causes.count())
+        return swept
+
+    return store.on_newest(sweep_and_publish).select("patient_id", "old_value", "swept", *_ROW)
 
 
 def replay_working_list(

@@ -69,6 +69,15 @@ def test_flattening_again_replaces_the_months_it_writes_and_keeps_the_others(spa
     assert len(list(Path(output, "visits").glob("visit_month=*"))) == 3
 
 
+def test_a_visit_that_changes_its_month_is_flattened_once(spark, source, output):
+    earlier = [visit(1, "2025-03-01"), visit(2, "04-01"), visit(3, "04-02"), booking(4, "03-01")]
+    flatten_visits(spark, source(tracker_events=earlier), output)
+    result = flatten_visits(spark, source(tracker_events=[visit(n, "03-01") for n in (1, 2, 4)]), output)
+    assert lookup(
+        result, "visit_id", "visit_month"
+    ) == dict.fromkeys([1, 2, 4], date(2024, 3, 1)) | {3: date(2024, 4, 1)}
+
+
 def test_validation_reports_every_rule_even_if_nothing_breaks_it(spark, source, output):
     validate_events(spark, source(tracker_events=[visit(1, "03-01"), visit(2, None)]), output)
     facts = Store(spark, output).facts

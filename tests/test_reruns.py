@@ -6,7 +6,7 @@ from careloop import Store
 from careloop.plans.attribution.enrichment import backfill_history, enrich_attended_visits
 from careloop.plans.attribution.stamping import stamp_first_call_details, stamp_overdue_visits
 from careloop.plans.events.edits import delete_patient_events, merge_event_changes, merge_payloads
-from careloop.plans.exchange.documents import import_events, stamp_posted_calls
+from careloop.plans.exchange.documents import apply_posted_events, import_events, stamp_posted_calls
 from careloop.plans.patients.attributes import append_attribute, upsert_attribute
 from careloop.plans.worklist.upkeep import refresh_working_list, replay_working_list, seed_working_list, sweep_overdue
 from careloop.sources.schemas import LAYOUTS
@@ -18,6 +18,7 @@ TABLES = {
     stamp_overdue_visits: ["tracker_events"],
     stamp_first_call_details: ["tracker_events"],
     stamp_posted_calls: ["tracker_events", "stamped_visit_documents", "rejected_calls"],
+    apply_posted_events: ["tracker_events", "attribute_values", "posted_stamps", "quarantined_documents"],
     import_events: ["imported_events", "rejected_documents", "import_summary"],
     merge_event_changes: ["tracker_events"],
     merge_payloads: ["tracker_events"],
