@@ -39,14 +39,14 @@ from careloop.plans.exchange.database import (
     write_back_events,
     write_back_to_database,
 )
-from careloop.plans.exchange.documents import export_events, import_events, stamp_posted_calls
+from careloop.plans.exchange.documents import apply_posted_events, export_events, import_events, stamp_posted_calls
 from careloop.plans.exchange.replies import quarantine_invalid_json, reconcile_api_references
 from careloop.plans.patients.attributes import append_attribute, update_attribute, upsert_attribute
 from careloop.plans.patients.register import duplicate_patient_clusters, latest_events_per_patient, patient_register
 from careloop.plans.patients.status import apply_patient_status, removal_calls, visits_after_removal
 from careloop.plans.reports.calls import call_results_rollup, return_to_care_after_call, time_to_return_curve
 from careloop.plans.reports.estimates import approx_delay_quantiles, approx_heavy_keys, approx_patients_called
-from careloop.plans.reports.outcomes import cohort_retention, pressure_control_by_call
+from careloop.plans.reports.outcomes import care_outcomes_monthly, cohort_retention, pressure_control_by_call
 from careloop.plans.worklist.history import (
     became_overdue,
     overdue_patients_monthly,
@@ -78,8 +78,10 @@ from careloop.streaming.attributes import (
 )
 from careloop.streaming.enrichment import stream_after_backfill, stream_visit_enrichment
 from careloop.streaming.events import stream_event_mirror, stream_import_events
+from careloop.streaming.lookback_rules import stream_lookback_rules
 from careloop.streaming.monitoring import stream_call_returns, stream_daily_call_counts, stream_due_enrollments
 from careloop.streaming.stamps import stream_first_call_stamps
+from careloop.streaming.sweeps import stream_working_list_with_sweeps
 
 JOBS = (
     enrich_attended_visits,
@@ -137,6 +139,7 @@ JOBS = (
     reconcile_snapshot_with_feed,
     import_events,
     stamp_posted_calls,
+    apply_posted_events,
     export_events,
     quarantine_invalid_json,
     reconcile_api_references,
@@ -149,6 +152,7 @@ JOBS = (
     time_to_return_curve,
     cohort_retention,
     pressure_control_by_call,
+    care_outcomes_monthly,
     approx_patients_called,
     approx_delay_quantiles,
     approx_heavy_keys,
@@ -161,6 +165,8 @@ JOBS = (
     stream_upcoming_visit,
     stream_called,
     stream_all_followup_rules,
+    stream_lookback_rules,
+    stream_working_list_with_sweeps,
     stream_event_mirror,
     stream_import_events,
     stream_daily_call_counts,

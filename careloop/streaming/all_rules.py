@@ -8,18 +8,18 @@ from pyspark.sql import functions as F
 from careloop.config import PROGRAM, SNAPSHOT_AT, Program
 from careloop.functions.dates import parse_date_text
 from careloop.functions.payload import merge_payloads
-from careloop.functions.rules import changed_since, is_insert, stamp_value
+from careloop.functions.rules import changed_since, has_stamp, is_insert, stamp_value
 from careloop.operators.events import with_patient
-from careloop.operators.ordered import BEFORE_ALL
+from careloop.operators.feed import latest_changes
 from careloop.operators.stamping import stamp_patches
 from careloop.operators.worklist import list_changes
 from careloop.sources.scratch import materialize
 from careloop.sources.store import Store
 from careloop.sources.tracker import Source, Tracker
 from careloop.streaming.attributes import begin_attributes, status_batch, stored_attribute, working_list_batch
-from careloop.streaming.events import begin_mirror, newer_event_rows
+from careloop.streaming.events import begin_mirror, mirror_rows
 from careloop.streaming.runner import CATCH_UP, Follower, StreamOptions
-from careloop.streaming.stamps import STAMP_LOG, stamp_batch, stamp_entries
+from careloop.streaming.stamps import begin_stamps, stamp_batch, stamp_entries
 
 
 def stream_all_followup_rules(
@@ -38,16 +38,18 @@ def stream_all_followup_rules(
     of events, and how many visits hold a stamp from this stream, with the latest of those stamps.
     """
     tracker, store = Tracker(spark, source, program), Store(spark, output)
-    begin_mirror(tracker, store)
-    begin_attributes(tracker, store)
-    if STAMP_LOG not in store:
-        past = tracker.visits.withColumns({"seq": F.lit(BEFORE_ALL), "op": F.lit("I")})
-        store.replace(STAMP_LOG, stamp_entries(tracker, past).where("booked_for IS NOT NULL OR held IS NOT NULL"))
+    if "typed_stamps" not in store:
+        begin_mirror(tracker, store)
+        begin_attributes(tracker, store)
+        begin_stamps(tracker, store)
         store.publish(started_at=snapshot_at.isoformat())
 
     def apply_rules(batch: DataFrame) -> None:
         changes = materialize(batch)
-        rows = newer_event_rows(store, changes).withColumn("own_payload", F.lit(None).cast("string"))
+        begin_mirror(tracker, store)
+        rows = mirror_rows(store, latest_changes(changes)).selectExpr(
+            "*", "string(NULL) AS own_payload", "false AS is_stamped"
+        )
         rewritten = store.upsert("tracker_events", rows, ["event_id"]).where(tracker.is_visit).select("event_id")
         _restamp(store, rewritten.union(stamp_batch(store, stamp_entries(tracker, changes))), program)
         status_batch(tracker, store, changes.where(tracker.is_call & is_insert()))
@@ -59,18 +61,28 @@ def stream_all_followup_rules(
 
 
 def _restamp(store: Store, visit_ids: DataFrame, program: Program) -> None:
-    """Bring the stamps in these visits' payloads into line with ``stamped_visits``.
+    """Make these visits' payloads show the stamps that they hold: a call's, or a typed one that a later edit left out.
 
-    A stamped row keeps the user's version in ``own_payload``, because a late change can take the stamp back.
+    A patched row keeps the user's version in ``own_payload``, because a late change can take the stamp back.
     """
-    visit_ids = materialize(visit_ids.distinct())
-    events = store.read_from("tracker_events", visit_ids, "event_id").join(visit_ids, "event_id", "left_semi")
-    held = store.read("stamped_visits").where("is_held")
-    patches = stamp_patches(held, program).join(visit_ids, "event_id", "left_semi")
+    visit_ids = materialize(visit_ids.distinct().selectExpr("event_id", "event_id AS visit_id"))
+
+    def rows_of(table: str, key: str) -> DataFrame:
+        return store.read_from(table, visit_ids, key).join(visit_ids, key, "left_semi")
+
+    events = rows_of("tracker_events", "event_id")
+    by_calls = stamp_patches(rows_of("stamped_visits", "visit_id").where("is_held"), program)
+    typed = (
+        rows_of("typed_stamps", "visit_id")
+        .groupBy(F.expr("visit_id AS event_id"))
+        .agg(F.expr("max_by(cell, seq) AS cell"))
+    )
     restamped = (
-        events.join(patches, "event_id", "left")
+        events.join(by_calls, "event_id", "left")
+        .join(typed, "event_id", "left")
+        .withColumns({"payload": F.coalesce("own_payload", "payload"), "is_stamped": F.isnotnull("patch")})
+        .withColumn("patch", F.coalesce("patch", F.when(~has_stamp(program), F.col("cell"))))
         .where("patch IS NOT NULL OR own_payload IS NOT NULL")
-        .withColumn("payload", F.coalesce("own_payload", "payload"))
         .withColumn("own_payload", F.when(F.isnotnull("patch"), F.col("payload")))
         .withColumn("payload", F.coalesce(merge_payloads("payload", "patch"), "payload"))
     )
@@ -79,11 +91,13 @@ def _restamp(store: Store, visit_ids: DataFrame, program: Program) -> None:
 
 def _per_patient(tracker: Tracker, store: Store) -> DataFrame:
     program = tracker.program
-    stamped_at = F.when(F.isnotnull("own_payload"), parse_date_text(stamp_value(program)))
+    stamped_at = F.when(F.col("is_stamped"), parse_date_text(stamp_value(program)))
     per_enrollment = (
         store.read("tracker_events")
         .groupBy("enrollment_id")
-        .agg(F.count("*").alias("n_events"), F.count("own_payload").alias("n_stamped"), F.max(stamped_at).alias("last"))
+        .agg(
+            F.count("*").alias("n_events"), F.count_if("is_stamped").alias("n_stamped"), F.max(stamped_at).alias("last")
+        )
     )
     events = (
         with_patient(per_enrollment, tracker.enrollments)

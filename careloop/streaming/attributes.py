@@ -6,17 +6,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careloop.config import CALLED, LIST_STATES, OVERDUE_PENDING_CALL, PROGRAM, UPCOMING_VISIT, Program
+from careloop.config import CALLED, JOB_USER, LIST_STATES, OVERDUE_PENDING_CALL, PROGRAM, UPCOMING_VISIT, Program
 from careloop.functions.rules import is_insert
-from careloop.operators.attributes import KEY, refold, upsert
+from careloop.operators.attributes import KEY, refold
 from careloop.operators.events import with_patient
-from careloop.operators.status import reported_statuses, set_statuses
+from careloop.operators.status import last_reports, set_statuses, status_reports
 from careloop.operators.worklist import fold_list_changes, list_changes
 from careloop.sources.schemas import ATTRIBUTE_COLUMNS
 from careloop.sources.scratch import materialize, output_location
 from careloop.sources.store import Store
 from careloop.sources.tracker import Source, Tracker
-from careloop.streaming.change_log import extend_log
 from careloop.streaming.runner import CATCH_UP, Follower, StreamOptions
 
 STATUS_MODES = ("inserts", "inserts_and_updates")
@@ -34,7 +33,8 @@ def stream_patient_status(
     """Mark patients as dead or transferred as removal calls come in.
 
     Mode ``inserts`` reacts to new calls only, ``inserts_and_updates`` to edited calls too. Each mode
-    keeps its own ``attribute_values`` in ``output/<mode>``. Returns one row per mode and status row.
+    keeps its own ``attribute_values`` in ``output/<mode>``. A call whose enrollment or patient is not
+    known yet waits in ``removals_without_patient`` until it is. Returns one row per mode and status row.
     """
     if not modes or not set(modes) <= set(STATUS_MODES):
         raise ValueError(f"modes must be among {STATUS_MODES}, not {modes}")
@@ -44,7 +44,6 @@ def stream_patient_status(
 
     def run(mode: str) -> DataFrame:
         store = Store(spark, (location / mode).path)
-        begin_attributes(tracker, store)
         seen = tracker.is_call & is_insert() if mode == "inserts" else tracker.is_call
         follower = Follower(f"status_from_{mode}", tracker, store, stream)
         follower.run(follower.read().where(seen), lambda batch: status_batch(tracker, store, batch))
@@ -68,10 +67,10 @@ def stream_working_list(
     """Keep each patient's working-list state current as calls are entered, visits booked and events turn overdue.
 
     The rules write the same attribute, so those chosen by ``states`` run as one stream. Keeps
-    ``attribute_values`` and ``changes_without_patient`` current, and returns the working list.
+    ``attribute_values`` and ``changes_without_patient`` current; those changes take effect once their
+    patient is known. ``sweep_overdue`` may write the same output at any time. Returns the working list.
     """
     tracker, store = Tracker(spark, source, program), Store(spark, output)
-    begin_attributes(tracker, store)
     follower = Follower("-".join(sorted(states)).lower(), tracker, store, stream)
     matching = list_changes(follower.read(), tracker.is_visit, tracker.is_call, states)
     follower.run(matching, lambda batch: working_list_batch(tracker, store, batch))
@@ -125,28 +124,48 @@ def stored_attribute(tracker: Tracker, store: Store, uid: str) -> DataFrame:
     return store.read("attribute_values").where(tracker.is_attribute(uid))
 
 
+def with_parked(tracker: Tracker, store: Store, table: str, changes: DataFrame) -> DataFrame:
+    """The changes together with those that wait in a table for their patient. Those that still have none wait on."""
+    if table in store:
+        changes = changes.unionByName(store.read(table))
+    store.replace(table, with_patient(changes, tracker.enrollments, "left_anti", like=changes).distinct())
+    return changes
+
+
 def status_batch(tracker: Tracker, store: Store, calls: DataFrame) -> None:
     """Take in one batch of call changes. ``status_reports`` remembers which one set each patient's status."""
-    reported = materialize(reported_statuses(calls, tracker.enrollments, tracker.program))
+    begin_attributes(tracker, store)
+    reports = with_parked(
+        tracker, store, "removals_without_patient", materialize(status_reports(calls, tracker.program))
+    )
+    reported = last_reports(reports, tracker.enrollments)
     newer = store.upsert("status_reports", store.newer("status_reports", reported, "patient_id", "seq"), ["patient_id"])
     statuses = set_statuses(stored_attribute(tracker, store, tracker.program.status_attribute), newer)
     store.upsert("attribute_values", statuses.where("seq IS NOT NULL").select(ATTRIBUTE_COLUMNS), KEY)
 
 
 def working_list_batch(tracker: Tracker, store: Store, matching: DataFrame) -> None:
-    """Take in one batch of matching changes. ``list_writes`` remembers each patient's first and last."""
-    ownerless = with_patient(matching, tracker.enrollments, "left_anti", like=matching)
-    extend_log(store, "changes_without_patient", ownerless)
+    """Take in one batch of matching changes. ``list_writes`` remembers each patient's first and last.
 
+    Only a change with a higher ``seq`` than all before writes the value, so that a repeated or outdated
+    one never undoes a sweep. An outdated one can still turn out to be the first, which sets ``created``.
+    """
+    begin_attributes(tracker, store)
+    matching = with_parked(tracker, store, "changes_without_patient", matching)
     folded = materialize(fold_list_changes(matching, tracker.enrollments, tracker.working_list_id))
     listed = stored_attribute(tracker, store, tracker.program.working_list_attribute).join(folded, KEY, "left_semi")
     writes = folded.join(listed.selectExpr(*KEY, "true AS was_listed"), KEY, "left").fillna({"was_listed": False})
+    writes = writes.withColumn("seq_before", F.lit(None).cast("long"))
     if "list_writes" in store:
-        known = store.read("list_writes").join(folded, KEY, "left_semi")
-        combined = refold(writes.unionByName(known), F.bool_and("was_listed").alias("was_listed"))
-        # Repeated changes must not write again, or they would undo a sweep that ran in between.
-        writes = combined.subtract(known)
-    writes = store.upsert("list_writes", writes, KEY)
-    # A row that the stream inserted is built afresh, because a late change can turn out to be its first.
-    listed_before = listed.join(writes.where("was_listed"), KEY, "left_semi")
-    store.upsert("attribute_values", upsert(listed_before, writes).select(ATTRIBUTE_COLUMNS), KEY)
+        known = store.read_from("list_writes", folded, "patient_id").join(folded, KEY, "left_semi")
+        both = writes.unionByName(known.withColumn("seq_before", F.col("last.seq")))
+        writes = refold(both, F.bool_and("was_listed").alias("was_listed"), F.max("seq_before").alias("seq_before"))
+    writes = store.upsert("list_writes", writes, KEY).withColumn("is_news", F.expr("NOT last.seq <=> seq_before"))
+    rows = writes.join(listed, KEY, "left").where("is_news OR NOT was_listed").selectExpr(
+        *KEY,
+        "IF(is_news, last.value, value) AS value",
+        "IF(was_listed, created, first.created) AS created",
+        "IF(is_news, last.written_at, lastupdated) AS lastupdated",
+        f"IF(is_news, '{JOB_USER}', storedby) AS storedby",
+    )
+    store.upsert("attribute_values", rows, KEY)

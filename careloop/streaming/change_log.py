@@ -1,35 +1,155 @@
-"""A stream's memory of the changes it has seen, for rules that ask how events stood at some moment."""
+"""A stream's memory of the changes it has seen, for rules that ask how events stood at some moment.
 
+After a batch, all changes of an enrollment are decided anew from ``since``, the lowest ``seq`` that the
+batch brought it. As a rule these are just the fresh ones; after a late delivery they include those that
+overtook it. The functions here fetch the versions of events that can bear on those decisions, each with
+``until_seq``, the ``seq`` of the event's next version. They leave the rest of the history unread.
+"""
+
+from collections import Counter
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from careloop.functions.dates import to_micros
+from careloop.functions.rules import is_attended, is_dated
 from careloop.operators.keyed import salted_join
-from careloop.operators.ordered import Ordered, min_after
+from careloop.operators.ordered import BEFORE_ALL, Ordered, min_after
 from careloop.sources.scratch import materialize
 from careloop.sources.store import Store
 
+_OPEN, _ENDED, _TIMELINES = "open_bookings", "ended_bookings", "timelines"
+_VERSION_KEY = ["enrollment_id", "event_id", "seq"]
+
+# Enrollments with this many versions are read only back to a visit within the margin, if they have one.
+_BUSY_VERSIONS = 256
+_BUSY_ENROLLMENTS = 128
+_MARGIN_MICROS = timedelta(days=7) // timedelta(microseconds=1)
+
 
 def extend_log(store: Store, log: str, batch: DataFrame, cluster_by: Sequence[str] = ()) -> DataFrame:
     """Append the changes that the log does not hold yet, once each, and return them.
 
     Later reads that filter on the ``cluster_by`` columns can skip the other rows' Parquet pages.
     """
-    return store.append(log, store.unseen(log, batch, "seq").sortWithinPartitions(*cluster_by, "seq"))
+    return store.append(log, store.unseen(log, batch, "seq"), order=[*cluster_by, "seq"])
 
 
-def versions_at_stake(store: Store, log: str, fresh: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The logged versions that can bear on what has to be decided after the fresh changes.
+def begin_bookings(store: Store, bookings: DataFrame) -> None:
+    """Take over the open bookings of a snapshot: their ids and ``booked_for``."""
+    versions = bookings.withColumn("seq", F.lit(BEFORE_ALL)).select(*_VERSION_KEY, "booked_for")
+    store.upsert(_OPEN, versions, _VERSION_KEY)
 
-    ``since`` is the lowest fresh ``seq`` of an enrollment, and all its changes from there on are
-    decided anew. As a rule these are just the fresh ones; after a late delivery they include those
-    that overtook it. Untouched enrollments, and versions that ended earlier, are left out.
-    ``until_seq`` is the ``seq`` of the event's next version.
+
+def bookings_at_stake(store: Store, touched: DataFrame, recent: DataFrame) -> DataFrame:
+    """The bookings of the ``touched`` enrollments that were open at some time after their ``since``.
+
+    ``recent`` holds those enrollments' visit versions from ``since`` on; ``booked_for`` is null in those
+    that are no booking. Open bookings are kept apart, and ended ones in the order in which they ended.
+    So a batch reads back only as far as it is late.
     """
-    touched = fresh.groupBy("enrollment_id").agg(F.min("seq").alias("since"))
-    logged = store.read(log).select("enrollment_id", "event_id", "seq", *columns)
+    versions = recent.selectExpr(*_VERSION_KEY, "booked_for", "bigint(NULL) AS until_seq", "bigint(NULL) AS filed_at")
+    versions = versions.withColumn("was_open", F.lit(False))
+    if _OPEN in store:
+        still_open = store.read_from(_OPEN, touched, "enrollment_id").withColumn("was_open", F.lit(True))
+        versions = versions.unionByName(still_open, allowMissingColumns=True)
+    if _ENDED in store:
+        ended = store.read(_ENDED).where(F.col("filed_at") > touched.agg(F.min("since")).first()[0])
+        versions = versions.unionByName(ended, allowMissingColumns=True)
+    known = (
+        _of_enrollments(versions, touched)
+        .groupBy(*_VERSION_KEY, "booked_for", "since")
+        .agg(
+            F.min("until_seq").alias("known_end"),
+            F.max("filed_at").alias("filed_at"),
+            F.max("was_open").alias("was_open"),
+        )
+    )
+    bookings = materialize(
+        Ordered.of(known, ["event_id"], "seq", like=recent)
+        .scan(next_seq=min_after("seq"))
+        .rows.where("booked_for IS NOT NULL")
+        .withColumn("until_seq", F.least("known_end", "next_seq"))
+    )
+    moved = bookings.where("(until_seq IS NULL) <> (was_open IS TRUE)")
+    moved = moved.selectExpr(*_VERSION_KEY, "IF(until_seq IS NULL, booked_for, NULL) AS booked_for")
+    store.upsert(_OPEN, moved, _VERSION_KEY, withdraw=F.isnull("booked_for"))
+    # A late change can end a booking sooner. The correction is filed beside the first entry, so both are read together.
+    ended = bookings.where("NOT until_seq <=> known_end").withColumn("filed_at", F.coalesce("filed_at", "until_seq"))
+    store.append(_ENDED, ended.select(*_VERSION_KEY, "booked_for", "until_seq", "filed_at"), order=["filed_at"])
+    return bookings.where("until_seq IS NULL OR until_seq > since")
+
+
+def first_changes(fresh: DataFrame) -> DataFrame:
+    """The enrollments that a batch touches, each with its ``since``."""
+    return materialize(fresh.groupBy("enrollment_id").agg(F.min("seq").alias("since")))
+
+
+def changes_since(store: Store, log: str, touched: DataFrame) -> DataFrame:
+    """The logged changes of the touched enrollments from their ``since`` on."""
+    recent = store.read(log).where(F.col("seq") >= touched.agg(F.min("since")).first()[0])
+    return _of_enrollments(recent, touched).where("seq >= since").drop("since")
+
+
+def extend_timelines(store: Store, versions: DataFrame) -> None:
+    """Remember when visits and calls took place, in the order of their enrollments, and which of those are busiest."""
+    narrow = versions.select(
+        *_VERSION_KEY, "is_call", "status", "executiondate", to_micros("executiondate").alias("position")
+    )
+    order = ["enrollment_id", "seq", "position"]
+    store.append(_TIMELINES, narrow.repartitionByRange(*order), order=order)
+    busiest = versions.groupBy("enrollment_id").count().dropna().orderBy(F.desc("count")).limit(_BUSY_ENROLLMENTS)
+    counts = Counter(dict(store.facts.get("busy_enrollments", []))) + Counter(dict(busiest.collect()))
+    store.facts["busy_enrollments"] = counts.most_common(_BUSY_ENROLLMENTS)
+
+
+def timelines_at_stake(store: Store, fresh: DataFrame) -> DataFrame:
+    """Add fresh versions to the timelines, and return those that the visits written ``since`` can look back at."""
+    busy = [enrollment for enrollment, count in store.facts.get("busy_enrollments", []) if count >= _BUSY_VERSIONS]
+    is_first = _TIMELINES not in store
+    extend_timelines(store, fresh)
+    touched, logged = first_changes(fresh), store.read(_TIMELINES)
+    if not is_first:
+        starts = touched.withColumn("seq", F.lit(BEFORE_ALL))
+        if busy:
+            shortcuts = _sufficient_starts(store, touched.where(F.col("enrollment_id").isin(busy)))
+            starts = touched.join(shortcuts, "enrollment_id", "left").fillna({"seq": BEFORE_ALL})
+        logged = store.read_from(_TIMELINES, starts, "enrollment_id", onward="seq")
+    versions = Ordered.of(_of_enrollments(logged, touched), ["event_id"], "seq", like=logged)
+    return materialize(versions.scan(until_seq=min_after("seq")).rows.where("until_seq IS NULL OR until_seq > since"))
+
+
+def _sufficient_starts(store: Store, touched: DataFrame) -> DataFrame:
+    """For enrollments with an unchanged visit shortly before all visits to be judged, a ``seq`` to start reading at.
+
+    No visit looks back past that one, so only the versions timed within the margin or later can matter.
+    """
+
+    def from_each(floors: DataFrame, column: str) -> DataFrame:
+        rows = store.read_from(_TIMELINES, floors.withColumn(column, F.col("floor")), "enrollment_id", onward=column)
+        return rows.join(F.broadcast(floors), "enrollment_id").where(F.col(column) >= F.col("floor"))
+
+    judged = from_each(touched.withColumn("floor", F.col("since")), "seq").where(
+        ~F.col("is_call") & is_attended() & is_dated()
+    )
+    windows = judged.groupBy("enrollment_id", "since").agg(F.min("position").alias("earliest"))
+    timed = from_each(materialize(windows).withColumn("floor", F.col("earliest") - _MARGIN_MICROS), "position")
+    starts = materialize(
+        timed.groupBy("enrollment_id", "since", "earliest").agg(F.expr("least(min(seq), since) AS floor"))
+    )
+    stops_lookback = f"NOT is_call AND seq < since AND position BETWEEN earliest - {_MARGIN_MICROS} AND earliest - 1"
+    return (
+        from_each(starts, "seq")
+        .groupBy("enrollment_id", "event_id", "floor")
+        .agg(F.expr(f"max_by({stops_lookback}, seq) AS stops_lookback"))
+        .where("stops_lookback")
+        .selectExpr("enrollment_id", "floor AS seq")
+        .distinct()
+    )
+
+
+def _of_enrollments(versions: DataFrame, touched: DataFrame) -> DataFrame:
     # Rows taken over from a snapshot share one seq, and the versions of an event share its id.
-    history = salted_join(logged, touched, ["enrollment_id"], "inner", by="struct(event_id, seq)")
-    versions = Ordered.of(history, ["event_id"], "seq", like=logged).scan(until_seq=min_after("seq")).rows
-    return materialize(versions.where("until_seq IS NULL OR until_seq > since"))
+    return salted_join(versions, touched, ["enrollment_id"], "inner", by="struct(event_id, seq)")

@@ -15,10 +15,10 @@ from careloop.sources.schemas import EVENT_COLUMNS
 from careloop.sources.scratch import materialize
 from careloop.sources.store import Store
 from careloop.sources.tracker import Source, Tracker
-from careloop.streaming.change_log import extend_log, versions_at_stake
+from careloop.streaming.change_log import extend_log, extend_timelines, timelines_at_stake
 from careloop.streaming.runner import CATCH_UP, Follower, StreamOptions
 
-_LOG = "enrichment_log"
+ENRICHMENT_LOG = "enrichment_log"
 
 
 def stream_visit_enrichment(
@@ -36,7 +36,7 @@ def stream_visit_enrichment(
     """
     tracker, store = Tracker(spark, source, program), Store(spark, output)
     follower = Follower("visit_enrichment", tracker, store, stream)
-    follower.run(_log_entries(tracker, follower.read()), lambda batch: _enrich_batch(store, batch, program))
+    follower.run(follower.read(), lambda batch: _keep_enriched(tracker, store, batch))
     return store.read("enriched_visits").select(
         F.col("event_id").alias("visit_id"),
         "seq",
@@ -63,19 +63,16 @@ def stream_after_backfill(
     current, and returns one row per visit with which of the two judged it.
     """
     tracker, store = Tracker(spark, source, program), Store(spark, output)
-    if _LOG not in store:
+    if ENRICHMENT_LOG not in store:
         credits = materialize(credit_calls(tracker.events, tracker.is_visit, tracker.is_call))
         detailed = attach_call_details(credits.drop("enrollment_id"), tracker.calls, program)
         visits = tracker.visits.withColumn("seq", F.lit(None).cast("long"))
         store.replace("enriched_visits", _enriched(visits.join(detailed, F.expr("event_id = visit_id"), "left")))
-        # These visits are only ever looked back at, so the log can do without their payloads.
-        past = {"seq": F.lit(BEFORE_ALL), "payload": F.when(tracker.is_call, F.col("payload"))}
-        store.replace(_LOG, _log_entries(tracker, tracker.events.where(is_dated()).withColumns(past)))
+        begin_enrichment(tracker, store)
         store.publish(backfilled_until=snapshot_at.isoformat())
 
     follower = Follower("after_backfill", tracker, store, stream)
-    entries = _log_entries(tracker, follower.read().where(changed_since(snapshot_at)))
-    follower.run(entries, lambda batch: _enrich_batch(store, batch, program))
+    follower.run(follower.read().where(changed_since(snapshot_at)), lambda batch: _keep_enriched(tracker, store, batch))
     return store.read("enriched_visits").selectExpr(
         "event_id AS visit_id",
         "IF(seq IS NULL, 'backfill', 'stream') AS judged_by",
@@ -85,16 +82,30 @@ def stream_after_backfill(
     )
 
 
-def _enrich_batch(store: Store, entries: DataFrame, program: Program) -> None:
-    fresh = extend_log(store, _LOG, entries, cluster_by=["is_call"])
-    versions = versions_at_stake(store, _LOG, fresh, ["is_call", "status", "executiondate"])
+def begin_enrichment(tracker: Tracker, store: Store) -> None:
+    """Start from the snapshot's visits and calls. Those visits are only looked back at, and need no payload."""
+    past = {"seq": F.lit(BEFORE_ALL), "payload": F.when(tracker.is_call, F.col("payload"))}
+    entries = _log_entries(tracker, tracker.events.where(is_dated()).withColumns(past))
+    extend_timelines(store, store.replace(ENRICHMENT_LOG, entries, order=["is_call", "event_id"]))
+
+
+def enrich_batch(tracker: Tracker, store: Store, changes: DataFrame) -> DataFrame:
+    """Take in one batch of changes, and return the visits judged anew, each as its last change left it.
+
+    It reads the narrow timelines of the batch's enrollments, and then only the payloads that it needs.
+    """
+    fresh = extend_log(store, ENRICHMENT_LOG, _log_entries(tracker, changes), cluster_by=["is_call", "event_id"])
+    versions = timelines_at_stake(store, fresh)
     written = versions.where("NOT is_call AND seq >= since AND until_seq IS NULL")
-    credits = credit_calls_as_known(written.where(is_attended() & is_dated()), versions.where(is_dated()))
-    credits = materialize(credits)
-    calls = store.read_from(_LOG, credits.selectExpr("call_seq AS seq"), "seq").where("is_call")
-    detailed = attach_call_details(credits, calls, program)
-    visits = store.read_from(_LOG, fresh, "seq").where("NOT is_call").join(written, "seq", "left_semi")
-    store.upsert("enriched_visits", _enriched(visits.join(detailed, "seq", "left")), ["event_id"])
+    credits = materialize(credit_calls_as_known(written.where(is_attended() & is_dated()), versions.where(is_dated())))
+    calls = store.read_from(ENRICHMENT_LOG, credits.selectExpr("call_id AS event_id"), "event_id").where("is_call")
+    detailed = attach_call_details(credits, calls, tracker.program)
+    recent = store.read(ENRICHMENT_LOG).where(F.col("seq") >= fresh.agg(F.min("seq")).first()[0])
+    return _enriched(recent.where("NOT is_call").join(written, "seq", "left_semi").join(detailed, "seq", "left"))
+
+
+def _keep_enriched(tracker: Tracker, store: Store, changes: DataFrame) -> None:
+    store.upsert("enriched_visits", enrich_batch(tracker, store, changes), ["event_id"])
 
 
 def _log_entries(tracker: Tracker, rows: DataFrame) -> DataFrame:

@@ -1,12 +1,14 @@
 """Keeping event tables current: a mirror of the tracker's, and one of imported documents."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careloop.functions.payload import cell_count
+from careloop.operators.documents import count_imported
 from careloop.operators.feed import latest_changes
 from careloop.plans.exchange.documents import import_documents, imported_documents
 from careloop.sources.schemas import EVENT_COLUMNS
+from careloop.sources.scratch import materialize
 from careloop.sources.store import Store
 from careloop.sources.tracker import Source, Tracker
 from careloop.streaming.runner import CATCH_UP, Follower, StreamOptions
@@ -21,10 +23,10 @@ def stream_event_mirror(
     never overwrites a newer one. Returns one row per event.
     """
     tracker, store = Tracker(spark, source), Store(spark, output)
-    begin_mirror(tracker, store)
 
     def mirror_batch(changes: DataFrame) -> None:
-        store.upsert("tracker_events", newer_event_rows(store, changes), ["event_id"])
+        begin_mirror(tracker, store)
+        store.upsert("tracker_events", mirror_rows(store, latest_changes(changes)), ["event_id"])
 
     follower = Follower("event_mirror", tracker, store, stream)
     follower.run(follower.read(), mirror_batch)
@@ -67,16 +69,23 @@ def begin_mirror(tracker: Tracker, store: Store) -> None:
     """Start from the store's own events or else the snapshot, unless the store mirrors the feed already."""
     events = store.read("tracker_events") if "tracker_events" in store else tracker.events
     if "last_seq" not in events.columns:
-        store.replace("tracker_events", events.withColumn("last_seq", F.lit(None).cast("long")))
+        store.replace("tracker_events", events.withColumn("last_seq", F.lit(None).cast("long")), order=["event_id"])
 
 
-def newer_event_rows(store: Store, changes: DataFrame) -> DataFrame:
-    """The mirror's rows that a batch of changes rewrites or adds. Known events keep their arrival order."""
-    stored = store.read_from("tracker_events", changes, "event_id")
-    known = stored.selectExpr("event_id", "seq", "last_seq AS known_seq")
+def mirror_rows(store: Store, latest: DataFrame, judged_again: Column | bool = False) -> DataFrame:
+    """Of events with ``first_seq`` and ``last_seq``, those that rewrite or add a row of the mirror.
+
+    Known events keep their arrival order. A change that the mirror holds already is written again
+    only where ``judged_again`` is true.
+    """
+    latest = materialize(latest)
+    stored = store.read_from("tracker_events", latest, "event_id").selectExpr(
+        "event_id", "seq", "last_seq AS known_seq"
+    )
+    arrival = f"coalesce(seq, first_seq + {count_imported(store.read('tracker_events'))}) AS seq"
+    more = [name for name in latest.columns if name not in (*EVENT_COLUMNS, "first_seq")]
     return (
-        latest_changes(changes)
-        .join(known.join(changes.select("event_id").distinct(), "event_id", "left_semi"), "event_id", "left")
-        .where("known_seq IS NULL OR known_seq < last_seq")
-        .selectExpr(*EVENT_COLUMNS, "coalesce(seq, first_seq) AS seq", "last_seq")
+        latest.join(stored, "event_id", "left")
+        .where(F.expr("known_seq IS NULL OR known_seq < last_seq") | F.expr("known_seq = last_seq") & judged_again)
+        .selectExpr(*EVENT_COLUMNS, arrival, *more)
     )

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from careloop.config import PROGRAM, RETURN_WINDOW, Program
 from careloop.functions.dates import day_number, day_of, days_between
-from careloop.functions.rules import call_result, is_attended, is_dated, is_due, is_insert, result_counts
+from careloop.functions.rules import call_result, is_attended, is_dated, is_due, is_insert, is_open, result_counts
 from careloop.operators.attribution import with_next_attendance
 from careloop.operators.events import join_by_enrollment
-from careloop.operators.keyed import latest_per_key
+from careloop.operators.keyed import latest_per_key, salted_join
 from careloop.operators.worklist import due_within, open_appointments
 from careloop.sources.scratch import materialize
 from careloop.sources.store import Store
@@ -77,8 +77,11 @@ def stream_due_enrollments(
         store.facts["clock"] = clock.isoformat()
 
         latest = store.newer("event_states", latest_per_key(changes, ["event_id"], ["seq"]), "event_id", "seq")
-        touched = store.upsert("event_states", latest, ["event_id"]).select("enrollment_id").distinct()
-        recounted = open_appointments(join_by_enrollment(store.read("event_states"), touched, "left_semi"))
+        latest = store.upsert("event_states", latest, ["event_id"])
+        store.upsert("open_events", latest, ["enrollment_id", "event_id"], withdraw=~is_open().eqNullSafe(True))
+        touched = latest.select("enrollment_id").distinct()
+        still_open = store.read_from("open_events", touched, "enrollment_id")
+        recounted = open_appointments(join_by_enrollment(still_open, touched, "left_semi"))
         changed = store.upsert("open_appointments", touched.join(recounted, "enrollment_id", "left"), ["enrollment_id"])
 
         fell_due = due_within(store.read("open_appointments"), clock).where(~is_due("max_duedate", earlier))
@@ -109,14 +112,16 @@ def stream_call_returns(
     period_key = ["enrollment_id", "period"]
 
     def match_batch(entries: DataFrame) -> None:
-        fresh = extend_log(store, "return_log", entries)
+        fresh = extend_log(store, "return_log", entries, cluster_by=["period"])
         call_periods = fresh.selectExpr(
             "enrollment_id", "explode(IF(is_call, array(period), array(period - 1, period))) AS period"
         )
         needed = call_periods.distinct().selectExpr(
             "enrollment_id", "stack(3, period, true, period, false, period + 1, false) AS (period, is_call)"
         )
-        nearby = materialize(store.read("return_log").join(needed, [*period_key, "is_call"], "left_semi"))
+        needed = materialize(needed)
+        logged = store.read_from("return_log", needed, "period")
+        nearby = materialize(salted_join(logged, needed, [*period_key, "is_call"], "left_semi", by="seq"))
         calls = nearby.where("is_call").selectExpr(
             "seq", "event_id AS call_id", "enrollment_id", "executiondate AS call_at", "result"
         )

@@ -54,10 +54,7 @@ class Follower:
         """Run ``step`` on every batch of the stream, and publish what it wrote to the store as one release."""
 
         def publish_batch(batch: DataFrame, batch_id: int | None) -> None:
-            self.tracker.reload()
-            with scratch_scope(self.store.spark):
-                step(batch)
-            self.store.publish(**{self.name: {"batch": batch_id}})
+            self.publish(lambda: step(batch), batch_id)
 
         trigger = {"processingTime": self.options.interval} if self.options.interval else {"availableNow": True}
         writer = rows.writeStream.foreachBatch(publish_batch).trigger(**trigger)
@@ -70,6 +67,17 @@ class Follower:
             # Nothing has arrived yet. Readers should find empty tables and not missing ones.
             publish_batch(self.store.spark.createDataFrame([], rows.schema), None)
 
+    def publish(self, step: Callable[[], object], batch_id: int | None = None) -> None:
+        """Run a step on the newest release and publish it. Repeat it if another job publishes first."""
+
+        def attempt() -> None:
+            self.tracker.reload()
+            with scratch_scope(self.store.spark):
+                step()
+            self.store.publish(**{self.name: {"batch": batch_id}})
+
+        self.store.on_newest(attempt)
+
     def _checkpoint(self) -> Location:
         output = self.store.location
         progress = Location(output.spark, self.options.progress) if self.options.progress else output / "_progress"

@@ -4,18 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careloop.config import PROGRAM, Program
-from careloop.functions.dates import day_of, to_micros
-from careloop.functions.rules import is_booking, is_dated, is_insert
+from careloop.functions.payload import keep_elements
+from careloop.functions.rules import has_stamp, is_booking, is_dated, is_insert
 from careloop.operators.keyed import salted_join
-from careloop.operators.stamping import call_facts, held_stamp, judge_calls, resolve_first_call
-from careloop.operators.standing import standing_asof_join
+from careloop.operators.ordered import BEFORE_ALL
+from careloop.operators.stamping import (
+    call_facts,
+    held_stamp,
+    judge_calls,
+    resolve_first_call,
+    target_standing_bookings,
+)
 from careloop.sources.scratch import materialize
 from careloop.sources.store import Store
 from careloop.sources.tracker import Source, Tracker
-from careloop.streaming.change_log import extend_log, versions_at_stake
+from careloop.streaming.change_log import begin_bookings, bookings_at_stake, changes_since, extend_log, first_changes
 from careloop.streaming.runner import CATCH_UP, Follower, StreamOptions
 
-STAMP_LOG = "stamp_log"
+_LOG = "stamp_log"
 _VERSIONED = ["is_call", "booked_for", "executiondate", "created", "lastupdated"]
 
 
@@ -39,36 +45,50 @@ def stream_first_call_stamps(
 
 
 def stamp_entries(tracker: Tracker, changes: DataFrame) -> DataFrame:
-    """What stamping has to remember of visit changes and call inserts. Payloads are not part of it."""
+    """What stamping has to remember of visit changes and call inserts. Of a payload, that is only its stamp."""
     derived = {
         "is_call": tracker.is_call,
         "booked_for": F.when(tracker.is_visit & is_booking(), F.col("duedate")),
         "held": F.when(tracker.is_visit, held_stamp(tracker.program)),
+        "cell": F.when(
+            tracker.is_visit & has_stamp(tracker.program), keep_elements("payload", tracker.program.stamp_element)
+        ),
     }
     relevant = changes.where(tracker.is_visit | (tracker.is_call & is_insert() & is_dated()))
-    return relevant.withColumns(derived).select("seq", "event_id", "enrollment_id", "held", *_VERSIONED)
+    return relevant.withColumns(derived).select("seq", "event_id", "enrollment_id", "held", "cell", *_VERSIONED)
+
+
+def begin_stamps(tracker: Tracker, store: Store) -> None:
+    """Start from the bookings of the snapshot and from the stamps that its visits hold."""
+    past = stamp_entries(tracker, tracker.visits.withColumns({"seq": F.lit(BEFORE_ALL), "op": F.lit("I")}))
+    begin_bookings(store, past.where("booked_for IS NOT NULL"))
+    _add_typed_stamps(store, past)
 
 
 def stamp_batch(store: Store, batch: DataFrame) -> DataFrame:
     """Take in one batch of :func:`stamp_entries`, and return the ``visit_id`` of all visits judged anew.
 
-    ``is_held`` in ``stamped_visits`` turns false when a user overwrites the call's stamp by hand.
+    It reads the open bookings of the batch's enrollments, and the calls and typed stamps of those
+    visits. ``is_held`` in ``stamped_visits`` turns false when a user overwrites the call's stamp by hand.
     """
-    fresh = extend_log(store, STAMP_LOG, batch)
-    unreadable = _typed_stamps(fresh).where("held.unreadable")
-    store.append("unreadable_stamps", unreadable.select("visit_id", "seq", "held.value"))
-    versions = versions_at_stake(store, STAMP_LOG, fresh, _VERSIONED)
-    calls = call_facts(versions.where("is_call AND seq >= since"))
-
-    affected = _typed_stamps(fresh).select("visit_id")
+    fresh = extend_log(store, _LOG, batch)
+    newly_typed = _add_typed_stamps(store, fresh)
+    store.append("unreadable_stamps", newly_typed.where("held.unreadable").select("visit_id", "seq", "held.value"))
+    touched = first_changes(fresh)
+    recent = changes_since(store, _LOG, touched)
+    calls = call_facts(recent.where("is_call"))
+    targets = target_standing_bookings(calls, bookings_at_stake(store, touched, recent.where("NOT is_call")))
+
+    key = ["visit_id", "seq"]
+    targets, affected = targets.where("visit_id IS NOT NULL"), newly_typed.select("visit_id")
     if "call_targets" in store:
-        former_targets = store.read_from("call_targets", fresh, "seq").join(calls, "seq", "left_semi")
-        affected = affected.union(former_targets.select("visit_id"))
-    targets = store.upsert("call_targets", _with_target(calls, versions), ["seq"], withdraw=F.isnull("visit_id"))
-    affected = affected.union(targets.select("visit_id")).distinct()
+        former = store.read_from("call_targets", calls, "seq").join(calls, "seq", "left_semi").select(key)
+        targets, affected = targets.join(former, key, "full"), affected.union(former.select("visit_id"))
+    targets = store.upsert("call_targets", targets, key, withdraw=F.isnull("call_id"))
+    affected = materialize(affected.union(targets.select("visit_id")).distinct())
 
-    # A typed stamp outlasts the version of the visit that brought it, so it is taken from the whole log.
-    entries = store.read("call_targets").unionByName(_typed_stamps(store.read(STAMP_LOG)), allowMissingColumns=True)
+    histories = [store.read_from(table, affected, "visit_id") for table in ("call_targets", "typed_stamps")]
+    entries = DataFrame.unionByName(*histories, allowMissingColumns=True)
     entries = materialize(salted_join(entries, affected, ["visit_id"], "left_semi", by="seq"))
     typed = entries.where("held IS NOT NULL")
     judged = judge_calls(entries.where("held IS NULL").drop("held"), typed)
@@ -83,16 +103,7 @@ def stamp_batch(store: Store, batch: DataFrame) -> DataFrame:
     return affected
 
 
-def _typed_stamps(logged: DataFrame) -> DataFrame:
-    return logged.where("held IS NOT NULL").selectExpr("event_id AS visit_id", "seq", "held")
-
-
-def _with_target(calls: DataFrame, versions: DataFrame) -> DataFrame:
-    """Add the ``visit_id`` of the booking that was most recently overdue when each call was entered."""
-    start_of_day = to_micros(day_of("call_at").cast("timestamp_ntz"))
-    probes = calls.select("enrollment_id", F.col("call_id").alias("id"), start_of_day.alias("position"), "seq")
-    bookings = versions.where("booked_for IS NOT NULL").select(
-        "enrollment_id", F.col("event_id").alias("id"), to_micros("booked_for").alias("position"), "seq", "until_seq"
-    )
-    matches = standing_asof_join(probes, bookings, ["enrollment_id"])
-    return calls.join(matches.selectExpr("seq", "match_id AS visit_id"), "seq", "left")
+def _add_typed_stamps(store: Store, entries: DataFrame) -> DataFrame:
+    """A typed stamp outlasts the version of the visit that brought it, so it is kept by itself."""
+    typed = entries.where("held IS NOT NULL").selectExpr("event_id AS visit_id", "seq", "held", "cell")
+    return store.append("typed_stamps", typed, order=["visit_id"])

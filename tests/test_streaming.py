@@ -13,6 +13,7 @@ from careloop import Store
 from careloop.config import CALLED, OVERDUE_PENDING_CALL
 from careloop.jobs import JOBS
 from careloop.plans.worklist.upkeep import sweep_overdue
+from careloop.streaming import change_log
 from careloop.streaming.all_rules import stream_all_followup_rules
 from careloop.streaming.attributes import (
     stream_called,
@@ -22,7 +23,7 @@ from careloop.streaming.attributes import (
     stream_working_list,
 )
 from careloop.streaming.enrichment import stream_after_backfill
-from careloop.streaming.events import stream_import_events
+from careloop.streaming.events import stream_event_mirror, stream_import_events
 from careloop.streaming.monitoring import stream_daily_call_counts, stream_due_enrollments
 from careloop.streaming.runner import StreamOptions
 from careloop.streaming.stamps import stream_first_call_stamps
@@ -67,7 +68,9 @@ def deliver(tmp_path):
 
 
 @pytest.mark.parametrize("job", STREAMS)
-def test_late_and_repeated_rows_across_a_restart(spark, odd_source, tmp_path, side_by_side, job):
+def test_late_and_repeated_rows_across_a_restart(spark, odd_source, tmp_path, side_by_side, monkeypatch, job):
+    monkeypatch.setattr(change_log, "_BUSY_VERSIONS", 10)
+
     def check(job):
         folder, output = tmp_path / job.__name__, str(tmp_path / job.__name__ / "output")
         table, order = ("event_documents", "doc_id") if job is stream_import_events else ("event_changes", "seq")
@@ -84,7 +87,8 @@ def test_late_and_repeated_rows_across_a_restart(spark, odd_source, tmp_path, si
 
 @pytest.mark.usefixtures("small_slices")
 @pytest.mark.parametrize("job", [job for job in STREAMS if job is not stream_import_events])
-def test_batches_in_order_with_hot_keys(spark, odd_source, tmp_path, side_by_side, job):
+def test_batches_in_order_with_hot_keys(spark, odd_source, tmp_path, side_by_side, monkeypatch, job):
+    monkeypatch.setattr(change_log, "_BUSY_VERSIONS", 2)
     rows = sorted(odd_tables()["event_changes"], key=lambda row: row["seq"])
 
     def check(job):
@@ -116,6 +120,23 @@ def test_a_batch_cut_short_runs_again_without_harm(spark, odd_source, output, jo
     assert_matches_plain_sql(job(spark, odd_source, output), job, odd_source)
 
 
+def test_a_booking_that_a_late_change_ends_sooner_stays_ended(spark, source, deliver):
+    deliver([change(1, booking(1, "03-01")), change(10, visit(1, "03-20"), op="U")])
+    deliver([change(5, booking(1, "03-01", status="SKIPPED"), op="U")])
+    deliver([change(7, call(2, "04-05"))])
+    result = stream_first_call_stamps(spark, source(), stream=deliver([change(3, call(3, "03-05"))]))
+    assert lookup(result, "visit_id", "call_id", "n_writes") == {1: (3, 1)}
+
+
+def test_a_stream_that_runs_long_enough_to_compact(spark, odd_source, output, deliver):
+    rows = odd_tables()["event_changes"]
+    options = [deliver(rows[n::9]) for n in range(9)][-1]
+    assert_matches_plain_sql(
+        stream_event_mirror(spark, odd_source, output, stream=options), stream_event_mirror, odd_source
+    )
+    assert len(Store(spark, output).folders("tracker_events")) < 9 == Store(spark, output).release
+
+
 def test_a_late_call_counts_only_once_its_visit_is_written_again(spark, source, output, deliver):
     tracker = source(tracker_events=[visit(1, "11-01"), booking(2, "12-01", status="OVERDUE")])
     came = visit(3, "12-15", values={SYSTOLIC: "150"})
