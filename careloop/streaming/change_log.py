@@ -22,9 +22,10 @@ from careloop.sources.store import Store
 
 _OPEN, _ENDED, _TIMELINES = "open_bookings", "ended_bookings", "timelines"
 _VERSION_KEY = ["enrollment_id", "event_id", "seq"]
+_TIMED = [*_VERSION_KEY, "is_call", "status", "executiondate"]
 
-# Enrollments with this many versions are read only back to a visit within the margin, if they have one.
-_BUSY_VERSIONS = 256
+# From how many versions on an enrollment counts as busy, and how many of the busiest are remembered.
+_BUSY_VERSIONS = 1024
 _BUSY_ENROLLMENTS = 128
 _MARGIN_MICROS = timedelta(days=7) // timedelta(microseconds=1)
 
@@ -90,65 +91,66 @@ def first_changes(fresh: DataFrame) -> DataFrame:
 def changes_since(store: Store, log: str, touched: DataFrame) -> DataFrame:
     """The logged changes of the touched enrollments from their ``since`` on."""
     recent = store.read(log).where(F.col("seq") >= touched.agg(F.min("since")).first()[0])
-    return _of_enrollments(recent, touched).where("seq >= since").drop("since")
+    return _of_enrollments(recent, touched).where("seq >= since")
 
 
 def extend_timelines(store: Store, versions: DataFrame) -> None:
-    """Remember when visits and calls took place, in the order of their enrollments, and which of those are busiest."""
-    narrow = versions.select(
-        *_VERSION_KEY, "is_call", "status", "executiondate", to_micros("executiondate").alias("position")
-    )
-    order = ["enrollment_id", "seq", "position"]
+    """Remember when visits and calls took place, by enrollment and time, and which enrollments are busiest."""
+    order = ["enrollment_id", "position", "event_id"]
+    narrow = versions.select(*_TIMED, to_micros("executiondate").alias("position"))
     store.append(_TIMELINES, narrow.repartitionByRange(*order), order=order)
     busiest = versions.groupBy("enrollment_id").count().dropna().orderBy(F.desc("count")).limit(_BUSY_ENROLLMENTS)
     counts = Counter(dict(store.facts.get("busy_enrollments", []))) + Counter(dict(busiest.collect()))
     store.facts["busy_enrollments"] = counts.most_common(_BUSY_ENROLLMENTS)
 
 
-def timelines_at_stake(store: Store, fresh: DataFrame) -> DataFrame:
-    """Add fresh versions to the timelines, and return those that the visits written ``since`` can look back at."""
-    busy = [enrollment for enrollment, count in store.facts.get("busy_enrollments", []) if count >= _BUSY_VERSIONS]
+def timelines_at_stake(store: Store, log: str, fresh: DataFrame) -> DataFrame:
+    """Add the fresh versions of a log to the timelines, and return those that bear on the visits written ``since``."""
     is_first = _TIMELINES not in store
     extend_timelines(store, fresh)
-    touched, logged = first_changes(fresh), store.read(_TIMELINES)
-    if not is_first:
-        starts = touched.withColumn("seq", F.lit(BEFORE_ALL))
-        if busy:
-            shortcuts = _sufficient_starts(store, touched.where(F.col("enrollment_id").isin(busy)))
-            starts = touched.join(shortcuts, "enrollment_id", "left").fillna({"seq": BEFORE_ALL})
-        logged = store.read_from(_TIMELINES, starts, "enrollment_id", onward="seq")
-    versions = Ordered.of(_of_enrollments(logged, touched), ["event_id"], "seq", like=logged)
-    return materialize(versions.scan(until_seq=min_after("seq")).rows.where("until_seq IS NULL OR until_seq > since"))
+    if is_first:
+        versions = fresh.select(*_TIMED, F.lit(BEFORE_ALL).alias("since"))
+    else:
+        touched = first_changes(fresh)
+        recent = changes_since(store, log, touched).select(*_TIMED, "since")
+        versions = materialize(recent.unionByName(_earlier_versions(store, log, recent)))
+    scanned = Ordered.of(versions, ["event_id"], "seq").scan(until_seq=min_after("seq"))
+    return materialize(scanned.rows.where("until_seq IS NULL OR until_seq > since"))
 
 
-def _sufficient_starts(store: Store, touched: DataFrame) -> DataFrame:
-    """For enrollments with an unchanged visit shortly before all visits to be judged, a ``seq`` to start reading at.
+def _earlier_versions(store: Store, log: str, recent: DataFrame) -> DataFrame:
+    """The versions from before ``since`` that the recent attended visits can look back at.
 
-    No visit looks back past that one, so only the versions timed within the margin or later can matter.
+    An ordinary enrollment is read whole. A busy one is read only from shortly before those visits,
+    provided that an unchanged visit lies in that margin: no visit looks back past that one.
     """
-
-    def from_each(floors: DataFrame, column: str) -> DataFrame:
-        rows = store.read_from(_TIMELINES, floors.withColumn(column, F.col("floor")), "enrollment_id", onward=column)
-        return rows.join(F.broadcast(floors), "enrollment_id").where(F.col(column) >= F.col("floor"))
-
-    judged = from_each(touched.withColumn("floor", F.col("since")), "seq").where(
-        ~F.col("is_call") & is_attended() & is_dated()
-    )
-    windows = judged.groupBy("enrollment_id", "since").agg(F.min("position").alias("earliest"))
-    timed = from_each(materialize(windows).withColumn("floor", F.col("earliest") - _MARGIN_MICROS), "position")
-    starts = materialize(
-        timed.groupBy("enrollment_id", "since", "earliest").agg(F.expr("least(min(seq), since) AS floor"))
-    )
-    stops_lookback = f"NOT is_call AND seq < since AND position BETWEEN earliest - {_MARGIN_MICROS} AND earliest - 1"
-    return (
-        from_each(starts, "seq")
-        .groupBy("enrollment_id", "event_id", "floor")
-        .agg(F.expr(f"max_by({stops_lookback}, seq) AS stops_lookback"))
-        .where("stops_lookback")
-        .selectExpr("enrollment_id", "floor AS seq")
-        .distinct()
+    position = to_micros("executiondate")
+    windows = materialize(
+        recent.where(~F.col("is_call") & is_attended() & is_dated())
+        .groupBy("enrollment_id", "since")
+        .agg((F.min(position) - _MARGIN_MICROS).alias("opens"), F.max(position).alias("closes"))
     )
 
+    def whole(enrollments: DataFrame) -> DataFrame:
+        timelines = store.read_from(_TIMELINES, enrollments, "enrollment_id")
+        return _of_enrollments(timelines, enrollments).where("seq < since").select(recent.columns)
+
+    busiest = [enrollment for enrollment, count in store.facts["busy_enrollments"] if count >= _BUSY_VERSIONS]
+    busy = F.broadcast(windows.where(F.col("enrollment_id").isin(busiest)))
+    if busy.isEmpty():
+        return whole(windows)
+    timed = store.read_from(_TIMELINES, busy.withColumnRenamed("opens", "position"), "enrollment_id", onward="position")
+    events = timed.join(busy, "enrollment_id").where("position BETWEEN opens AND closes").select("event_id")
+    events = materialize(events.distinct())
+    near = store.read_from(log, events, "event_id").select(_TIMED).join(events, "event_id", "left_semi")
+    near = materialize(near.join(busy, "enrollment_id"))
+
+    in_margin = position.between(F.col("opens"), F.col("opens") + _MARGIN_MICROS - 1)
+    stops = F.max_by(in_margin & F.expr("NOT is_call AND seq < since"), "seq").alias("stops_looking_back")
+    settled = near.groupBy("enrollment_id", "event_id").agg(stops).where("stops_looking_back")
+    is_settled = F.col("enrollment_id").isin([row[0] for row in settled.select("enrollment_id").distinct().collect()])
+    return near.where(is_settled).where("seq < since").select(recent.columns).union(whole(windows.where(~is_settled)))
+
 
 def _of_enrollments(versions: DataFrame, touched: DataFrame) -> DataFrame:
     # Rows taken over from a snapshot share one seq, and the versions of an event share its id.

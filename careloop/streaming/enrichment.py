@@ -95,7 +95,7 @@ def enrich_batch(tracker: Tracker, store: Store, changes: DataFrame) -> DataFram
     It reads the narrow timelines of the batch's enrollments, and then only the payloads that it needs.
     """
     fresh = extend_log(store, ENRICHMENT_LOG, _log_entries(tracker, changes), cluster_by=["is_call", "event_id"])
-    versions = timelines_at_stake(store, fresh)
+    versions = timelines_at_stake(store, ENRICHMENT_LOG, fresh)
     written = versions.where("NOT is_call AND seq >= since AND until_seq IS NULL")
     credits = materialize(credit_calls_as_known(written.where(is_attended() & is_dated()), versions.where(is_dated())))
     calls = store.read_from(ENRICHMENT_LOG, credits.selectExpr("call_id AS event_id"), "event_id").where("is_call")

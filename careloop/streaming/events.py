@@ -70,6 +70,7 @@ def begin_mirror(tracker: Tracker, store: Store) -> None:
     events = store.read("tracker_events") if "tracker_events" in store else tracker.events
     if "last_seq" not in events.columns:
         store.replace("tracker_events", events.withColumn("last_seq", F.lit(None).cast("long")), order=["event_id"])
+        store.facts["imported_events"] = count_imported(events)
 
 
 def mirror_rows(store: Store, latest: DataFrame, judged_again: Column | bool = False) -> DataFrame:
@@ -82,7 +83,7 @@ def mirror_rows(store: Store, latest: DataFrame, judged_again: Column | bool = F
     stored = store.read_from("tracker_events", latest, "event_id").selectExpr(
         "event_id", "seq", "last_seq AS known_seq"
     )
-    arrival = f"coalesce(seq, first_seq + {count_imported(store.read('tracker_events'))}) AS seq"
+    arrival = f"coalesce(seq, first_seq + {store.facts['imported_events']}) AS seq"
     more = [name for name in latest.columns if name not in (*EVENT_COLUMNS, "first_seq")]
     return (
         latest.join(stored, "event_id", "left")
