@@ -2,11 +2,13 @@
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 from careloop.llm.pii.patterns import digits_of, iban_remainder, passes_luhn, pattern_spans
 
 MAX_TOKENS = 9
+MAX_CHARS = 4096
 
 # Phrases after which a name or a secret may follow, and the spelled-out signs of a disguised address.
 _CUES = r"\b(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Sra|Dear|[Nn]ame is|Name:)|(?i:passw(?:or)?d|secret|token|api.?key)"
@@ -43,9 +45,9 @@ def candidate_lines(text: str) -> Iterator[Iterator[Candidate]]:
 
 
 def _candidates(text: str, start: int, end: int) -> Iterator[Candidate]:
-    """All runs of at most ``MAX_TOKENS`` tokens that hold a suspect token and whose ends are suspect or capitalized."""
+    """All runs of tokens, up to the longest entity, that hold a suspect and have suspect or capitalized ends."""
     tokens = list(_TOKEN.finditer(text, start, end))
-    words = [token[0] for token in tokens]
+    words = tuple(token[0] for token in tokens)
     suspect = [bool(_MARK.search(word)) for word in words]
     cue_ends = {cue.end() for cue in _CUE.finditer(text, start, end)}
     sign_starts = {sign.start() + 1 for sign in _SPELLED_SIGN.finditer(text, start, end)}
@@ -62,25 +64,27 @@ def _candidates(text: str, start: int, end: int) -> Iterator[Candidate]:
                 suspect[near] = True
 
     is_edge = [is_suspect or word[0].isupper() for is_suspect, word in zip(suspect, words, strict=True)]
+    describe = lru_cache(1024)(_features)
     for first in range(len(tokens)):
         if (is_edge[first] or words[first] == "(") and any(suspect[first : first + MAX_TOKENS]):
             for last in range(first, min(first + MAX_TOKENS, len(tokens))):
-                if is_edge[last] and any(suspect[first : last + 1]):
-                    span = tokens[first].start(), tokens[last].end()
-                    yield Candidate(*span, _features(text[span[0] : span[1]], words, first, last + 1))
+                start, end = tokens[first].start(), tokens[last].end()
+                if is_edge[last] and any(suspect[first : last + 1]) and end - start <= MAX_CHARS:
+                    around = words[max(first - 5, 0) : first], words[first : last + 1], words[last + 1 : last + 2]
+                    yield Candidate(start, end, describe(text[start:end], *around))
 
 
-def _features(span: str, words: list[str], first: int, after: int) -> list[str]:
-    inside, number, compact = words[first:after], digits_of(span), span.replace(" ", "")
+def _features(span: str, before: tuple[str, ...], inside: tuple[str, ...], after: tuple[str, ...]) -> list[str]:
+    number, compact = digits_of(span), span.replace(" ", "")
     pattern, shape = _pattern(span)[:40], _shape(span)[:24]
     outline = " ".join(_shape(word)[:3] for word in inside)
-    left = ["^", "^", *(word.lower() for word in words[max(first - 5, 0) : first])]
+    left = ["^", "^", *(word.lower() for word in before)]
     cues = [
         "^",
         "^",
         *(word.rpartition("_")[2] for word in left if word[0].isalpha() and word not in ("is", "on", "at", "no")),
     ]
-    right = _shape(words[after])[:3] if after < len(words) else "$"
+    right = _shape(after[0])[:3] if after else "$"
     classes = "".join(sorted(set(_shape(span)) & set("aA9 @:")))
     is_code = compact.isascii() and compact.isalnum() and 15 <= len(compact) <= 34
     values = {
@@ -103,7 +107,7 @@ def _features(span: str, words: list[str], first: int, after: int) -> list[str]:
         "cue": cues[-1],
         "two cues": (cues[-2], cues[-1]),
         "cue and classes": (cues[-1], classes),
-        "left shape": (_shape(words[first - 1])[:3] if first else "^", _shape(inside[0])[:3]),
+        "left shape": (_shape(before[-1])[:3] if before else "^", _shape(inside[0])[:3]),
         "right shape": (_shape(inside[-1])[:3], right),
     }
     return [f"{template}={value}" for template, value in values.items()]

@@ -1,8 +1,9 @@
 """Training the span model, and applying it together with the fixed patterns as column expressions."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from careloop.functions import ColumnOrName
 from careloop.llm.execution import bounded_sample, map_texts
-from careloop.llm.pii.candidates import TRIGGER, candidate_lines
+from careloop.llm.pii.candidates import TRIGGER, Candidate, candidate_lines
 from careloop.llm.pii.examples import made_up_examples
 from careloop.llm.pii.patterns import PATTERN_KINDS, Span, pattern_spans
 from careloop.llm.pii.semi_markov import Lattice, Weights
@@ -23,8 +24,7 @@ KINDS = (
 
 _SPANS = "array<struct<kind: string, start: long, end: long>>"
 _SPANS_TYPE = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
-# A text of nothing but numbers has several candidates per character.
-_PORTION_BYTES = 2**17
+_CANDIDATES_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
@@ -41,38 +41,42 @@ class PersonalDataModel:
         Spans come by kind, the patterns' kinds first, and then by start. All matches of the fixed patterns
         are there. The model adds, under its own kinds, every span that none of those covers.
         """
-        return map_texts(lambda: self._span_lists, _SPANS, text, limit=_PORTION_BYTES)
+        return map_texts(lambda: self._span_lists, _SPANS, text)
 
     def mask(self, text: ColumnOrName = "text") -> Column:
         """The text with each span replaced by its kind, such as ``<EMAIL>``. Overlaps merge, and null stays null."""
-        return F.when(F.isnotnull(text), map_texts(lambda: self._masked_texts, "string", text, limit=_PORTION_BYTES))
+        return F.when(F.isnotnull(text), map_texts(lambda: self._masked_texts, "string", text))
 
     def find(self, texts: pa.Array) -> list[list[Span]]:
         """The spans of each text of an array."""
-        found, lines, features, homes = [[] for _ in texts], [], [], []
+        found, lines = [[] for _ in texts], []
         for row in np.flatnonzero(pc.match_substring_regex(texts, TRIGGER)):
             text = texts[row].as_py()
             found[row] = pattern_spans(text)
             is_covered = np.zeros(len(text), bool)
             for span in found[row]:
                 is_covered[span.start : span.end] = True
-            for line in candidate_lines(text):
-                lines.append([])
-                for start, end, names in line:
-                    lines[-1].append((start, end))
-                    features.append(np.array([self.feature_rows.get(name, 0) for name in names], np.int32))
-                homes.append((found[row], is_covered))
-        if not features:
+            lines += [(row, is_covered, line) for line in map(self._contenders, candidate_lines(text)) if line]
+        if not lines:
             return found
 
-        labels = iter(Lattice([line for line in lines if line], np.array(features)).decode(self.weights).tolist())
-        for line, (spans, is_covered) in zip(lines, homes, strict=True):
+        features = np.array([rows for _, _, line in lines for rows in line.values()])
+        labels = iter(Lattice([list(line) for _, _, line in lines], features).decode(self.weights).tolist())
+        for row, is_covered, line in lines:
             for (start, end), label in zip(line, labels, strict=False):
                 if label and not is_covered[start:end].all():
-                    spans.append(Span(self.kinds[label - 1], start, end))
+                    found[row].append(Span(self.kinds[label - 1], start, end))
         order = (*PATTERN_KINDS, *self.kinds)
         return [sorted(spans, key=lambda span: (order.index(span.kind), span.start)) for spans in found]
 
+    def _contenders(self, line: Iterator[Candidate]) -> dict[tuple[int, int], list[int]]:
+        """The feature rows of those candidates that can be on the best path. A long table of numbers has few."""
+        kept = {}
+        while some := list(islice(line, _CANDIDATES_AT_ONCE)):
+            features = [[self.feature_rows.get(name, 0) for name in candidate.features] for candidate in some]
+            kept |= {some[n][:2]: features[n] for n in np.flatnonzero(self.weights.can_win(np.array(features)))}
+        return kept
+
     def _span_lists(self, texts: pa.Array) -> pa.Array:
         return pa.array(self.find(texts), _SPANS_TYPE)
 

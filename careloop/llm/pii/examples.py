@@ -61,6 +61,7 @@ _SOURCES = (
         ("########", "978-#-###-#####-#", "3##.9##.#.4##", "1#:##:##", "#" * 10, "^^^-####"),
         ("{}", "order {}", "ISBN {}"),
     ),
+    (None, ("#" * 16, "4" + "#" * 15, "37" + "#" * 13, "#### #### #### ####", "#" * 13), ("{}", "{}", "order {}")),
     (None, ("%" * 7, "%" * 40, "*##", "*#*", "https://*.com/*/####", "@*"), ("{}", "commit {}", "see {}", "id = {}")),
     (
         None,
@@ -79,7 +80,8 @@ def made_up_examples(per_source: int = 100, seed: int = 0) -> Iterator[tuple[str
         for kind, formats, phrases in [source, *random.sample(_SOURCES, random.random() < 0.25)]:
             before, after = (_fill(part, random) for part in random.choice(phrases).split("{}"))
             value = _fill(random.choice(formats), random)
-            value = _with_checksum(value) if kind == "account" else value
+            if kind == "account" or kind is None and value.replace(" ", "").isdigit():
+                value = _with_checksum(value, is_valid=kind == "account")
             text = f"{text} {before}".lstrip()
             spans += [Span(kind, len(text), len(text) + len(value))] if kind else []
             text = f"{text}{value}{after}{random.choice(['', '', '', '.', ','])} {_filler(random)}".rstrip()
@@ -106,7 +108,8 @@ def _filler(random: Random) -> str:
     return _fill(" ".join(words), random)
 
 
-def _with_checksum(account: str) -> str:
+def _with_checksum(account: str, is_valid: bool) -> str:
     if account[0].isalpha():
         return f"{account[:2]}{98 - iban_remainder(account.replace(' ', '')):02d}{account[4:]}"
-    return next(account[:-1] + digit for digit in digits if passes_luhn(digits_of(account[:-1] + digit)))
+    variants = (account[:-1] + digit for digit in account[-1] + digits)
+    return next(variant for variant in variants if passes_luhn(digits_of(variant)) == is_valid)

@@ -22,6 +22,12 @@ class Weights(NamedTuple):
     features: np.ndarray
     transitions: np.ndarray
 
+    def can_win(self, candidates: np.ndarray) -> np.ndarray:
+        """Whether a candidate, given by its feature rows, beats "outside" for any label and any neighbours."""
+        entering = (self.transitions - self.transitions[:, :1]).max(axis=0)
+        leaving = (self.transitions - self.transitions[:1]).max(axis=1, initial=0)
+        return (self.features[candidates].sum(axis=1) + (entering + leaving)[1:] >= 0).any(axis=1)
+
 
 class Lattice:
     """The graphs of some lines. ``spans`` holds each line's candidates, and ``features`` has a row for every one."""

@@ -61,10 +61,16 @@ def test_endless_words_and_numbers_take_linear_time():
     ) == [[], [], []]
 
 
-@pytest.mark.parametrize("seed", range(5))
+def test_a_long_line_of_numbers_hides_nothing():
+    text = "1 22 " * 5_000 + "call (212) 555-0147"
+    assert default_model().find(pa.array([text])) == [[("telephone", len(text) - 14, len(text))]]
+
+
+@pytest.mark.parametrize("seed", range(20))
 def test_decoding_finds_the_best_of_all_segmentations(seed):
     random, spans = np.random.default_rng(seed), [(0, 1), (0, 2), (1, 2), (1, 4), (2, 3), (3, 4)]
     weights = Weights(random.normal(size=(6, 2)), random.normal(size=(3, 3)))
+    weights.transitions[0, 0] = 0
 
     def score(labels):
         chosen = [(span, label, n) for n, (span, label) in enumerate(zip(spans, labels, strict=True)) if label]
@@ -78,6 +84,7 @@ def test_decoding_finds_the_best_of_all_segmentations(seed):
         return transitions + sum(weights.features[n, label - 1] for _, label, n in chosen)
 
     best = max(product(range(3), repeat=6), key=score)
+    assert weights.can_win(np.flatnonzero(best)[:, None]).all()
     assert tuple(Lattice([spans, spans], np.arange(12)[:, None] % 6).decode(weights)) == best * 2
 
 
@@ -127,8 +134,5 @@ def test_the_sample_documents(spark, data_dir):
         assert [row[f"n_{kind}"] for kind in PATTERN_KINDS] == [
             sum(span[0] == kind for span in base) for kind in PATTERN_KINDS
         ]
-        mistyped_cards = len(re.findall(r"\b4[0-9]{15}\b", row.text)) - row.n_card
-        secrets = len(re.findall('token = "|password=|AKIA', row.text))
-        assert [
-            span.partition(":")[0] for span in spans[len(base) :]
-        ] == ["account"] * mistyped_cards + ["secret"] * secrets
+        secrets = len(re.findall('token = "|password=|AKIA', row.text, re.IGNORECASE))
+        assert [span.partition(":")[0] for span in spans[len(base) :]] == ["secret"] * secrets
