@@ -1,7 +1,9 @@
 """Extracting articles from made-up sites."""
 
+import re
 from collections import Counter
 from functools import cache
+from html import unescape
 
 import pytest
 from hypothesis import given, settings
@@ -11,6 +13,7 @@ from careloop.llm.pages import extract_main_text
 from careloop.llm.pages.alignment import common_subsequence
 from careloop.llm.pages.differencing import main_lines
 from careloop.llm.pages.lines import page_lines
+from careloop.llm.queries import page_texts, read_table
 from tests.llm.corpus import prose, with_clashing_columns
 
 PAGES = "page_id long, url string, html string"
@@ -96,6 +99,16 @@ def test_copies_and_quotations_keep_their_article(spark):
     assert texts[1:] == ["One\nA quotation.", "Two\nA quotation.", "plain copy", "plain copy"]
 
 
+def test_the_sample_pages(spark, data_dir):
+    source, expected = str(data_dir / "sf0.1"), []
+    for page in read_table(spark, source, "pages").collect():
+        blocks = re.split("</?(?:h1|p|br)>", re.search("<article>(.*)</article>", page.html, re.DOTALL)[1])
+        lines = (" ".join(unescape(block.replace("<b>", "")).split()) for block in blocks)
+        text = "\n".join(filter(None, lines))
+        expected.append((page.page_id, page.url, text, len(text)))
+    assert sorted(row[:4] for row in page_texts(spark, source).collect()) == sorted(expected)
+
+
 def test_odd_rows_and_an_empty_table(spark):
     long = "\n".join(prose(n, 5) for n in range(5_000))
     rows = [
