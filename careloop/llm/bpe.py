@@ -1,20 +1,19 @@
 """Byte-level BPE encoding and decoding with a rank file, as column expressions."""
 
 from base64 import b64decode
-from collections.abc import Callable
-from functools import partial
-from heapq import heapify, heappop, heappush
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from careloop.functions import ColumnOrName
-from careloop.llm.arrays import binary_array, flat_bytes, flat_lists, list_array, portions
+from careloop.llm.arrays import binary_array, flat_bytes, flat_lists, hash_spans, list_array, portions
 from careloop.llm.execution import KERNEL_BYTES, Kernel, map_texts
+from careloop.llm.merging import Merger
 from careloop.llm.perfect_hash import PerfectHash
 from careloop.llm.tokenizing import PORTION_BYTES, WordMemory
 
@@ -36,7 +35,8 @@ class BytePairCodec:
         self._pattern = pattern
         self._tokens = pa.array(list(ranks), pa.binary())
         self._ranks = np.fromiter(ranks.values(), np.int32)
-        self._whole = PerfectHash(self._tokens)
+        self._whole = PerfectHash(_hashes(self._tokens))
+        self._merger = Merger(ranks)
 
     @classmethod
     def from_file(cls, path: str | Path, pattern: str = SPLIT_PATTERN) -> "BytePairCodec":
@@ -53,21 +53,26 @@ class BytePairCodec:
         return F.arrow_udf(lambda lists: self._decode(lists), "binary")(ids)
 
     def _start_encoding(self) -> Kernel:
-        ranks = dict(zip(self._tokens.to_pylist(), self._ranks.tolist(), strict=True))
-        encode = partial(self._encode, regex.compile(self._pattern).finditer, ranks)
         # Only the usual pattern is known never to match across the gap between two words.
-        return WordMemory(encode).encode if self._pattern == SPLIT_PATTERN else lambda texts: encode(texts.to_pylist())
+        if self._pattern == SPLIT_PATTERN:
+            return WordMemory(self._encode).encode
+        return lambda texts: self._encode(texts.to_pylist())
+
+    def _encode(self, texts: list[str]) -> pa.Array:
+        split = regex.compile(self._pattern)
+        found = (
+            [match[0] for match in split.finditer(text)] if split.groups else split.findall(text) for text in texts
+        )
+        matches = pa.array(list(found), pa.list_(pa.binary()))
+        pre_tokens = matches.values
 
-    def _encode(self, split: Callable, ranks: dict[bytes, int], texts: list[str]) -> pa.Array:
-        matches = pa.array([[match[0] for match in split(text)] for text in texts], pa.list_(pa.binary()))
-        places = self._whole.find(matches.values)
-        missed = places < 0
-        merged = [merge_bytes(piece, ranks) for piece in matches.values.filter(missed).to_pylist()]
+        places = self._whole.find(_hashes(pre_tokens)).clip(0)
+        missed = np.asarray(pc.not_equal(self._tokens.take(places), pre_tokens))
         whole = list_array(self._ranks[places], np.arange(len(places) + 1))
-        answers = pa.concat_arrays([whole, pa.array(merged, whole.type)])
-        ids, first_id = flat_lists(
-            answers.take(np.where(missed, len(places) + missed.cumsum() - 1, np.arange(len(places))))
-        )
+        merged = list_array(*self._merger.merge(*flat_bytes(pre_tokens.filter(missed))))
+
+        answers = np.where(missed, len(places) + missed.cumsum() - 1, np.arange(len(places)))
+        ids, first_id = flat_lists(pa.concat_arrays([whole, merged]).take(answers))
         return list_array(ids, first_id[matches.offsets.to_numpy()])
 
     def _decode(self, lists: pa.Array) -> pa.Array:
@@ -87,29 +92,6 @@ class BytePairCodec:
         return pa.concat_arrays(decoded)
 
 
-def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Merge adjacent parts, lowest rank first and leftmost on ties, in ``n log n`` steps; return the parts' ids.
-
-    The parts form a doubly linked list over byte positions. The heap holds possible merges as
-    ``(rank, start, end)``; one is stale once its bytes are no longer exactly two parts.
-    """
-    size, rank_of = len(piece), ranks.get
-    following, preceding = list(range(1, size + 2)), list(range(-1, size))
-    heap = [(rank, at, at + 2) for at in range(size - 1) if (rank := rank_of(piece[at : at + 2])) is not None]
-    heapify(heap)
-    while heap:
-        _, start, end = heappop(heap)
-        middle = following[start]
-        if middle >= end or following[middle] != end:
-            continue
-        following[start], following[middle], preceding[end] = end, size, start
-        if start and (rank := rank_of(piece[preceding[start] : end])) is not None:
-            heappush(heap, (rank, preceding[start], end))
-        if end < size and (rank := rank_of(piece[start : following[end]])) is not None:
-            heappush(heap, (rank, start, following[end]))
-
-    ids, start = [], 0
-    while start < size:
-        ids.append(ranks[piece[start : following[start]]])
-        start = following[start]
-    return ids
+def _hashes(strings: pa.Array) -> np.ndarray:
+    data, offsets = flat_bytes(strings)
+    return hash_spans(data, offsets[:-1], offsets[1:])

@@ -1,63 +1,54 @@
-"""A minimal perfect hash over byte strings, by hashing and displacing."""
+"""A minimal perfect hash, by hashing and displacing."""
 
 from itertools import count
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 
-from careloop.llm.arrays import GOLDEN, flat_bytes, hash_spans, mix
+from careloop.llm.arrays import GOLDEN, mix
 
 
 class PerfectHash:
-    """Maps ``n`` distinct strings onto ``n`` slots without collisions, so a lookup is one probe and one comparison.
+    """Maps ``n`` distinct 64-bit keys onto ``n`` slots without collisions, so a lookup is a single probe.
 
     Keys fall into buckets. A bucket with several keys stores the first *pilot* number under which they
     all hash to free slots. A bucket with one key stores a leftover slot directly, as a negative number.
     """
 
-    def __init__(self, keys: pa.Array):
-        hashes = _hash(keys)
-        if not len(keys) or len(np.unique(hashes)) < len(keys):
+    def __init__(self, keys: np.ndarray):
+        if not len(keys) or len(np.unique(keys)) < len(keys):
             raise ValueError("the keys must be distinct, and there must be at least one")
         self._keys = keys
         self._pilots = np.zeros(len(keys), np.int64)
         self._key_in_slot = np.full(len(keys), -1)
 
-        buckets = self._reduce(hashes)
+        buckets = self._reduce(keys * GOLDEN)
         sizes = np.bincount(buckets)[buckets]
         in_bucket_order = np.argsort(buckets)
         for size in range(sizes.max(), 1, -1):
-            self._displace(in_bucket_order[sizes[in_bucket_order] == size].reshape(-1, size), hashes, buckets)
+            self._displace(in_bucket_order[sizes[in_bucket_order] == size].reshape(-1, size), buckets)
         alone, free = np.flatnonzero(sizes == 1), np.flatnonzero(self._key_in_slot < 0)
         self._pilots[buckets[alone]], self._key_in_slot[free] = ~free, alone
 
-    def find(self, strings: pa.Array) -> np.ndarray:
-        """The place of each string among the keys, or -1."""
-        hashes = _hash(strings)
-        pilots = self._pilots[self._reduce(hashes)]
-        places = self._key_in_slot[np.where(pilots < 0, ~pilots, self._slots(hashes, pilots))]
-        return np.where(pc.equal(self._keys.take(places), strings), places, -1)
+    def find(self, values: np.ndarray) -> np.ndarray:
+        """The place of each value among the keys, or -1."""
+        pilots = self._pilots[self._reduce(values * GOLDEN)]
+        places = self._key_in_slot[np.where(pilots < 0, ~pilots, self._slots(values, pilots))]
+        return np.where(self._keys[places] == values, places, -1)
 
-    def _displace(self, waiting: np.ndarray, hashes: np.ndarray, buckets: np.ndarray) -> None:
+    def _displace(self, waiting: np.ndarray, buckets: np.ndarray) -> None:
         """Place buckets of one size, given as rows of key numbers. All that still wait try each pilot together."""
         for pilot in count():
             if not len(waiting):
                 return
-            slots = self._slots(hashes[waiting], np.array([pilot]))
+            slots = self._slots(self._keys[waiting], np.array([pilot]))
             usable = (self._key_in_slot[slots] < 0) & (np.bincount(slots.ravel())[slots] == 1)
             placed = usable.all(axis=1)
             self._key_in_slot[slots[placed]] = waiting[placed]
             self._pilots[buckets[waiting[placed, 0]]] = pilot
             waiting = waiting[~placed]
 
-    def _slots(self, hashes: np.ndarray, pilots: np.ndarray) -> np.ndarray:
-        return self._reduce(mix(hashes + pilots.view(np.uint64) * GOLDEN))
+    def _slots(self, values: np.ndarray, pilots: np.ndarray) -> np.ndarray:
+        return self._reduce(mix(values + pilots.view(np.uint64) * GOLDEN))
 
     def _reduce(self, hashes: np.ndarray) -> np.ndarray:
-        return (hashes % np.uint64(len(self._keys))).view(np.int64)
-
-
-def _hash(strings: pa.Array) -> np.ndarray:
-    data, offsets = flat_bytes(strings)
-    return hash_spans(data, offsets[:-1], offsets[1:])
+        return ((hashes >> 32) * np.uint64(len(self._keys)) >> 32).view(np.int64)

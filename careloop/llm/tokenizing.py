@@ -20,7 +20,7 @@ from careloop.llm.execution import Kernel, map_texts
 PORTION_BYTES = 4 * 2**20
 
 _MEMORY_BYTES = 32 * 2**20
-_WORDS_AT_ONCE = 2_000
+_WORDS_AT_ONCE = 4_096
 # The first UTF-8 bytes of the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 

@@ -4,6 +4,7 @@ from base64 import b64decode
 from hashlib import sha256
 from random import Random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
@@ -11,7 +12,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from careloop.llm import tokenizing
-from careloop.llm.bpe import SPLIT_PATTERN, BytePairCodec, merge_bytes
+from careloop.llm.arrays import flat_bytes, list_array
+from careloop.llm.bpe import SPLIT_PATTERN, BytePairCodec
+from careloop.llm.merging import Merger
 from careloop.llm.perfect_hash import PerfectHash
 from careloop.llm.queries import RANK_FILE, read_table, token_round_trips
 from tests.llm.corpus import DOCUMENTS, ODD_ROWS, with_clashing_columns
@@ -29,14 +32,21 @@ def library(pattern=SPLIT_PATTERN):
 
 
 @settings(deadline=None, max_examples=50)
-@given(st.lists(st.binary(max_size=20), min_size=1, unique=True), st.lists(st.binary(max_size=3)))
+@given(st.lists(st.integers(0, 2**64 - 1), min_size=1, unique=True), st.lists(st.integers(0, 300)))
 def test_the_perfect_hash_finds_exactly_its_keys(keys, others):
-    found = PerfectHash(pa.array(keys)).find(pa.array(keys + others))
+    found = PerfectHash(np.array(keys, np.uint64)).find(np.array(keys + others, np.uint64))
     assert found.tolist() == [keys.index(key) if key in keys else -1 for key in keys + others]
 
 
-def test_tied_merges_go_to_the_left():
-    assert merge_bytes(b"aaa", {b"a": 0, b"aa": 1}) == [1, 0]
+@pytest.mark.parametrize("seed", range(3))
+def test_merges_of_every_length_with_many_ties_and_ranks_in_any_order(seed):
+    random = Random(seed)
+    tokens = dict.fromkeys(bytes(random.choices(b"ab", k=random.randint(2, 5))) for _ in range(40))
+    ranks = {token: rank for rank, token in enumerate([*(bytes([byte]) for byte in range(256)), *tokens])}
+    expected = tiktoken.Encoding("test", pat_str=".+", mergeable_ranks=ranks, special_tokens={})
+    pieces = ["".join(random.choices("aab", k=length)) for length in range(6, 200)]
+    merged = list_array(*Merger(ranks).merge(*flat_bytes(pa.array(pieces))))
+    assert merged.to_pylist() == list(map(expected.encode_ordinary, pieces))
 
 
 @pytest.mark.parametrize("pattern", [SPLIT_PATTERN, r"(\S+\s?)|\s"])
