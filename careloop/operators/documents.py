@@ -100,9 +100,9 @@ def arrivals(imported: DataFrame, events: DataFrame) -> DataFrame:
     known = events.where(is_imported()).select("event_id")
     received = F.coalesce(to_micros("created"), F.lit(BEFORE_ALL)).alias("received")
     keys = imported.join(known, "event_id", "left_anti").select(
-        "event_id", document_key("event_id").alias("key"), received
+        "event_id", document_key("event_id").alias("doc_id"), received
     )
-    tied = Ordered.of(keys, ["received"], "key").scan(tied=count_before()).rows.withColumn("queue", F.lit(0))
+    tied = Ordered.of(keys, ["received"], "doc_id").scan(tied=count_before()).rows.withColumn("queue", F.lit(0))
     places = Ordered.of(materialize(tied), ["queue"], "received").scan(earlier=count_before()).rows
     last = events.agg(F.max("seq")).first()[0] or 0
     numbers = places.selectExpr("event_id", f"{last}L + 1 + zeroifnull(earlier) + zeroifnull(tied) AS seq")

@@ -36,7 +36,9 @@ def stream_visit_enrichment(
     """
     tracker, store = Tracker(spark, source, program), Store(spark, output)
     follower = Follower("visit_enrichment", tracker, store, stream)
-    follower.run(follower.read(), lambda batch: _keep_enriched(tracker, store, batch))
+    follower.run(
+        follower.read().where(tracker.is_visit | tracker.is_call), lambda batch: _keep_enriched(tracker, store, batch)
+    )
     return store.read("enriched_visits").select(
         F.col("event_id").alias("visit_id"),
         "seq",

@@ -10,12 +10,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from careloop.operators.graphs import ancestors, connected_components
-from careloop.operators.keyed import earliest_per_key, latest_per_key, salted_join, tiled_join
+from careloop.operators.keyed import earliest_per_key, latest_per_key, salted_join
 from careloop.operators.ordered import Ordered, asof_join, count_after, count_before, max_before, min_after
 from careloop.operators.slicing import SALT, SLICE, Slicing
 from careloop.operators.standing import standing_asof_join
 from careloop.operators.standing_search import search_groups
-from tests.tables import bag, lookup
+from careloop.plans.attribution.lookups import calls_between_visits
+from tests.tables import bag, call, lookup, visit
 
 
 def longs(spark, rows, columns):
@@ -146,10 +147,12 @@ def test_ancestors_end_at_the_top_at_an_unknown_parent_and_at_a_cycle(spark):
 
 
 @pytest.mark.usefixtures("small_slices")
-def test_the_pairs_of_one_large_key_are_spread_over_all_tasks(spark):
-    left, right = (spark.range(2000).selectExpr("0L AS key", f"id AS {name}") for name in ("a", "b"))
-    pairs = tiled_join(left, right, ["key"], ("a", "b"), longs(spark, [(0, 2000, 2000)], "key n_left n_right"))
-    tasks = pairs.groupBy(F.spark_partition_id()).agg(F.count("*"), F.expr("sum(2000 * a + b)")).collect()
-    _, counts, checksums = zip(*tasks, strict=True)
+def test_the_pairs_of_one_large_gap_are_spread_over_all_tasks(spark, source):
+    events = [visit(n, "04-01") for n in range(2000)] + [call(2000 + n, "03-15") for n in range(2000)]
+    pairs = calls_between_visits(spark, source(tracker_events=[visit(-1, "03-01"), *events]))
+    checksum = F.expr("sum(2000 * visit_id + call_id - 2000)")
+    _, counts, checksums = zip(
+        *pairs.groupBy(F.spark_partition_id()).agg(F.count("*"), checksum).collect(), strict=True
+    )
     assert (sum(counts), sum(checksums)) == (2000**2, sum(range(2000**2)))
     assert len(counts) == 8 and max(counts) < 2000**2 / 3
