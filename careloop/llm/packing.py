@@ -6,7 +6,7 @@ Token ids are binary values of little-endian 32-bit numbers, as ``packed_token_i
 from collections import Counter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from careloop.llm.execution import settle
@@ -26,10 +26,15 @@ def cut_into_pieces(documents: DataFrame, window: int = 2048) -> DataFrame:
     """
     sized = documents.selectExpr("doc_id", "ids", "coalesce(octet_length(ids), 0) DIV 4 AS doc_tokens")
     starts = F.expr(f"IF(doc_tokens > 0, sequence(0L, doc_tokens - 1, {window}), NULL)")
-    pieces = F.transform(
-        starts,
-        lambda start: F.struct(start.alias("start"), F.substr("ids", 4 * start + 1, F.lit(4 * window)).alias("ids")),
-    )
+
+    def cut(ids: Column) -> Column:
+        def piece(start: Column) -> Column:
+            return F.struct(start.alias("start"), F.substr(ids, 4 * start + 1, F.lit(4 * window)).alias("ids"))
+
+        return F.transform(starts, piece)
+
+    # The one-element array binds the ids to a variable, so they are not copied out of the row for every piece.
+    pieces = F.transform(F.array("ids"), cut)[0]
     return sized.select("doc_id", "doc_tokens", F.inline(pieces)).selectExpr(
         "doc_id", "start", f"least(doc_tokens - start, {window}) AS length", "doc_tokens", "ids"
     )
