@@ -4,11 +4,12 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from careloop.functions import ColumnOrName
 from careloop.llm.arrays import portions
+from careloop.session import task_count
 from careloop.sources.scratch import materialize
 
 Kernel = Callable[..., pa.Array]
@@ -16,6 +17,7 @@ Kernel = Callable[..., pa.Array]
 # A kernel's working arrays are some dozen times as large as its text.
 KERNEL_BYTES = 2**20
 
+_MAX_TASKS = 2**16
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -51,6 +53,12 @@ def bounded_sample(rows: DataFrame, size: int, *by: str) -> DataFrame:
     return rows.where(lot <= share * 2**63).orderBy(lot, *rows.columns).limit(size)
 
 
+def in_numbered_groups(rows: DataFrame, number: str, groups: int) -> GroupedData:
+    """Group rows by a number below ``groups``, dealt evenly over no more tasks than a cluster can schedule."""
+    tasks = max(task_count(rows.sparkSession), min(groups, _MAX_TASKS))
+    return rows.repartitionById(tasks, number).groupBy(number)
+
+
 def settle(rows: DataFrame) -> DataFrame:
     """Write a step's result to shared scratch space, and have Spark free the step's shuffle files at once.
 

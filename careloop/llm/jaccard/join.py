@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from careloop.llm.arrays import binary_array, flat_bytes, flat_lists, owners, portions, ranges, run_offsets
-from careloop.llm.execution import settle, text_or_empty
+from careloop.llm.execution import in_numbered_groups, settle, text_or_empty
 from careloop.llm.jaccard.segments import ENTRY, Segments, Threshold, matching_clusters
 from careloop.llm.jaccard.sets import BLOCK_BYTES, read_sets, shingle_sets
 from careloop.operators.graphs import connected_components
@@ -115,15 +115,11 @@ def _candidate_clusters(sets: DataFrame, clustered: DataFrame, threshold: Thresh
     """Index and probe all sets; return the pairs of clusters, ``host`` and ``guest``, that may hold a link."""
     crowded_bands = [row[0] for row in sets.select(F.explode("crowded_bands")).distinct().collect()]
     buckets = max(task_count(sets.sparkSession), (sets.agg(F.sum("n_shared")).first()[0] or 0) // (2 * _TASK_SHINGLES))
-    return (
-        clustered.select("cluster", "size", "n_shared", "shingles", "frequencies")
-        .mapInArrow(
-            partial(_deal_entries, threshold, crowded_bands, buckets), "bucket int, probes boolean, entries binary"
-        )
-        .repartitionById(buckets, "bucket")
-        .mapInArrow(_match_entries, "host long, guest long")
-        .distinct()
+    entries = clustered.select("cluster", "size", "n_shared", "shingles", "frequencies").mapInArrow(
+        partial(_deal_entries, threshold, crowded_bands, buckets), "bucket int, probes boolean, entries binary"
     )
+    by_bucket = in_numbered_groups(entries, "bucket", buckets)
+    return by_bucket.applyInArrow(_match_entries, "host long, guest long").distinct()
 
 
 def _verified_links(candidates: DataFrame, clustered: DataFrame, threshold: Threshold) -> DataFrame:
@@ -177,7 +173,7 @@ def _deal_entries(
 
 
 def _match_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    listings, probes = [np.empty(0, ENTRY)], [np.empty(0, ENTRY)]
+    listings, probes = [], []
     for batch in batches:
         listings.append(flat_bytes(batch["entries"].filter(pc.invert(batch["probes"])))[0].view(ENTRY))
         probes.append(flat_bytes(batch["entries"].filter(batch["probes"]))[0].view(ENTRY))

@@ -27,7 +27,7 @@ from careloop.llm.arrays import (
     owners,
     ranges,
 )
-from careloop.llm.execution import text_portions
+from careloop.llm.execution import in_numbered_groups, text_portions
 from careloop.llm.jaccard.segments import Segments, SharedSets, Threshold
 
 BLOCK_BYTES = 8 * 2**20
@@ -40,8 +40,8 @@ def shingle_sets(texts: DataFrame, blocks: int, shingle_words: int, threshold: T
     """Turn rows of ``digest`` and ``text`` into one set per digest. ``n_shared`` is 0 for a set that cannot link.
 
     The texts are hashed into blocks. A block sends its distinct shingles, with their counts, to as many
-    buckets, and gets their totals back in the same order. That takes about five bytes per shingle and
-    no ids, and a shingle of every text reaches its bucket only once per block.
+    buckets, and gets their totals back in the same order. That takes four bytes per shingle, one row
+    per bucket and no ids, and a shingle of every text reaches its bucket only once per block.
     """
 
     def count(block: pa.Table) -> pa.Table:
@@ -50,21 +50,13 @@ def shingle_sets(texts: DataFrame, blocks: int, shingle_words: int, threshold: T
     def describe(block: pa.Table, totals: pa.Table) -> pa.Table:
         return _describe_sets(shingle_words, threshold, block, totals)
 
-    by_block = (
-        texts.mapInArrow(_without_copies, "digest binary, text string")
-        .selectExpr("digest", "text", f"int(pmod(xxhash64(digest), {blocks})) AS block")
-        .repartitionById(blocks, "block")
-        .groupBy("block")
-    )
-    totals = (
-        by_block.applyInArrow(count, "bucket int, asker int, keys binary, counts binary")
-        .repartitionById(blocks, "bucket")
-        .groupBy("bucket")
-        .applyInArrow(_add_counts, "asker int, part int, frequencies binary")
-        .repartitionById(blocks, "asker")
-        .groupBy("asker")
-    )
-    return by_block.cogroup(totals).applyInArrow(describe, _SETS)
+    distinct = texts.mapInArrow(_without_copies, "digest binary, text string")
+    numbered = distinct.selectExpr("digest", "text", f"int(pmod(xxhash64(digest), {blocks})) AS block")
+    by_block = in_numbered_groups(numbered, "block", blocks)
+    counts = by_block.applyInArrow(count, "bucket int, asker int, keys binary, counts binary")
+    by_bucket = in_numbered_groups(counts, "bucket", blocks)
+    totals = by_bucket.applyInArrow(_add_counts, "asker int, part int, frequencies binary")
+    return by_block.cogroup(in_numbered_groups(totals, "asker", blocks)).applyInArrow(describe, _SETS)
 
 
 def read_sets(rows: pa.RecordBatch) -> SharedSets:

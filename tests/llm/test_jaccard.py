@@ -8,6 +8,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from careloop.llm import execution
 from careloop.llm.arrays import mix, offsets_of
 from careloop.llm.jaccard import drop_near_duplicates, join, near_duplicate_classes, segments
 from careloop.llm.queries import read_table
@@ -79,6 +80,8 @@ def test_sample_odd_and_borderline_documents(spark, data_dir):
 
 def test_large_groups_that_are_split_over_tasks(spark, small_slices, monkeypatch):
     monkeypatch.setattr(join, "_TASK_SHINGLES", 300)
+    monkeypatch.setattr(join, "BLOCK_BYTES", 5000)
+    monkeypatch.setattr(execution, "_MAX_TASKS", 1)
     random, base = Random(0), range(1000, 1040)
     near_copies = [
         {random.randrange(2000, 2060) if random.random() < n / 600 else item for item in base} for n in range(200)
