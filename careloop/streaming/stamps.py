@@ -79,17 +79,7 @@ def stamp_batch(store: Store, batch: DataFrame) -> DataFrame:
     calls = call_facts(recent.where("is_call"))
     targets = target_standing_bookings(calls, bookings_at_stake(store, touched, recent.where("NOT is_call")))
 
-    key = ["visit_id", "seq"]
-    targets, affected = targets.where("visit_id IS NOT NULL"), newly_typed.select("visit_id")
-    if "call_targets" in store:
-        former = store.read_from("call_targets", calls, "seq").join(calls, "seq", "left_semi").select(key)
-        targets, affected = targets.join(former, key, "full"), affected.union(former.select("visit_id"))
-    targets = store.upsert("call_targets", targets, key, withdraw=F.isnull("call_id"))
-    affected = materialize(affected.union(targets.select("visit_id")).distinct())
-
-    histories = [store.read_from(table, affected, "visit_id") for table in ("call_targets", "typed_stamps")]
-    entries = DataFrame.unionByName(*histories, allowMissingColumns=True)
-    entries = materialize(salted_join(entries, affected, ["visit_id"], "left_semi", by="seq"))
+    affected, entries = _record_targets(store, targets, calls, newly_typed)
     typed = entries.where("held IS NOT NULL")
     judged = judge_calls(entries.where("held IS NULL").drop("held"), typed)
     last_typed = typed.groupBy("visit_id").agg(F.max("seq").alias("typed_seq"))
@@ -103,6 +93,26 @@ def stamp_batch(store: Store, batch: DataFrame) -> DataFrame:
     return affected
 
 
+def _record_targets(
+    store: Store, targets: DataFrame, calls: DataFrame, newly_typed: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Store the calls' targets. Return the visits that gain or lose an entry, and all their calls and typed stamps."""
+    key, targets = ["visit_id", "seq"], targets.where("visit_id IS NOT NULL")
+    if "call_targets" not in store and len(store.folders("typed_stamps")) == 1:
+        entries = store.upsert("call_targets", targets, key).unionByName(newly_typed, allowMissingColumns=True)
+        return entries.select("visit_id").distinct(), entries
+
+    affected = newly_typed.select("visit_id")
+    if "call_targets" in store:
+        former = store.read_from("call_targets", calls, "seq").join(calls, "seq", "left_semi").select(key)
+        targets, affected = targets.join(former, key, "full"), affected.union(former.select("visit_id"))
+    targets = store.upsert("call_targets", targets, key, withdraw=F.isnull("call_id"))
+    affected = materialize(affected.union(targets.select("visit_id")).distinct())
+    histories = [store.read_from(table, affected, "visit_id") for table in ("call_targets", "typed_stamps")]
+    entries = DataFrame.unionByName(*histories, allowMissingColumns=True)
+    return affected, materialize(salted_join(entries, affected, ["visit_id"], "left_semi", by="seq"))
+
+
 def _add_typed_stamps(store: Store, entries: DataFrame) -> DataFrame:
     """A typed stamp outlasts the version of the visit that brought it, so it is kept by itself."""
     typed = entries.where("held IS NOT NULL").selectExpr("event_id AS visit_id", "seq", "held", "cell")
