@@ -78,12 +78,12 @@ def main_lines(lines: list[Line], shared: set[int]) -> list[str]:
         if line.role != FURNITURE and n not in shared:
             first_own.setdefault(line.group, n)
             last_own[line.group] = n
-    return [
-        line.text
-        for n, line in enumerate(lines)
-        if line.role == PROSE
-        or line.role != FURNITURE and first_own.get(line.group, n) <= n <= last_own.get(line.group, -1)
-    ]
+
+    def stays(n: int, line: Line) -> bool:
+        is_among_own = first_own.get(line.group, n) <= n <= last_own.get(line.group, -1)
+        return line.role == PROSE or (line.role != FURNITURE and is_among_own)
+
+    return [line.text for n, line in enumerate(lines) if stays(n, line)]
 
 
 def _packed_lines(html: pa.Array) -> pa.Array:
@@ -108,9 +108,8 @@ def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[_Page]:
     for batch in batches:
         for row in batch.to_pylist():
             lines = [Line(*line) for line in json.loads(zlib.decompress(row["lines"]))]
-            yield _Page(
-                row["page_id"], row["url"], row["address"].partition(" ")[0], row["address"], not row["side"], lines
-            )
+            host = row["address"].partition(" ")[0]
+            yield _Page(row["page_id"], row["url"], host, row["address"], not row["side"], lines)
 
 
 def _difference(page: _Page, before: _Page | None, after: _Page | None) -> dict:

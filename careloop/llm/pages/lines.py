@@ -86,7 +86,7 @@ class _Element:
 
     def is_mostly(self, page_chars: int) -> bool:
         """Whether this closed element wraps the article: it holds a headline and more than half of the page's text."""
-        return self.headlines > 0 and 2 * self.chars > page_chars and "article" not in self.within
+        return self.headlines > 0 and 2 * self.chars > page_chars and "article" not in self.parent.within
 
 
 class _Block(NamedTuple):
@@ -173,9 +173,9 @@ class _BlockParser(HTMLParser):
             marks.add("named")
         if tag in _BLOCKS:
             element.block = element
-        if tag in ("h1", "h2") and parent.zone and parent.zone.tag == "header" and parent.zone.within & {
-            "article", "main"
-        }:
+        # The article's own header is furniture but for its headline.
+        in_own_header = parent.zone and parent.zone.tag == "header" and parent.zone.within & {"article", "main"}
+        if in_own_header and tag in ("h1", "h2"):
             element.zone = parent.zone.parent.zone
         element.within, element.chars, element.headlines = parent.within | marks, -self.chars, -self._headlines
         self._headlines += tag in ("h1", "main")

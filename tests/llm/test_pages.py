@@ -64,9 +64,10 @@ def test_broken_markup_never_fails(parts):
             "<article><pre>x <span class=comment>a remark</span></pre><h2 id=related-work>R</h2></article>",
             ["x a remark", "R"],
         ),
+        ("<article class='post has-comments'><h1>T</h1><p>the text</p></article>", ["T", "the text"]),
         ("<div>" * 5_000 + "deep &#" + "9" * 5_000, ["deep �"]),
     ],
-    ids=range(8),
+    ids=range(9),
 )
 def test_what_the_markup_alone_tells(html, expected):
     assert main_lines(page_lines(html), set()) == expected
