@@ -86,9 +86,8 @@ class BytePairCodec:
             places = place_of_id[np.where((ids >= 0) & (ids < unknown), ids, unknown).astype(np.intp)]
             data, first_byte = flat_bytes(self._tokens.take(places.clip(0)))
             is_broken = np.diff(np.searchsorted(np.flatnonzero(places < 0), first_id)) > 0
-            decoded.append(
-                binary_array(data, first_byte[first_id]).take(pa.array(np.arange(len(is_broken)), mask=is_broken))
-            )
+            intact = pa.array(np.arange(len(is_broken)), mask=is_broken)
+            decoded.append(binary_array(data, first_byte[first_id]).take(intact))
         return pa.concat_arrays(decoded)
 
 

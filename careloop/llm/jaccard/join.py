@@ -53,9 +53,8 @@ def drop_near_duplicates(documents: DataFrame, similarity: float = 0.75, shingle
         F.expr("min_by(struct(doc_id, digest), struct(doc_id IS NULL, doc_id, digest)) AS identity")
     )
     rows = documents.select(F.struct("doc_id", _digest()).alias("identity"), F.struct("*").alias("row"))
-    once = rows.withColumn(
-        "copy", F.row_number().over(Window.partitionBy("identity").orderBy("identity"))
-    ).where("copy = 1")
+    copy = F.row_number().over(Window.partitionBy("identity").orderBy("identity"))
+    once = rows.withColumn("copy", copy).where("copy = 1")
     return once.join(winners, "identity", "left_semi").select("row.*")
 
 
@@ -191,9 +190,8 @@ def _linked_guests(threshold: Threshold, meeting: pa.Table) -> pa.Table:
     linked = {}
     for n, (guest, size) in enumerate(zip(guests["guest"].to_pylist(), guests["size"].to_pylist(), strict=True)):
         if guest not in linked:
-            starts, ends = (
-                np.searchsorted(held, shingles[offsets[n] : offsets[n + 1]], side) for side in ("left", "right")
-            )
+            own = shingles[offsets[n] : offsets[n + 1]]
+            starts, ends = np.searchsorted(held, own, "left"), np.searchsorted(held, own, "right")
             shared = np.bincount(holders[ranges(starts, ends - starts)], minlength=len(hosts))
             if threshold.is_met(shared, host_sizes, size).any():
                 linked[guest] = n

@@ -105,9 +105,8 @@ class Segments:
         """The index entries of the sets, under the ids of their clusters."""
         listed = np.flatnonzero(self._is_listed[self._view[self._starts]])
         singly = np.flatnonzero((self._is_listed & np.isin(self._band, crowded_bands))[self._view])
-        parts = self._whole(listed, _WHOLE), self._shortened(
-            listed[self._lengths[listed] > 1], _SHORTENED
-        ), self._single(singly)
+        longer = listed[self._lengths[listed] > 1]
+        parts = self._whole(listed, _WHOLE), self._shortened(longer, _SHORTENED), self._single(singly)
         views, signatures, frequencies = map(np.concatenate, zip(*parts, strict=True))
         entries, splits = _entries(signatures, clusters[self._set[views]], self._slack[views], frequencies)
         entries["signature"] += mix(entries["cluster"].view(np.uint64)) % splits.view(np.uint64) * GOLDEN
@@ -188,9 +187,8 @@ def matching_clusters(listings: np.ndarray, probes: np.ndarray) -> Iterator[np.n
     starts = np.searchsorted(keys, found * span + (-probes["slack"]).clip(0))
     counts = (np.searchsorted(keys, after * span) - starts).clip(0)
     for part in portions(counts, 2**20):
-        pairs = np.stack(
-            [np.repeat(probes["cluster"][part], counts[part]), clusters[ranges(starts[part], counts[part])]]
-        )
+        probing = np.repeat(probes["cluster"][part], counts[part])
+        pairs = np.stack([probing, clusters[ranges(starts[part], counts[part])]])
         pairs = np.sort(pairs[:, pairs[0] != pairs[1]], axis=0)
         pairs = pairs[:, np.lexsort(pairs)]
         yield pairs[:, opens_run(*pairs)]

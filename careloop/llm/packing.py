@@ -59,14 +59,14 @@ def pack_pieces(pieces: DataFrame, window: int = 2048, *, depth: int = 3, bins:
         raise ValueError(f"{histogram[None]} pieces have no length between 1 and {window}")
 
     group_rows = min(max(sum(histogram.values()) // (4 * task_count(spark)), _MIN_GROUP_ROWS), _MAX_GROUP_ROWS)
-    salts = F.from_json(
-        F.lit(str([histogram.get(length, 0) // group_rows + 1 for length in range(window + 1)])), "array<long>"
-    )
+    groups_by_length = [histogram.get(length, 0) // group_rows + 1 for length in range(window + 1)]
+    salts = F.from_json(F.lit(str(groups_by_length)), "array<long>")
     salted = rows.withColumn("salt", F.pmod("lot", F.get(salts, F.col("length").cast("int"))))
     ranks_before = salted.groupBy("length", "salt").count().selectExpr(
         "length", "salt", "sum(count) OVER (PARTITION BY length ORDER BY salt) - count AS before"
     )
     in_group = F.row_number().over(Window.partitionBy("length", "salt").orderBy("lot")) - 1
+    # The plan's size depends on the window and not on the number of pieces, so it can be broadcast.
     slots = spark.createDataFrame(_slots(plan_layouts(histogram, window, depth, bins)))
     return (
         salted.join(ranks_before, ["length", "salt"])

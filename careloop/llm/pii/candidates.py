@@ -52,14 +52,9 @@ def _candidates(text: str, start: int, end: int) -> Iterator[Candidate]:
     cue_ends = {cue.end() for cue in _CUE.finditer(text, start, end)}
     sign_starts = {sign.start() + 1 for sign in _SPELLED_SIGN.finditer(text, start, end)}
     for n, token in enumerate(tokens):
-        reach = (
-            range(n + 1, n + 5)
-            if token.end() in cue_ends
-            else range(n - 3, n + 3)
-            if token.start() in sign_starts
-            else ()
-        )
-        for near in reach:
+        after_cue = range(n + 1, n + 5) if token.end() in cue_ends else ()
+        around_sign = range(n - 3, n + 3) if token.start() in sign_starts else ()
+        for near in after_cue or around_sign:
             if 0 <= near < len(words) and words[near][0].isalnum():
                 suspect[near] = True
 

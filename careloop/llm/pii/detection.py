@@ -93,9 +93,8 @@ def fit_personal_data_model(
     that are no candidate segment, are treated as ordinary text.
     """
     sample = bounded_sample(examples.select("text", "spans").where("text IS NOT NULL"), max_examples, "text")
-    return _fit(
-        ((row.text, [Span(**span.asDict()) for span in row.spans or []]) for row in sample.collect()), tuple(kinds)
-    )
+    annotated = ((row.text, [Span(**span.asDict()) for span in row.spans or []]) for row in sample.collect())
+    return _fit(annotated, tuple(kinds))
 
 
 @cache

@@ -100,9 +100,9 @@ def fit_quality_model(
             .agg(F.max("features").alias("features"))
             .withColumn("size", F.size("features"))
         )
-        fitting = examples.select("lot", F.expr("sum(size) OVER (ORDER BY lot) AS total")).where(
-            f"total <= {max_indicators}"
-        )
+        # One narrow row per sampled label, so this window and its broadcast are bounded.
+        totals = examples.selectExpr("lot", "sum(size) OVER (ORDER BY lot) AS total")
+        fitting = totals.where(F.col("total") <= max_indicators)
         sample = examples.join(F.broadcast(fitting), "lot", "left_semi").toArrow()
 
     rows = [row for chunk in sample["features"].chunks for row in _split(*flat_lists(chunk))]

@@ -65,9 +65,8 @@ def remove_repeats(
         F.struct("*").alias("row"),
     )
     finder = _UnitFinder(_LINE_BREAKS[unit], min_words, passage_words, margin_words)
-    units = keyed.select("rank", "version", text_or_empty("row.text").alias("text")).mapInArrow(
-        finder.contenders, _UNITS
-    )
+    texts = keyed.select("rank", "version", text_or_empty("row.text").alias("text"))
+    units = texts.mapInArrow(finder.contenders, _UNITS)
     earliest_first = Window.partitionBy("digest", "local_rank").orderBy("rank", "version", "first")
     repeats = settle(
         units.withColumn("global_rank", F.rank().over(earliest_first))
@@ -107,17 +106,15 @@ class _UnitFinder:
         data, offsets = flat_bytes(pc.utf8_lower(batch["text"]))
         starts, ends, first_word = find_tokens(~is_space(data), offsets)
         words, rows = hash_spans(data, starts, ends), owners(np.diff(first_word))
-        breaks_before = np.bincount(
-            np.searchsorted(starts, np.flatnonzero(data == ord("\n"))), minlength=len(words) + 1
-        )
+        line_breaks = np.flatnonzero(data == ord("\n"))
+        breaks_before = np.bincount(np.searchsorted(starts, line_breaks), minlength=len(words) + 1)
         bounds = np.union1d(np.flatnonzero(breaks_before >= self.line_breaks), first_word)
         long_enough = np.diff(bounds) >= self.min_words
         first, counts = bounds[:-1][long_enough], np.diff(bounds)[long_enough]
         digests = hash_spans(words.view(np.uint8), 8 * first, 8 * (first + counts))
         if self.passage_words is not None:
-            digests, first, counts = map(
-                np.concatenate, zip((digests, first, counts), self._windows(words, first_word), strict=True)
-            )
+            both = zip((digests, first, counts), self._windows(words, first_word), strict=True)
+            digests, first, counts = map(np.concatenate, both)
         row = rows[first]
         rank, version = batch["rank"].to_numpy()[row], batch["version"].to_numpy()[row]
         return np.stack([digests.view(np.int64), rank, version, first - first_word[row], counts])
