@@ -69,15 +69,10 @@ def stream_working_list_with_sweeps(
 
 def _list_batch(tracker: Tracker, store: Store, changes: DataFrame, reached: list[datetime]) -> None:
     """Work out anew the patients that the changes touch, or all of them if another sweep is due."""
-    fresh = extend_log(
-        store,
-        _LOG,
-        _log_entries(changes.withColumn("value", list_value(tracker.is_visit, tracker.is_call))),
-        ["enrollment_id"],
-    )
-    waiting = with_parked(
-        tracker, store, "changes_without_patient", list_changes(changes, tracker.is_visit, tracker.is_call)
-    )
+    entries = _log_entries(changes.withColumn("value", list_value(tracker.is_visit, tracker.is_call)))
+    fresh = extend_log(store, _LOG, entries, cluster_by=["enrollment_id"])
+    matching = list_changes(changes, tracker.is_visit, tracker.is_call)
+    waiting = with_parked(tracker, store, "changes_without_patient", matching)
     sweeps = sorted(_swept_so_far(store).union(reached))
     enrollments, log = tracker.enrollments.where("patient_id IS NOT NULL"), store.read(_LOG)
     if len(sweeps) == len(store.facts["swept_at"]):
