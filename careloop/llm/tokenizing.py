@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from careloop.functions import ColumnOrName
 from careloop.llm.arrays import binary_array, flat_bytes, flat_lists, is_space, list_array, offsets_of
@@ -21,6 +22,7 @@ PORTION_BYTES = 4 * 2**20
 
 _MEMORY_BYTES = 32 * 2**20
 _WORDS_AT_ONCE = 4_096
+_RUN_CHARS = 1_000
 # The first UTF-8 bytes of the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 
@@ -34,8 +36,8 @@ class WordMemory:
     """Encodes texts by encoding each distinct word once per task, in bounded memory.
 
     Under the usual byte-level split pattern, the last white space character before a word starts a new
-    match, and stands alone unless it is a blank. Cutting there changes no token. No cut is made before
-    a word that begins with one of the bytes ``uncut``.
+    match, and stands alone unless it is a blank. A point or comma after a letter starts one too.
+    Cutting there changes no token. No cut is made before a word that begins with one of the bytes ``uncut``.
     """
 
     def __init__(self, encode_words: Callable[[list[str]], pa.Array], uncut: bytes = b""):
@@ -53,6 +55,8 @@ class WordMemory:
         gaps = np.flatnonzero(is_space(data[:-1]))
         gaps = gaps[self._begins_word[data[gaps + 1]] & ~is_cut[gaps + 1]]
         is_cut[gaps] = is_cut[gaps[data[gaps] != ord(" ")] + 1] = True
+        signs = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+        is_cut[signs[(data[signs - 1] >= ord("a")) & (data[signs - 1] <= ord("z"))]] = True
         cuts = np.flatnonzero(is_cut)
 
         words = binary_array(data, cuts).dictionary_encode()
@@ -85,11 +89,12 @@ def packed_token_ids(text: ColumnOrName, tokenizer_json: str | Path, end_id: int
     by_word = _splits_at_words(json.loads(definition))
 
     def start() -> Kernel:
+        # Spark gives a task one core, so the library must not start threads of its own.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_padding()
         tokenizer.no_truncation()
-        added = bytes(token.content.encode()[0] for token in tokenizer.get_added_tokens_decoder().values())
-        memory = WordMemory(lambda words: _encode_words(tokenizer, words), uncut=added)
+        memory = _word_memory(tokenizer) if by_word else None
 
         def encode(texts: pa.Array) -> pa.Array:
             ids, offsets = flat_lists(memory.encode(texts) if by_word else _encode_whole(tokenizer, texts))
@@ -103,20 +108,40 @@ def packed_token_ids(text: ColumnOrName, tokenizer_json: str | Path, end_id: int
 
 
 def _splits_at_words(definition: dict) -> bool:
-    """Whether a tokenizer applies the usual byte-level split pattern to the unchanged text."""
+    """Whether a tokenizer applies the usual byte-level split pattern to the unchanged text, and keeps every byte."""
     split = definition.get("pre_tokenizer") or {}
     is_usual = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space")
-    takes_space = any(
-        token["lstrip"] or token["rstrip"] or any(map(str.isspace, token["content"]))
+    spans_a_cut = any(
+        token["lstrip"] or token["rstrip"] or any(char.isspace() or char in ".," for char in token["content"])
         for token in definition.get("added_tokens", [])
     )
-    return is_usual and not takes_space and not definition.get("normalizer")
-
-
-def _encode_words(tokenizer: Tokenizer, words: list[str]) -> pa.Array:
-    encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-    counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-    return list_array(np.array(encoding.ids, np.int32), offsets_of(counts))
+    model = definition["model"]
+    has_affixes = model.get("continuing_subword_prefix") or model.get("end_of_word_suffix")
+    keeps_bytes = not has_affixes and all(char in model["vocab"] for char in ByteLevel.alphabet())
+    return is_usual and keeps_bytes and not spans_a_cut and not definition.get("normalizer")
+
+
+def _word_memory(tokenizer: Tokenizer) -> WordMemory:
+    added = {number: token.content for number, token in tokenizer.get_added_tokens_decoder().items()}
+    vocabulary, added_starts = tokenizer.get_vocab(), {content[0] for content in added.values()}
+    # A byte-level vocabulary writes each byte as one character.
+    token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+    token_bytes[list(added)] = [len(content.encode()) for content in added.values()]
+
+    def encode(words: list[str]) -> pa.Array:
+        """The library is fastest on running text and without offsets, so words are joined, then parted by size."""
+        runs = [""]
+        for word in words:
+            if word[0] == " " and word[1:2].isalnum() and word[1] not in added_starts and len(runs[-1]) < _RUN_CHARS:
+                runs[-1] += word
+            else:
+                runs.append(word)
+        encodings = (tokenizer.encode_batch_fast([run], add_special_tokens=False)[0] for run in runs)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
+        return list_array(ids, np.searchsorted(offsets_of(token_bytes[ids]), flat_bytes(pa.array(words))[1]))
+
+    return WordMemory(encode, uncut=bytes(start.encode()[0] for start in added_starts))
 
 
 def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:

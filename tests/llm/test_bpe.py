@@ -20,7 +20,7 @@ from careloop.llm.queries import RANK_FILE, read_table, token_round_trips
 from tests.llm.corpus import DOCUMENTS, ODD_ROWS, with_clashing_columns
 
 _PARTS = [*" \n\t\r\x0b\x1c\x85\xa0 　  ", "'s", "'LL", "the", "é", "漢", "あ", "🙂", "12", "٣", "!", "“", "<|endoftext|>"]
-TRICKY_ROWS = [(n, "".join(Random(n).choices(_PARTS, k=n % 30))) for n in range(100, 1600)] + [
+TRICKY_ROWS = [(n, "".join(Random(n).choices([*_PARTS, ".", ","], k=n % 30))) for n in range(100, 1600)] + [
     (7, "ab" * 30_000), (8, " " * 9_000)
 ]
 
