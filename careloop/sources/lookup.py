@@ -1,37 +1,55 @@
 """Filters by which Parquet's statistics skip the rows that a batch does not need."""
 
+from heapq import nlargest
+from itertools import pairwise
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Sorted tables are written in pages of this many rows, the least that a lookup of one key reads per file.
 PAGE_ROWS = 128
 
-_MAX_KEYS = 256
+_MAX_KEYS = 8192
+_MAX_RANGES = 256
+
+
+class _Range(NamedTuple):
+    """The keys from ``first`` to ``last``, and the condition that their rows must meet besides."""
+
+    first: int
+    last: int
+    condition: str = "true"
 
 
 def covering(rows: DataFrame, key: str, onward: str | None = None) -> Column:
     """A filter that passes at least the given rows' keys, each from its lowest value of ``onward``.
 
-    Both columns are integers. The lowest keys are named one by one and the rest as one open range.
-    Ids and log positions rise with time, so in a large batch these are its stragglers and its bulk.
+    Both columns are integers. The lowest few thousand keys are covered by ranges that leave out the widest
+    gaps between them, and the rest by one open range. Ids and log positions rise with time, so in a large
+    batch these are its stragglers and its bulk.
     """
     floors = rows.where(F.isnotnull(key)).groupBy(key).agg(F.min(onward or key).alias("floor"))
     lowest = floors.orderBy(key).limit(_MAX_KEYS + 1).collect()
-    tests = [f"{key} >= {value}L" for value, _ in lowest[_MAX_KEYS:]]
-    if onward:
-        tests += [f"{key} = {value}L AND {onward} >= {floor}L" for value, floor in lowest[:_MAX_KEYS]]
-    else:
-        runs = _runs([value for value, _ in lowest[:_MAX_KEYS]])
-        tests += [f"{key} >= {first}L AND {key} <= {last}L" for first, last in runs]
-    return F.expr(" OR ".join(tests) or "false")
-
-
-def _runs(values: list[int]) -> list[list[int]]:
-    """Rising values as ranges of consecutive ones."""
-    runs = []
-    for value in values:
-        if runs and value == runs[-1][1] + 1:
-            runs[-1][1] = value
-        else:
-            runs.append([value, value])
-    return runs
+    if not lowest:
+        return F.lit(False)
+    keys, floors = zip(*lowest[:_MAX_KEYS], strict=True)
+    breaks = [n for n in range(1, len(keys)) if onward or keys[n] > keys[n - 1] + 1]
+    widest = sorted(nlargest(_MAX_RANGES - 1, breaks, key=lambda n: keys[n] - keys[n - 1]))
+    ranges = [
+        _Range(keys[start], keys[end - 1], f"{onward} >= {min(floors[start:end])}L" if onward else "true")
+        for start, end in pairwise([0, *widest, len(keys)])
+    ]
+    ranges += [_Range(value, 2**63 - 1) for value, _ in lowest[_MAX_KEYS:]]
+    return F.expr(f"{key} >= {ranges[0].first}L AND {key} <= {ranges[-1].last}L AND {_bisection(key, ranges)}")
+
+
+def _bisection(key: str, ranges: list[_Range]) -> str:
+    """SQL that rules out the gaps between rising ranges by halving, so a row meets few of its comparisons."""
+    if len(ranges) == 1:
+        return ranges[0].condition
+    lower, upper = ranges[: len(ranges) // 2], ranges[len(ranges) // 2 :]
+    return (
+        f"({key} <= {lower[-1].last}L AND {_bisection(key, lower)}"
+        f" OR {key} >= {upper[0].first}L AND {_bisection(key, upper)})"
+    )

@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from careloop import Program, Store, Tracker
+from careloop.sources.lookup import covering
 from careloop.sources.scratch import Passes, materialize, scratch_scope, shared_root
 from tests.tables import VISIT, lookup, published, visit
 
@@ -71,6 +72,26 @@ def test_a_lookup_finds_the_current_rows_of_few_or_many_keys(spark, output, want
     assert len(wanted) > 256 or len(found) == len(wanted)
 
 
+def test_a_lookup_of_many_keys_leaves_out_the_widest_gaps(spark):
+    table = spark.range(100_000)
+    wanted = table.where("id % 10000 < 400 AND id % 2 = 0")
+    passed = {row.id for row in table.where(covering(wanted, "id")).collect()}
+    assert {row.id for row in wanted.collect()} <= passed <= {n for n in range(100_000) if n % 10_000 < 400}
+
+
+@pytest.mark.parametrize("chosen", ["id % 3 = 0", "id = -20000", "false"])
+def test_a_lookup_loses_no_key(spark, chosen):
+    wanted = spark.range(-20_000, 20_000).where(chosen)
+    assert wanted.where(covering(wanted, "id")).count() == wanted.count()
+
+
+def test_neighbouring_keys_are_each_read_from_their_own_floor(spark):
+    table = spark.range(30).selectExpr("id DIV 10 AS key", "id % 10 AS position")
+    wanted = spark.sql("FROM VALUES (0L, 8L), (1L, 9L), (1L, 7L), (NULL, 0L) AS wanted(key, position)")
+    passed = table.where(covering(wanted, "key", onward="position")).collect()
+    assert sorted(passed) == [(0, 8), (0, 9), (1, 7), (1, 8), (1, 9)]
+
+
 @pytest.mark.parametrize("base_rows", [5, 200_000])
 def test_upserts_and_withdrawals_survive_compaction(spark, output, base_rows):
     store = Store(spark, output)
