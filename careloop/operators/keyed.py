@@ -57,6 +57,8 @@ def tiled_join(
     """
     groups = [f"greatest(int(ceil(n_{side} / {_TILE_ROWS})), 1) AS _{side}_groups" for side in ("left", "right")]
     large = materialize(sizes.selectExpr(*keys, *groups).where("_left_groups > 1 OR _right_groups > 1"))
+    if large.isEmpty():
+        return left.join(right, list(keys))
     tile = [*keys, "_left", "_right"]
 
     def tiled(rows: DataFrame, by: str, own: str, other: str) -> DataFrame:
