@@ -16,11 +16,16 @@ SHINGLE_WORDS = 5
 SCALE = 8
 
 
-def scaled_sketch(text: ColumnOrName, scale: int = SCALE, shingle_words: int = SHINGLE_WORDS) -> Column:
+def scaled_sketch(
+    text: ColumnOrName, scale: int = SCALE, shingle_words: int = SHINGLE_WORDS, *, at_least_one: bool = False
+) -> Column:
     """The sorted, distinct shingle hashes of a whole text that lie in the lowest ``1 / scale`` of their range.
 
     Words are separated by white space and compared in lower case. A text with fewer words than a
     shingle is one shingle. A null or blank text has an empty sketch, and a very short one may have.
+
+    Empty sketches are all alike. So with ``at_least_one``, a text whose hashes all lie above the threshold
+    keeps its lowest, which tells short texts apart. :func:`coarsen` at the same scale removes that hash again.
     """
     words = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s+"), "")
 
@@ -29,14 +34,18 @@ def scaled_sketch(text: ColumnOrName, scale: int = SCALE, shingle_words: int = S
         shingles = F.transform(starts, lambda at: _hash(*(F.get(hashes, at + n) for n in range(shingle_words))))
         return F.when(F.size(hashes) > 0, shingles).otherwise(F.array())
 
-    # The one-element array binds the word hashes to a variable, so they are computed once and not per shingle.
-    shingles = F.flatten(F.transform(F.array(F.transform(words, lambda word: F.xxhash64(word))), shingle_hashes))
-    return F.sort_array(F.array_distinct(coarsen(shingles, scale)))
+    def kept(shingles: Column) -> Column:
+        low, lowest = coarsen(shingles, scale), F.array_min(shingles)
+        return F.when(lowest > _threshold(scale), F.array(lowest)).otherwise(low) if at_least_one else low
+
+    # The one-element array binds the hashes to a variable, so they are computed once and not per shingle.
+    shingles = F.transform(F.array(F.transform(words, lambda word: F.xxhash64(word))), shingle_hashes)
+    return F.sort_array(F.array_distinct(F.flatten(F.transform(shingles, kept))))
 
 
 def coarsen(sketch: ColumnOrName, scale: int) -> Column:
     """The sketch that the same text has at a larger scale. Sketches compare only at the same scale."""
-    return F.filter(sketch, lambda value: value <= (2**63 - 1) // scale)
+    return F.filter(sketch, lambda value: value <= _threshold(scale))
 
 
 def merge(first: ColumnOrName, second: ColumnOrName) -> Column:
@@ -67,6 +76,10 @@ def merge_by(sketched: DataFrame, key: str, sketch: str = "sketch") -> DataFrame
     return sketched.select(key, F.explode(sketch).alias("sketch_hash")).distinct()
 
 
+def _threshold(scale: int) -> int:
+    return (2**63 - 1) // scale
+
+
 def _hash(*words: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*words), 1)
 

@@ -39,6 +39,19 @@ def test_every_hash_below_the_threshold_is_kept(spark):
     )
 
 
+def test_short_texts_are_told_apart_by_their_lowest_hash(spark):
+    documents = spark.createDataFrame([*ODD_ROWS, *((n, prose(n, 1 + n % 12)) for n in range(100))], DOCUMENTS)
+    rows = documents.select(
+        scaled_sketch("text", 1).alias("all"),
+        scaled_sketch("text").alias("plain"),
+        scaled_sketch("text", at_least_one=True).alias("telling"),
+        coarsen(scaled_sketch("text", at_least_one=True), 8).alias("restored"),
+    ).collect()
+    assert sum(bool(row.all and not row.plain) for row in rows) > 30
+    for row in rows:
+        assert row.telling == (row.plain or row.all[:1]) and row.restored == row.plain
+
+
 def test_odd_rows(spark):
     documents = with_clashing_columns(spark.createDataFrame(ODD_ROWS, DOCUMENTS), "x", "sketch")
     result = documents.select(
