@@ -19,7 +19,7 @@ _MARKS = r"[0-9@]|AKIA|ghp_|xox[abp]-"
 TRIGGER = rf"{_MARKS}|{_CUES}|{_SPELLED_SIGNS}"
 
 _TRIGGER, _CUE, _SPELLED_SIGN = re.compile(TRIGGER, re.ASCII), re.compile(_CUES, re.ASCII), re.compile(_SPELLED_SIGNS)
-_TOKEN = re.compile(r"[A-Za-z_]{3,}+(?=:(?![0-9a-f]{0,4}:))|[\w@+/%-]++(?:[.:!#$&*]++[\w@+/%-]++)*|[.:!#$&*]+|\S")
+_TOKEN = re.compile(r"[A-Za-z_]{3,}+(?=:(?![0-9a-f]{0,4}:))|[\w@+/-]++(?:[.:!#$%&*]++[\w@+/-]++)*|[.:!#$%&*]+|\S")
 _MARK = re.compile(_MARKS)
 _RUN = re.compile(r"(.)\1+")
 _SHAPES = str.maketrans(

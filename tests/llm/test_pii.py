@@ -135,4 +135,18 @@ def test_the_sample_documents(spark, data_dir):
             sum(span[0] == kind for span in base) for kind in PATTERN_KINDS
         ]
         secrets = len(re.findall('token = "|password=|AKIA', row.text, re.IGNORECASE))
-        assert [span.partition(":")[0] for span in spans[len(base) :]] == ["secret"] * secrets
+        # Two cards side by side are one overlong number to the fixed pattern, so the model has to find them.
+        lost_cards = [
+            f"account:{number.start()}:{number.end()}"
+            for number in re.finditer(r"\b[0-9]{16}\b", row.text)
+            if plain_spans(number[0]) and ("card", *number.span()) not in base
+        ]
+        added = spans[len(base) :]
+        assert added[: len(lost_cards)] == lost_cards
+        assert [span.partition(":")[0] for span in added[len(lost_cards) :]] == ["secret"] * secrets
+
+
+def test_percent_signs_after_a_number_are_not_part_of_it():
+    text = "the&&& to%%% of%%% +1 (656) 555-0169%%% and&&& so$$$ on"
+    (spans,) = default_model().find(pa.array([text]))
+    assert [(span.kind, text[span.start : span.end]) for span in spans] == [("phone", "+1 (656) 555-0169")]
