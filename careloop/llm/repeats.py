@@ -33,7 +33,6 @@ def remove_repeats(
     documents: DataFrame,
     *,
     unit: str = "line",
-    min_words: int = 5,
     passage_words: int | None = 50,
     margin_words: int = 8,
     rank_by: str = "doc_id",
@@ -43,8 +42,8 @@ def remove_repeats(
     Returns all rows and columns, with the shortened ``text`` and with ``removed``: the spans that were
     cut, in code points of the original, end exclusive. It replaces any column of that name.
 
-    Units are compared by a 64-bit digest of their words, whatever their case and spacing. Those under
-    ``min_words`` repeat by chance and stay. Occurrences rank by the integer column ``rank_by``, nulls
+    Units are compared by a 64-bit digest of their words, whatever their case and spacing. One word is
+    enough for a unit; a blank line is none. Occurrences rank by the integer column ``rank_by``, nulls
     last, then by a hash of id and text, then by their place in the text. Rows that agree in rank, id
     and text are one document and get one result. Null and empty texts stay as they are.
 
@@ -64,7 +63,7 @@ def remove_repeats(
         F.xxhash64("doc_id", "text").alias("version"),
         F.struct("*").alias("row"),
     )
-    finder = _UnitFinder(_LINE_BREAKS[unit], min_words, passage_words, margin_words)
+    finder = _UnitFinder(_LINE_BREAKS[unit], passage_words, margin_words)
     texts = keyed.select("rank", "version", text_or_empty("row.text").alias("text"))
     units = texts.mapInArrow(finder.contenders, _UNITS)
     earliest_first = Window.partitionBy("digest", "local_rank").orderBy("rank", "version", "first")
@@ -87,7 +86,6 @@ class _UnitFinder:
     """Finds the units of texts. A unit is a run of words, given by its first word's number and its length."""
 
     line_breaks: int
-    min_words: int
     passage_words: int | None
     margin_words: int
 
@@ -109,8 +107,7 @@ class _UnitFinder:
         line_breaks = np.flatnonzero(data == ord("\n"))
         breaks_before = np.bincount(np.searchsorted(starts, line_breaks), minlength=len(words) + 1)
         bounds = np.union1d(np.flatnonzero(breaks_before >= self.line_breaks), first_word)
-        long_enough = np.diff(bounds) >= self.min_words
-        first, counts = bounds[:-1][long_enough], np.diff(bounds)[long_enough]
+        first, counts = bounds[:-1], np.diff(bounds)
         digests = hash_spans(words.view(np.uint8), 8 * first, 8 * (first + counts))
         if self.passage_words is not None:
             both = zip((digests, first, counts), self._windows(words, first_word), strict=True)

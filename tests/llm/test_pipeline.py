@@ -41,5 +41,12 @@ def test_each_stage_makes_its_own_change(spark, tmp_path):
     )
 
 
+def test_short_repeated_lines_go_and_so_do_documents_of_nothing_else(spark):
+    licence = "All rights reserved."
+    rows = [(1, f"{prose(1, 9)}\n{licence}"), (2, f"{licence}\n{prose(2, 9)}"), (3, licence), (4, "\n"), (5, "\n")]
+    kept = corpus_pipeline.cut_repeated_text(spark, spark.createDataFrame(rows, DOCUMENTS), "")
+    assert dict(kept.collect()) == {1: rows[0][1], 2: prose(2, 9), 4: "\n", 5: "\n"}
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).collect() == []

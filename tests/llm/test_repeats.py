@@ -29,12 +29,19 @@ def test_only_the_first_occurrence_of_a_unit_stays(spark, unit, gap, inner):
         expected.append([])
         for text in units:
             key = tuple(text.lower().split())
-            if len(key) < 5 or key not in seen:
+            if key not in seen:
                 expected[-1].append(text)
             seen.add(key)
     assert shortened(spark, list(map(gap.join, texts)), unit=unit, passage_words=None) == list(map(gap.join, expected))
 
 
+@pytest.mark.parametrize(("line", "copies"), [("All rights reserved.", 66), ("Advertisement", 2)])
+def test_a_short_line_stays_only_in_its_first_document(spark, line, copies):
+    bodies = [prose(n, 60) for n in range(copies)]
+    texts = [f"{body}\n{line}" for body in bodies]
+    assert shortened(spark, texts) == texts[:1] + bodies[1:]
+
+
 @pytest.mark.parametrize("margin", [0, 8])
 def test_passages_inside_lines_go_and_clean_texts_stay(spark, margin):
     passages = [words(n, 50 + n) for n in range(30)] + [words(99, 49 - margin)]
