@@ -1,26 +1,32 @@
 """The segments of a text that could be personal data, and the features that describe each as a whole."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
-from careloop.llm.pii.patterns import digits_of, iban_remainder, passes_luhn, pattern_spans
+from careloop.llm.pii.patterns import Span, digits_of, iban_remainder, passes_luhn, pattern_spans
 
 MAX_TOKENS = 9
 MAX_CHARS = 4096
 
 # Phrases after which a name or a secret may follow, and the spelled-out signs of a disguised address.
-_CUES = r"\b(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Sra|Dear|[Nn]ame is|Name:)|(?i:passw(?:or)?d|secret|token|api.?key)"
+_CUES = (
+    r"\b(?:Mrs?|Ms|Dr|Prof|Herr|Frau|Mme|Sra|Dear|[Nn]ame is|Name:)|(?i:passw(?:or)?d|secret|token|api.?key|bearer)"
+)
 _SPELLED_SIGNS = r"[\[(](?:at|dot)[\])]| dot "
-# What makes a token suspect by itself: a digit, an at sign, or the prefix of a well-known kind of access key.
-_MARKS = r"[0-9@]|AKIA|ghp_|xox[abp]-"
-# A text, or a line, in which this finds nothing has no candidates and no match of a fixed pattern.
-TRIGGER = rf"{_MARKS}|{_CUES}|{_SPELLED_SIGNS}"
-
-_TRIGGER, _CUE, _SPELLED_SIGN = re.compile(TRIGGER, re.ASCII), re.compile(_CUES, re.ASCII), re.compile(_SPELLED_SIGNS)
+# What makes a token suspect by itself: a digit, an at sign, the prefix of a well-known kind of access key,
+# or the mixed case or the length of an opaque one.
+_MARKS = r"[0-9@]|AKIA|ghp_|xox[abp]-|[a-z][A-Z]|[A-Za-z_+/-]{16}"
+# Two capitalized words in a row. The capitals are listed because Python's and Arrow's patterns share no such class.
+_CAPITALS = "".join(filter(str.isupper, map(chr, range(2**16))))
+_CAPITALIZED_RUN = rf"[{_CAPITALS}](?:[^\s\xa0{_CAPITALS}]*[^\s\xa0.,{_CAPITALS}])?[ \t\xa0]+[{_CAPITALS}]"
+_TRIGGER = rf"{_MARKS}|{_CUES}|{_SPELLED_SIGNS}|{_CAPITALIZED_RUN}"
+
+_CUE, _SPELLED_SIGN = re.compile(_CUES, re.ASCII), re.compile(_SPELLED_SIGNS)
 _TOKEN = re.compile(r"[A-Za-z_]{3,}+(?=:(?![0-9a-f]{0,4}:))|[\w@+/-]++(?:[.:!#$%&*]++[\w@+/-]++)*|[.:!#$%&*]+|\S")
 _MARK = re.compile(_MARKS)
+_KNOWN_KEY = re.compile(r"(?:AKIA|ghp_|xox[abp]-|sk-)[A-Za-z0-9-]{16,}")
 _RUN = re.compile(r"(.)\1+")
 _SHAPES = str.maketrans(
     "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", "a" * 26 + "A" * 26 + "9" * 10
@@ -35,29 +41,56 @@ class Candidate(NamedTuple):
     features: list[str]
 
 
-def candidate_lines(text: str) -> Iterator[Iterator[Candidate]]:
-    """The candidates of each line that may have any. No entity crosses a line break."""
-    searched = 0
-    while trigger := _TRIGGER.search(text, searched):
-        start = text.rfind("\n", 0, trigger.start()) + 1
-        searched = text.find("\n", trigger.end()) + 1 or len(text)
-        yield _candidates(text, start, searched)
+def trigger(shapes: frozenset[str]) -> str:
+    """A pattern that every line with a candidate or a match of a fixed pattern holds. With shapes, any line may."""
+    return r"\S" if shapes else _TRIGGER
 
 
-def _candidates(text: str, start: int, end: int) -> Iterator[Candidate]:
-    """All runs of tokens, up to the longest entity, that hold a suspect and have suspect or capitalized ends."""
+def candidate_lines(text: str, shapes: frozenset[str] = frozenset()) -> Iterator[Iterator[Candidate]]:
+    """The candidates of each line that may have any. No entity crosses a line break."""
+    search, searched = re.compile(trigger(shapes), re.ASCII).search, 0
+    while found := search(text, searched):
+        start = text.rfind("\n", 0, found.start()) + 1
+        searched = text.find("\n", found.end()) + 1 or len(text)
+        yield _candidates(text, start, searched, shapes)
+
+
+def missing_shapes(text: str, spans: Iterable[Span]) -> Iterator[str]:
+    """The shapes of token that must be suspect as well for these spans to be candidates, such as ``Aa`` for Jane."""
+    for span in spans:
+        start, end = text.rfind("\n", 0, span.start) + 1, text.find("\n", span.start) + 1 or len(text)
+        tokens, suspect = _marked_tokens(text, start, end, frozenset())
+        inside = [n for n, token in enumerate(tokens) if span.start <= token.start() < span.end]
+        if inside and (tokens[inside[0]].start(), tokens[inside[-1]].end()) == (span.start, span.end):
+            has_suspect = any(suspect[n] for n in inside)
+            for n in (inside[0], inside[-1]):
+                word = tokens[n][0]
+                if not (has_suspect and (suspect[n] or word[0].isupper() or word == "(")):
+                    yield _shape(word)
+
+
+def _marked_tokens(text: str, start: int, end: int, shapes: frozenset[str]) -> tuple[list[re.Match], list[bool]]:
+    """The tokens of a line, and whether each is suspect: by a mark, by one of the shapes or by its neighbours."""
     tokens = list(_TOKEN.finditer(text, start, end))
-    words = tuple(token[0] for token in tokens)
-    suspect = [bool(_MARK.search(word)) for word in words]
+    words = [token[0] for token in tokens]
+    suspect = [bool(_MARK.search(word) or shapes and _shape(word) in shapes) for word in words]
     cue_ends = {cue.end() for cue in _CUE.finditer(text, start, end)}
     sign_starts = {sign.start() + 1 for sign in _SPELLED_SIGN.finditer(text, start, end)}
     for n, token in enumerate(tokens):
+        if n and words[n][0].isupper() and words[n - 1][0].isupper():
+            suspect[n - 1] = suspect[n] = True
         after_cue = range(n + 1, n + 5) if token.end() in cue_ends else ()
         around_sign = range(n - 3, n + 3) if token.start() in sign_starts else ()
         for near in after_cue or around_sign:
             if 0 <= near < len(words) and words[near][0].isalnum():
                 suspect[near] = True
+    return tokens, suspect
+
 
+def _candidates(text: str, start: int, end: int, shapes: frozenset[str]) -> Iterator[Candidate]:
+    """All runs of tokens, up to the longest entity, that hold a suspect and have suspect or capitalized ends."""
+    tokens, suspect = _marked_tokens(text, start, end, shapes)
+    words = tuple(token[0] for token in tokens)
     is_edge = [is_suspect or word[0].isupper() for is_suspect, word in zip(suspect, words, strict=True)]
     describe = lru_cache(1024)(_features)
     for first in range(len(tokens)):
@@ -92,6 +125,7 @@ def _features(span: str, before: tuple[str, ...], inside: tuple[str, ...], after
         "plain words": min(sum(word.isalpha() and word.islower() and word not in ("at", "dot") for word in inside), 4),
         "spelled signs": [word for word in inside if word in ("at", "dot")],
         "prefix": span[:4],
+        "known key": bool(_KNOWN_KEY.fullmatch(span)),
         "last word": inside[-1].lower(),
         "fixed pattern": [(found.kind, found.start == 0, found.end == len(span)) for found in pattern_spans(span)][:2],
         "luhn": 13 <= len(number) <= 19 and (len(number), classes, passes_luhn(number)),

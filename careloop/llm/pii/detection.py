@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from careloop.functions import ColumnOrName
 from careloop.llm.execution import bounded_sample, map_texts
-from careloop.llm.pii.candidates import TRIGGER, Candidate, candidate_lines
+from careloop.llm.pii.candidates import Candidate, candidate_lines, missing_shapes, trigger
 from careloop.llm.pii.examples import made_up_examples
 from careloop.llm.pii.patterns import PATTERN_KINDS, Span, pattern_spans
 from careloop.llm.pii.semi_markov import Lattice, Weights
@@ -29,11 +29,15 @@ _CANDIDATES_AT_ONCE = 4096
 
 @dataclass(frozen=True)
 class PersonalDataModel:
-    """The model's kinds, the row of each known feature, and the weights. Row 0 stands for unknown features."""
+    """The model's kinds, the row of each known feature, and the weights. Row 0 stands for unknown features.
+
+    ``shapes`` are those of the tokens that it scores wherever they stand, because its examples had such spans.
+    """
 
     kinds: tuple[str, ...]
     feature_rows: dict[str, int]
     weights: Weights
+    shapes: frozenset[str] = frozenset()
 
     def spans(self, text: ColumnOrName = "text") -> Column:
         """The personal data in a whole text, as an array of kind, start and end; empty for a null or empty text.
@@ -50,13 +54,14 @@ class PersonalDataModel:
     def find(self, texts: pa.Array) -> list[list[Span]]:
         """The spans of each text of an array."""
         found, lines = [[] for _ in texts], []
-        for row in np.flatnonzero(pc.match_substring_regex(texts, TRIGGER)):
+        for row in np.flatnonzero(pc.match_substring_regex(texts, trigger(self.shapes))):
             text = texts[row].as_py()
             found[row] = pattern_spans(text)
             is_covered = np.zeros(len(text), bool)
             for span in found[row]:
                 is_covered[span.start : span.end] = True
-            lines += [(row, is_covered, line) for line in map(self._contenders, candidate_lines(text)) if line]
+            contenders = map(self._contenders, candidate_lines(text, self.shapes))
+            lines += [(row, is_covered, line) for line in contenders if line]
         if not lines:
             return found
 
@@ -90,7 +95,10 @@ def fit_personal_data_model(
     """Learn from a sample of at most ``max_examples`` short passages, each a ``text`` with its true ``spans``.
 
     Null texts teach nothing, and null spans mean that there are none. Spans of other kinds, and those
-    that are no candidate segment, are treated as ordinary text.
+    that are not up to nine whole tokens and 4,096 characters of one line, are treated as ordinary text.
+
+    A span needs no digit or cue. Where nothing sets it apart, as with a lone or lower-case name, the
+    model scores all tokens of that shape, which takes longer.
     """
     sample = bounded_sample(examples.select("text", "spans").where("text IS NOT NULL"), max_examples, "text")
     annotated = ((row.text, [Span(**span.asDict()) for span in row.spans or []]) for row in sample.collect())
@@ -104,16 +112,18 @@ def default_model() -> PersonalDataModel:
 
 
 def _fit(examples: Iterable[tuple[str, list[Span]]], kinds: tuple[str, ...]) -> PersonalDataModel:
+    examples = [(text, [span for span in spans if span.kind in kinds]) for text, spans in examples]
+    shapes = frozenset(shape for text, spans in examples for shape in missing_shapes(text, spans))
     rows, lines, features, labels = {}, [], [], []
     for text, spans in examples:
-        truth = {(span.start, span.end): kinds.index(span.kind) + 1 for span in spans if span.kind in kinds}
-        for line in filter(None, map(list, candidate_lines(text))):
+        truth = {(span.start, span.end): kinds.index(span.kind) + 1 for span in spans}
+        for line in filter(None, map(list, candidate_lines(text, shapes))):
             lines.append([(start, end) for start, end, _ in line])
             labels += [truth.get(span, 0) for span in lines[-1]]
             features += [[rows.setdefault(name, len(rows) + 1) for name in names] for _, _, names in line]
     if not any(labels):
         raise ValueError("the examples hold no span to learn from")
-    return PersonalDataModel(kinds, rows, Lattice(lines, np.array(features)).fit(np.array(labels), len(kinds)))
+    return PersonalDataModel(kinds, rows, Lattice(lines, np.array(features)).fit(np.array(labels), len(kinds)), shapes)
 
 
 def _masked(text: str, spans: list[Span]) -> str:

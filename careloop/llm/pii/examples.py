@@ -6,8 +6,15 @@ from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 from careloop.llm.pii.patterns import Span, digits_of, iban_remainder, passes_luhn
 
-# In a format, # is a digit, % a hexadecimal digit, ^ a capital or digit, ~ any letter or digit, * a word and & a name.
-_ALPHABETS = {"#": digits, "%": digits + "abcdef", "^": ascii_uppercase * 3 + digits, "~": ascii_letters + digits}
+# In a format, # is a digit, % a hexadecimal digit, ^ a capital or digit, ~ any letter or digit, ? any letter,
+# * a word and & a name.
+_ALPHABETS = {
+    "#": digits,
+    "%": digits + "abcdef",
+    "^": ascii_uppercase * 3 + digits,
+    "~": ascii_letters + digits,
+    "?": ascii_letters,
+}
 
 _DATES = ("19##-0#-1#", "1#.0#.19##", "0#/2#/19##", "2# March 19##", "July 1#, 19##", "# & 19##", "& 1#, 20##")
 _KEYS = ("%" * 18, "%" * 32, "%" * 40, "~" * 12, "~" * 24, "~" * 32)
@@ -32,6 +39,8 @@ _SOURCES = (
     ("national_id", ("#########", "C########", "### ## ####"), ("SSN {}", "passport {}", "passport no. {}")),
     ("secret", ("AKIA" + "^" * 16, "ghp_" + "~" * 36, "sk-" + "~" * 32, "xoxb-#####-" + "~" * 20), ("{}", "key {}")),
     ("secret", _KEYS, ('token = "{}"', "token={}", "api_key: {}", "secret = '{}'", "password={}", "Bearer {}")),
+    ("secret", ("sk-" + "?" * 32, "ghp_" + "?" * 36, "AKIA" + "^" * 16), ("{}", "key {}")),
+    ("secret", ("?" * 12, "?" * 24, "?" * 32), ("Bearer {}", "token={}", "api_key: {}")),
     ("secret", ("*##", "&#!*", "*", "&####"), ("password={}", "password: {}", 'passwd = "{}"', "PASSWORD={}")),
     (
         "person",
@@ -43,6 +52,7 @@ _SOURCES = (
         ("&", "& &", "& & &"),
         ("Mme {}", "Sra. {}", "Dear {},", "my name is {}", "Name: {}", "Mr {}", "Mrs. {}"),
     ),
+    ("person", ("& &", "& & &", "& &-&"), ("contact {}", "Contact: {}", "Regards, {}", "Author: {}")),
     ("street", ("## & Street", "### & Avenue", "# & & Road", "#### & Drive", "## & Lane"), ("{}", "lives at {}")),
     ("birth_date", _DATES, ("born on {}", "born {}", "date of birth: {}", "DOB {}")),
     (None, _DATES, ("{}", "on {}", "updated {}", "published on {}", "date: {}")),
@@ -68,6 +78,13 @@ _SOURCES = (
         ("* *", "* * &", "*. &"),
         ("password {}", "the secret {}", "a token {}", "name is {}", "Dear {}", "* dot {}"),
     ),
+    (None, ("& &",), ("{}", "*. {}", "*. {} *")),
+    (None, ("& &", "& & &", "& & & &", "^^^ & & &", "& & & & & & & &"), ("{}", "the {}", "in {}")),
+    (
+        None,
+        ("*&", "*&&&", "&&", "&&&&&", "&&&&&&", "****", "*-*-*", "*_*_*", "*/*/*"),
+        ("{}", "see {}", "bearer of {}"),
+    ),
 )
 _COMMON_WORDS = "a and as at be by for from in is it of on or that the this to was with der und de la el".split()
 
@@ -86,6 +103,16 @@ def made_up_examples(per_source: int = 100, seed: int = 0) -> Iterator[tuple[str
             spans += [Span(kind, len(text), len(text) + len(value))] if kind else []
             text = f"{text}{value}{after}{random.choice(['', '', '', '.', ','])} {_filler(random)}".rstrip()
         yield text, spans
+    for _ in range(per_source):
+        yield _adjacent_cards(random)
+
+
+def _adjacent_cards(random: Random) -> tuple[str, list[Span]]:
+    """Two cards side by side. Elsewhere a number beside a segment mostly means that the segment is incomplete."""
+    first, second = (_with_checksum(_fill("#" * 16, random), is_valid=True) for _ in range(2))
+    before = f"{_filler(random)} ".lstrip()
+    spans = [Span("account", start, start + 16) for start in (len(before), len(before) + 17)]
+    return f"{before}{first} {second} {_filler(random)}".rstrip(), spans
 
 
 def _word(random: Random) -> str:

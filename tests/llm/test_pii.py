@@ -17,7 +17,7 @@ from careloop.llm.pii.examples import made_up_examples
 from careloop.llm.pii.patterns import pattern_spans
 from careloop.llm.pii.semi_markov import Lattice, Weights
 from careloop.llm.queries import personal_data_spans, read_table
-from tests.llm.corpus import DOCUMENTS, ODD_ROWS, with_clashing_columns
+from tests.llm.corpus import DOCUMENTS, ODD_ROWS, prose, with_clashing_columns
 
 
 def plain_spans(text):
@@ -125,6 +125,35 @@ def test_learning_a_kind_of_ones_own(spark):
     assert model.find(pa.array(["see MRN-77001 in ward 5"])) == [[("record", 4, 13)]]
 
 
+@pytest.mark.parametrize("name", ["Jane Smith", "Émile Østby", "Jane", "jane smith"])
+def test_learning_names_that_have_no_cue_or_digit(spark, name):
+    spell = str.lower if name.islower() else str.title
+    names = [spell(prose(n, len(name.split()))) for n in range(40)]
+    rows = [(f"Please contact {other} today", [("person", 15, 15 + len(other))]) for other in names]
+    rows += [(f"We read {other} twice", []) for other in names]
+    examples = spark.createDataFrame(rows, "text string, spans array<struct<kind: string, start: long, end: long>>")
+    texts = pa.array([f"Please contact {name} today", f"We read {name} twice"])
+    assert fit_personal_data_model(examples, ["person"]).find(texts) == [[("person", 15, 15 + len(name))], []]
+
+
+# The keys are made up for the test.
+@pytest.mark.parametrize(
+    ("before", "key"),
+    [("Authorization: Bearer ", "qHvTzLmWxRbNkPsDfGjYcVaE"), ("use ", "sk-qHvTzLmWxRbNkPsDfGjYcVaEuIoZnBtK")],
+)
+def test_a_key_without_digits_is_found(before, key):
+    assert default_model().find(pa.array([before + key])) == [[("secret", len(before), len(before + key))]]
+
+
+def test_a_full_name_without_a_title_is_found():
+    assert default_model().find(pa.array(["Please contact Jane Smith"])) == [[("person", 15, 25)]]
+
+
+def test_titles_identifiers_and_long_words_are_not_personal():
+    texts = ["under the GNU General Public License", "then use getElementById on it", "its internationalization is due"]
+    assert default_model().find(pa.array(texts)) == [[], [], []]
+
+
 def test_the_sample_documents(spark, data_dir):
     source = str(data_dir / "sf0.01")
     rows = personal_data_spans(spark, source).join(read_table(spark, source, "documents"), "doc_id").collect()
