@@ -85,7 +85,10 @@ def credit_calls_as_known(visits: DataFrame, versions: DataFrame) -> DataFrame:
     start = F.greatest("previous_visit", to_micros(month_of(from_micros("last_call")).cast("timestamp_ntz")))
     flipped_probes = gaps_with_calls.select("enrollment_id", "id", "seq", F.bitwise_not(start - 1).alias("position"))
     flipped_calls = marks.where("of_calls = 1").withColumns({name: F.bitwise_not(name) for name in ("id", "position")})
-    return standing_asof_join(materialize(flipped_probes), flipped_calls, ["enrollment_id"]).select(
+    # The search reads its input several times, so the calls are taken out of the other versions first.
+    flipped = materialize(flipped_probes.unionByName(flipped_calls, allowMissingColumns=True))
+    starts, calls = flipped.where("of_calls IS NULL"), flipped.where("of_calls = 1")
+    return standing_asof_join(starts, calls, ["enrollment_id"]).select(
         F.col("id").alias("visit_id"),
         "seq",
         F.bitwise_not("match_id").alias("call_id"),

@@ -10,7 +10,7 @@ from collections import Counter
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careloop.functions.dates import to_micros
@@ -104,8 +104,17 @@ def extend_timelines(store: Store, versions: DataFrame) -> None:
     store.facts["busy_enrollments"] = counts.most_common(_BUSY_ENROLLMENTS)
 
 
+def is_written_visit() -> Column:
+    """The version is a visit's last one, and was written ``since``."""
+    return F.expr("NOT is_call AND seq >= since AND until_seq IS NULL")
+
+
 def timelines_at_stake(store: Store, log: str, fresh: DataFrame) -> DataFrame:
-    """Add the fresh versions of a log to the timelines, and return those that bear on the visits written ``since``."""
+    """Add the fresh versions of a log to the timelines, and return those that bear on the visits written ``since``.
+
+    These are the written visits themselves and the dated versions that they can look back at. Any other
+    undated version only ends the one before it, and is left out once it has done so.
+    """
     is_first = _TIMELINES not in store
     extend_timelines(store, fresh)
     if is_first:
@@ -115,7 +124,8 @@ def timelines_at_stake(store: Store, log: str, fresh: DataFrame) -> DataFrame:
         recent = changes_since(store, log, touched).select(*_TIMED, "since")
         versions = materialize(recent.unionByName(_earlier_versions(store, log, recent)))
     scanned = Ordered.of(versions, ["event_id"], "seq").scan(until_seq=min_after("seq"))
-    return materialize(scanned.rows.where("until_seq IS NULL OR until_seq > since"))
+    standing = scanned.rows.where("until_seq IS NULL OR until_seq > since")
+    return materialize(standing.where(is_dated() | is_written_visit()))
 
 
 def _earlier_versions(store: Store, log: str, recent: DataFrame) -> DataFrame:

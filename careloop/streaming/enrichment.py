@@ -15,7 +15,7 @@ from careloop.sources.schemas import EVENT_COLUMNS
 from careloop.sources.scratch import materialize
 from careloop.sources.store import Store
 from careloop.sources.tracker import Source, Tracker
-from careloop.streaming.change_log import extend_log, extend_timelines, timelines_at_stake
+from careloop.streaming.change_log import extend_log, extend_timelines, is_written_visit, timelines_at_stake
 from careloop.streaming.runner import CATCH_UP, Follower, StreamOptions
 
 ENRICHMENT_LOG = "enrichment_log"
@@ -96,13 +96,15 @@ def enrich_batch(tracker: Tracker, store: Store, changes: DataFrame) -> DataFram
 
     It reads the narrow timelines of the batch's enrollments, and then only the payloads that it needs.
     """
+    has_history = ENRICHMENT_LOG in store
     fresh = extend_log(store, ENRICHMENT_LOG, _log_entries(tracker, changes), cluster_by=["is_call", "event_id"])
     versions = timelines_at_stake(store, ENRICHMENT_LOG, fresh)
-    written = versions.where("NOT is_call AND seq >= since AND until_seq IS NULL")
+    written, recent = versions.where(is_written_visit()), fresh
+    if has_history:
+        recent = store.read(ENRICHMENT_LOG).where(F.col("seq") >= fresh.agg(F.min("seq")).first()[0])
     credits = materialize(credit_calls_as_known(written.where(is_attended() & is_dated()), versions.where(is_dated())))
     calls = store.read_from(ENRICHMENT_LOG, credits.selectExpr("call_id AS event_id"), "event_id").where("is_call")
     detailed = attach_call_details(credits, calls, tracker.program)
-    recent = store.read(ENRICHMENT_LOG).where(F.col("seq") >= fresh.agg(F.min("seq")).first()[0])
     return _enriched(recent.where("NOT is_call").join(written, "seq", "left_semi").join(detailed, "seq", "left"))
 
 
