Stop stream_lookback_rules from repeating its reads

Symptom: stream_lookback_rules read 22.2 million rows for a feed of 1.02 million changes and a snapshot of 0.68 million events.
Evidence: Each batch was read from the feed five times. The history was scanned four times just to pick out the written visits, and all timelines twice to look for hot keys. The last join looked for its hot keys by merging the events table twice more, shuffles included.
Fix: Write the batch and its written visits to scratch space once. Look for hot keys only in the timelines of busy enrollments, and in the events table's parts without merging them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1655 -> 1445 s, shuffle 2.25 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 7.68 -> 4.75 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 5584 -> 4776 s, shuffle 15.50 -> 14.50 GB, spill 0.00 -> 0.00 GB, read 46.60 -> 28.59 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1436 -> 1228 s, shuffle 2.18 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 7.58 -> 4.69 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -79,6 +79,10 @@ class Store:
         """The current rows of a table."""
         return _without_withdrawn(self._merged(name, self._tables[name].parts))
 
+    def read_unmerged(self, name: str) -> DataFrame:
+        """All rows in a table's parts, replaced and withdrawn ones too. That is one scan, and shows the hot keys."""
+        return self._scan(name, self._tables[name].parts)
+
     def read_from(self, name: str, rows: DataFrame, key: str, onward: str | None = None) -> DataFrame:
         """At least the rows whose ``key`` is among the given rows'. Of a table in that order, little else is read.
 

@@ -140,15 +140,20 @@ def _earlier_versions(store: Store, log: str, recent: DataFrame) -> DataFrame:
         .groupBy("enrollment_id", "since")
         .agg((F.min(position) - _MARGIN_MICROS).alias("opens"), F.max(position).alias("closes"))
     )
-
-    def whole(enrollments: DataFrame) -> DataFrame:
-        timelines = store.read_from(_TIMELINES, enrollments, "enrollment_id")
-        return _of_enrollments(timelines, enrollments).where("seq < since").select(recent.columns)
-
-    busiest = [enrollment for enrollment, count in store.facts["busy_enrollments"] if count >= _BUSY_VERSIONS]
-    busy = F.broadcast(windows.where(F.col("enrollment_id").isin(busiest)))
-    if busy.isEmpty():
-        return whole(windows)
+    busiest = {enrollment for enrollment, count in store.facts["busy_enrollments"] if count >= _BUSY_VERSIONS}
+
+    def whole(enrollments: DataFrame, busy_ids: set[int]) -> DataFrame:
+        # The lookup passes more keys than it is given. Busy ones that nobody asked for stay out of the shuffle,
+        # and only the remaining busy ones are searched for hot keys.
+        timelines = store.read_from(_TIMELINES, enrollments, "enrollment_id").where(~_is_among(busiest - busy_ids))
+        versions = _of_enrollments(timelines, enrollments, like=timelines.where(_is_among(busy_ids)))
+        return versions.where("seq < since").select(recent.columns)
+
+    busy = windows.where(_is_among(busiest))
+    asked = {row[0] for row in busy.select("enrollment_id").collect()}
+    if not asked:
+        return whole(windows, asked)
+    busy = F.broadcast(busy)
     timed = store.read_from(_TIMELINES, busy.withColumnRenamed("opens", "position"), "enrollment_id", onward="position")
     events = timed.join(busy, "enrollment_id").where("position BETWEEN opens AND closes").select("event_id")
     events = materialize(events.distinct())
@@ -158,10 +163,15 @@ def _earlier_versions(store: Store, log: str, recent: DataFrame) -> DataFrame:
     in_margin = position.between(F.col("opens"), F.col("opens") + _MARGIN_MICROS - 1)
     stops = F.max_by(in_margin & F.expr("NOT is_call AND seq < since"), "seq").alias("stops_looking_back")
     settled = near.groupBy("enrollment_id", "event_id").agg(stops).where("stops_looking_back")
-    is_settled = F.col("enrollment_id").isin([row[0] for row in settled.select("enrollment_id").distinct().collect()])
-    return near.where(is_settled).where("seq < since").select(recent.columns).union(whole(windows.where(~is_settled)))
+    settled_ids = {row[0] for row in settled.select("enrollment_id").distinct().collect()}
+    others = whole(windows.where(~_is_among(settled_ids)), asked - settled_ids)
+    return near.where(_is_among(settled_ids)).where("seq < since").select(recent.columns).union(others)
+
+
+def _is_among(enrollment_ids: set[int]) -> Column:
+    return F.col("enrollment_id").isin(sorted(enrollment_ids))
 
 
-def _of_enrollments(versions: DataFrame, touched: DataFrame) -> DataFrame:
+def _of_enrollments(versions: DataFrame, touched: DataFrame, like: DataFrame | None = None) -> DataFrame:
     # Rows taken over from a snapshot share one seq, and the versions of an event share its id.
-    return salted_join(versions, touched, ["enrollment_id"], "inner", by="struct(event_id, seq)")
+    return salted_join(versions, touched, ["enrollment_id"], "inner", by="struct(event_id, seq)", like=like)

@@ -101,7 +101,9 @@ def enrich_batch(tracker: Tracker, store: Store, changes: DataFrame) -> DataFram
     versions = timelines_at_stake(store, ENRICHMENT_LOG, fresh)
     written, recent = versions.where(is_written_visit()), fresh
     if has_history:
-        recent = store.read(ENRICHMENT_LOG).where(F.col("seq") >= fresh.agg(F.min("seq")).first()[0])
+        # The written visits are read several times, and are few beside the history that they look back at.
+        written = materialize(written)
+        recent = store.read(ENRICHMENT_LOG).where(F.col("seq") >= written.agg(F.min("seq")).first()[0])
     credits = materialize(credit_calls_as_known(written.where(is_attended() & is_dated()), versions.where(is_dated())))
     calls = store.read_from(ENRICHMENT_LOG, credits.selectExpr("call_id AS event_id"), "event_id").where("is_call")
     detailed = attach_call_details(credits, calls, tracker.program)

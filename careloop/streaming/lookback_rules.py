@@ -10,6 +10,7 @@ from careloop.functions.payload import cell_count
 from careloop.functions.rules import call_result, changed_since
 from careloop.operators.events import join_by_enrollment, join_by_patient
 from careloop.operators.feed import latest_changes
+from careloop.sources.scratch import materialize
 from careloop.sources.store import Store
 from careloop.sources.tracker import Source, Tracker
 from careloop.streaming.attributes import begin_attributes, status_batch, stored_attribute
@@ -41,7 +42,8 @@ def stream_lookback_rules(
         begin_enrichment(tracker, store)
         store.publish(started_at=snapshot_at.isoformat())
 
-    def apply_rules(changes: DataFrame) -> None:
+    def apply_rules(batch: DataFrame) -> None:
+        changes = materialize(batch)
         begin_mirror(tracker, store)
         entered = changes.where(tracker.is_visit).groupBy("event_id").agg(F.min("seq").alias("first_seq"))
         visits = (
@@ -63,5 +65,6 @@ def stream_lookback_rules(
     )
     by_enrollment = join_by_patient(tracker.enrollments, statuses, "inner").select("enrollment_id", "patient_status")
     values = {"result": call_result(program), "n_cells": cell_count("payload")}
-    events = join_by_enrollment(store.read("tracker_events").withColumns(values), by_enrollment, "left")
+    events = store.read("tracker_events").withColumns(values)
+    events = join_by_enrollment(events, by_enrollment, "left", like=store.read_unmerged("tracker_events"))
     return events.select("event_id", "status", "call_id", "first_call_at", *values, "patient_status")

@@ -1,8 +1,15 @@
 """What the enriching streams read, and that reading less changes nothing on odd rows."""
 
+import pytest
+from pyspark.sql import functions as F
+
 from careloop.operators import attribution
+from careloop.operators.slicing import Slicing
+from careloop.streaming import change_log, enrichment
 from careloop.streaming.enrichment import stream_visit_enrichment
-from tests.tables import booking, call, change, lookup, visit
+from careloop.streaming.lookback_rules import stream_lookback_rules
+from careloop.streaming.runner import Follower
+from tests.tables import LAB, STATUS, attribute, booking, call, change, event, lookup, visit
 
 
 def rows_behind(rows):
@@ -56,3 +63,64 @@ def test_undated_versions_still_end_dated_ones_and_undated_visits_are_still_writ
 
 def test_an_empty_feed_enriches_nothing(spark, source):
     assert stream_visit_enrichment(spark, source()).isEmpty()
+
+
+@pytest.mark.usefixtures("small_slices")
+def test_the_look_back_rules_repeat_no_costly_read(spark, source, monkeypatch):
+    feed = [
+        change(20, call(20, "12-11", "REMOVE_FROM_OVERDUE", "DIED"), "12-11"),
+        change(21, visit(21, "12-15"), "12-15"),
+    ]
+    past = [visit(n, f"11-{n:02d}") for n in range(1, 6)]
+    tracker = source(tracker_events=past, event_changes=feed, attribute_values=[attribute(1, STATUS, "ACTIVE")])
+    feed_rows, run = spark.sparkContext.accumulator(0), Follower.run
+    counted = F.udf(lambda: feed_rows.add(1) or True, "boolean").asNondeterministic()
+
+    def run_counted(follower, rows, step):
+        run(follower, rows, lambda batch: step(batch.where(counted())))
+
+    def merges_parts(rows, keys, position):
+        return "_newer_" in rows._jdf.queryExecution().optimizedPlan().toString()
+
+    monkeypatch.setattr(Follower, "run", run_counted)
+    scanned = record_calls(monkeypatch, enrichment, "credit_calls_as_known", lambda visits, _: rows_behind(visits))
+    merged = record_calls(monkeypatch, Slicing, "measure", merges_parts)
+    result = stream_lookback_rules(spark, tracker)
+    assert lookup(result, "event_id", "call_id", "patient_status")[21] == (20, "DIED")
+    assert (feed_rows.value, scanned, any(merged)) == (len(feed), [1], False)
+
+
+@pytest.mark.usefixtures("small_slices")
+def test_only_busy_timelines_that_are_read_whole_are_searched_for_hot_keys(spark, source, monkeypatch):
+    # Enrollments 1 and 2 are busy, but no visit of the second is written.
+    sizes = {1: 5, 2: 6, 3: 1}
+    past = [visit(10 * key + n, f"10-{n + 1:02d}", enrollment=key) for key in sizes for n in range(sizes[key])]
+    past += [call(40 + key, "11-01", enrollment=key) for key in (1, 3)]
+    feed = [change(50 + key, visit(50 + key, "12-15", enrollment=key), "12-15") for key in (1, 3)]
+
+    def enrollments_searched(rows, keys, position):
+        if any("/timelines/" in file for file in rows.inputFiles()):
+            return {row.enrollment_id for row in rows.collect()}
+
+    monkeypatch.setattr(change_log, "_BUSY_VERSIONS", 5)
+    searched = record_calls(monkeypatch, Slicing, "measure", enrollments_searched)
+    calls = lookup(stream_lookback_rules(spark, source(tracker_events=past, event_changes=feed)), "event_id", "call_id")
+    assert (calls[51], calls[53]) == (41, 43)
+    assert list(filter(None, searched)) == [{1}]
+
+
+def test_the_look_back_rules_keep_odd_rows_of_a_batch_without_visits(spark, source):
+    feed = [
+        *[change(20, call(2, None, "REMOVE_FROM_OVERDUE", "MOVED"), "12-11")] * 2,
+        change(21, event(3, LAB, "OVERDUE", enrollment=None, payload=None), "12-12"),
+        change(22, event(4, None, None), "12-13"),
+        change(23, visit(5, "12-14"), None),
+    ]
+    statuses = [attribute(1, STATUS, "ACTIVE")]
+    tracker = source(tracker_events=[booking(1, "12-01")], event_changes=feed, attribute_values=statuses)
+    assert lookup(stream_lookback_rules(spark, tracker), "event_id", "status", "n_cells", "patient_status") == {
+        1: ("SCHEDULE", 0, "TRANSFER"),
+        2: ("COMPLETED", 2, "TRANSFER"),
+        3: ("OVERDUE", 0, None),
+        4: (None, 0, "TRANSFER"),
+    }
