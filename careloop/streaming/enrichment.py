@@ -66,11 +66,12 @@ def stream_after_backfill(
     """
     tracker, store = Tracker(spark, source, program), Store(spark, output)
     if ENRICHMENT_LOG not in store:
-        credits = materialize(credit_calls(tracker.events, tracker.is_visit, tracker.is_call))
+        # Crediting takes several passes, and the log holds just the rows that it needs.
+        dated = begin_enrichment(tracker, store)
+        credits = materialize(credit_calls(dated, tracker.is_visit, tracker.is_call))
         detailed = attach_call_details(credits.drop("enrollment_id"), tracker.calls, program)
         visits = tracker.visits.withColumn("seq", F.lit(None).cast("long"))
         store.replace("enriched_visits", _enriched(visits.join(detailed, F.expr("event_id = visit_id"), "left")))
-        begin_enrichment(tracker, store)
         store.publish(backfilled_until=snapshot_at.isoformat())
 
     follower = Follower("after_backfill", tracker, store, stream)
@@ -84,11 +85,16 @@ def stream_after_backfill(
     )
 
 
-def begin_enrichment(tracker: Tracker, store: Store) -> None:
-    """Start from the snapshot's visits and calls. Those visits are only looked back at, and need no payload."""
+def begin_enrichment(tracker: Tracker, store: Store) -> DataFrame:
+    """Start from the snapshot's dated visits and calls, and return them as logged.
+
+    Those visits are only looked back at, and need no payload.
+    """
     past = {"seq": F.lit(BEFORE_ALL), "payload": F.when(tracker.is_call, F.col("payload"))}
     entries = _log_entries(tracker, tracker.events.where(is_dated()).withColumns(past))
-    extend_timelines(store, store.replace(ENRICHMENT_LOG, entries, order=["is_call", "event_id"]))
+    logged = store.replace(ENRICHMENT_LOG, entries, order=["is_call", "event_id"])
+    extend_timelines(store, logged)
+    return logged
 
 
 def enrich_batch(tracker: Tracker, store: Store, changes: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from careloop.operators import attribution
 from careloop.operators.slicing import Slicing
 from careloop.streaming import change_log, enrichment
-from careloop.streaming.enrichment import stream_visit_enrichment
+from careloop.streaming.enrichment import stream_after_backfill, stream_visit_enrichment
 from careloop.streaming.lookback_rules import stream_lookback_rules
 from careloop.streaming.runner import Follower
 from tests.tables import LAB, STATUS, attribute, booking, call, change, event, lookup, visit
@@ -124,3 +124,20 @@ def test_the_look_back_rules_keep_odd_rows_of_a_batch_without_visits(spark, sour
         3: ("OVERDUE", 0, None),
         4: (None, 0, "TRANSFER"),
     }
+
+
+def test_the_backfill_credits_calls_without_scanning_rows_that_cannot_count(spark, source, monkeypatch):
+    dated = [visit(1, "02-01"), call(2, "02-10"), visit(3, "02-20")]
+    others = [booking(4, "03-01"), call(5, None), event(6, LAB, "COMPLETED", "02-15")]
+    scanned = record_calls(monkeypatch, enrichment, "credit_calls", lambda events, *_: rows_behind(events))
+    result = stream_after_backfill(spark, source(tracker_events=dated + others))
+    assert lookup(result, "visit_id", "call_id") == {1: None, 3: 2, 4: None}
+    assert scanned == [len(dated)]
+
+
+def test_the_backfill_keeps_odd_rows_of_the_snapshot(spark, source):
+    unenrolled = [visit(1, "02-01", enrollment=None), call(2, "02-10", enrollment=None, payload=None)]
+    others = [visit(3, "02-20", enrollment=None), *[visit(4, "03-01")] * 2, visit(5, None, status=None)]
+    result = stream_after_backfill(spark, source(tracker_events=unenrolled + others))
+    judged = sorted((row.visit_id, row.judged_by, row.call_id) for row in result.collect())
+    assert judged == [(1, "backfill", None), (3, "backfill", 2), *[(4, "backfill", None)] * 2, (5, "backfill", None)]
